@@ -33,4 +33,19 @@ def normalise_label(label: Column | str) -> Column:
 
 def normalise_value(value: Column | str) -> Column:
     """The form in which printed values are compared: spaces don't matter, case and symbols do."""
-    return F.regexp_replace(value, rf"\A{WHITE_SPACE}+|{WHITE_SPACE}+\z| +", "")
+    stripped = F.regexp_extract(value, f"(?s)[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?", 0)
+    return F.replace(stripped, F.lit(" "))
+
+
+def word_terms(text: Column | str) -> Column:
+    """The distinct words, currency signs and pairs of neighbouring words of a text, in lower case."""
+    plain = normalise_label(text)
+    words = find_all(plain, r"\p{L}*+\p{Sc}|\p{L}++")
+    neighbours = find_all(plain, r"(?<!\p{L})(?=(\p{L}++ \p{L}++))", 1)
+    return F.array_union(words, neighbours)
+
+
+def letter_terms(text: Column | str) -> Column:
+    """The distinct stretches of three and five characters, which survive typos and added words."""
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    return F.array_union(find_all(padded, "(?=(.{3}))", 1), find_all(padded, "(?=(.{5}))", 1))

@@ -34,8 +34,8 @@ HEADER_WORDS = (
 LABEL_LENGTH_LIMIT = 60
 
 
-def scan_documents(report_files: DataFrame) -> DataFrame:
-    """One text per report, with the company and quarter that its file name gives."""
+def scan_documents(report_files: DataFrame, *carried: str) -> DataFrame:
+    """One text per report, with the company and quarter of its file name and the ``carried`` columns."""
     name = F.col("source_file")
     return report_files.where(is_report(name)).select(
         name,
@@ -43,6 +43,7 @@ def scan_documents(report_files: DataFrame) -> DataFrame:
         file_period(name).alias("file_period"),
         F.coalesce(F.array_size("pages"), F.lit(0)).alias("n_pages"),
         F.coalesce(F.array_join("pages", "\n", null_replacement=""), F.lit("")).alias("report_text"),
+        *carried,
     )
 
 

@@ -21,6 +21,9 @@ from figuremill.sources.warehouse import Warehouse
 
 REJECTED_CSV_FILES = "rejected_csv_files"
 
+# A longer backlog of deliveries is caught up in its first step, which loads the same rows.
+MAX_STEPS = 12
+
 
 def ledger_name(table: str) -> str:
     """The table that lists the files loaded into the raw table ``table``."""
@@ -38,7 +41,7 @@ def _require_columns(table: str, deliveries: DataFrame) -> None:
         raise ValueError(f"a delivery for {table} needs the columns {expected}, not {deliveries.dtypes}")
 
 
-def _loaded_files(warehouse: Warehouse, table: str) -> DataFrame:
+def loaded_files(warehouse: Warehouse, table: str) -> DataFrame:
     """The table's ledger. A missing table is created, and a missing ledger derived from the table."""
     warehouse.create(table, INPUT_TABLES[table])
     ledger = ledger_name(table)
@@ -75,7 +78,7 @@ def append_deliveries(warehouse: Warehouse, table: str, deliveries: DataFrame, m
     _require_columns(table, deliveries)
     refusal = F.raise_error(f"every row delivered for {table} needs a source_file and a stamp")
     with warehouse.transaction():
-        loaded = _loaded_files(warehouse, table)
+        loaded = loaded_files(warehouse, table)
         entries = new_files(deliveries, loaded).select(
             F.coalesce("source_file", refusal).alias("source_file"),
             F.coalesce("loaded_at", refusal).alias("loaded_at"),
@@ -90,6 +93,17 @@ def append_deliveries(warehouse: Warehouse, table: str, deliveries: DataFrame, m
         return warehouse.append(table, rows_of_files(deliveries, accepted))
 
 
+def pending_batches(warehouse: Warehouse, table: str, deliveries: DataFrame) -> list[DataFrame]:
+    """The deliveries that bring a file new to ``table``, in time order, in at most :data:`MAX_STEPS` steps."""
+    stamps = new_files(deliveries, loaded_files(warehouse, table)).select("loaded_at").distinct()
+    latest = stamps.orderBy(F.desc("loaded_at")).head(MAX_STEPS)
+    delivered_at = F.col("delivered_at")
+    return [
+        deliveries.where(delivered_at == stamp(moment) if step else delivered_at <= stamp(moment))
+        for step, (moment,) in enumerate(reversed(latest))
+    ]
+
+
 def _load_report(table: str, before: DataFrame, deliveries: DataFrame, appended: DataFrame) -> DataFrame:
     delivered = deliveries.groupBy("delivered_at").agg(F.count("*").alias("n_delivered"))
     inserted = appended.groupBy(F.col("loaded_at").alias("delivered_at")).agg(

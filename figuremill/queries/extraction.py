@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from figuremill.operators import entities, grading, harvest, labels, records
+from figuremill.operators import classifier, entities, grading, harvest, labels, prose, records
 from figuremill.plans.extract import extract
 from figuremill.queries.inputs import Inputs
 from figuremill.sources.scratch import materialise
@@ -73,6 +73,18 @@ def map_labels_by_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.map_labels(inputs.pairs(), inputs["label_aliases"])
 
 
+def extract_prose_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that a report gives only in its commentary or footnotes, each with its sentence."""
+    inputs = Inputs(spark, data_dir)
+    return prose.prose_figures(inputs.documents(), inputs["label_aliases"])
+
+
+def classify_reports_by_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A classifier record for each single-company report, made from the alias list without a model."""
+    inputs = Inputs(spark, data_dir)
+    return classifier.records_from_aliases(inputs.documents(), inputs["label_aliases"])
+
+
 def classifier_vs_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's claims set against what the alias list finds in the same reports."""
     inputs = Inputs(spark, data_dir)

@@ -25,8 +25,8 @@ class Inputs:
     def __getitem__(self, table: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, table)
 
-    def documents(self) -> DataFrame:
-        return scan_documents(spread(self["report_files"], "source_file"))
+    def documents(self, *carried: str) -> DataFrame:
+        return scan_documents(spread(self["report_files"], "source_file"), *carried)
 
     def pairs(self) -> DataFrame:
         return harvest_pairs(self.documents())

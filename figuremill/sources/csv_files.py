@@ -42,8 +42,9 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read trusted files, such as our own exports or a lookup. Another header or a bad record fails."""
-    options = _DIALECT | {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
-    return spark.read.schema(schema).options(**options).csv(path)
+    # Unless charToEscapeQuoteEscaping is set, the reader gives that role to NUL and swallows it.
+    reader = spark.read.schema(schema).options(**_DIALECT, charToEscapeQuoteEscaping='"')
+    return reader.csv(path, multiLine=True, mode="FAILFAST", enforceSchema=False)
 
 
 def read_csv_texts(spark: SparkSession, *folders: str) -> DataFrame:

@@ -37,7 +37,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and return that table.
 
     This cuts the lineage, and it replaces the planner's size estimate with the size on disk, so a
@@ -45,5 +45,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    if partition_by:
+        rows = rows.hint("rebalance", partition_by)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -70,7 +70,7 @@ class Warehouse:
         change_schema = StructType.fromJson(table.schema).add("upsert_no", "integer").add("removed", "boolean")
         changes = self._scan(change_schema, table.upserts)
         newest_first = Window.partitionBy(*table.key).orderBy(F.desc("upsert_no"), "removed")
-        current = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1 AND NOT removed")
+        current = changes.withColumn("age", F.rank().over(newest_first)).where("age = 1 AND NOT removed")
         kept = rows.join(changes.select(*table.key), table.key, "left_anti")
         return current.select(*rows.columns).unionByName(kept)
 
