@@ -1 +1,5 @@
-"""Column expressions for report text, printed values, periods and file names."""
+"""Column expressions for report text, printed values, periods and file names.
+
+Every operation on a Column is a call into the JVM, and a stream builds the same plan for each batch. The
+larger expressions therefore take column names and are cached.
+"""

@@ -16,19 +16,24 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def split_array(items: Column, opens_piece: Callable[[Column, Column], Column]) -> Column:
-    """Cut ``items`` before every element for which ``opens_piece(element, index)`` holds.
+def stretches(items: Column, opens_stretch: Callable[[Column, Column], Column]) -> Column:
+    """Cut ``items`` before every element for which ``opens_stretch(element, index)`` holds.
 
-    Returns ``array<struct<offset, items>>``, where ``offset`` is the index of a piece's first
-    element. ``items`` must be a plain column or a variable bound by :func:`let`.
+    Returns only positions, as ``array<struct<offset, size>>``, since every lambda's result is copied.
+    ``items`` must be a plain column or a variable bound by :func:`let`.
     """
 
-    def cut_at(offsets: Column) -> Column:
-        def piece(offset: Column, piece_no: Column) -> Column:
-            end = F.coalesce(F.get(offsets, piece_no + 1), F.size(items))
-            return F.struct(offset.alias("offset"), F.slice(items, offset + 1, end - offset).alias("items"))
+    def between(offsets: Column) -> Column:
+        def stretch(offset: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(offsets, number + 1), F.size(items))
+            return F.struct(offset.alias("offset"), (end - offset).alias("size"))
 
-        return F.transform(offsets, piece)
+        return F.transform(offsets, stretch)
 
-    marked = F.transform(items, lambda item, index: F.when((index == 0) | opens_piece(item, index), index))
-    return let(F.filter(marked, lambda offset: offset.isNotNull()), cut_at)
+    marked = F.transform(items, lambda item, index: F.when((index == 0) | opens_stretch(item, index), index))
+    return let(F.filter(marked, lambda offset: offset.isNotNull()), between)
+
+
+def items_in(items: Column, stretch: Column) -> Column:
+    """The elements that one of the :func:`stretches` of ``items`` covers."""
+    return F.slice(items, stretch["offset"] + 1, stretch["size"])

@@ -1,8 +1,12 @@
 """What the name of a report file says about its company, quarter and kind."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from figuremill.vocabulary import UNKNOWN
+
 # The naming conventions of report files: a company's own report, a quarter anywhere in a name, and
 # the overviews that cover many companies.
 _COMPANY_REPORT = r"(?s)\A(.+)_(Q[1-4]_\p{Nd}{4})\.pdf\z"
@@ -11,36 +15,45 @@ _SNAPSHOT_START = r"(?is)\Aportfolio.snapshot"
 _SNAPSHOT_TITLE = "Portfolio Snapshot"
 
 
-def _spaced_match(name: Column, pattern: str, group: int) -> Column:
+def _spaced_match(name: str, pattern: str, group: int) -> Column:
     return F.replace(F.regexp_extract(name, pattern, group), F.lit("_"), F.lit(" "))
 
 
-def is_report(name: Column) -> Column:
+def is_report(name: str) -> Column:
     """Whether a file in the report folder is to be read at all."""
-    return name.endswith(".pdf")
+    return F.col(name).endswith(".pdf")
 
 
-def is_snapshot(name: Column) -> Column:
+def is_snapshot(name: str) -> Column:
     """Whether the file is an overview of many companies, in any of its spellings."""
-    return name.rlike(_SNAPSHOT_START)
+    return F.col(name).rlike(_SNAPSHOT_START)
 
 
-def file_company(name: Column) -> Column:
+@cache
+def file_company(name: str) -> Column:
     """The company of ``Company_Qn_YYYY.pdf``; null for other names and for the plain overview."""
     company = _spaced_match(name, _COMPANY_REPORT, 1)
     return F.when(~company.isin("", _SNAPSHOT_TITLE), company)
 
 
-def file_period(name: Column) -> Column:
+@cache
+def file_period(name: str) -> Column:
     """The quarter of ``Company_Qn_YYYY.pdf``; null unless the whole name has that form."""
     return F.nullif(_spaced_match(name, _COMPANY_REPORT, 2), F.lit(""))
 
 
-def document_period(name: Column) -> Column:
+@cache
+def document_period(name: str) -> Column:
     """The first quarter mentioned anywhere in the name, as ``Qn YYYY``; empty if there is none."""
     return _spaced_match(name, _QUARTER_IN_NAME, 0)
 
 
-def source_type(name: Column) -> Column:
+def report_period(name: str) -> Column:
+    """The quarter that a report is about: its :func:`document_period`, or ``unknown``."""
+    return F.coalesce(F.nullif(document_period(name), F.lit("")), F.lit(UNKNOWN))
+
+
+@cache
+def source_type(name: str) -> Column:
     """``snapshot`` for an overview of many companies, ``standalone`` for any other file."""
     return F.when(is_snapshot(name), "snapshot").otherwise("standalone")

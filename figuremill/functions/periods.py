@@ -3,7 +3,9 @@
 Quarters are numbered ``4 * year + quarter - 1``, so that neighbours differ by one.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,33 +21,35 @@ _YEAR = "([0-9]{4})"
 _STANDARD_PERIOD = r"\AQ[1-4] 20[0-9][0-9]\z"
 
 
-def _first_number(period: Column | str, pattern: str) -> Column:
+def _first_number(period: str, pattern: str) -> Column:
     # A cast that fails costs an exception even under try_cast, so "no match" is turned to null first.
     return F.nullif(F.regexp_extract(period, pattern, 1), F.lit("")).cast("int")
 
 
-def period_parts(period: Column) -> dict[str, Column]:
+@cache
+def period_parts(period: str) -> Mapping[str, Column]:
     """Quarter, year and sort value of a label such as ``Q2 2025`` or ``2025 Q2``; null where absent."""
     quarter, year = _first_number(period, _QUARTER), _first_number(period, _YEAR)
     return {"period_quarter": quarter, "period_year": year, "period_sort": year + (quarter - 1) / 4.0}
 
 
-def is_readable_period(period: Column) -> Column:
+def is_readable_period(period: str) -> Column:
     """Whether :func:`period_parts` finds both a quarter and a year."""
-    return period.rlike(_QUARTER) & period.rlike(_YEAR)
+    return F.col(period).rlike(_QUARTER) & F.col(period).rlike(_YEAR)
 
 
-def is_standard_period(period: Column) -> Column:
+def is_standard_period(period: str) -> Column:
     """Whether the whole label is spelled ``Qn 20YY``."""
-    return period.rlike(_STANDARD_PERIOD)
+    return F.col(period).rlike(_STANDARD_PERIOD)
 
 
-def quarter_number(period: Column | str) -> Column:
+@cache
+def quarter_number(period: str) -> Column:
     """The number of the quarter that a label names; null if it names none."""
     return 4 * _first_number(period, _YEAR) + _first_number(period, _QUARTER) - 1
 
 
-def quarter_number_of_date(day: Column | str) -> Column:
+def quarter_number_of_date(day: str) -> Column:
     """The number of the quarter that holds ``day``."""
     return 4 * F.year(day) + F.quarter(day) - 1
 

@@ -3,11 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that end a line in text taken from a PDF, and Unicode white space, as regex classes.
-_LINE_ENDS = r"\n-\r\x1c-\x1e\x85\x{2028}\x{2029}"
+# Characters that end a line in text taken from a PDF, and Unicode white space, as regex classes. Java
+# tests single characters several times faster than ranges.
+_LINE_ENDS = r"\n\x0b\f\r\x1c\x1d\x1e\x85\x{2028}-\x{2029}"
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
-_VISIBLE = f"[^{WHITE_SPACE}{_LINE_ENDS}]"
+_VISIBLE = rf"[^{WHITE_SPACE}\x1c\x1d\x1e]"
 _STRIPPED_LINE = f"{_VISIBLE}(?:[^{_LINE_ENDS}]*{_VISIBLE})?"
 
 

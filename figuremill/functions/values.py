@@ -1,5 +1,7 @@
 """Typing of printed values such as ``$7.3M``, ``(640k)``, ``64%`` or ``420 bps``."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,8 +25,10 @@ def _money_scale(value: Column) -> Column:
     return scale
 
 
-def value_unit(value: Column) -> Column:
+@cache
+def value_unit(column: str) -> Column:
     """What a printed value measures. Anything without a known mark, null included, is a count."""
+    value = F.col(column)
     return (
         F.when(value.contains("%"), PERCENT)
         .when(_money_scale(value).isNotNull(), MONEY)
@@ -34,21 +38,23 @@ def value_unit(value: Column) -> Column:
     )
 
 
-def value_number(value: Column) -> Column:
+@cache
+def value_number(column: str) -> Column:
     """The signed number that a printed value stands for, money in millions; null without digits."""
+    value = F.col(column)
     digits = F.replace(F.regexp_extract(value, _MAGNITUDE, 0), F.lit(","))
     sign = F.when(value.startswith("(") | value.startswith("-"), -1.0).otherwise(1.0)
     return sign * digits.try_cast("double") * F.coalesce(_money_scale(value), F.lit(1.0))
 
 
-def is_readable_value(value: Column) -> Column:
+def is_readable_value(column: str) -> Column:
     """Whether :func:`value_number` gives a number, at a fraction of its cost."""
-    return value.rlike("[0-9]")
+    return F.col(column).rlike("[0-9]")
 
 
-def value_shape(value: Column | str) -> Column:
+def value_shape(column: str) -> Column:
     """The format of a printed value, each run of digits shown as one 9: ``($9.9M)``."""
-    return F.regexp_replace(value, "[0-9]+", "9")
+    return F.regexp_replace(column, "[0-9]+", "9")
 
 
 def relative_change(new: Column, old: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from figuremill.functions.filenames import document_period
+from figuremill.functions.filenames import report_period
 from figuremill.functions.text import clean_lines, squeeze_spaces
 from figuremill.operators.harvest import harvest_pairs
 from figuremill.operators.labels import FIGURE_KEY, map_labels, standalone
@@ -106,7 +106,7 @@ def records_from_aliases(documents: DataFrame, aliases: DataFrame) -> DataFrame:
     companies = reports.withColumn("flat_text", squeeze_spaces("report_text")).select(
         "source_file",
         F.get(clean_lines("report_text"), 0).alias("company_name"),
-        F.coalesce(F.nullif(document_period(F.col("source_file")), F.lit("")), F.lit(UNKNOWN)).alias("period"),
+        report_period("source_file").alias("period"),
         _report_currency(F.col("flat_text")).alias("currency"),
     )
     record = F.struct(F.array(F.struct(*COMPANY_FIELDS, "metrics")).alias("companies"))

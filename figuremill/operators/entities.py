@@ -126,7 +126,7 @@ def snapshot_pairs_by_company(documents: DataFrame, raw: DataFrame, entity_map:
     Headings and pairs are put in one sequence per document, so no pair is compared with more than one
     heading, and no window is longer than the document that one task has just read.
     """
-    snapshots = documents.where(is_snapshot(F.col("source_file")))
+    snapshots = documents.where(is_snapshot("source_file"))
     known_names = (
         raw.select(F.col("company_name").alias("line_text"))
         .union(entity_map.select(F.explode(F.array("reported_name", "canonical_company"))))

@@ -6,8 +6,8 @@ And a stored fact row stands in for all the observations behind it, so new obser
 without reading the old ones again.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +50,8 @@ DETAILS = ("reported_label", "currency", "verification", "notes")
 NEVER_BUILT = datetime(1900, 1, 1)
 
 
-def precedence(details: Sequence[str] = ()) -> Column:
+@cache
+def precedence(details: tuple[str, ...] = ()) -> Column:
     """An observation as a struct that sorts the preferred source first.
 
     Provenance decides, then file and printed value, then :data:`DETAILS` with nulls last. A field can
@@ -66,17 +67,12 @@ def precedence(details: Sequence[str] = ()) -> Column:
     return F.struct(*fields, "provenance", "value_num")
 
 
-def metric_key() -> Column:
-    """The fact's key as one string. Observations never have a null in any of its parts."""
-    return F.concat_ws("|", *FACT_KEY)
-
-
 def in_conflict() -> Column:
     """Whether a fact has several sources and they disagree."""
     return F.col("has_cross_source_check") & ~F.col("cross_source_agrees")
 
 
-def snapshot_fact(observations: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
+def snapshot_fact(observations: DataFrame, details: tuple[str, ...] = DETAILS) -> DataFrame:
     """One fact per key of ``observations``, with those of the winner's ``details`` that are asked for.
 
     Beside :data:`FACT_COLUMNS` it has ``has_prior_column_source``, which :func:`combine_facts` needs.
@@ -90,27 +86,39 @@ def snapshot_fact(observations: DataFrame, details: Sequence[str] = DETAILS) ->
     return combine_facts(observations.withColumns(as_lone_facts), details)
 
 
-def combine_facts(facts: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
-    """Turn facts built from separate sets of observations into the fact of all these observations."""
-    settled = facts.groupBy(*FACT_KEY).agg(
-        F.min(precedence(details)).alias("winner"),
+@cache
+def _evidence() -> tuple[Column, ...]:
+    one_value = F.min("value_num") == F.max("value_num")
+    return (
         F.sum("n_sources").alias("n_sources"),
-        (F.bool_and("cross_source_agrees") & (F.min("value_num") == F.max("value_num"))).alias(
-            "cross_source_agrees"
-        ),
+        (F.bool_and("cross_source_agrees") & one_value).alias("cross_source_agrees"),
         F.bool_or("has_prior_column_source").alias("has_prior_column_source"),
         F.max("max_loaded_at").alias("max_loaded_at"),
     )
-    derived = {
-        **period_parts(F.col("period")),
-        "unit": value_unit(F.col("value_raw")),
-        "source_type": source_type(F.col("source_file")),
+
+
+@cache
+def _derived_columns() -> dict[str, Column]:
+    """What follows from the key, the winner and the evidence, and so needn't go through the shuffle."""
+    return {
+        **period_parts("period"),
+        "unit": value_unit("value_raw"),
+        "source_type": source_type("source_file"),
         "has_cross_source_check": F.col("n_sources") > 1,
         "possible_restatement": F.col("has_prior_column_source") & ~F.col("cross_source_agrees"),
-        "metric_key": metric_key(),
+        "metric_key": F.concat_ws("|", *FACT_KEY),
     }
+
+
+def combine_facts(facts: DataFrame, details: tuple[str, ...] = DETAILS) -> DataFrame:
+    """Turn facts built from separate sets of observations into the fact of all these observations."""
+    settled = facts.groupBy(*FACT_KEY).agg(F.min(precedence(details)).alias("winner"), *_evidence())
     columns = [name for name in FACT_COLUMNS if name in details or name not in DETAILS]
-    return settled.select("*", "winner.*").withColumns(derived).select(*columns, "has_prior_column_source")
+    return (
+        settled.select("*", "winner.*")
+        .withColumns(_derived_columns())
+        .selectExpr(*columns, "has_prior_column_source")
+    )
 
 
 def touched_keys(observations: DataFrame, fact: DataFrame) -> DataFrame:

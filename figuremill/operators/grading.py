@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from figuremill.functions.text import clean_lines, find_all, normalise_label, normalise_value
-from figuremill.operators.harvest import document_lines, harvest_pairs, pairs_of_document
+from figuremill.operators.harvest import document_lines, harvest_pairs
 from figuremill.operators.records import flatten_claims
 from figuremill.schemas import EXTRACTION_COLUMNS
 from figuremill.sources.scratch import materialise
@@ -55,22 +55,15 @@ def tier_counts(graded: DataFrame) -> DataFrame:
 
 def run_summary(documents: DataFrame, checked: DataFrame, graded: DataFrame) -> DataFrame:
     """Per document: how much was harvested, whether the classifier answered, and the tier counts."""
-    sizes = documents.select(
-        "source_file",
-        F.size(clean_lines("report_text")).cast("bigint").alias("n_lines"),
-        F.size(pairs_of_document()).cast("bigint").alias("n_harvested"),
-    )
-    counts = tier_counts(graded)
+    sizes = documents.select("source_file", F.size(clean_lines("report_text")).cast("bigint").alias("n_lines"))
+    statuses = checked.select("source_file", F.col("status").alias("record_status"))
+    harvested = harvest_pairs(documents).groupBy("source_file").agg(F.count("*").alias("n_harvested"))
     return (
-        sizes.join(checked.select("source_file", "status"), "source_file", "left")
-        .join(counts, "source_file", "left")
-        .select(
-            "source_file",
-            F.coalesce("status", F.lit("missing")).alias("record_status"),
-            "n_lines",
-            "n_harvested",
-            *[F.zeroifnull(name).alias(name) for name in counts.columns[1:]],
-        )
+        statuses.join(sizes, "source_file", "right")
+        .join(harvested, "source_file", "left")
+        .join(tier_counts(graded), "source_file", "left")
+        .fillna({"record_status": "missing"})
+        .fillna(0)
     )
 
 

@@ -4,10 +4,12 @@ A document is one input row, and reading it needs nothing from any other row. So
 arrays inside the row, in time linear in its length: no line is ever shuffled or sorted.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from figuremill.functions.arrays import let, split_array
+from figuremill.functions.arrays import items_in, let, stretches
 from figuremill.functions.filenames import file_company, file_period, is_report
 from figuremill.functions.text import clean_lines
 from figuremill.vocabulary import UNKNOWN
@@ -37,10 +39,10 @@ LABEL_LENGTH_LIMIT = 60
 def scan_documents(report_files: DataFrame, *carried: str) -> DataFrame:
     """One text per report, with the company and quarter of its file name and the ``carried`` columns."""
     name = F.col("source_file")
-    return report_files.where(is_report(name)).select(
+    return report_files.where(is_report("source_file")).select(
         name,
-        file_company(name).alias("file_company"),
-        file_period(name).alias("file_period"),
+        file_company("source_file").alias("file_company"),
+        file_period("source_file").alias("file_period"),
         F.coalesce(F.array_size("pages"), F.lit(0)).alias("n_pages"),
         F.coalesce(F.array_join("pages", "\n", null_replacement=""), F.lit("")).alias("report_text"),
         *carried,
@@ -64,81 +66,66 @@ def _can_label(line: Column, kind: Column) -> Column:
     return (kind == TEXT) & ~_is_header(line) & (F.length(line) < LABEL_LENGTH_LIMIT)
 
 
-def _runs(text: Column | str) -> Column:
-    """The longest stretches of lines of one kind: ``array<struct<kind, first_line_no, lines>>``."""
-
-    def as_run(piece: Column) -> Column:
-        lines = piece["items"]
-        return F.struct(
-            lines[0]["kind"].alias("kind"), (piece["offset"] + 1).alias("first_line_no"), lines["text"].alias("lines")
-        )
-
-    def cut_where_kind_changes(lines: Column) -> Column:
-        return split_array(lines, lambda line, index: line["kind"] != F.get(lines, index - 1)["kind"])
+def _runs(lines: Column) -> Column:
+    """The longest stretches of lines of one kind: ``array<struct<offset, size, kind>>``."""
 
-    lines = F.transform(clean_lines(text), lambda line: F.struct(line.alias("text"), line_kind(line).alias("kind")))
-    return F.transform(let(lines, cut_where_kind_changes), as_run)
+    def of_kinds(kinds: Column) -> Column:
+        found = stretches(kinds, lambda kind, index: kind != F.get(kinds, index - 1))
+        return F.transform(found, lambda run: run.withField("kind", F.get(kinds, run["offset"])))
 
+    return let(F.transform(lines, line_kind), of_kinds)
 
-def _last_line(run: Column) -> Column:
-    return F.element_at(run["lines"], -1)
 
+def _tables(lines: Column, runs: Column) -> Column:
+    """The tables that the runs form, each with its ``quarters`` and its labelled ``rows``.
 
-def _label_before(runs: Column, position: Column) -> Column:
-    """The label of the value run at ``position``: the text just before it, across quarter headings."""
-    previous = F.get(runs, position - 1)
-    source = F.when(previous["kind"] == PERIOD, F.get(runs, position - 2)).otherwise(previous)
-    return F.when(_can_label(_last_line(source), source["kind"]), _last_line(source))
+    A table starts wherever the columns change: at quarter headings, which become its quarters, and at a
+    header word, after which it has none. A row's label is the line before it, or before the headings.
+    """
 
+    def last_line(run: Column) -> Column:
+        return F.get(lines, run["offset"] + run["size"] - 1)
 
-def _row_pairs(run: Column, label: Column, columns: Column, own_column: Column) -> Column:
-    """Match one row's values with the table's columns.
+    def label_run(position: Column) -> Column:
+        return F.get(runs, position - F.when(F.get(runs, position - 1)["kind"] == PERIOD, 2).otherwise(1))
 
-    A row with more values than the table has quarters isn't laid out by quarter at all. Only its first
-    value is trusted, as a figure of the report's own quarter.
-    """
-    fits = F.size(run["lines"]) <= F.size(columns)
-    values = F.when(fits, run["lines"]).otherwise(F.slice(run["lines"], 1, 1))
-    periods = F.when(fits, columns).otherwise(own_column)
-    return F.transform(
-        values,
-        lambda value, index: F.struct(
-            (run["first_line_no"] + index).alias("line_no"),
-            F.get(periods, index).alias("period"),
-            label.alias("label_raw"),
-            value.alias("value_raw"),
-        ),
-    )
+    def is_row(position: Column) -> Column:
+        source = label_run(position)
+        return (F.get(runs, position)["kind"] == VALUE) & _can_label(last_line(source), source["kind"])
 
+    def row_at(position: Column) -> Column:
+        run = F.get(runs, position)
+        return F.struct(
+            last_line(label_run(position)).alias("label_raw"),
+            (run["offset"] + 1).alias("first_line_no"),
+            items_in(lines, run).alias("values"),
+        )
 
-def pairs_of_document() -> Column:
-    """All pairs of the row's document: ``array<struct<line_no, period, label_raw, value_raw>>``.
+    def opens_table(run: Column, _: Column) -> Column:
+        return (run["kind"] == PERIOD) | ((run["kind"] == TEXT) & _is_header(last_line(run)))
 
-    The runs are cut into tables wherever the columns change: at quarter headings, which become the
-    columns, and at a header word, after which the report's own quarter is the only column.
-    """
+    def table_of(stretch: Column) -> Column:
+        opening = F.get(runs, stretch["offset"])
+        positions = F.sequence(stretch["offset"], stretch["offset"] + stretch["size"] - 1)
+        return F.struct(
+            F.when(opening["kind"] == PERIOD, items_in(lines, opening)).alias("quarters"),
+            F.transform(F.filter(positions, is_row), row_at).alias("rows"),
+        )
 
-    def pairs(document: Column) -> Column:
-        runs, own_column = document["runs"], document["own_column"]
+    return F.transform(stretches(runs, opens_table), table_of)
 
-        def table_pairs(table: Column) -> Column:
-            opening = table["items"][0]
-            columns = F.when(opening["kind"] == PERIOD, opening["lines"]).otherwise(own_column)
 
-            def run_pairs(run: Column, index: Column) -> Column:
-                labelled = let(
-                    _label_before(runs, table["offset"] + index),
-                    lambda label: F.when(label.isNotNull(), _row_pairs(run, label, columns, own_column)),
-                )
-                return F.coalesce(F.when(run["kind"] == VALUE, labelled), F.array())
+@cache
+def _tables_of_report() -> Column:
+    return let(clean_lines("report_text"), lambda lines: let(_runs(lines), lambda runs: _tables(lines, runs)))
 
-            return F.flatten(F.transform(table["items"], run_pairs))
 
-        tables = split_array(runs, lambda run, _: (run["kind"] == PERIOD) | _is_header(_last_line(run)))
-        return F.flatten(F.transform(tables, table_pairs))
+@cache
+def _runs_of_report() -> Column:
+    def with_texts(lines: Column) -> Column:
+        return F.transform(_runs(lines), lambda run: run.withField("text", F.array_join(items_in(lines, run), "\n")))
 
-    own_column = F.array(F.coalesce("file_period", F.lit(UNKNOWN)))
-    return let(F.struct(_runs("report_text").alias("runs"), own_column.alias("own_column")), pairs)
+    return let(clean_lines("report_text"), with_texts)
 
 
 def document_lines(documents: DataFrame, *carried: str) -> DataFrame:
@@ -158,18 +145,37 @@ def classify_lines(documents: DataFrame) -> DataFrame:
 
 def line_runs(documents: DataFrame) -> DataFrame:
     """One row per run of consecutive lines of one kind, the blocks from which tables are rebuilt."""
-    runs = documents.select("source_file", F.posexplode(_runs("report_text")).alias("index", "run"))
+    runs = documents.select("source_file", F.posexplode(_runs_of_report()).alias("index", "run"))
     return runs.select(
         "source_file",
         (F.col("index") + 1).alias("run_no"),
         "run.kind",
-        "run.first_line_no",
-        F.size("run.lines").cast("bigint").alias("n_lines"),
-        F.array_join("run.lines", "\n").alias("run_text"),
+        (F.col("run.offset") + 1).alias("first_line_no"),
+        F.col("run.size").cast("bigint").alias("n_lines"),
+        F.col("run.text").alias("run_text"),
     )
 
 
 def harvest_pairs(documents: DataFrame) -> DataFrame:
-    """Every label, value and period that provably stands in a document's tables, verbatim."""
-    pairs = documents.select("source_file", "file_company", "file_period", F.inline(pairs_of_document()))
-    return pairs.select("source_file", "line_no", "file_company", "file_period", "period", "label_raw", "value_raw")
+    """Every label, value and period that provably stands in a document's tables, verbatim.
+
+    A row's values pair with its table's quarters in order. A row with more values than that isn't laid
+    out by quarter at all; only its first value is trusted, as a figure of the report's own quarter.
+    """
+    cells = (
+        documents.select("source_file", "file_company", "file_period", F.inline(_tables_of_report()))
+        .select("*", F.inline("rows"))
+        .withColumn("by_quarter", F.array_size("values") <= F.array_size("quarters"))
+        .select("*", F.posexplode("values").alias("index", "value_raw"))
+    )
+    by_quarter, index = F.col("by_quarter"), F.col("index")
+    period = F.coalesce(F.when(by_quarter, F.get("quarters", index)), "file_period", F.lit(UNKNOWN))
+    return cells.where(by_quarter | (index == 0)).select(
+        "source_file",
+        (F.col("first_line_no") + index).alias("line_no"),
+        "file_company",
+        "file_period",
+        period.alias("period"),
+        "label_raw",
+        "value_raw",
+    )

@@ -14,7 +14,7 @@ FIGURE_KEY = ["source_file", "period", "canonical_metric"]
 
 def standalone(rows: DataFrame) -> DataFrame:
     """The rows of single-company files. In a snapshot one label stands for many companies' figures."""
-    return rows.where(~is_snapshot(F.col("source_file")))
+    return rows.where(~is_snapshot("source_file"))
 
 
 def _with_label_norm(pairs: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """From raw figures to observations: typing, company resolution, checks and provenance."""
 
-import functools
 import operator
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,22 +49,28 @@ def type_observations(raw: DataFrame, entity_map: DataFrame) -> DataFrame:
 
     What can't be read becomes null; nothing here fails or drops a row.
     """
-    value = F.col("value_raw")
-    numbers = {"unit": value_unit(value), "value_num": value_number(value), **period_parts(F.col("period"))}
+    numbers = {"unit": value_unit("value_raw"), "value_num": value_number("value_raw"), **period_parts("period")}
     resolved = resolve_companies(raw.withColumnRenamed("company_name", "reported_company"), entity_map)
-    return resolved.withColumns(numbers).select(*TYPED_COLUMNS)
+    return resolved.withColumns(numbers).selectExpr(*TYPED_COLUMNS)
 
 
-def tag_provenance(typed: DataFrame) -> DataFrame:
-    """Add where each figure was read: its quarter's own report, another report, or a snapshot."""
-    name = F.col("source_file")
-    doc_period = document_period(name)
+@cache
+def _provenance_tags() -> dict[str, Column]:
+    doc_period = document_period("source_file")
     provenance = (
-        F.when(is_snapshot(name), SNAPSHOT).when(F.col("period") == doc_period, OWN_REPORT).otherwise(PRIOR_COLUMN)
+        F.when(is_snapshot("source_file"), SNAPSHOT)
+        .when(F.col("period") == doc_period, OWN_REPORT)
+        .otherwise(PRIOR_COLUMN)
     )
-    return typed.withColumns({"source_type": source_type(name), "doc_period": doc_period, "provenance": provenance})
+    return {"source_type": source_type("source_file"), "doc_period": doc_period, "provenance": provenance}
+
+
+def tag_provenance(typed: DataFrame) -> DataFrame:
+    """Add where each figure was read: its quarter's own report, another report, or a snapshot."""
+    return typed.withColumns(_provenance_tags())
 
 
+@cache
 def _staging_checks(company: str) -> dict[str, Column]:
     """What a row must satisfy to count, by the reason given when it doesn't.
 
@@ -72,16 +78,16 @@ def _staging_checks(company: str) -> dict[str, Column]:
     """
     return {
         "company": F.isnotnull(company),
-        "period": is_readable_period(F.col("period")),
+        "period": is_readable_period("period"),
         "metric": F.col("canonical_metric").isin(*METRICS),
-        "value": is_readable_value(F.col("value_raw")),
+        "value": is_readable_value("value_raw"),
         "verification": F.col("verification").isin(*TIERS),
     }
 
 
 def stage_observations(typed: DataFrame) -> DataFrame:
     """The typed rows that pass every check, tagged with their provenance."""
-    passes = functools.reduce(operator.and_, _staging_checks("reported_company").values())
+    passes = reduce(operator.and_, _staging_checks("reported_company").values())
     return tag_provenance(typed.where(passes))
 
 

@@ -67,12 +67,11 @@ def value_format_profile(raw: DataFrame) -> DataFrame:
             F.min("value_raw").alias("example_value"),
         )
     )
-    shape = F.col("shape")
     return counted.select(
         "canonical_metric",
-        shape,
-        value_unit(shape).alias("unit"),
-        is_readable_value(shape).alias("is_readable"),
+        "shape",
+        value_unit("shape").alias("unit"),
+        is_readable_value("shape").alias("is_readable"),
         "n_rows",
         "n_files",
         "example_value",
@@ -85,11 +84,10 @@ def filing_delays(raw: DataFrame) -> DataFrame:
     The percentiles are exact. They are read off a histogram with one row per day of delay, so no task
     ever holds a quarter's files.
     """
-    name = F.col("source_file")
     files = (
-        raw.groupBy(name)
+        raw.groupBy("source_file")
         .agg(F.min("loaded_at").cast("date").alias("loaded_on"))
-        .withColumns({"doc_period": document_period(name), "source_type": source_type(name)})
+        .withColumns({"doc_period": document_period("source_file"), "source_type": source_type("source_file")})
         .where("doc_period != ''")
     )
     days = F.datediff("loaded_on", quarter_end(quarter_number("doc_period")))

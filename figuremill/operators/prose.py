@@ -8,12 +8,11 @@ cost doesn't depend on how long that list is.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from figuremill.functions.filenames import document_period, is_snapshot
+from figuremill.functions.filenames import is_snapshot, report_period
 from figuremill.functions.text import find_all, normalise_label, normalise_value, squeeze_spaces
 from figuremill.operators.harvest import TEXT, harvest_pairs, line_runs
 from figuremill.operators.labels import FIGURE_KEY, with_aliases
 from figuremill.sources.scratch import materialise
-from figuremill.vocabulary import UNKNOWN
 
 MAX_LABEL_WORDS = 10
 
@@ -81,8 +80,7 @@ def prose_figures(documents: DataFrame, aliases: DataFrame) -> DataFrame:
     a metric that the tables have under a wording at least as good; in a snapshot, where that row may be
     another company's, only if the value is the same.
     """
-    name = F.col("source_file")
-    period = F.coalesce(F.nullif(document_period(name), F.lit("")), F.lit(UNKNOWN))
+    period = report_period("source_file")
     clause = F.concat_ws(" ", F.regexp_replace("before", r"\A.*(?:;|,? (?:and|but|while) )", ""), "after")
     other_quarters = F.array_remove(find_all(clause, r"\b(?:Q[1-4]|H[12]|FY) ?20[0-9][0-9]\b"), period)
     found = materialise(
@@ -101,7 +99,7 @@ def prose_figures(documents: DataFrame, aliases: DataFrame) -> DataFrame:
         .agg(F.min("priority").alias("tabled_priority"), F.collect_set(normalise_value("value_raw")).alias("tabled_values"))
     )
     is_tabled = F.array_contains("tabled_values", normalise_value("value_raw")) | (
-        ~is_snapshot(name) & (F.col("tabled_priority") <= F.col("first.priority"))
+        ~is_snapshot("source_file") & (F.col("tabled_priority") <= F.col("first.priority"))
     )
     return (
         found.join(tabled, FIGURE_KEY, "left")

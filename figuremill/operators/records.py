@@ -1,8 +1,8 @@
 """The classifier's JSON records: validation, and flattening into claims and notes."""
 
-import functools
 import operator
 from collections.abc import Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +50,7 @@ def _has_strings(holder: Column, required: Sequence[str] = (), optional: Sequenc
 
     tests = [json_type(name) == "STRING" for name in required]
     tests += [json_type(name).isin("STRING", "VOID") for name in optional]
-    return functools.reduce(operator.and_, tests)
+    return reduce(operator.and_, tests)
 
 
 def _has_shape(record: Column) -> Column:
@@ -71,8 +71,9 @@ def _names_unknown_metric(record: Column) -> Column:
     return F.exists(claims, lambda claim: ~claim["canonical_metric"].cast("string").isin(*METRICS))
 
 
-def check_records(records: DataFrame) -> DataFrame:
-    """Add each record's ``status`` and, if that is ``ok``, its parsed content as ``record``.
+@cache
+def _checked_record() -> Column:
+    """A list of one struct with the ``status`` and the ``record``.
 
     Leaves are parsed as variants first, since a string column would let a number pass for a string.
     """
@@ -89,8 +90,13 @@ def check_records(records: DataFrame) -> DataFrame:
         return let(status, lambda found: F.struct(found.alias("status"), F.when(found == OK, content).alias("record")))
 
     parsed = F.from_json(text, _record_type("variant"), _STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"})
+    return F.transform(F.array(parsed), verdict)
+
+
+def check_records(records: DataFrame) -> DataFrame:
+    """Add each record's ``status`` and, if that is ``ok``, its parsed content as ``record``."""
     # A generator keeps later filters on the status from being pushed down into a second parse.
-    return records.select("*", F.inline(F.transform(F.array(parsed), verdict)))
+    return records.select("*", F.inline(_checked_record()))
 
 
 def without_valid_text(checked: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The review table, and the lists of figures that need a second look."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +30,10 @@ def value_of(metric: str) -> Column:
     return F.when(F.col("canonical_metric") == metric, F.col("value_num"))
 
 
-def metric_pivot(fact: DataFrame) -> DataFrame:
-    """One row per company and period: a column per metric, and counters of what is doubtful."""
+@cache
+def _review_columns() -> tuple[Column, ...]:
     verification = F.col("verification")
-    return fact.groupBy(*REVIEW_KEY).agg(
+    return (
         F.max("currency").alias("currency"),
         *[F.max(value_of(metric)).alias(column) for metric, column in METRIC_COLUMNS.items()],
         F.count("*").alias("metrics_extracted"),
@@ -42,12 +44,17 @@ def metric_pivot(fact: DataFrame) -> DataFrame:
     )
 
 
+def metric_pivot(fact: DataFrame) -> DataFrame:
+    """One row per company and period: a column per metric, and counters of what is doubtful."""
+    return fact.groupBy(*REVIEW_KEY).agg(*_review_columns())
+
+
 def review_page(review: DataFrame, size: int = 40) -> DataFrame:
     """The first ``size`` rows of the review table by company and time, numbered from 1.
 
     Each task keeps its own first rows, so the table is never sorted as a whole.
     """
-    order = ["canonical_company", period_parts(F.col("period"))["period_sort"], "period"]
+    order = ["canonical_company", period_parts("period")["period_sort"], "period"]
     page = review.orderBy(*order).limit(size)
     return page.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 

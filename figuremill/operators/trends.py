@@ -28,7 +28,7 @@ REVENUE, CASH, BURN = "recognized_revenue", "cash_balance", "monthly_net_burn"
 
 
 def _in_standard_periods(fact: DataFrame) -> DataFrame:
-    return fact.where(is_standard_period(F.col("period"))).withColumn("quarter_no", quarter_number("period"))
+    return fact.where(is_standard_period("period")).withColumn("quarter_no", quarter_number("period"))
 
 
 def comparable_facts(fact: DataFrame, metric_dictionary: DataFrame) -> DataFrame:

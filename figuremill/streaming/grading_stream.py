@@ -33,7 +33,7 @@ def _arrivals(spark: SparkSession, report_inbox: str, record_inbox: str, pace: P
 def _grade_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     is_document, is_answer = F.isnotnull("report_text"), F.isnotnull("record")
     arrived = materialise(batch)
-    usable = arrived.where(is_report(F.col("source_file")) & (is_document | is_answer)).join(
+    usable = arrived.where(is_report("source_file") & (is_document | is_answer)).join(
         warehouse.read(GRADED_FILES), "source_file", "left_anti"
     )
     partners = warehouse.read(WAITING).join(arrived, "source_file", "left_semi")

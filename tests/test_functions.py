@@ -7,19 +7,13 @@ from figuremill.functions import filenames, periods, text, values
 from tests.support import frame, rows_of, settings
 
 
-@pytest.fixture
-def given(spark):
-    """The column that holds each input."""
-    return F.col("x")
-
-
 def evaluate(spark, inputs, *columns):
     """A mapping from each input string to what the columns make of it."""
-    rows = rows_of(frame(spark, "x string", [(value,) for value in inputs]).select("x", *columns))
+    rows = rows_of(frame(spark, "given string", [(value,) for value in inputs]).select("given", *columns))
     return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows}
 
 
-def test_printed_values_get_unit_sign_and_scale(spark, given):
+def test_printed_values_get_unit_sign_and_scale(spark):
     expected = {
         "$7.3M": ("currency_m", 7.3),
         "($0.55M)": ("currency_m", -0.55),
@@ -40,12 +34,12 @@ def test_printed_values_get_unit_sign_and_scale(spark, given):
         "\N{FULLWIDTH DIGIT FIVE}M": ("currency_m", None),
         None: ("count", None),
     }
-    assert evaluate(spark, expected, values.value_unit(given), values.value_number(given)) == expected
-    readable = evaluate(spark, expected, values.is_readable_value(given))
+    assert evaluate(spark, expected, values.value_unit("given"), values.value_number("given")) == expected
+    readable = evaluate(spark, expected, values.is_readable_value("given"))
     assert all(bool(readable[value]) == (number is not None) for value, (_, number) in expected.items())
 
 
-def test_periods_are_read_wherever_their_parts_stand(spark, given):
+def test_periods_are_read_wherever_their_parts_stand(spark):
     expected = {
         "Q2 2025": (2, 2025, 2025.25),
         "2024 Q4": (4, 2024, 2024.75),
@@ -55,11 +49,11 @@ def test_periods_are_read_wherever_their_parts_stand(spark, given):
         "q1 2024": (None, 2024, None),
         None: (None, None, None),
     }
-    assert evaluate(spark, expected, *periods.period_parts(given).values()) == expected
+    assert evaluate(spark, expected, *periods.period_parts("given").values()) == expected
 
 
-def test_quarter_arithmetic_crosses_the_year(spark, given):
-    following = periods.quarter_number(given) + 1
+def test_quarter_arithmetic_crosses_the_year(spark):
+    following = periods.quarter_number("given") + 1
     found = evaluate(spark, ["Q4 2023", "Q1 2024"], periods.quarter_label(following), periods.quarter_end(following))
     assert found == {"Q4 2023": ("Q1 2024", date(2024, 3, 31)), "Q1 2024": ("Q2 2024", date(2024, 6, 30))}
 
@@ -73,7 +67,7 @@ def test_stamps_ignore_the_session_zone(spark, zone):
     assert (moment, str(seconds)) == (in_the_skipped_hour, "1772937000.000007")
 
 
-def test_file_names_give_company_quarter_and_kind(spark, given):
+def test_file_names_give_company_quarter_and_kind(spark):
     expected = {
         "Blue_Heron_Q2_2025.pdf": ("Blue Heron", "Q2 2025", "Q2 2025", "standalone"),
         "A_Q1_2024_Q2_2025.pdf": ("A Q1 2024", "Q2 2025", "Q1 2024", "standalone"),
@@ -85,10 +79,10 @@ def test_file_names_give_company_quarter_and_kind(spark, given):
         "PORTFOLIO-SNAPSHOT_X_Q2_2025.pdf": ("PORTFOLIO-SNAPSHOT X", "Q2 2025", "Q2 2025", "snapshot"),
     }
     readers = (filenames.file_company, filenames.file_period, filenames.document_period, filenames.source_type)
-    assert evaluate(spark, expected, *[read(given) for read in readers]) == expected
+    assert evaluate(spark, expected, *[read("given") for read in readers]) == expected
 
 
-def test_comparison_forms_and_lines_match_python(spark, given):
+def test_comparison_forms_and_lines_match_python(spark):
     samples = ["  Gross \t MARGIN\N{NO-BREAK SPACE}", "4 3\tbps \N{THIN SPACE} ", "É\r\n\n a b \x1cc\x85", "", " \n"]
     expected = {
         sample: (
@@ -98,7 +92,7 @@ def test_comparison_forms_and_lines_match_python(spark, given):
         )
         for sample in samples
     }
-    assert evaluate(spark, samples, text.normalise_label(given), text.normalise_value(given), text.clean_lines(given)) == expected
+    assert evaluate(spark, samples, text.normalise_label("given"), text.normalise_value("given"), text.clean_lines("given")) == expected
 
 
 def test_long_stretches_of_white_space_take_linear_time(spark):
