@@ -45,8 +45,9 @@ def is_standard_period(period: str) -> Column:
 
 @cache
 def quarter_number(period: str) -> Column:
-    """The number of the quarter that a label names; null if it names none."""
-    return 4 * _first_number(period, _YEAR) + _first_number(period, _QUARTER) - 1
+    """The number of the quarter that a label in the standard spelling names."""
+    year, quarter = F.substring(period, 4, 4), F.substring(period, 2, 1)
+    return 4 * year.try_cast("int") + quarter.try_cast("int") - 1
 
 
 def quarter_number_of_date(day: str) -> Column:

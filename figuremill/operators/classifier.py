@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from figuremill.functions.filenames import report_period
-from figuremill.functions.text import clean_lines, squeeze_spaces
+from figuremill.functions.text import WHITE_SPACE, clean_lines, squeeze_spaces
 from figuremill.operators.harvest import harvest_pairs
 from figuremill.operators.labels import FIGURE_KEY, map_labels, standalone
 from figuremill.operators.prose import prose_figures
@@ -40,7 +40,7 @@ by its three-letter code, or "unknown". Put changes of the company's name or ide
 changes of a metric's name or definition in definition_notes.
 """
 
-# How reports name the currencies that they keep their books in. Longer names come before their endings.
+# How reports name the currencies that they keep their books in.
 CURRENCY_NAMES = {
     "CAD": r"Canadian dollars?|C\$",
     "AUD": r"Australian dollars?|A\$",
@@ -78,12 +78,16 @@ def ask_model(documents: DataFrame, connect: Callable[[], Client], limits: RateL
     return texts.mapInArrow(asker, model_client.ANSWER_COLUMNS)
 
 
-def _report_currency(text: Column) -> Column:
-    """The currency that a report declares, else the first whose sign stands before a number."""
-    names = CURRENCY_NAMES.items()
-    declared = [F.when(text.rlike(rf"{_DECLARES_CURRENCY}(?:{code}|{name})(?!\w)"), code) for code, name in names]
-    signed = [F.when(text.rlike(rf"(?:{name})-?[0-9]"), code) for code, name in names]
-    return F.coalesce(*declared, *signed, F.lit(UNKNOWN))
+def _currency_mention(text: str) -> Column:
+    """How a report names the currency that it declares, else the first currency sign before a number."""
+    any_name = "|".join([*CURRENCY_NAMES, *CURRENCY_NAMES.values()])
+    declared = F.regexp_extract(text, rf"{_DECLARES_CURRENCY}({any_name})(?!\w)".replace(" ", f"{WHITE_SPACE}+"), 1)
+    return F.coalesce(F.nullif(squeeze_spaces(declared), F.lit("")), F.regexp_extract(text, r"([AC]?\p{Sc})-?[0-9]", 1))
+
+
+def _currency_code(mention: Column) -> Column:
+    codes = [F.when(mention.rlike(rf"\A(?:{code}|{name})\z"), code) for code, name in CURRENCY_NAMES.items()]
+    return F.coalesce(*codes, F.lit(UNKNOWN))
 
 
 def records_from_aliases(documents: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -103,11 +107,11 @@ def records_from_aliases(documents: DataFrame, aliases: DataFrame) -> DataFrame:
         .groupBy("source_file")
         .agg(F.sort_array(F.collect_list("claim")).alias("metrics"))
     )
-    companies = reports.withColumn("flat_text", squeeze_spaces("report_text")).select(
+    companies = reports.withColumn("mention", _currency_mention("report_text")).select(
         "source_file",
         F.get(clean_lines("report_text"), 0).alias("company_name"),
         report_period("source_file").alias("period"),
-        _report_currency(F.col("flat_text")).alias("currency"),
+        _currency_code(F.col("mention")).alias("currency"),
     )
     record = F.struct(F.array(F.struct(*COMPANY_FIELDS, "metrics")).alias("companies"))
     return companies.join(claims, "source_file").select("source_file", F.to_json(record).alias("record_json"))

@@ -72,18 +72,21 @@ def in_conflict() -> Column:
     return F.col("has_cross_source_check") & ~F.col("cross_source_agrees")
 
 
-def snapshot_fact(observations: DataFrame, details: tuple[str, ...] = DETAILS) -> DataFrame:
-    """One fact per key of ``observations``, with those of the winner's ``details`` that are asked for.
-
-    Beside :data:`FACT_COLUMNS` it has ``has_prior_column_source``, which :func:`combine_facts` needs.
-    """
-    as_lone_facts = {
-        "n_sources": F.lit(1),
-        "cross_source_agrees": F.lit(True),
-        "has_prior_column_source": F.col("provenance") == PRIOR_COLUMN,
-        "max_loaded_at": F.col("loaded_at"),
-    }
-    return combine_facts(observations.withColumns(as_lone_facts), details)
+def metric_key() -> Column:
+    """The fact's key as one string. No part of an observation's key is ever null."""
+    return F.concat_ws("|", *FACT_KEY).alias("metric_key")
+
+
+def _as_lone_facts(observations: DataFrame) -> DataFrame:
+    """Each observation as the fact that it would make on its own."""
+    return observations.withColumns(
+        {
+            "n_sources": F.lit(1),
+            "cross_source_agrees": F.lit(True),
+            "has_prior_column_source": F.col("provenance") == PRIOR_COLUMN,
+            "max_loaded_at": F.col("loaded_at"),
+        }
+    )
 
 
 @cache
@@ -106,11 +109,11 @@ def _derived_columns() -> dict[str, Column]:
         "source_type": source_type("source_file"),
         "has_cross_source_check": F.col("n_sources") > 1,
         "possible_restatement": F.col("has_prior_column_source") & ~F.col("cross_source_agrees"),
-        "metric_key": F.concat_ws("|", *FACT_KEY),
+        "metric_key": metric_key(),
     }
 
 
-def combine_facts(facts: DataFrame, details: tuple[str, ...] = DETAILS) -> DataFrame:
+def _combine(facts: DataFrame, details: tuple[str, ...]) -> DataFrame:
     """Turn facts built from separate sets of observations into the fact of all these observations."""
     settled = facts.groupBy(*FACT_KEY).agg(F.min(precedence(details)).alias("winner"), *_evidence())
     columns = [name for name in FACT_COLUMNS if name in details or name not in DETAILS]
@@ -121,6 +124,19 @@ def combine_facts(facts: DataFrame, details: tuple[str, ...] = DETAILS) -> DataF
     )
 
 
+def snapshot_fact(observations: DataFrame, details: tuple[str, ...] = DETAILS) -> DataFrame:
+    """One fact per key of ``observations``, with those of the winner's ``details`` that are asked for.
+
+    Beside :data:`FACT_COLUMNS` it has ``has_prior_column_source``, which :func:`revise_facts` needs.
+    """
+    return _combine(_as_lone_facts(observations), details)
+
+
+def revise_facts(facts: DataFrame, observations: DataFrame) -> DataFrame:
+    """The facts of all observations, old and new: those behind ``facts``, and ``observations``."""
+    return _combine(facts.unionByName(_as_lone_facts(observations), allowMissingColumns=True), DETAILS)
+
+
 def touched_keys(observations: DataFrame, fact: DataFrame) -> DataFrame:
     """The keys with an observation newer than anything in ``fact``, and what a merge would do to each."""
     built_through = fact.agg(F.coalesce(F.max("max_loaded_at"), stamp(NEVER_BUILT))).scalar()

@@ -22,17 +22,19 @@ SKETCH_SIZE_LOG2 = 14
 
 
 def duplicate_grain_rows(raw: DataFrame) -> DataFrame:
-    """Where a document gives several rows for one company, period and metric, and how they differ."""
-    variants = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
-    return (
-        variants.groupBy(*RAW_GRAIN)
-        .agg(
-            F.sum("copies").alias("n_rows"),
-            F.count_distinct("value_raw").alias("n_values"),
-            F.count_distinct("reported_label").alias("n_labels"),
-            (F.count("*") == 1).alias("is_plain_repeat"),
-        )
-        .where("n_rows > 1")
+    """Where a document gives several rows for one company, period and metric, and how they differ.
+
+    Few groups are affected, so they are found from the grain alone and only their rows are compared.
+    The grain is joined as a struct, in which null equals null.
+    """
+    with_grain = raw.withColumn("grain", F.struct(*RAW_GRAIN))
+    repeated = materialise(raw.groupBy(*RAW_GRAIN).count().where("count > 1").select(F.struct(*RAW_GRAIN).alias("grain")))
+    variants = with_grain.join(repeated, "grain", "left_semi").groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+    return variants.groupBy(*RAW_GRAIN).agg(
+        F.sum("copies").alias("n_rows"),
+        F.count_distinct("value_raw").alias("n_values"),
+        F.count_distinct("reported_label").alias("n_labels"),
+        (F.count("*") == 1).alias("is_plain_repeat"),
     )
 
 

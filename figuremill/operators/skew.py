@@ -42,18 +42,20 @@ def with_total_before(
     tie in ``order`` follow each other in any order.
     """
     groups = materialise(groups)
-    is_large = F.col("group_rows") > max_group_rows
-    ordinary = rows.join(groups.where(~is_large), key).withColumn("total_before", _total_before(weight, key, order))
-    if groups.where(is_large).isEmpty():
-        return ordinary
+    large_groups = groups.where(F.col("group_rows") > max_group_rows)
+    within_group = _total_before(weight, key, order)
+    if large_groups.isEmpty():
+        return rows.join(groups, key).withColumn("total_before", within_group)
+
+    large_groups = materialise(large_groups)
+    ordinary = rows.join(large_groups, key, "left_anti").join(groups, key).withColumn("total_before", within_group)
 
     # Serial numbers let even identical rows fall into different ranges. Both they and the ranges are
     # stored as soon as they are drawn, so a task that is run again can't see other ones.
-    large = rows.join(groups.where(is_large), key)
-    numbered = materialise(large.withColumn("serial_no", F.monotonically_increasing_id()))
-    ranged = materialise(
-        numbered.repartitionByRange(*key, *order, "serial_no").withColumn("range_no", F.spark_partition_id())
-    )
+    numbered = materialise(rows.join(large_groups, key).withColumn("serial_no", F.monotonically_increasing_id()))
+    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_ranges = numbered.repartitionByRange(n_ranges, *key, *order, "serial_no")
+    ranged = materialise(in_ranges.withColumn("range_no", F.spark_partition_id()))
     key_range = [*key, "range_no"]
     shifts = (
         ranged.groupBy(*key_range)

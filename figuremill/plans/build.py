@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from figuremill.operators import quality
 from figuremill.operators.dimensions import dim_company, dim_metric, star
 from figuremill.operators.observations import rejected_rows, stage_observations, type_observations
-from figuremill.operators.review import metric_pivot
 from figuremill.plans import upkeep
 from figuremill.plans.load import current_stamp, replace_raw_table
 from figuremill.plans.parallel import side_by_side
@@ -81,7 +80,7 @@ def build(warehouse: Warehouse, entity_map: DataFrame, metric_dictionary: DataFr
 
             side_by_side(
                 warehouse.spark,
-                lambda: warehouse.replace(REVIEW, metric_pivot(fact)),
+                lambda: upkeep.rebuild_review(warehouse),
                 lambda: warehouse.replace(CHECK_RESULTS, verdict.to_frame(warehouse.spark)),
             )
     except quality.QualityError:

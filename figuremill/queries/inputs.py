@@ -25,8 +25,11 @@ class Inputs:
     def __getitem__(self, table: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, table)
 
+    def report_files(self) -> DataFrame:
+        return spread(self["report_files"], "source_file")
+
     def documents(self, *carried: str) -> DataFrame:
-        return scan_documents(spread(self["report_files"], "source_file"), *carried)
+        return scan_documents(self.report_files(), *carried)
 
     def pairs(self) -> DataFrame:
         return harvest_pairs(self.documents())

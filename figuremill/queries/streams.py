@@ -46,8 +46,8 @@ def stream_extract_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade claims from a stream of reports and one of records; returns the stored claims."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse()
-    reports = Replay(inputs["report_files"], "received_at")
-    answers = Replay(inputs["extraction_records"], "extracted_at")
+    reports = Replay(inputs.report_files(), "received_at")
+    answers = Replay(inputs.answers(), "extracted_at")
     play(lambda: grading_stream.start_grading(warehouse, reports.inbox, answers.inbox), reports, answers)
     return warehouse.read(grading_stream.STREAMED_CLAIMS)
 

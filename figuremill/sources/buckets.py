@@ -1,0 +1,46 @@
+"""Parquet folders in Spark's bucketed layout, which a join on the bucket key reads without a shuffle.
+
+Spark knows a folder's buckets only through a catalog table. So an external table is declared for as long
+as it takes to write or to resolve the folder; dropping it leaves the files alone.
+"""
+
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+BUCKET_BYTES = 256 * 2**20
+
+# Below the first number a shuffle is cheap, and so few buckets would idle a cluster. The second is Spark's limit.
+MIN_BUCKETS, MAX_BUCKETS = 16, 100_000
+
+
+def buckets_for(n_bytes: int) -> int:
+    """How many buckets a table of this size should have; 0 if it is too small to gain from them."""
+    wanted = n_bytes // BUCKET_BYTES
+    return min(wanted, MAX_BUCKETS) if wanted >= MIN_BUCKETS else 0
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    name = f"figuremill_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], n_buckets: int) -> None:
+    """Write ``rows`` into the new folder ``path``, one file per bucket."""
+    with _passing_table(rows.sparkSession) as name:
+        rows.repartition(n_buckets, *key).write.bucketBy(n_buckets, *key).saveAsTable(name, "parquet", path=path)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: StructType, key: Sequence[str], n_buckets: int) -> DataFrame:
+    """Read what :func:`write_bucketed` wrote with the same key and number of buckets."""
+    with _passing_table(spark) as name:
+        layout = f"USING parquet CLUSTERED BY ({', '.join(key)}) INTO {n_buckets} BUCKETS"
+        spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) {layout} LOCATION {{path}}", path=path)
+        return spark.table(name)

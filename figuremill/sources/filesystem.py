@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,13 +26,30 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Create a folder with a new name under ``parent``; it is removed when the application ends."""
-        path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    def size(self, folder: str) -> int:
+        """The number of bytes in all files under ``folder``."""
+        return self._hadoop.getContentSummary(self._path(folder)).getLength()
+
+    def _make_unique_folder(self, parent: str) -> str:
+        path = f"{parent.rstrip('/')}/figuremill-{uuid.uuid4().hex}"
         self.make_folder(path)
+        return path
+
+    def make_session_folder(self, parent: str) -> str:
+        """Create a folder with a new name under ``parent``; it is removed when the application ends."""
+        path = self._make_unique_folder(parent)
         self._hadoop.deleteOnExit(self._path(path))
         return path
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Create a folder with a new name under ``parent``; it is removed when the block ends."""
+        path = self._make_unique_folder(parent)
+        try:
+            yield path
+        finally:
+            self._hadoop.delete(self._path(path), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source``; refuses to touch a ``target`` that exists."""
         if self.exists(target):

@@ -74,7 +74,7 @@ class _PlainPdf:
             if on_next_line or not (new_font or shown):
                 lines.append("")
             for string in re.findall(_STRING, shown, re.S):
-                lines[-1] += "".join(alphabets[font][code] for code in _string_bytes(string))
+                lines[-1] += _string_bytes(string).decode("latin-1").translate(alphabets[font])
         return "\n".join(filter(None, lines))
 
 

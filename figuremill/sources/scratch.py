@@ -3,14 +3,19 @@
 What is written here survives the loss of any executor, and goes when the application ends.
 """
 
-import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from figuremill.sources.filesystem import FileSystem
 
+_session_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -26,15 +31,28 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
-@functools.cache
 def _session_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
-    return FileSystem(spark, parent).make_temporary_folder(parent, "figuremill")
+    if parent not in _session_folders:
+        _session_folders[parent] = FileSystem(spark, parent).make_session_folder(parent)
+    return _session_folders[parent]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in shared storage that nothing has used yet."""
-    return f"{_session_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get() or _session_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's scratch files as soon as it ends, as a stream must after every batch."""
+    parent = _session_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def materialise(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -15,24 +15,36 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from figuremill.sources import buckets
 from figuremill.sources.filesystem import FileSystem
 
-# An upsert writes only its own rows. After this many, the next one rewrites the table in one piece.
+# An upsert writes only its own rows. This many are folded into one, or into the table itself once they
+# amount to the given share of its size.
 MAX_UPSERTS = 16
+MAX_UPSERT_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class _Table:
-    schema: dict
-    batches: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
+    columns: dict
+    key: Sequence[str] = ()
+    batches: Sequence[str] = ()
+    upserts: Sequence[str] = ()
+    n_buckets: int = 0
+
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.columns)
+
+    def keys_of(self, rows: DataFrame) -> DataFrame:
+        """The keys of ``rows``, to be joined with the table. Buckets are probed as they are, unsorted."""
+        keys = rows.select(*self.key)
+        return keys.hint("shuffle_hash") if self.n_buckets else keys
 
 
 class Warehouse:
@@ -44,8 +56,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self._files = FileSystem(spark, self.root)
+        self._files = FileSystem(spark, root)
+        self.root = self._files.absolute(root)
         self._in_transaction = False
         self.version = self._latest_version()
         self._restore(self._files.read_text(self._commit_path(self.version)) if self.version else "{}")
@@ -58,59 +70,66 @@ class Warehouse:
         return name in self._tables
 
     def batch_count(self, name: str) -> int:
-        """How many batches have been appended to a table since it was last replaced."""
+        """How many batches a table holds, counting from its last full write."""
         return len(self._tables[name].batches)
 
     def read(self, name: str, skip_batches: int = 0) -> DataFrame:
         """A table's rows, optionally only those appended after its first ``skip_batches`` batches."""
         table = self._tables[name]
-        rows = self._scan(StructType.fromJson(table.schema), table.batches[skip_batches:])
+        if table.n_buckets:
+            (folder,) = table.batches
+            rows = buckets.read_bucketed(self.spark, self.location(folder), table.schema(), table.key, table.n_buckets)
+        else:
+            rows = self._scan(table.schema(), table.batches[skip_batches:])
         if not table.upserts:
             return rows
-        change_schema = StructType.fromJson(table.schema).add("upsert_no", "integer").add("removed", "boolean")
-        changes = self._scan(change_schema, table.upserts)
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("upsert_no"), "removed")
-        current = changes.withColumn("age", F.rank().over(newest_first)).where("age = 1 AND NOT removed")
-        kept = rows.join(changes.select(*table.key), table.key, "left_anti")
-        return current.select(*rows.columns).unionByName(kept)
+        kept = rows.join(table.keys_of(self._changes(table)), table.key, "left_anti")
+        return self._latest_changes(table).where("NOT removed").selectExpr(*rows.columns).unionByName(kept)
 
-    def create(self, name: str, schema: StructType) -> None:
-        """Make an empty table unless it exists."""
+    def look_up(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a keyed table whose key occurs in ``keys``. A large table isn't shuffled for this."""
+        table = self._tables[name]
+        return self.read(name).join(table.keys_of(keys), table.key, "left_semi")
+
+    def create(self, name: str, schema: StructType, key: Sequence[str] = ()) -> None:
+        """Make an empty table unless it exists. With a ``key`` it takes upserts, without one appends."""
         if not self.has(name):
-            self._set(name, _Table(schema.jsonValue()))
+            self._set(name, _Table(schema.jsonValue(), list(key)))
 
     def attach(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from Parquet data that stays where it is and is only ever read."""
-        self._set(name, _Table(schema.jsonValue(), [self._files.absolute(path)]))
+        self._set(name, _Table(schema.jsonValue(), batches=[self._files.absolute(path)]))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        self._set(name, _Table(rows.schema.jsonValue(), [self._write(name, rows)]))
+    def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored. See :meth:`create` for ``key``."""
+        with self.transaction():
+            folder = self._write(name, rows)
+            self._set(name, _Table(rows.schema.jsonValue(), list(key), [folder]))
+            if key and buckets.buckets_for(self._size([folder])):
+                self._rewrite(name)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` as one batch, and return them as stored. An empty batch changes nothing."""
         table = self._tables[name]
         folder = self._write(name, self._conform(name, rows))
-        stored = self._scan(StructType.fromJson(table.schema), [folder])
+        stored = self._scan(table.schema(), [folder])
         if not stored.isEmpty():
             self._set(name, replace(table, batches=[*table.batches, folder]))
         return stored
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
         """Delete the keys of ``rows`` and of ``remove``, insert ``rows``, and return these as stored."""
         if len(self._tables[name].upserts) >= MAX_UPSERTS:
-            self.replace(name, self.read(name))
+            self._fold_upserts(name)
         table = self._tables[name]
-        rows = self._conform(name, rows)
-        changes = rows.withColumn("removed", F.lit(False))
+        changes = self._conform(name, rows).withColumn("removed", F.lit(False))
         if remove is not None:
-            removals = remove.select(*key, F.lit(True).alias("removed"))
+            removals = remove.select(*table.key, F.lit(True).alias("removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn("upsert_no", F.lit(len(table.upserts)))
-        folder = self._write(name, changes)
-        self._set(name, replace(table, upserts=[*table.upserts, folder], key=list(key)))
-        return self._scan(changes.schema, [folder]).where("NOT removed").select(*rows.columns)
+        folder = self._write(name, changes.withColumn("upsert_no", F.lit(len(table.upserts))))
+        self._set(name, replace(table, upserts=[*table.upserts, folder]))
+        return self._scan(changes.schema, [folder]).where("NOT removed").drop("removed")
 
     def forget(self, name: str) -> None:
         """Take a table, if it exists, out of the warehouse. Its files stay where they are."""
@@ -147,21 +166,49 @@ class Warehouse:
         """The full path of a folder. Attached data already has one."""
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
+    def _changes(self, table: _Table) -> DataFrame:
+        return self._scan(table.schema().add("removed", "boolean").add("upsert_no", "integer"), table.upserts)
+
+    def _latest_changes(self, table: _Table) -> DataFrame:
+        """A key occurs once or twice per upsert, which bounds the window."""
+        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("upsert_no"), "removed")
+        return self._changes(table).withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
+
+    def _fold_upserts(self, name: str) -> None:
+        table = self._tables[name]
+        if self._size(table.upserts) > MAX_UPSERT_SHARE * self._size(table.batches):
+            self._rewrite(name)
+        else:
+            folder = self._write(name, self._latest_changes(table).withColumn("upsert_no", F.lit(0)))
+            self._set(name, replace(table, upserts=[folder]))
+
+    def _rewrite(self, name: str) -> None:
+        """Store a keyed table in one piece, bucketed by its key if it is large."""
+        table, rows, folder = self._tables[name], self.read(name), self.new_folder(name)
+        if n_buckets := buckets.buckets_for(self._size([*table.batches, *table.upserts])):
+            buckets.write_bucketed(rows, self.location(folder), table.key, n_buckets)
+        else:
+            rows.write.parquet(self.location(folder))
+        self._set(name, replace(table, batches=[folder], upserts=[], n_buckets=n_buckets))
+
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
-        declared = StructType.fromJson(self._tables[name].schema)
+        declared = self._tables[name].schema()
         expected = [(column.name, column.dataType.simpleString()) for column in declared]
         if sorted(rows.dtypes) != sorted(expected):
             raise ValueError(f"{name} has the columns {expected}, not {rows.dtypes}")
-        return rows.select(*declared.names)
+        return rows.selectExpr(*declared.names)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self.new_folder(name)
         rows.write.parquet(self.location(folder))
         return folder
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self.location, folders))
 
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(self._files.size(self.location(folder)) for folder in folders)
+
     def _set(self, name: str, table: _Table) -> None:
         with self.transaction():
             self._tables[name] = table

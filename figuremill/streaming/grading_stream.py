@@ -36,7 +36,7 @@ def _grade_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     usable = arrived.where(is_report("source_file") & (is_document | is_answer)).join(
         warehouse.read(GRADED_FILES), "source_file", "left_anti"
     )
-    partners = warehouse.read(WAITING).join(arrived, "source_file", "left_semi")
+    partners = warehouse.look_up(WAITING, arrived)
     # A side that is sent twice counts once.
     sides = materialise(
         usable.unionByName(partners).withColumn("is_document", is_document).dropDuplicates(["source_file", "is_document"])
@@ -47,7 +47,7 @@ def _grade_batch(warehouse: Warehouse, batch: DataFrame) -> None:
         warehouse.spark,
         lambda: warehouse.append(STREAMED_CLAIMS, grade_reports(complete, answers)),
         lambda: warehouse.append(GRADED_FILES, complete.select("source_file")),
-        lambda: warehouse.upsert(WAITING, sides.join(complete, "source_file", "left_anti"), ["source_file"], remove=partners),
+        lambda: warehouse.upsert(WAITING, sides.join(complete, "source_file", "left_anti"), remove=partners),
         lambda: warehouse.append(INVALID_RECORDS, records.invalid_records(arrived)),
     )
 
@@ -57,7 +57,7 @@ def start_grading(warehouse: Warehouse, report_inbox: str, record_inbox: str, pa
     arrivals = _arrivals(warehouse.spark, report_inbox, record_inbox, pace)
     if not warehouse.has(STREAMED_CLAIMS):
         with warehouse.transaction():
-            warehouse.create(WAITING, arrivals.schema)
+            warehouse.create(WAITING, arrivals.schema, key=["source_file"])
             nothing = warehouse.read(WAITING)
             warehouse.create(STREAMED_CLAIMS, grade_reports(nothing, nothing).schema)
             warehouse.create(INVALID_RECORDS, records.invalid_records(nothing).schema)

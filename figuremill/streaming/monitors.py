@@ -86,8 +86,8 @@ def start_conflict_alerts(
     batch, the alert is corrected in place rather than raised again.
     """
     with warehouse.transaction():
-        warehouse.create(WATCHED_KEYS, _WATCH_SCHEMA)
-        warehouse.create(ALERTS, _alerts(warehouse.read(WATCHED_KEYS)).schema)
+        warehouse.create(WATCHED_KEYS, _WATCH_SCHEMA, FACT_KEY)
+        warehouse.create(ALERTS, _alerts(warehouse.read(WATCHED_KEYS)).schema, FACT_KEY)
 
     def watch(batch: DataFrame) -> None:
         arrived = materialise(
@@ -95,9 +95,9 @@ def start_conflict_alerts(
             .groupBy(*FACT_KEY, "loaded_at")
             .agg(F.min("value_num").alias("low_value"), F.max("value_num").alias("high_value"))
         )
-        remembered = _as_sightings(warehouse.read(WATCHED_KEYS).join(arrived, FACT_KEY, "left_semi"))
-        watched = warehouse.upsert(WATCHED_KEYS, _watch(arrived.unionByName(remembered)), FACT_KEY)
-        warehouse.upsert(ALERTS, _alerts(watched), FACT_KEY)
+        remembered = _as_sightings(warehouse.look_up(WATCHED_KEYS, arrived))
+        watched = warehouse.upsert(WATCHED_KEYS, _watch(arrived.unionByName(remembered)))
+        warehouse.upsert(ALERTS, _alerts(watched))
 
     raw = read_inbox(warehouse.spark, inbox, RAW_EXTRACTIONS, pace)
     return start_stream(warehouse, "conflict_alerts", raw, watch, pace)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from figuremill.schemas import INPUT_TABLES
+from figuremill.sources.scratch import short_lived_scratch
 from figuremill.sources.warehouse import Warehouse
 
 
@@ -53,7 +54,7 @@ def start_stream(
             # Spark's own state for this batch may be unsaved, and is only saved by running the batch.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.transaction():
+        with short_lived_scratch(warehouse.spark), warehouse.transaction():
             apply_batch(batch)
             warehouse.progress[last_batch] = batch_no
 

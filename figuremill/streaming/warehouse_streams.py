@@ -7,11 +7,10 @@ warehouse's own tables, where it is reduced before each shuffle, and not in per-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from figuremill.operators.review import metric_pivot
 from figuremill.plans.build import quarantine
 from figuremill.plans.load import append_deliveries
 from figuremill.plans.parallel import side_by_side
-from figuremill.plans.upkeep import FACT, REVIEW, has_fact, rebuild_fact, update_fact, update_review
+from figuremill.plans.upkeep import REVIEW, has_fact, rebuild_fact, rebuild_review, update_fact, update_review
 from figuremill.schemas import RAW_EXTRACTIONS
 from figuremill.sources.warehouse import Warehouse
 from figuremill.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_inbox, start_stream
@@ -48,7 +47,7 @@ def start_review_upkeep(
     if not warehouse.has(REVIEW):
         with warehouse.transaction():
             update_fact(warehouse, entity_map)
-            warehouse.replace(REVIEW, metric_pivot(warehouse.read(FACT)))
+            rebuild_review(warehouse)
 
     def advance(batch: DataFrame) -> None:
         _load(warehouse, batch)

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from figuremill.operators import history
-from figuremill.operators.fact import DETAILS, combine_facts, snapshot_fact
+from figuremill.operators.fact import DETAILS, revise_facts, snapshot_fact
 from figuremill.operators.observations import observations_of
 from figuremill.queries.inputs import Inputs
 from tests.support import assert_same_rows, day, figure, frame, rows_of, table_rows
@@ -52,8 +52,8 @@ def test_leaving_out_details_changes_no_other_column(spark, awkward_dir, details
 def test_facts_of_any_split_of_the_rows_combine_to_the_whole(spark, awkward_dir):
     rows, entity_map = table_rows(awkward_dir, "raw_extractions"), table_rows(awkward_dir, "entity_map")
     random.Random(5).shuffle(rows)
-    first, second, third = (snapshot_fact(observed(spark, rows[part::3], entity_map)) for part in range(3))
-    combined = combine_facts(combine_facts(first.union(second)).union(third))
+    first, second, third = (observed(spark, rows[part::3], entity_map) for part in range(3))
+    combined = revise_facts(revise_facts(snapshot_fact(first), second), third)
     assert_same_rows(combined, Inputs(spark, awkward_dir).fact(*DETAILS))
 
 

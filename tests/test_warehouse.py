@@ -2,8 +2,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from figuremill.sources import scratch
+from figuremill.plans.parallel import side_by_side
+from figuremill.sources import buckets, scratch
 from figuremill.sources import warehouse as warehouse_module
+from figuremill.sources.filesystem import FileSystem
 from figuremill.sources.warehouse import Warehouse
 from tests.support import frame
 
@@ -30,9 +32,9 @@ def test_a_transaction_appears_all_at_once(spark, warehouse):
 
 
 def test_a_failed_transaction_leaves_no_trace(spark, warehouse):
-    warehouse.replace("one", numbers(spark, a=1))
+    warehouse.replace("one", numbers(spark, a=1), key=["name"])
     with pytest.raises(InterruptedError), warehouse.transaction():
-        warehouse.upsert("one", numbers(spark, a=2), ["name"])
+        warehouse.upsert("one", numbers(spark, a=2))
         warehouse.progress["step"] = 1
         raise InterruptedError
     assert dict(warehouse.read("one").collect()) == published(warehouse, "one") == {"a": 1}
@@ -45,16 +47,24 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, warehouse):
     assert (dict(before.collect()), published(warehouse, "one")) == ({"a": 1}, {"a": 2})
 
 
-def test_upserts_replace_insert_and_remove_across_a_rewrite(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("share_that_rewrites", [0, 100])
+@pytest.mark.parametrize("n_buckets", [0, 3])
+def test_upserts_replace_insert_and_remove_however_they_are_folded(
+    spark, warehouse, monkeypatch, share_that_rewrites, n_buckets
+):
     monkeypatch.setattr(warehouse_module, "MAX_UPSERTS", 3)
-    expected = {"a": 1, "b": 1, "c": 1}
-    warehouse.replace("one", numbers(spark, **expected))
-    steps = [({"a": 2, "d": 2}, "b"), ({"b": 3}, "d"), ({"a": 4}, "a"), ({}, "c"), ({"c": 6}, "x")]
+    monkeypatch.setattr(warehouse_module, "MAX_UPSERT_SHARE", share_that_rewrites)
+    monkeypatch.setattr(buckets, "buckets_for", lambda n_bytes: n_buckets)
+    expected = {"a": 1, "b": 1, "c": 1, "e": 1}
+    warehouse.replace("one", numbers(spark, **expected), key=["name"])
+    steps = [({"a": 2, "d": 2}, "b"), ({"b": 3}, "de"), ({"a": 4}, "a"), ({}, "c"), ({"c": 6, "a": 6}, "x")]
     for written, removed in steps:
-        stored = warehouse.upsert("one", numbers(spark, **written), ["name"], remove=numbers(spark, **{removed: 0}))
-        expected = {name: value for name, value in expected.items() if name != removed} | written
+        stored = warehouse.upsert("one", numbers(spark, **written), remove=numbers(spark, **dict.fromkeys(removed)))
+        expected = {name: value for name, value in expected.items() if name not in removed} | written
         assert (dict(stored.collect()), published(warehouse, "one")) == (written, expected)
         assert warehouse.read("one").count() == len(expected)
+    assert dict(warehouse.look_up("one", numbers(spark, b=0, e=0)).collect()) == {"b": 3}
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
 def test_other_columns_are_refused(spark, warehouse):
@@ -79,6 +89,16 @@ def test_the_latest_of_many_commits_is_found(spark, warehouse):
         assert Warehouse(spark, warehouse.root).progress == {"step": step}
 
 
+def test_short_lived_scratch_goes_with_its_block_and_takes_nothing_else(spark):
+    def stored_file():
+        return scratch.materialise(numbers(spark, a=1)).inputFiles()[0]
+
+    kept = stored_file()
+    with scratch.short_lived_scratch(spark):
+        passing = [stored_file(), *side_by_side(spark, stored_file)]
+    assert [FileSystem(spark, kept).exists(path) for path in (kept, *passing)] == [True, False, False]
+
+
 def session_on(master, folder):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
