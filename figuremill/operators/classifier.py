@@ -63,7 +63,9 @@ def answer_schema() -> dict:
     text, remark = {"type": "string"}, {"type": ["string", "null"]}
     claim = dict.fromkeys(CLAIM_FIELDS, text) | {"canonical_metric": text | {"enum": list(METRICS)}, "notes": remark}
     company = dict.fromkeys(COMPANY_FIELDS, text) | {"metrics": {"type": "array", "items": _object_of(claim)}}
-    return _object_of({"companies": {"type": "array", "items": _object_of(company)}} | dict.fromkeys(NOTE_TYPES, remark))
+    return _object_of(
+        {"companies": {"type": "array", "items": _object_of(company)}} | dict.fromkeys(NOTE_TYPES, remark)
+    )
 
 
 def ask_model(documents: DataFrame, connect: Callable[[], Client], limits: RateLimits) -> DataFrame:

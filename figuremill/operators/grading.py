@@ -33,7 +33,8 @@ def grade_claims(claims: DataFrame, pairs: DataFrame) -> DataFrame:
         .when(F.array_contains("labels", normalise_label("reported_label")), PAIR)
         .otherwise(VALUE_ONLY)
     )
-    matched = claims.withColumn("value_norm", value_norm).join(printed, cell, "left")
+    # The planner takes the pairs to be no larger than the compressed reports, and might broadcast them.
+    matched = claims.withColumn("value_norm", value_norm).join(printed.hint("merge"), cell, "left")
     return matched.withColumn("verification", verification).select(*GRADED_COLUMNS)
 
 
@@ -96,7 +97,9 @@ def locate_unverified(graded: DataFrame, documents: DataFrame) -> DataFrame:
     )
     line = F.col("line_text")
     anchors = F.concat(
-        find_all(line, _DIGITS), find_all(line, _DIGITS_AND_SEQUEL, 1), F.filter("marks", lambda mark: line.contains(mark))
+        find_all(line, _DIGITS), find_all(line, _DIGITS_AND_SEQUEL, 1), F.filter(
+            "marks", lambda mark: line.contains(mark)
+        )
     )
     indexed = document_lines(documents.join(marks, "source_file"), "marks").select(
         "source_file", "line_no", line, F.explode(F.array_distinct(anchors)).alias("anchor")

@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from figuremill.functions.filenames import is_snapshot
 from figuremill.functions.text import normalise_label, normalise_value
-from figuremill.operators.graph import connected_groups
-from figuremill.operators.skew import join_summary
 from figuremill.sources.scratch import materialise
 
 FIGURE_KEY = ["source_file", "period", "canonical_metric"]
@@ -100,7 +98,9 @@ def nearest_aliases(labels: DataFrame, aliases: DataFrame, max_distance: int) ->
     surplus = F.length("label_norm") - length
     probes = (
         labels.select("label_norm")
-        .withColumn("length", F.explode(F.sequence(*[F.length("label_norm") + d for d in (-max_distance, max_distance)])))
+        .withColumn(
+            "length", F.explode(F.sequence(*[F.length("label_norm") + d for d in (-max_distance, max_distance)]))
+        )
         .withColumn("segment_no", each_segment)
         .withColumn("shift", F.explode(F.sequence(-segment_no, segment_no)))
         .where((length >= 0) & (F.abs(surplus - shift) <= max_distance - segment_no))
@@ -125,75 +125,3 @@ def unmapped_labels(pairs: DataFrame, aliases: DataFrame, max_distance: int = 3)
         .join(aliases, "label_norm", "left_anti")
     )
     return unmapped.join(nearest_aliases(unmapped, aliases, max_distance), "label_norm", "left")
-
-
-def _without_shared_document(candidates: DataFrame, usage: DataFrame) -> DataFrame:
-    """The distinct label pairs ``a``, ``b`` that no document holds together; ``a`` should be the rarer."""
-    candidates = candidates.select("a", "b").distinct()
-    together = candidates.join(usage.toDF("a", "source_file"), "a").join(
-        usage.toDF("b", "source_file"), ["b", "source_file"], "left_semi"
-    )
-    return candidates.join(together.select("a", "b").distinct(), ["a", "b"], "left_anti")
-
-
-def _rename_links(printed: DataFrame, usage: DataFrame, labels: DataFrame) -> DataFrame:
-    """Enough links to connect all labels that share a figure but never a document.
-
-    The labels of one figure aren't paired with each other. All are tried against the figure's rarest
-    label, its hub. Those that link to it are thereby connected, and need no link among themselves. Only
-    the ones that share a document with the hub are then tried against the others, and never against
-    those that first appear in the same document as they do.
-    """
-    members = printed.select("figure", "label").distinct().join(labels, "label")
-    hubs = (
-        members.groupBy("figure")
-        .agg(
-            F.min(F.struct("n_documents", "label"))["label"].alias("hub"),
-            (F.min("first_document") != F.max("first_document")).alias("can_link"),
-        )
-        .where("can_link")
-    )
-    spokes = materialise(join_summary(members, hubs, "figure").where("label != hub"))
-    to_hub = spokes.withColumns({"a": F.col("hub"), "b": F.col("label")})
-    hub_links = materialise(_without_shared_document(to_hub, usage))
-
-    rarity = F.struct("n_documents", "label")
-    left_over = to_hub.join(hub_links, ["a", "b"], "left_anti").select(
-        "figure", rarity.alias("one"), F.col("first_document").alias("own_document")
-    )
-    origin = ["figure", "first_document"]
-    others = (
-        left_over.join(spokes.select(*origin).distinct(), "figure")
-        .where("first_document != own_document")
-        .join(spokes.select(*origin, rarity.alias("other")), origin)
-        .select(F.least("one", "other")["label"].alias("a"), F.greatest("one", "other")["label"].alias("b"))
-    )
-    return hub_links.union(_without_shared_document(others, usage))
-
-
-def link_renamed_labels(pairs: DataFrame) -> DataFrame:
-    """Group each company's labels that name the same table row under successive wordings.
-
-    A comparison column repeats an earlier report's figure. If it does so under another label, and no
-    report has both labels, the row was renamed.
-    """
-    company = F.col("file_company")
-    printed = materialise(
-        standalone(pairs)
-        .where(company.isNotNull())
-        .select(
-            F.struct(company, normalise_label("label_raw").alias("label_norm")).alias("label"),
-            F.struct(company, "period", normalise_value("value_raw").alias("value")).alias("figure"),
-            "source_file",
-        )
-    )
-    usage = printed.select("label", "source_file").distinct()
-    labels = materialise(
-        usage.groupBy("label").agg(F.count("*").alias("n_documents"), F.min("source_file").alias("first_document"))
-    )
-    groups = connected_groups(_rename_links(printed, usage, labels))
-    sizes = groups.groupBy("least").agg((F.count("*") + 1).alias("group_size"))
-    grouped = labels.join(groups.toDF("label", "least"), "label", "left").withColumn("least", F.coalesce("least", "label"))
-    return join_summary(grouped, sizes, "least", "left").select(
-        "label.*", F.col("least.label_norm").alias("group_label"), F.coalesce("group_size", F.lit(1)).alias("group_size")
-    )

@@ -88,7 +88,9 @@ def score_rename_notes(notes: DataFrame, verdicts: DataFrame, learn_before: date
             "source_file", "declares_rename", is_training.alias("is_training"), "first.note"
         )
     )
-    examples = files.where("is_training").withColumns({"answer": F.col("declares_rename").cast("string"), "weight": F.lit(1.0)})
+    examples = files.where("is_training").withColumns(
+        {"answer": F.col("declares_rename").cast("string"), "weight": F.lit(1.0)}
+    )
     classifier = TextClassifier.train(examples, word_terms("note"), naive_bayes())
     return classifier.predict(files, word_terms("note")).select(
         "source_file",

@@ -10,6 +10,7 @@ from figuremill.operators.fact import in_conflict
 from figuremill.operators.quality import has_unexpected_unit, with_expected_unit
 from figuremill.operators.skew import join_summary
 from figuremill.schemas import FACT_KEY, REVIEW_KEY
+from figuremill.sources.scratch import materialise
 from figuremill.vocabulary import METRICS, OWN_REPORT, PAIR, SNAPSHOT, TIERS, UNKNOWN
 
 RAW_GRAIN = ("source_file", "company_name", "period", "canonical_metric")
@@ -28,7 +29,9 @@ def duplicate_grain_rows(raw: DataFrame) -> DataFrame:
     The grain is joined as a struct, in which null equals null.
     """
     with_grain = raw.withColumn("grain", F.struct(*RAW_GRAIN))
-    repeated = materialise(raw.groupBy(*RAW_GRAIN).count().where("count > 1").select(F.struct(*RAW_GRAIN).alias("grain")))
+    repeated = materialise(
+        raw.groupBy(*RAW_GRAIN).count().where("count > 1").select(F.struct(*RAW_GRAIN).alias("grain"))
+    )
     variants = with_grain.join(repeated, "grain", "left_semi").groupBy(*raw.columns).agg(F.count("*").alias("copies"))
     return variants.groupBy(*RAW_GRAIN).agg(
         F.sum("copies").alias("n_rows"),
@@ -95,7 +98,9 @@ def filing_delays(raw: DataFrame) -> DataFrame:
     days = F.datediff("loaded_on", quarter_end(quarter_number("doc_period")))
     histogram = files.groupBy("doc_period", "source_type", days.alias("days")).agg(F.count("*").alias("n"))
     group = Window.partitionBy("doc_period", "source_type")
-    cumulated = histogram.withColumns({"up_to": F.sum("n").over(group.orderBy("days")), "total": F.sum("n").over(group)})
+    cumulated = histogram.withColumns(
+        {"up_to": F.sum("n").over(group.orderBy("days")), "total": F.sum("n").over(group)}
+    )
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(100 * F.col("up_to") >= percent * F.col("total"), F.col("days")))

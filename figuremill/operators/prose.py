@@ -16,20 +16,24 @@ from figuremill.sources.scratch import materialise
 
 MAX_LABEL_WORDS = 10
 
+# The words that join a label and its value, and a value as prose prints it, in any currency.
 _VERBS = "stood at|stands at|was|were|is|are|reached|totall?ed|came to|came in at|amounted to|ended at|closed at"
 _MOVES = "(?:rose|grew|increased|improved|climbed|fell|declined|decreased|dropped|narrowed|widened) to"
+_CLOSING_WITH = "(?:ended|closed|finished) the (?:quarter|period) with"
 _HEDGE = "(?:(?:now|about|around|approximately|roughly|some|nearly) )*+"
 _AMOUNT = r"[-+−]?(?:[A-Z]{0,2}\p{Sc})?[-−]?\d++(?:,\d++)*+(?:\.\d++)?+(?: ?(?:%|(?:bps|[MBkKx])\b))?+"
 _VALUE = rf"(?:\({_AMOUNT}\)|{_AMOUNT})(?!\w)"
 
-# Each gives the value and the rest of its clause, which may date it to another quarter.
+# Both forms of statement capture the value and the rest of its clause, which may date it.
 _REST_OF_CLAUSE = r"(?=(.*?)(?:[,;(]| (?:and|but|up|down|from|against|versus|vs|compared|after)\b|\z))"
-_AFTER_LABEL = rf"(?U) (?:{_VERBS}|{_MOVES}) {_HEDGE}({_VALUE}){_REST_OF_CLAUSE}"
-_BEFORE_LABEL = rf"(?U)(?:ended|closed|finished) the (?:quarter|period) with {_HEDGE}({_VALUE}) (?:in |of )?{_REST_OF_CLAUSE}"
+_LABEL_FIRST = rf"(?U) (?:{_VERBS}|{_MOVES}) {_HEDGE}({_VALUE}){_REST_OF_CLAUSE}"
+_VALUE_FIRST = rf"(?U){_CLOSING_WITH} {_HEDGE}({_VALUE}) (?:in |of )?{_REST_OF_CLAUSE}"
 
-_EARLIER = r"(?i)\b(?:ago|earlier|previously|(?:last|prior|previous|preceding) (?:quarter|year|period)|(?:quarter|year) before)\b"
-_SENTENCE_END = r"(?U)(?<=[.!?]) (?=[\p{Lu}\p{Lo}(])"
-_LABEL_FOOTNOTE = r"(?U)(?: ?\([^()]*\)| \d|[ *:\p{No}])+\z"
+_SENTENCE_END = r"(?<=[.!?]) (?=[\p{Lu}\p{Lo}(])"
+_EARLIER_CLAUSES = r"\A.*(?:;| (?:and|but|while) )"
+_LABEL_FOOTNOTE = r"(?U)(?: ?\([^()]*\)| \d|[ *:\p{No}]){1,4}\z"
+_NAMED_PERIOD = r"\b(?:Q[1-4]|H[12]|FY) ?20[0-9][0-9]\b"
+_LOOKING_BACK = r"(?i)\b(?:ago|earlier|previously|(?:last|prior|previous) (?:quarter|year)|(?:quarter|year) before)\b"
 
 
 def _sentences(documents: DataFrame) -> DataFrame:
@@ -38,71 +42,82 @@ def _sentences(documents: DataFrame) -> DataFrame:
     sentence = F.col("sentence")
     return passages.select(
         "source_file",
+        report_period("source_file").alias("period"),
         F.col("first_line_no").alias("line_no"),
         F.posexplode(F.split(squeeze_spaces("run_text"), _SENTENCE_END)).alias("sentence_no", "sentence"),
-    ).where(sentence.rlike(_AFTER_LABEL) | sentence.rlike(_BEFORE_LABEL))
-
-
-def _phrases(text: Column, from_end: bool) -> Column:
-    """The text's first or last word, its first or last two words, and so on."""
-    shapes = [
-        rf"(?:\A| )((?:[^ ]+ ){{{more}}}[^ ]+)\z" if from_end else rf"\A((?:[^ ]+ ){{{more}}}[^ .]+)"
-        for more in range(MAX_LABEL_WORDS)
-    ]
-    return F.array_remove(F.array(*[F.regexp_extract(text, shape, 1) for shape in shapes]), "")
+    ).where(sentence.rlike(_LABEL_FIRST) | sentence.rlike(_VALUE_FIRST))
 
 
 def _statements(sentences: DataFrame) -> DataFrame:
-    """One row per stated value and wording that may be its label."""
-    sentence = F.col("sentence")
+    """One row per stated value, with the text ``before`` it and the rest of its clause ``after`` it."""
 
-    def matches(pattern: str, label_first: bool) -> Column:
+    def matches(pattern: str) -> Column:
         found = F.arrays_zip(
-            find_all(sentence, pattern, 1).alias("value_raw"),
-            F.split(sentence, pattern).alias("before"),
-            find_all(sentence, pattern, 2).alias("after"),
+            F.split("sentence", pattern).alias("before"),
+            find_all("sentence", pattern, 1).alias("value_raw"),
+            find_all("sentence", pattern, 2).alias("after"),
         )
-        return F.transform(found, lambda match: match.withField("label_first", F.lit(label_first)))
+        return F.transform(found, lambda match: match.withField("label_first", F.lit(pattern == _LABEL_FIRST)))
+
+    stated = sentences.select("*", F.inline(F.concat(matches(_LABEL_FIRST), matches(_VALUE_FIRST))))
+    return stated.where(F.isnotnull("value_raw"))
+
+
+def _is_about_own_quarter() -> Column:
+    """Whether a statement's clause neither names another period nor looks back in words."""
+    clause = F.concat_ws(" ", F.regexp_replace("before", _EARLIER_CLAUSES, ""), "after")
+    other_periods = F.array_remove(find_all(clause, _NAMED_PERIOD), F.col("period"))
+    return (F.size(other_periods) == 0) & ~clause.rlike(_LOOKING_BACK)
 
-    stated = sentences.select("*", F.inline(F.concat(matches(_AFTER_LABEL, True), matches(_BEFORE_LABEL, False))))
+
+def _possible_labels() -> Column:
+    """The word next to a statement's value, the two words next to it, and so on."""
+
+    def phrases(text: Column | str, shape: str) -> Column:
+        return F.array(*[F.regexp_extract(text, shape % more_words, 1) for more_words in range(MAX_LABEL_WORDS)])
+
+    last_words, first_words = r"(?:\A| )((?:[^ ]+ ){%d}[^ ]+)\z", r"\A((?:[^ ]+ ){%d}[^ .]+)"
     subject = F.regexp_replace("before", '["“”]', "")
-    wordings = F.when(
-        F.col("label_first"),
-        F.array_union(_phrases(subject, True), _phrases(F.regexp_replace(subject, _LABEL_FOOTNOTE, ""), True)),
-    ).otherwise(_phrases(F.col("after"), False))
-    return stated.where(F.isnotnull("value_raw")).withColumn("reported_label", F.explode(wordings))
+    without_footnote = F.regexp_replace(subject, _LABEL_FOOTNOTE, "")
+    preceding = F.array_union(phrases(subject, last_words), phrases(without_footnote, last_words))
+    return F.when(F.col("label_first"), preceding).otherwise(phrases("after", first_words))
 
 
-def prose_figures(documents: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The figures of a report's own quarter that its sentences give and its tables don't.
+def _stated_figures(documents: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each value that a document's sentences give for a metric, from the first sentence that does.
 
-    A clause that names another quarter, or looks back in words, is a comparison and is left out. So is
-    a metric that the tables have under a wording at least as good; in a snapshot, where that row may be
-    another company's, only if the value is the same.
+    Of several known wordings next to a value, the longest is its label.
     """
-    period = report_period("source_file")
-    clause = F.concat_ws(" ", F.regexp_replace("before", r"\A.*(?:;|,? (?:and|but|while) )", ""), "after")
-    other_quarters = F.array_remove(find_all(clause, r"\b(?:Q[1-4]|H[12]|FY) ?20[0-9][0-9]\b"), period)
-    found = materialise(
+    labelled = (
         _statements(_sentences(documents))
-        .where((F.size(other_quarters) == 0) & ~clause.rlike(_EARLIER))
-        .withColumns({"period": period, "label_norm": normalise_label("reported_label")})
+        .where(_is_about_own_quarter())
+        .withColumn("reported_label", F.explode(F.array_remove(_possible_labels(), "")))
+        .withColumn("label_norm", normalise_label("reported_label"))
         .join(aliases, "label_norm")
-        .groupBy("source_file", "period", "line_no", "sentence_no", "sentence", "before", "value_raw")
-        .agg(F.max_by(F.struct("canonical_metric", "reported_label", "priority"), F.length("label_norm")).alias("alias"))
-        .groupBy("source_file", "period", "alias.canonical_metric", "value_raw")
-        .agg(F.min(F.struct("line_no", "sentence_no", "alias.priority", "alias.reported_label", "sentence")).alias("first"))
-    )
-    tabled = (
-        with_aliases(harvest_pairs(documents.join(found, "source_file", "left_semi")), aliases)
-        .groupBy(*FIGURE_KEY)
-        .agg(F.min("priority").alias("tabled_priority"), F.collect_set(normalise_value("value_raw")).alias("tabled_values"))
-    )
-    is_tabled = F.array_contains("tabled_values", normalise_value("value_raw")) | (
-        ~is_snapshot("source_file") & (F.col("tabled_priority") <= F.col("first.priority"))
     )
+    evidence = F.struct("line_no", "sentence_no", "canonical_metric", "reported_label", "priority", "sentence")
     return (
-        found.join(tabled, FIGURE_KEY, "left")
-        .where(~is_tabled.eqNullSafe(True))
+        labelled.groupBy("source_file", "period", "line_no", "sentence_no", "before", "value_raw")
+        .agg(F.max_by(evidence, F.length("label_norm")).alias("evidence"))
+        .groupBy("source_file", "period", "evidence.canonical_metric", "value_raw")
+        .agg(F.min("evidence").alias("first"))
         .select(*FIGURE_KEY, "first.reported_label", "value_raw", "first.priority", "first.line_no", "first.sentence")
     )
+
+
+def prose_figures(documents: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The figures of a report's own quarter that its sentences give and its tables don't.
+
+    A metric counts as tabled if the tables have it under a wording at least as good. In a snapshot, where
+    that row may be another company's, it only does if the value is the same.
+    """
+    stated = materialise(_stated_figures(documents, aliases))
+    tabled = (
+        with_aliases(harvest_pairs(documents.join(stated, "source_file", "left_semi")), aliases)
+        .groupBy(*FIGURE_KEY)
+        .agg(F.min("priority").alias("best_priority"), F.collect_set(normalise_value("value_raw")).alias("values"))
+    )
+    has_value = F.array_contains("values", normalise_value("value_raw"))
+    has_metric = ~is_snapshot("source_file") & (F.col("best_priority") <= F.col("priority"))
+    is_tabled = F.isnotnull("values") & (has_value | has_metric)
+    return stated.join(tabled, FIGURE_KEY, "left").where(~is_tabled).select(*stated.columns)

@@ -94,7 +94,7 @@ class Verdict:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per check."""
-        return spark.createDataFrame(pa.Table.from_pylist([result._asdict() for result in self.results])).coalesce(1)
+        return spark.createDataFrame(pa.Table.from_pylist([result._asdict() for result in self.results]))
 
 
 def _suspects(relation: Relation, checks: Sequence[Check]) -> DataFrame:

@@ -57,10 +57,14 @@ class TextClassifier:
         if self.model is None:
             scored = rows.withColumn("chances", F.array_repeat(F.lit(1.0), len(self.answers)))
         else:
-            scored = self.model.transform(_with_features(rows, terms)).withColumn("chances", vector_to_array("probability"))
+            scored = self.model.transform(_with_features(rows, terms)).withColumn(
+                "chances", vector_to_array("probability")
+            )
         best = F.array_position("chances", F.array_max("chances")).cast("int")
         return scored.select(
-            *rows.columns, F.get(answers, best - 1).alias("predicted"), F.map_from_arrays(answers, "chances").alias("chances")
+            *rows.columns,
+            F.get(answers, best - 1).alias("predicted"),
+            F.map_from_arrays(answers, "chances").alias("chances"),
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:

@@ -16,7 +16,7 @@ from figuremill.plans.upkeep import ENTITY_MAP, FACT, REVIEW
 from figuremill.schemas import INPUT_TABLES, RAW_EXTRACTIONS
 from figuremill.sources.warehouse import Warehouse
 
-COMPANIES, METRICS = "dim_company", "dim_metric"
+DIM_COMPANY, DIM_METRIC = "dim_company", "dim_metric"
 QUARANTINE, CHECK_RESULTS = "quarantined_rows", "check_results"
 TYPED_VIEW, STAGED_VIEW = "typed_observations", "staged_observations"
 
@@ -51,12 +51,22 @@ def _write_core(warehouse: Warehouse, entity_map: DataFrame, metric_dictionary:
     side_by_side(
         warehouse.spark,
         lambda: write_fact(warehouse, entity_map),
-        lambda: warehouse.replace(COMPANIES, dim_company(type_observations(raw, entity_map))),
-        lambda: warehouse.replace(METRICS, dim_metric(metric_dictionary)),
+        lambda: warehouse.replace(DIM_COMPANY, dim_company(type_observations(raw, entity_map))),
+        lambda: warehouse.replace(DIM_METRIC, dim_metric(metric_dictionary)),
         lambda: warehouse.replace(QUARANTINE, rejected_rows(raw)),
     )
 
 
+def _check_core(warehouse: Warehouse) -> quality.Verdict:
+    fact, companies, metrics = (warehouse.read(name) for name in (FACT, DIM_COMPANY, DIM_METRIC))
+    errors = quality.fact_checks(fact) + quality.dimension_checks(companies, metrics)
+    return quality.judge(errors + quality.fact_warnings(fact, metrics))
+
+
+def _store_results(warehouse: Warehouse, verdict: quality.Verdict) -> None:
+    warehouse.replace(CHECK_RESULTS, verdict.to_frame(warehouse.spark))
+
+
 def build(warehouse: Warehouse, entity_map: DataFrame, metric_dictionary: DataFrame) -> quality.Verdict:
     """Build everything in dependency order, and publish it in one commit if the checks allow.
 
@@ -65,26 +75,18 @@ def build(warehouse: Warehouse, entity_map: DataFrame, metric_dictionary: DataFr
     :class:`~figuremill.operators.quality.QualityError` is raised. The results of the checks that ran
     are stored either way.
     """
-    verdict = quality.Verdict()
+    verdict = quality.judge(quality.entity_map_checks(entity_map) + quality.dictionary_checks(metric_dictionary))
     try:
+        verdict.require()
         with warehouse.transaction():
-            verdict += quality.judge(quality.entity_map_checks(entity_map) + quality.dictionary_checks(metric_dictionary))
-            verdict.require()
-
             _write_core(warehouse, entity_map, metric_dictionary)
-            fact, companies, metrics = (warehouse.read(name) for name in (FACT, COMPANIES, METRICS))
-            verdict += quality.judge(
-                quality.fact_checks(fact) + quality.fact_warnings(fact, metrics) + quality.dimension_checks(companies, metrics)
-            )
+            verdict += _check_core(warehouse)
             verdict.require()
-
             side_by_side(
-                warehouse.spark,
-                lambda: upkeep.rebuild_review(warehouse),
-                lambda: warehouse.replace(CHECK_RESULTS, verdict.to_frame(warehouse.spark)),
+                warehouse.spark, lambda: upkeep.rebuild_review(warehouse), lambda: _store_results(warehouse, verdict)
             )
     except quality.QualityError:
-        warehouse.replace(CHECK_RESULTS, verdict.to_frame(warehouse.spark))
+        _store_results(warehouse, verdict)
         raise
     register_views(warehouse)
     log.info("checks %s", verdict)
@@ -110,4 +112,4 @@ def full_refresh(
 
 def stored_star(warehouse: Warehouse) -> DataFrame:
     """The stored fact joined to both dimensions and the review table."""
-    return star(*[warehouse.read(name) for name in (FACT, COMPANIES, METRICS, REVIEW)])
+    return star(*[warehouse.read(name) for name in (FACT, DIM_COMPANY, DIM_METRIC, REVIEW)])

@@ -25,7 +25,9 @@ def _store_answers(warehouse: Warehouse, answers: DataFrame) -> None:
     checked = materialise(records.check_records(answers).drop("record"))
     is_valid = F.col("status") == records.OK
     valid = checked.where(is_valid).select("source_file", "record_json", stamp(current_stamp()).alias("extracted_at"))
-    failed = checked.where(~is_valid).select("source_file", F.coalesce("error", "status").alias("reason"), "record_json")
+    failed = checked.where(~is_valid).select(
+        "source_file", F.coalesce("error", "status").alias("reason"), "record_json"
+    )
     with warehouse.transaction():
         warehouse.append(RECORDS, valid)
         warehouse.append(FAILED_CALLS, failed)

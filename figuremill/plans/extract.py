@@ -23,7 +23,9 @@ def files_set_aside(documents: DataFrame, checked: DataFrame) -> DataFrame:
     """The files that can't be graded, with the reason and the text of an invalid record."""
     status = F.col("status")
     reason = (
-        F.when(status.isNull(), "no_record").when(status != records.OK, status).when(F.isnull("has_report"), "no_report")
+        F.when(status.isNull(), "no_record").when(status != records.OK, status).when(
+            F.isnull("has_report"), "no_report"
+        )
     )
     reports = documents.select("source_file", F.lit(True).alias("has_report"))
     return (

@@ -68,6 +68,13 @@ def replace_raw_table(warehouse: Warehouse, table: str, rows: DataFrame, loaded_
         warehouse.forget(ledger_name(table))
 
 
+def append_loaded_rows(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Append rows that were admitted and stamped elsewhere, all of them; return them as stored."""
+    with warehouse.transaction():
+        warehouse.forget(ledger_name(table))
+        return warehouse.append(table, rows)
+
+
 def append_deliveries(warehouse: Warehouse, table: str, deliveries: DataFrame, may_continue: bool = False) -> DataFrame:
     """Append the first delivery of every file that is new to ``table``; return the appended rows.
 
@@ -140,7 +147,9 @@ def load_deliveries(warehouse: Warehouse, deliveries: Mapping[str, DataFrame]) -
 def load_batch(warehouse: Warehouse, rows: Mapping[str, DataFrame]) -> DataFrame:
     """Load unstamped rows into the raw tables that they are keyed by, under one new stamp."""
     delivered_at = stamp(current_stamp())
-    return load_deliveries(warehouse, {table: part.withColumn("delivered_at", delivered_at) for table, part in rows.items()})
+    return load_deliveries(
+        warehouse, {table: part.withColumn("delivered_at", delivered_at) for table, part in rows.items()}
+    )
 
 
 def read_handover(warehouse: Warehouse, files: DataFrame) -> dict[str, DataFrame]:

@@ -16,7 +16,9 @@ def quality_verdict(spark: SparkSession, data_dir: str) -> quality.Verdict:
     """Run all twenty checks on lookups, typed rows, fact and dimensions, and give one verdict."""
     inputs = Inputs(spark, data_dir)
     typed, dictionary = inputs.typed(), inputs["metric_dictionary"]
-    checked_columns = ("metric_key", "canonical_metric", "value_num", "unit", "has_cross_source_check", "cross_source_agrees")
+    checked_columns = (
+        "metric_key", "canonical_metric", "value_num", "unit", "has_cross_source_check", "cross_source_agrees"
+    )
     fact = materialise(inputs.fact().select(*checked_columns))
     return quality.judge(
         quality.entity_map_checks(inputs["entity_map"])

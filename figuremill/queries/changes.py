@@ -15,7 +15,9 @@ from figuremill.queries.inputs import Inputs
 def touched_keys(spark: SparkSession, data_dir: str, built_before: datetime = datetime(2026, 1, 1)) -> DataFrame:
     """The keys to rebuild in a fact that holds what was loaded before ``built_before``."""
     observations = Inputs(spark, data_dir).observations()
-    built = observations.where(F.col("loaded_at") < stamp(built_before)).select(F.col("loaded_at").alias("max_loaded_at"))
+    built = observations.where(F.col("loaded_at") < stamp(built_before)).select(
+        F.col("loaded_at").alias("max_loaded_at")
+    )
     return fact.touched_keys(observations, built)
 
 

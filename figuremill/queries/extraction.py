@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from figuremill.operators import classifier, entities, grading, harvest, labels, prose, records
+from figuremill.operators import classifier, entities, grading, harvest, labels, prose, records, renamed_labels
 from figuremill.plans.extract import extract
 from figuremill.queries.inputs import Inputs
 from figuremill.sources.scratch import materialise
@@ -92,7 +92,9 @@ def classifier_vs_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = inputs.checked_records().where(F.col("status") == records.OK)
     answered = materialise(valid.join(documents, "source_file", "left_semi").select("source_file", "record"))
     pairs = harvest.harvest_pairs(documents.join(answered, "source_file", "left_semi"))
-    return labels.compare_with_claims(labels.map_labels(pairs, inputs["label_aliases"]), records.flatten_claims(answered))
+    return labels.compare_with_claims(
+        labels.map_labels(pairs, inputs["label_aliases"]), records.flatten_claims(answered)
+    )
 
 
 def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +111,7 @@ def approx_frequent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_renamed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's labels, grouped where they are successive wordings of one table row."""
-    return labels.link_renamed_labels(Inputs(spark, data_dir).pairs())
+    return renamed_labels.link_renamed_labels(Inputs(spark, data_dir).pairs())
 
 
 def snapshot_pairs_by_company(spark: SparkSession, data_dir: str) -> DataFrame:

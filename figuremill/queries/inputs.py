@@ -11,7 +11,7 @@ from figuremill.operators.records import check_records
 from figuremill.operators.trends import comparable_facts
 from figuremill.plans.load import adopt_raw_table
 from figuremill.sources.scratch import scratch_path
-from figuremill.sources.tables import read_table, spread, table_path
+from figuremill.sources.tables import read_spread, read_table, table_path
 from figuremill.sources.warehouse import Warehouse
 
 
@@ -26,7 +26,7 @@ class Inputs:
         return read_table(self.spark, self.data_dir, table)
 
     def report_files(self) -> DataFrame:
-        return spread(self["report_files"], "source_file")
+        return read_spread(self.spark, self.data_dir, "report_files")
 
     def documents(self, *carried: str) -> DataFrame:
         return scan_documents(self.report_files(), *carried)
@@ -35,13 +35,13 @@ class Inputs:
         return harvest_pairs(self.documents())
 
     def answers(self) -> DataFrame:
-        return spread(self["extraction_records"], "source_file")
+        return read_spread(self.spark, self.data_dir, "extraction_records")
 
     def checked_records(self) -> DataFrame:
         return check_records(self.answers())
 
     def csv_files(self) -> DataFrame:
-        return spread(self["csv_files"], "file_name")
+        return read_spread(self.spark, self.data_dir, "csv_files")
 
     def typed(self) -> DataFrame:
         return type_observations(self["raw_extractions"], self["entity_map"])

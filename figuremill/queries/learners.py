@@ -22,7 +22,9 @@ def learn_label_metric(spark: SparkSession, data_dir: str, model_folder: str | N
     return learning.classify_labels(classifier, inputs["incoming_extractions"], examples)
 
 
-def learn_report_currency(spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2026, 3, 20)) -> DataFrame:
+def learn_report_currency(
+    spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2026, 3, 20)
+) -> DataFrame:
     """The currency that each report's text suggests, also where the classifier could not tell."""
     inputs = Inputs(spark, data_dir)
     return learning.predict_currencies(inputs.documents("received_at"), inputs.checked_records(), learn_before)

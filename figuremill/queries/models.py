@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from figuremill.operators import dimensions, history, observations, quality, review, trends
 from figuremill.operators.fact import DETAILS, FACT_COLUMNS
-from figuremill.plans.build import COMPANIES, METRICS, QUARANTINE
+from figuremill.plans.build import DIM_COMPANY, DIM_METRIC, QUARANTINE
 from figuremill.plans.upkeep import FACT, REVIEW
 from figuremill.queries.inputs import Inputs
 
@@ -43,7 +43,7 @@ def snapshot_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the company dimension."""
     inputs = Inputs(spark, data_dir)
-    return inputs.warehouse().replace(COMPANIES, dimensions.dim_company(inputs.typed()))
+    return inputs.warehouse().replace(DIM_COMPANY, dimensions.dim_company(inputs.typed()))
 
 
 def dim_metric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def dim_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     dictionary = inputs["metric_dictionary"]
     quality.judge(quality.dictionary_checks(dictionary)).require()
-    return inputs.warehouse().replace(METRICS, dimensions.dim_metric(dictionary))
+    return inputs.warehouse().replace(DIM_METRIC, dimensions.dim_metric(dictionary))
 
 
 def metric_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +60,15 @@ def metric_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.warehouse().replace(REVIEW, review.metric_pivot(inputs.fact("currency", "verification")))
 
 
-def company_metric_history(spark: SparkSession, data_dir: str, name_start: str = "Vel", metric: str = "arr") -> DataFrame:
+def company_metric_history(
+    spark: SparkSession, data_dir: str, name_start: str = "Vel", metric: str = "arr"
+) -> DataFrame:
     """One metric over time, for the companies whose name starts with ``name_start``."""
     return trends.metric_history(Inputs(spark, data_dir).fact("currency"), name_start, metric)
 
 
-def observation_drilldown(spark: SparkSession, data_dir: str, name_start: str = "Vel", period: str = "Q2 2025") -> DataFrame:
+def observation_drilldown(
+    spark: SparkSession, data_dir: str, name_start: str = "Vel", period: str = "Q2 2025"
+) -> DataFrame:
     """All sources behind one quarter, for the companies whose name starts with ``name_start``."""
     return observations.drill_down(Inputs(spark, data_dir).observations(), name_start, period)

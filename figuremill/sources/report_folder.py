@@ -8,7 +8,7 @@ from figuremill.sources import pdf_text
 
 
 def _read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
     return files.select(
         F.substring_index("path", "/", -1).alias("source_file"),
         "content",
@@ -22,7 +22,7 @@ def _report_name(extension: str) -> Column:
 
 
 def read_pdf_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*.pdf`` file under ``folder`` as ``source_file``, ``content`` and ``received_at``."""
+    """Every ``*.pdf`` file in ``folder`` as ``source_file``, ``content`` and ``received_at``."""
     return _read_files(spark, folder, "*.pdf")
 
 
@@ -43,5 +43,7 @@ def read_text_reports(spark: SparkSession, folder: str) -> DataFrame:
 def read_record_files(spark: SparkSession, folder: str) -> DataFrame:
     """The classifier's answers from ``*.json`` files that are named after their reports."""
     return _read_files(spark, folder, "*.json").select(
-        _report_name("json"), F.col("content").cast("string").alias("record_json"), F.col("received_at").alias("extracted_at")
+        _report_name("json"),
+        F.col("content").cast("string").alias("record_json"),
+        F.col("received_at").alias("extracted_at"),
     )

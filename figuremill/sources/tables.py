@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from figuremill.schemas import INPUT_TABLES
+from figuremill.sources.filesystem import FileSystem
+
+MAX_SPREAD_BYTES = 256 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,10 +18,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Give every core a share of a table whose rows are costly to parse but sit in very few files.
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of whole files, whose rows are costly to parse, with a share for every core.
 
-    A table with at least one file per core, as any large one has, is returned without a shuffle.
+    A small table would be read by one or two tasks, and is dealt out by its unique first column. Any
+    larger one is returned as it is, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_key) if len(rows.inputFiles()) < cores else rows
+    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    if FileSystem(spark, path).size(path) >= MAX_SPREAD_BYTES:
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])

@@ -158,6 +158,11 @@ class Warehouse:
         finally:
             self._in_transaction = False
 
+    def folders_in_use(self, name: str) -> list[str]:
+        """Where a table's current rows lie. Its other folders may be cleared once no job reads or writes them."""
+        table = self._tables[name]
+        return [self.location(folder) for folder in (*table.batches, *table.upserts)]
+
     def new_folder(self, name: str) -> str:
         """An unused folder for ``name``, relative to the root."""
         return f"{name}/{uuid.uuid4().hex}"

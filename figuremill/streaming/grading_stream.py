@@ -39,7 +39,9 @@ def _grade_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     partners = warehouse.look_up(WAITING, arrived)
     # A side that is sent twice counts once.
     sides = materialise(
-        usable.unionByName(partners).withColumn("is_document", is_document).dropDuplicates(["source_file", "is_document"])
+        usable.unionByName(partners).withColumn("is_document", is_document).dropDuplicates(
+            ["source_file", "is_document"]
+        )
     ).drop("is_document")
     documents, answers = sides.where(is_document), sides.where(is_answer)
     complete = documents.join(answers, "source_file", "left_semi")
@@ -52,7 +54,9 @@ def _grade_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     )
 
 
-def start_grading(warehouse: Warehouse, report_inbox: str, record_inbox: str, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def start_grading(
+    warehouse: Warehouse, report_inbox: str, record_inbox: str, pace: Pace = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Append each file's graded claims once, and quarantine invalid records."""
     arrivals = _arrivals(warehouse.spark, report_inbox, record_inbox, pace)
     if not warehouse.has(STREAMED_CLAIMS):

@@ -1,5 +1,7 @@
 """Streams that watch loaded figures: weekly extraction quality, and sources that start to disagree."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,10 +43,7 @@ def start_tier_counts(warehouse: Warehouse, inbox: str, pace: Pace = UNTIL_CAUGH
     """Keep the weekly counts current. The state is one row per week, so no row is ever too late."""
     counts = weekly_tier_counts(read_inbox(warehouse.spark, inbox, RAW_EXTRACTIONS, pace))
     warehouse.create(WEEKLY_TIERS, counts.schema)
-
-    def store(weeks: DataFrame) -> None:
-        warehouse.replace(WEEKLY_TIERS, weeks.repartition(1))
-
+    store = partial(warehouse.replace, WEEKLY_TIERS)
     return start_stream(warehouse, "tier_counts", counts, store, pace, output_mode="complete")
 
 
@@ -62,7 +61,9 @@ def _as_sightings(watched: DataFrame) -> DataFrame:
 def _watch(sightings: DataFrame) -> DataFrame:
     """From a key's range of values per load to the first load at which its range so far isn't a point."""
     so_far = Window.partitionBy(*FACT_KEY).orderBy("loaded_at")
-    ranges = sightings.withColumns({"low_value": F.min("low_value").over(so_far), "high_value": F.max("high_value").over(so_far)})
+    ranges = sightings.withColumns(
+        {"low_value": F.min("low_value").over(so_far), "high_value": F.max("high_value").over(so_far)}
+    )
     conflict_at = F.when(F.col("low_value") != F.col("high_value"), F.col("loaded_at"))
     return ranges.groupBy(*FACT_KEY).agg(
         F.min("loaded_at").alias("first_seen_at"),

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from figuremill.plans.build import quarantine
-from figuremill.plans.load import append_deliveries
+from figuremill.plans.load import append_deliveries, append_loaded_rows
 from figuremill.plans.parallel import side_by_side
-from figuremill.plans.upkeep import REVIEW, has_fact, rebuild_fact, rebuild_review, update_fact, update_review
+from figuremill.plans.upkeep import update_fact, update_fact_and_review
 from figuremill.schemas import RAW_EXTRACTIONS
 from figuremill.sources.warehouse import Warehouse
 from figuremill.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_inbox, start_stream
@@ -30,11 +30,10 @@ def start_fact_upkeep(
     warehouse: Warehouse, inbox: str, entity_map: DataFrame, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Merge loaded rows, which may arrive in any order, into the fact, and quarantine the unusable."""
-    if not has_fact(warehouse):
-        rebuild_fact(warehouse, entity_map)
+    update_fact(warehouse, entity_map)
 
     def merge(batch: DataFrame) -> None:
-        stored = warehouse.append(RAW_EXTRACTIONS, batch)
+        stored = append_loaded_rows(warehouse, RAW_EXTRACTIONS, batch)
         side_by_side(warehouse.spark, lambda: update_fact(warehouse, entity_map), lambda: quarantine(warehouse, stored))
 
     return start_stream(warehouse, "fact", read_inbox(warehouse.spark, inbox, RAW_EXTRACTIONS, pace), merge, pace)
@@ -44,15 +43,11 @@ def start_review_upkeep(
     warehouse: Warehouse, inbox: str, entity_map: DataFrame, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Take deliveries through load, fact and review table; each batch changes the three in one commit."""
-    if not warehouse.has(REVIEW):
-        with warehouse.transaction():
-            update_fact(warehouse, entity_map)
-            rebuild_review(warehouse)
+    update_fact_and_review(warehouse, entity_map)
 
     def advance(batch: DataFrame) -> None:
         _load(warehouse, batch)
-        if (changed_facts := update_fact(warehouse, entity_map)) is not None:
-            update_review(warehouse, changed_facts)
+        update_fact_and_review(warehouse, entity_map)
 
     deliveries = read_inbox(warehouse.spark, inbox, "incoming_extractions", pace)
     return start_stream(warehouse, "review", deliveries, advance, pace)

@@ -16,11 +16,22 @@ from figuremill.vocabulary import METRICS
 COMPANIES = ["Vela", "Vela Ltd", "vela", "Velum", "Old Co", "New Co", "Ünï \U0001d11e", "Ünï \N{FULLWIDTH TILDE}", ""]
 QUARTERS = [f"Q{quarter} {year}" for year in (2023, 2024, 2025) for quarter in (1, 2, 3, 4)]
 ODD_PERIODS = ["2025 Q2", "Q2 2025 ", "Q2 2025\n", "q2 2025", "FY 2024", "Q5 2025", "Q1 1999", "Q3 0000", "", None]
-LABELS = ["Closing ARR", "closing  arr", "Team Size", "Cash", "Burn for the QUARTER", "Cash\N{NO-BREAK SPACE}", "Closng AR"]
-PRINTED = ["$2M", "2.0M", "2000k", "0.002B", "(0.5M)", "-0.5M", "(0M)", "0M", "64%", "64 %", "420 bps", "1.2x", "1,420", "7"]
-ODD_VALUES = ["$-5M", " -5", "8,4M", "7.3m", "5M\n", "5% M", "(3x)", "5M))", "n/a", ",", "", "\N{FULLWIDTH DIGIT FIVE}", None]
+LABELS = [
+    "Closing ARR", "closing  arr", "Team Size", "Cash", "Burn for the QUARTER", "Cash\N{NO-BREAK SPACE}", "Closng AR"
+]
+PRINTED = [
+    "$2M", "2.0M", "2000k", "0.002B", "(0.5M)", "-0.5M", "(0M)", "0M", "64%", "64 %", "420 bps", "1.2x", "1,420", "7"
+]
+ODD_VALUES = [
+    "$-5M", " -5", "8,4M", "7.3m", "5M\n", "5% M", "(3x)", "5M))", "n/a", ",", "", "\N{FULLWIDTH DIGIT FIVE}", None
+]
 LINE_ENDS = ["\n"] * 8 + ["\r\n", "\r", "\f", "\v", "\x1c", "\x85", "\N{LINE SEPARATOR}", " \n\t\n\N{THIN SPACE}"]
-LOADS = [datetime(2025, 12, 28, 23, 59, 59, 999999), datetime(2025, 12, 29), datetime(2026, 1, 1), datetime(2026, 3, 8, 2, 30)]
+LOADS = [
+    datetime(2025, 12, 28, 23, 59, 59, 999999),
+    datetime(2025, 12, 29),
+    datetime(2026, 1, 1),
+    datetime(2026, 3, 8, 2, 30),
+]
 DELIVERIES = [datetime(2025, 6, 1), datetime(2026, 3, 8, 2, 30), datetime(2026, 3, 8, 2, 30, 0, 1)]
 
 
@@ -42,7 +53,9 @@ def report_text(draw, n_lines):
 def _file_name(draw):
     stem = draw.choice(["Vela", "Vela", "Velum_Ltd", "Old_Co", "Portfolio_Snapshot", "PORTFOLIO-snapshot_Fund"])
     quarter = draw.choice(QUARTERS).replace(" ", "_")
-    return draw.choice([f"{stem}_{quarter}.pdf"] * 6 + [f"{stem}_{quarter}_v2.pdf", f"{stem}.pdf", f"{stem}_{quarter}.PDF"])
+    return draw.choice(
+        [f"{stem}_{quarter}.pdf"] * 6 + [f"{stem}_{quarter}_v2.pdf", f"{stem}.pdf", f"{stem}_{quarter}.PDF"]
+    )
 
 
 def _figures(draw, name, company):
@@ -105,7 +118,20 @@ def awkward_tables(seed):
     raw, notes = _stamped(draw, 110, [datetime(2024, 2, 29), *LOADS])
     for company, name in (("Gone", "Gone_Q1_2024.pdf"), ("Heir", "Heir_Q2_2024.pdf"), ("Twin", "Twin_Q3_2024.pdf")):
         for metric in ("recognized_revenue", "gross_margin", "cash_balance", "headcount"):
-            raw.append((name, company, "Q1 2024", "USD", metric, "x", "(0)" if company == "Gone" else "0", "pair", None, LOADS[0]))
+            raw.append(
+                (
+                    name,
+                    company,
+                    "Q1 2024",
+                    "USD",
+                    metric,
+                    "x",
+                    "(0)" if company == "Gone" else "0",
+                    "pair",
+                    None,
+                    LOADS[0],
+                )
+            )
     for company, values in (("Slip", "1 2 2 3 3 4 12 40"), ("Flat", "2 2 2 2 2 2 2 90"), ("Short", "1 2 2 3 3 4 90")):
         for quarter, value in zip(QUARTERS, values.split(), strict=False):
             raw.append((f"{company}.pdf", company, quarter, "USD", "headcount", "x", value, "pair", None, LOADS[0]))
@@ -116,7 +142,9 @@ def awkward_tables(seed):
         text = [report_text(draw, draw.choice([3, 8, 60])) for _ in range(2)]
         return draw.choice([text] * 8 + [None, [], [None], [None, text[0], None]])
 
-    rate_days = [date(1999, 5, 5), date(2023, 3, 31), date(2023, 4, 1), date(2024, 6, 30), date(2024, 12, 1), date(2101, 1, 1)]
+    rate_days = [
+        date(1999, 5, 5), date(2023, 3, 31), date(2023, 4, 1), date(2024, 6, 30), date(2024, 12, 1), date(2101, 1, 1)
+    ]
     return {
         "raw_extractions": raw,
         "document_notes": notes,
@@ -144,8 +172,15 @@ def awkward_tables(seed):
             ("ebitda", "financial", None),
             ("bookings", "financial", "currency_m"),
         ],
-        "label_aliases": [("closing arr", "arr", 1), ("site 1", "arr", 1), ("cash", "cash_balance", 2), ("Team Size", "headcount", 1)],
+        "label_aliases": [
+            ("closing arr", "arr", 1), ("site 1", "arr", 1), ("cash", "cash_balance", 2), ("Team Size", "headcount", 1)
+        ],
         "rename_labels": [(name, draw.choice([True, False, None])) for name in sorted({note[0] for note in notes})],
         "fx_rates": [("GBP", moment, 1.2 + n / 100) for n, moment in enumerate(rate_days)] * 2
-        + [("EUR", rate_days[3], 1.1), ("EUR", rate_days[4], None), ("USD", rate_days[1], 2.0), ("usd", rate_days[0], 1.0)],
+        + [
+            ("EUR", rate_days[3], 1.1),
+            ("EUR", rate_days[4], None),
+            ("USD", rate_days[1], 2.0),
+            ("usd", rate_days[0], 1.0),
+        ],
     }

@@ -80,7 +80,9 @@ def run_sql(data_dir, sql):
 
 
 def _sort_key(row):
-    return [(1, 0) if value is None else (0, float(f"{value:.7g}") if isinstance(value, float) else value) for value in row]
+    return [
+        (1, 0) if value is None else (0, float(f"{value:.7g}") if isinstance(value, float) else value) for value in row
+    ]
 
 
 def _same(one, other):
@@ -91,7 +93,9 @@ def _same(one, other):
 
 def assert_same_rows(actual, expected):
     """Equal as bags, apart from the last bits of floating-point sums. Either side may be a DataFrame."""
-    actual, expected = (sorted(side if isinstance(side, list) else rows_of(side), key=_sort_key) for side in (actual, expected))
+    actual, expected = (
+        sorted(side if isinstance(side, list) else rows_of(side), key=_sort_key) for side in (actual, expected)
+    )
     for got, wanted in zip(actual, expected, strict=False):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected)

@@ -84,7 +84,9 @@ def test_the_review_from_csv_is_the_first_page_of_their_review_table(spark, data
 def test_long_files_and_fields_need_no_deep_stack(spark):
     text = NOTES_HEADER + '\nf,t,"' + 'a""\n' * 200_000 + '"' + "\nf,t,n" * 200_000
     files = frame(spark, "csv_files", [("long", text), ("cut", text + ',"')])
-    assert rows_of(csv_files.check_files(files).select("status", "n_records")) == [("ok", 200_001), ("bad_record", None)]
+    assert rows_of(csv_files.check_files(files).select("status", "n_records")) == [
+        ("ok", 200_001), ("bad_record", None)
+    ]
     assert csv_files.parse_files(files, DOCUMENT_NOTES).selectExpr("max(length(note))").first()[0] == 600_000
 
 

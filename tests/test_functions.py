@@ -92,7 +92,8 @@ def test_comparison_forms_and_lines_match_python(spark):
         )
         for sample in samples
     }
-    assert evaluate(spark, samples, text.normalise_label("given"), text.normalise_value("given"), text.clean_lines("given")) == expected
+    forms = (text.normalise_label, text.normalise_value, text.clean_lines)
+    assert evaluate(spark, samples, *[form("given") for form in forms]) == expected
 
 
 def test_long_stretches_of_white_space_take_linear_time(spark):

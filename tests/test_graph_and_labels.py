@@ -17,7 +17,11 @@ def edit_distance(one, other):
 
 
 def nearest(label, aliases):
-    close = [(edit_distance(label, alias), alias, metric) for alias, metric, _ in aliases if abs(len(alias) - len(label)) <= 3]
+    close = [
+        (edit_distance(label, alias), alias, metric)
+        for alias, metric, _ in aliases
+        if abs(len(alias) - len(label)) <= 3
+    ]
     distance, alias, metric = min(close, default=(4, None, None))
     return (alias, distance, metric) if distance <= 3 else (None, None, None)
 
@@ -55,7 +59,9 @@ def test_labels_link_as_they_do_when_all_pairs_are_tried(spark, tmp_path):
     draw = random.Random(6)
 
     def table():
-        return "Q1 2020\n" + "".join(f"Row {row}\n{draw.randrange(3)}\n" for row in draw.sample("abcdefg", draw.randint(2, 6)))
+        return "Q1 2020\n" + "".join(
+            f"Row {row}\n{draw.randrange(3)}\n" for row in draw.sample("abcdefg", draw.randint(2, 6))
+        )
 
     names = [f"Firm{firm}_Q{quarter}_2021.pdf" for firm in range(150) for quarter in range(1, draw.randint(3, 5))]
     data_dir = write_tables(tmp_path, report_files=[(name, [table()], day(0)) for name in names])
@@ -71,7 +77,9 @@ def test_no_near_alias_is_missed(spark):
         return sorted({"".join(draw.choices("abé\U0001d11e ", k=draw.randint(0, 14))) for _ in range(count)})
 
     aliases, sought = [(wording, f"metric {wording}", 1) for wording in wordings(60)], wordings(1500)
-    found = labels.nearest_aliases(frame(spark, "label_norm string", list(zip(sought))), frame(spark, "label_aliases", aliases), 3)
+    found = labels.nearest_aliases(
+        frame(spark, "label_norm string", list(zip(sought))), frame(spark, "label_aliases", aliases), 3
+    )
     expected = [(label, *nearest(label, aliases)) for label in sought]
     assert_same_rows(found, [row for row in expected if row[1] is not None])
 

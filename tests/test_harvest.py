@@ -66,8 +66,12 @@ def test_harvest_equals_a_line_by_line_reading_of_random_texts(spark):
 
 
 def test_missing_pages_count_as_empty(spark):
-    files = [("a.pdf", [None, "x", None], day(0)), ("b.pdf", None, day(0)), ("c.pdf", [], day(0)), ("d.PDF", ["x"], day(0))]
-    scanned = harvest.scan_documents(frame(spark, "report_files", files)).select("source_file", "n_pages", "report_text")
+    files = [
+        ("a.pdf", [None, "x", None], day(0)), ("b.pdf", None, day(0)), ("c.pdf", [], day(0)), ("d.PDF", ["x"], day(0))
+    ]
+    scanned = harvest.scan_documents(frame(spark, "report_files", files)).select(
+        "source_file", "n_pages", "report_text"
+    )
     assert_same_rows(scanned, [("a.pdf", 3, "\nx\n"), ("b.pdf", 0, ""), ("c.pdf", 0, "")])
 
 

@@ -17,7 +17,9 @@ from figuremill.sources.report_folder import read_pdf_files
 from figuremill.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, rows_of
 
-TABLE = ["Blue Heron Ltd", "Metric", "Q2 2025", "Q1 2025", "Closing ARR", "$9.1M", "$8.7M", "Burn", "($250k)", "($0.3M)"]
+TABLE = [
+    "Blue Heron Ltd", "Metric", "Q2 2025", "Q1 2025", "Closing ARR", "$9.1M", "$8.7M", "Burn", "($250k)", "($0.3M)"
+]
 REVIEWED = [("Heron Group", "Q1 2025", "USD", 8.7, -0.3), ("Heron Group", "Q2 2025", "USD", 9.1, -0.25)]
 
 
@@ -31,17 +33,23 @@ def pdf(*contents, filters=b"", font=b"/Encoding /WinAnsiEncoding"):
     ]
     for content in reversed(contents):
         page = b"<< /Type /Page /Parent 2 0 R /Resources << /Font << /F1 3 0 R >> >> /Contents %d 0 R >>"
-        objects += [page % (len(objects) + 2), b"<< /Length %d %s >>\nstream\n%s\nendstream" % (len(content), filters, content)]
+        objects += [
+            page % (len(objects) + 2), b"<< /Length %d %s >>\nstream\n%s\nendstream" % (len(content), filters, content)
+        ]
     body, offsets = b"%PDF-1.4\n", b"0000000000 65535 f \n"
     for number, content in enumerate(objects, 1):
         body, offsets = body + b"%d 0 obj\n%s\nendobj\n" % (number, content), offsets + b"%010d 00000 n \n" % len(body)
     size = len(objects) + 1
-    return body + b"xref\n0 %d\n%strailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % (size, offsets, size, len(body))
+    return body + b"xref\n0 %d\n%strailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % (
+        size, offsets, size, len(body)
+    )
 
 
 def cells(*lines):
     escaped = (line.encode("cp1252").replace(b"(", rb"\(").replace(b")", rb"\)") for line in lines)
-    return b"\n".join(b"BT /F1 10 Tf 1 0 0 1 50 %d Tm (%s) Tj ET" % (800 - 20 * row, line) for row, line in enumerate(escaped))
+    return b"\n".join(
+        b"BT /F1 10 Tf 1 0 0 1 50 %d Tm (%s) Tj ET" % (800 - 20 * row, line) for row, line in enumerate(escaped)
+    )
 
 
 @pytest.fixture
@@ -56,12 +64,16 @@ def test_pages_come_in_reading_order_with_one_cell_per_line(without_pypdf):
 def test_string_forms_and_filters_are_undone(without_pypdf):
     content = rb"BT /F1 9 Tf [(Gr) -20 (oss ET) <20> (\243 (a) \\)] TJ T* (next) Tj (last) ' ET"
     packed = base64.a85encode(zlib.compress(content)) + b"~>"
-    assert pdf_text.page_texts(pdf(packed, filters=b"/Filter [/ASCII85Decode /FlateDecode]")) == ["Gross ET £ (a) \\\nnext\nlast"]
+    assert pdf_text.page_texts(pdf(packed, filters=b"/Filter [/ASCII85Decode /FlateDecode]")) == [
+        "Gross ET £ (a) \\\nnext\nlast"
+    ]
 
 
 def test_what_the_minimal_reader_cannot_read_is_refused(without_pypdf):
     sound = pdf(cells("Cash"))
-    for content in (None, b"text", sound[:-40], pdf(b"junk", filters=b"/Filter /FlateDecode"), pdf(b"", font=b"/Subtype /Type0")):
+    for content in (
+        None, b"text", sound[:-40], pdf(b"junk", filters=b"/Filter /FlateDecode"), pdf(b"", font=b"/Subtype /Type0")
+    ):
         pages, error = pdf_text.pages_or_error(content)
         assert pages is None and error
 
@@ -74,7 +86,9 @@ def test_a_folder_is_decoded_once_and_unreadable_files_are_tried_again(spark, wa
         for name, content in files.items():
             (folder / name).write_bytes(content)
         stored = decode_new_reports(warehouse, read_pdf_files(spark, str(folder)))
-        return sorted(rows_of(stored.drop("received_at"))), rows_of(warehouse.read(UNREADABLE_FILES).select("source_file"))
+        return sorted(rows_of(stored.drop("received_at"))), rows_of(
+            warehouse.read(UNREADABLE_FILES).select("source_file")
+        )
 
     first = {"A & B 100%.pdf": pdf(cells("one")), "cut.pdf": pdf(cells("two"))[:99], "other.docx": b"x"}
     assert decode(first) == ([("A & B 100%.pdf", ["one"])], [("cut.pdf",)])
@@ -86,7 +100,9 @@ def command(spark, tmp_path):
     """Runs a command whose ``@name`` arguments are files or folders of the test."""
     (tmp_path / "map.csv").write_text("reported_name,canonical_company\nBlue Heron Ltd,Heron Group\n")
     (tmp_path / "metrics.csv").write_text("canonical_metric,metric_type,expected_unit\narr,financial,currency_m\n")
-    (tmp_path / "aliases.csv").write_text("label_norm,canonical_metric,priority\nclosing arr,arr,1\nburn,monthly_net_burn,1\n")
+    (tmp_path / "aliases.csv").write_text(
+        "label_norm,canonical_metric,priority\nclosing arr,arr,1\nburn,monthly_net_burn,1\n"
+    )
     (tmp_path / "in").mkdir()
 
     def run(line, *more):
@@ -120,7 +136,9 @@ def test_texts_and_stored_answers_are_extracted_and_a_correction_needs_a_rebuild
     company = {"company_name": "Heron", "period": "Q2 2025", "currency": "USD", "metrics": [claim]}
     (tmp_path / "in" / "Heron_Q2_2025.txt").write_text("\n".join(TABLE[:4]) + "\f" + "\n".join(TABLE[4:]))
     (tmp_path / "in" / "Heron_Q2_2025.pdf.json").write_text(json.dumps({"companies": [company]}))
-    (tmp_path / "in" / "fix.csv").write_text(",".join(EXTRACTION_COLUMNS) + "\nHeron_Q2_2025.pdf,Heron,Q2 2025,USD,arr,ARR,$7M,pair,")
+    (tmp_path / "in" / "fix.csv").write_text(
+        ",".join(EXTRACTION_COLUMNS) + "\nHeron_Q2_2025.pdf,Heron,Q2 2025,USD,arr,ARR,$7M,pair,"
+    )
 
     for line, expected in (
         ("extract --warehouse @w --texts @in --records @in", None),

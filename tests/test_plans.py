@@ -26,7 +26,9 @@ def run_build(warehouse, entity_map=(), dictionary=DICTIONARY):
 
 
 def assert_fact_is_as_if_rebuilt(warehouse, entity_map=()):
-    rebuilt = snapshot_fact(observations_of(warehouse.read(RAW_EXTRACTIONS), frame(warehouse.spark, "entity_map", entity_map)))
+    rebuilt = snapshot_fact(
+        observations_of(warehouse.read(RAW_EXTRACTIONS), frame(warehouse.spark, "entity_map", entity_map))
+    )
     assert_same_rows(Warehouse(warehouse.spark, warehouse.root).read(FACT), rebuilt)
 
 
@@ -50,7 +52,9 @@ def test_a_bad_batch_for_one_table_keeps_both_from_loading(spark, warehouse):
     figures = frame(spark, "incoming_extractions", [figure()])
     notes = frame(spark, "incoming_notes", [("a", "entity_notes", "x", day(0))])
     with pytest.raises(ValueError, match="columns"):
-        load.load_deliveries(warehouse, {RAW_EXTRACTIONS: figures, DOCUMENT_NOTES: notes.withColumnRenamed("note", "text")})
+        load.load_deliveries(
+            warehouse, {RAW_EXTRACTIONS: figures, DOCUMENT_NOTES: notes.withColumnRenamed("note", "text")}
+        )
     with pytest.raises(Exception, match="needs a source_file"):
         deliver(warehouse, figure(), figure(file=None))
     assert Warehouse(spark, warehouse.root).table_names == []
@@ -88,6 +92,20 @@ def test_a_delivery_that_turns_up_late_is_still_merged(spark, warehouse):
     assert_fact_is_as_if_rebuilt(warehouse)
 
 
+def test_a_review_table_that_was_left_behind_catches_up(spark, warehouse):
+    no_names = frame(spark, "entity_map", [])
+    for company, update in zip("ABC", [upkeep.update_fact_and_review, upkeep.update_fact] * 2, strict=False):
+        deliver(warehouse, figure(file=company, company_name=company))
+        update(warehouse, no_names)
+    assert_same_rows(warehouse.read(REVIEW).select("canonical_company"), list(zip("ABC")))
+
+
+def test_rows_loaded_elsewhere_are_not_loaded_again(spark, warehouse):
+    deliver(warehouse, figure(file="a"))
+    load.append_loaded_rows(warehouse, RAW_EXTRACTIONS, frame(spark, RAW_EXTRACTIONS, [figure(file="b")]))
+    assert deliver(warehouse, figure(file="a"), figure(file="b"), figure(file="c")).first().n_inserted == 1
+
+
 def test_a_build_follows_new_rows_and_any_change_to_the_entity_map(spark, warehouse):
     deliver(warehouse, *[figure(f"{n}M", f"{name}_Q2_2025.pdf", company_name=name) for n, name in enumerate("ABCD")])
     run_build(warehouse, [("A", "B")])
@@ -95,7 +113,7 @@ def test_a_build_follows_new_rows_and_any_change_to_the_entity_map(spark, wareho
     for entity_map in ([("A", "C"), ("D", "E")], []):
         run_build(warehouse, entity_map)
         assert_fact_is_as_if_rebuilt(warehouse, entity_map)
-    assert warehouse.read(REVIEW).count() == warehouse.read(build.COMPANIES).count() == 4
+    assert warehouse.read(REVIEW).count() == warehouse.read(build.DIM_COMPANY).count() == 4
     assert spark.table(build.STAGED_VIEW).count() == 5
 
 
@@ -127,7 +145,7 @@ def test_a_fact_with_clashing_keys_is_not_published(spark, warehouse):
     with pytest.raises(quality.QualityError):
         run_build(warehouse)
     assert failed_checks(warehouse) == [("snapshot_fact", "unique", "error")]
-    assert [warehouse.read(table).count() for table in (FACT, REVIEW, build.COMPANIES)] == [1, 1, 1]
+    assert [warehouse.read(table).count() for table in (FACT, REVIEW, build.DIM_COMPANY)] == [1, 1, 1]
 
 
 def test_checks_count_rows_values_and_repeated_values(spark):

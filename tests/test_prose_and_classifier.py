@@ -55,15 +55,22 @@ def test_prose_figures_are_the_ones_the_classifier_took_from_running_text(spark,
     inputs = Inputs(spark, medium_dir)
     figure = ("source_file", "canonical_metric", normalise_value("value_raw"))
     graded = grade_reports(inputs.documents(), inputs.checked_records())
-    claimed, from_text = (set(rows_of(rows.select(*figure))) for rows in (graded, graded.where(F.col("notes").contains("running text"))))
+    claimed, from_text = (
+        set(rows_of(rows.select(*figure))) for rows in (graded, graded.where(F.col("notes").contains("running text")))
+    )
     answered = {row[0] for row in claimed}
-    found = {row for row in rows_of(extraction.extract_prose_figures(spark, medium_dir).select(*figure)) if row[0] in answered}
+    found = {
+        row
+        for row in rows_of(extraction.extract_prose_figures(spark, medium_dir).select(*figure))
+        if row[0] in answered
+    }
     assert len(found & from_text) >= 0.85 * len(from_text) > 20
     assert len(found & claimed) >= 0.85 * len(found)
 
 
 def test_a_record_is_made_from_aliases_alone(spark):
-    text = "Acme Ltd\nMetric\nQ2 2025\nQ1 2025\nCash\n5M\n6M\nWe keep our books in pounds\nsterling. Employees stood at 41."
+    text = "Acme Ltd\nMetric\nQ2 2025\nQ1 2025\nCash\n5M\n6M\n"
+    text += "We keep our books in pounds\nsterling. Employees stood at 41."
     reports = documents(spark, {"Acme_Q2_2025.pdf": text, "Portfolio_Snapshot_Q2_2025.pdf": text, "empty.pdf": ""})
     answers = classifier.records_from_aliases(reports, frame(spark, "label_aliases", ALIASES))
     graded = grade_reports(reports, records.check_records(answers))
@@ -78,7 +85,8 @@ def test_a_record_is_made_from_aliases_alone(spark):
 
 
 def test_records_from_aliases_are_always_valid(spark, data_dir):
-    assert records.invalid_records(records.check_records(extraction.classify_reports_by_alias(spark, data_dir))).isEmpty()
+    answers = extraction.classify_reports_by_alias(spark, data_dir)
+    assert records.invalid_records(records.check_records(answers)).isEmpty()
 
 
 def test_records_from_aliases_mostly_agree_with_the_classifier(spark, medium_dir):
@@ -88,7 +96,11 @@ def test_records_from_aliases_mostly_agree_with_the_classifier(spark, medium_dir
 
     ours = first_companies(records.check_records(extraction.classify_reports_by_alias(spark, medium_dir)))
     theirs = first_companies(Inputs(spark, medium_dir).checked_records())
-    compared = [(ours[name], theirs[name]) for name in ours.keys() & theirs.keys() if "unknown" not in (*ours[name], *theirs[name])]
+    compared = [
+        (ours[name], theirs[name])
+        for name in ours.keys() & theirs.keys()
+        if "unknown" not in (*ours[name], *theirs[name])
+    ]
     assert sum(one == other for one, other in compared) >= 0.9 * len(compared) > 200
 
 
@@ -102,7 +114,9 @@ def test_only_unanswered_reports_are_asked_about_again(spark, warehouse):
                 raise TimeoutError("busy")
             if name == "long.pdf":
                 raise ValueError("too long")
-            return "no idea" if name == "vague.pdf" else json.dumps({"companies": [], "entity_notes": f"first {len(text)}"})
+            return "no idea" if name == "vague.pdf" else json.dumps(
+                {"companies": [], "entity_notes": f"first {len(text)}"}
+            )
 
         return ask
 
@@ -119,7 +133,9 @@ def test_only_unanswered_reports_are_asked_about_again(spark, warehouse):
         "vague.pdf": "malformed",
     }
 
-    stored = classify_new_reports(warehouse, reports, lambda: lambda *_: '{"companies": [], "entity_notes": "second"}', UNPACED)
+    stored = classify_new_reports(
+        warehouse, reports, lambda: lambda *_: '{"companies": [], "entity_notes": "second"}', UNPACED
+    )
     assert answers(stored) == first | dict.fromkeys(["down.pdf", "long.pdf", "vague.pdf"], "second")
     assert stored.count() == 5
 
@@ -127,7 +143,9 @@ def test_only_unanswered_reports_are_asked_about_again(spark, warehouse):
 def test_calls_keep_to_the_rate_limits(spark):
     limits = RateLimits(requests_per_minute=600, characters_per_minute=6000, parallel_calls=1)
     reports = documents(spark, {f"{number}.pdf": "x" * length for number, length in enumerate([1, 30, 1, 30])})
-    answers = classifier.ask_model(reports, lambda: lambda *request: json.dumps([time.monotonic(), len(request[-1])]), limits)
+    answers = classifier.ask_model(
+        reports, lambda: lambda *request: json.dumps([time.monotonic(), len(request[-1])]), limits
+    )
     calls = sorted(json.loads(row.record_json) for row in answers.collect())
     for (started, length), (next_started, _) in zip(calls, calls[1:], strict=False):
         assert next_started - started >= {1: 0.1, 30: 0.3}[length] - 0.005

@@ -9,12 +9,11 @@ from figuremill.operators import history, skew, trends
 from figuremill.operators.fact import FACT_COLUMNS
 from figuremill.operators.observations import resolve_companies
 from figuremill.plans import upkeep
-from figuremill.queries import analyses, audits, changes, extraction, models
+from figuremill.queries import analyses, audits, changes, extraction, handover, models
 from figuremill.queries.inputs import Inputs
 from figuremill.queries.sql import statement
-from figuremill.sources import buckets
+from figuremill.sources import buckets, tables
 from figuremill.sources.scratch import materialise
-from figuremill.sources.tables import spread
 from tests.support import assert_same_rows, plan_of, run_sql, settings
 
 # Makes small data behave like large data: nothing is broadcast, and a few kilobytes count as skew.
@@ -28,7 +27,9 @@ AS_IF_LARGE = {
 
 def names_with_a_hot_one(spark):
     name = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 1000).cast("string"))
-    return spark.range(0, 60_000, numPartitions=8).select(name.alias("reported_company"), F.xxhash64("id").alias("load"))
+    return spark.range(0, 60_000, numPartitions=8).select(
+        name.alias("reported_company"), F.xxhash64("id").alias("load")
+    )
 
 
 def executed_plan(result):
@@ -61,7 +62,8 @@ def test_a_group_of_identical_rows_is_numbered_in_several_ranges(spark, monkeypa
     rows = names_with_a_hot_one(spark).withColumn("load", F.lit(0))
     groups = rows.groupBy("reported_company").agg(F.count("*").alias("group_rows"))
     numbered = skew.with_total_before(rows, groups, ["reported_company"], ["load"], F.lit(1), max_group_rows=1000)
-    assert sorted(row.total_before for row in numbered.where("reported_company = 'hot'").collect()) == list(range(20_000))
+    hot = numbered.where("reported_company = 'hot'").collect()
+    assert sorted(row.total_before for row in hot) == list(range(20_000))
     assert stored[-1].groupBy("range_no").count().agg(F.max("count")).first()[0] < 5000
 
 
@@ -108,9 +110,10 @@ def test_a_large_fact_is_merged_without_shuffling_or_sorting_it(spark, awkward_d
             assert not re.search(r"Exchange|Sort \[", line)
 
 
-def test_a_table_in_many_files_is_not_shuffled_to_spread_it(spark):
-    rows = materialise(spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism))
-    assert spread(rows, "id") is rows
+@pytest.mark.parametrize("query", [extraction.harvest_pairs, extraction.flatten_records, handover.read_extraction_csv])
+def test_large_tables_of_files_are_parsed_without_a_shuffle(spark, small_dir, monkeypatch, query):
+    monkeypatch.setattr(tables, "MAX_SPREAD_BYTES", 1000)
+    assert "Exchange" not in plan_of(query(spark, small_dir))
 
 
 @pytest.mark.parametrize(

@@ -39,7 +39,11 @@ class Trial:
     def run(self, warehouse, start, **feeds):
         for part in range(3):
             for table, rows in feeds.items():
-                write_table(self.folder / table / f"{part}.parquet", table, rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3])
+                write_table(
+                    self.folder / table / f"{part}.parquet",
+                    table,
+                    rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3],
+                )
             if part == 1:
                 self._crash_after_commit(lambda: start(Warehouse(warehouse.spark, warehouse.root)))
             start(Warehouse(warehouse.spark, warehouse.root)).awaitTermination()

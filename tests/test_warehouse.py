@@ -45,6 +45,7 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, warehouse):
     before = warehouse.replace("one", numbers(spark, a=1))
     warehouse.replace("one", before.selectExpr("name", "value + 1 AS value"))
     assert (dict(before.collect()), published(warehouse, "one")) == ({"a": 1}, {"a": 2})
+    assert dict(spark.read.parquet(*warehouse.folders_in_use("one")).collect()) == {"a": 2}
 
 
 @pytest.mark.parametrize("share_that_rewrites", [0, 100])
