@@ -108,7 +108,7 @@ def _suspects(relation: Relation, checks: Sequence[Check]) -> DataFrame:
     return relation.rows.select(F.explode(F.array(*findings)).alias("finding")).dropna().select("finding.*")
 
 
-def judge(checks: Sequence[Check]) -> Verdict:
+def run_checks(checks: Sequence[Check]) -> Verdict:
     """Run all ``checks`` in one query, whatever fails. Only one row of counts per check comes back."""
     relations = dict.fromkeys(check.relation for check in checks)
     suspects = functools.reduce(DataFrame.union, [_suspects(relation, checks) for relation in relations])

@@ -27,7 +27,7 @@ def naive_bayes() -> NaiveBayes:
 
 def logistic_regression() -> LogisticRegression:
     """Takes several passes, but can single out a few telling terms in a long text."""
-    return LogisticRegression(maxIter=15, regParam=1e-3, weightCol="weight")
+    return LogisticRegression(maxIter=10, regParam=1e-3, weightCol="weight")
 
 
 def _with_features(rows: DataFrame, terms: Column) -> DataFrame:

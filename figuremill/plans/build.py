@@ -60,7 +60,7 @@ def _write_core(warehouse: Warehouse, entity_map: DataFrame, metric_dictionary:
 def _check_core(warehouse: Warehouse) -> quality.Verdict:
     fact, companies, metrics = (warehouse.read(name) for name in (FACT, DIM_COMPANY, DIM_METRIC))
     errors = quality.fact_checks(fact) + quality.dimension_checks(companies, metrics)
-    return quality.judge(errors + quality.fact_warnings(fact, metrics))
+    return quality.run_checks(errors + quality.fact_warnings(fact, metrics))
 
 
 def _store_results(warehouse: Warehouse, verdict: quality.Verdict) -> None:
@@ -75,7 +75,7 @@ def build(warehouse: Warehouse, entity_map: DataFrame, metric_dictionary: DataFr
     :class:`~figuremill.operators.quality.QualityError` is raised. The results of the checks that ran
     are stored either way.
     """
-    verdict = quality.judge(quality.entity_map_checks(entity_map) + quality.dictionary_checks(metric_dictionary))
+    verdict = quality.run_checks(quality.entity_map_checks(entity_map) + quality.dictionary_checks(metric_dictionary))
     try:
         verdict.require()
         with warehouse.transaction():

@@ -111,20 +111,20 @@ def pending_batches(warehouse: Warehouse, table: str, deliveries: DataFrame) ->
     ]
 
 
-def _load_report(table: str, before: DataFrame, deliveries: DataFrame, appended: DataFrame) -> DataFrame:
-    delivered = deliveries.groupBy("delivered_at").agg(F.count("*").alias("n_delivered"))
+def _load_and_count(warehouse: Warehouse, table: str, deliveries: DataFrame) -> DataFrame:
+    """Append to one table; return per delivery what came, what went in, and the table's size beforehand."""
+    warehouse.create(table, INPUT_TABLES[table])
+    n_before = warehouse.read(table).agg(F.count("*")).scalar()
+    appended = append_deliveries(warehouse, table, deliveries)
     inserted = appended.groupBy(F.col("loaded_at").alias("delivered_at")).agg(
         F.count("*").alias("n_inserted"), F.count_distinct("source_file").alias("n_new_files")
     )
-    batches = delivered.join(inserted, "delivered_at", "left").fillna(0).withColumn("target_table", F.lit(table))
-    inserted_so_far = F.sum("n_inserted").over(Window.partitionBy("target_table").orderBy("delivered_at"))
-    return batches.select(
-        "target_table",
-        "delivered_at",
-        "n_inserted",
-        (F.col("n_delivered") - F.col("n_inserted")).alias("n_skipped"),
-        "n_new_files",
-        (before.agg(F.count("*")).scalar() + inserted_so_far).alias("n_total"),
+    return (
+        deliveries.groupBy("delivered_at")
+        .agg(F.count("*").alias("n_delivered"))
+        .join(inserted, "delivered_at", "left")
+        .fillna(0)
+        .withColumns({"target_table": F.lit(table), "n_before": n_before})
     )
 
 
@@ -133,15 +133,18 @@ def load_deliveries(warehouse: Warehouse, deliveries: Mapping[str, DataFrame]) -
 
     Returns one row per table and delivery, with the rows inserted and skipped and the table's size.
     """
-
-    def load(table: str) -> DataFrame:
-        warehouse.create(table, INPUT_TABLES[table])
-        before = warehouse.read(table)
-        return _load_report(table, before, deliveries[table], append_deliveries(warehouse, table, deliveries[table]))
-
+    loads = [functools.partial(_load_and_count, warehouse, table, rows) for table, rows in deliveries.items()]
     with warehouse.transaction():
-        reports = side_by_side(warehouse.spark, *[functools.partial(load, table) for table in deliveries])
-    return functools.reduce(DataFrame.union, reports)
+        counts = functools.reduce(DataFrame.union, side_by_side(warehouse.spark, *loads))
+    inserted_so_far = F.sum("n_inserted").over(Window.partitionBy("target_table").orderBy("delivered_at"))
+    return counts.select(
+        "target_table",
+        "delivered_at",
+        "n_inserted",
+        (F.col("n_delivered") - F.col("n_inserted")).alias("n_skipped"),
+        "n_new_files",
+        (F.col("n_before") + inserted_so_far).alias("n_total"),
+    )
 
 
 def load_batch(warehouse: Warehouse, rows: Mapping[str, DataFrame]) -> DataFrame:

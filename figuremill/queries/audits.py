@@ -20,7 +20,7 @@ def quality_verdict(spark: SparkSession, data_dir: str) -> quality.Verdict:
         "metric_key", "canonical_metric", "value_num", "unit", "has_cross_source_check", "cross_source_agrees"
     )
     fact = materialise(inputs.fact().select(*checked_columns))
-    return quality.judge(
+    return quality.run_checks(
         quality.entity_map_checks(inputs["entity_map"])
         + quality.dictionary_checks(dictionary)
         + quality.observation_checks(tag_provenance(typed))

@@ -45,7 +45,7 @@ def entity_map_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rename_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Renames that the entity map may lack, judged by repeated figures and left for a human to approve."""
+    """Renames that the entity map may lack, told by repeated figures and left for a human to approve."""
     return entities.rename_candidates(Inputs(spark, data_dir).fact())
 
 

@@ -36,7 +36,7 @@ def snapshot_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.warehouse()
     with warehouse.transaction():
         stored = warehouse.replace(FACT, inputs.fact(*DETAILS))
-        quality.judge(quality.fact_checks(stored)).require()
+        quality.run_checks(quality.fact_checks(stored)).require()
     return stored.select(*FACT_COLUMNS)
 
 
@@ -50,7 +50,7 @@ def dim_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the metric dictionary's key, then store and return the metric dimension."""
     inputs = Inputs(spark, data_dir)
     dictionary = inputs["metric_dictionary"]
-    quality.judge(quality.dictionary_checks(dictionary)).require()
+    quality.run_checks(quality.dictionary_checks(dictionary)).require()
     return inputs.warehouse().replace(DIM_METRIC, dimensions.dim_metric(dictionary))
 
 

@@ -209,6 +209,9 @@ class Warehouse:
         return folder
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            # The limit tells the planner that there are no rows, so that it drops joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*map(self.location, folders))
 
     def _size(self, folders: Sequence[str]) -> int:

@@ -10,12 +10,15 @@ from pyspark.sql.types import DoubleType, TimestampNTZType
 from figuremill.operators.grading import tier_counters
 from figuremill.operators.observations import observations_of
 from figuremill.schemas import FACT_KEY, RAW_EXTRACTIONS, schema
+from figuremill.session import changed_settings
 from figuremill.sources.scratch import materialise
 from figuremill.sources.warehouse import Warehouse
 from figuremill.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_inbox, start_stream
 
 WEEKLY_TIERS, WATCHED_KEYS, ALERTS = "weekly_tier_counts", "watched_keys", "conflict_alerts"
 
+WEEKLY_STATE_PARTITIONS = 4
+
 _WATCH_SCHEMA = schema(
     *FACT_KEY,
     first_seen_at=TimestampNTZType(),
@@ -44,7 +47,9 @@ def start_tier_counts(warehouse: Warehouse, inbox: str, pace: Pace = UNTIL_CAUGH
     counts = weekly_tier_counts(read_inbox(warehouse.spark, inbox, RAW_EXTRACTIONS, pace))
     warehouse.create(WEEKLY_TIERS, counts.schema)
     store = partial(warehouse.replace, WEEKLY_TIERS)
-    return start_stream(warehouse, "tier_counts", counts, store, pace, output_mode="complete")
+    # A stream keeps the settings that it starts with, and saves every partition of its state in every batch.
+    with changed_settings(warehouse.spark, {"spark.sql.shuffle.partitions": str(WEEKLY_STATE_PARTITIONS)}):
+        return start_stream(warehouse, "tier_counts", counts, store, pace, output_mode="complete")
 
 
 def _as_sightings(watched: DataFrame) -> DataFrame:

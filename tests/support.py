@@ -1,7 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import duckdb
@@ -101,22 +100,6 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
-@contextmanager
-def settings(spark, changes):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def plan_of(result):
     """The physical plan as text; after an action, the plan that was really run."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -41,7 +41,7 @@ def records_by_character(text):
     return None if state == "quoted" else records
 
 
-def judged(name, text):
+def checked(name, text):
     """A file's row of the check, and its records if it is sound."""
     first_line = text.replace("\r\n", "\n").split("\n")[0]
     table = next((table for table, columns in HANDOVER_COLUMNS.items() if ",".join(columns) == first_line), None)
@@ -54,21 +54,21 @@ def judged(name, text):
 
 
 def sound_records(files, table):
-    return [record for check, records in itertools.starmap(judged, files) if check[1] == table for record in records]
+    return [record for check, records in itertools.starmap(checked, files) if check[1] == table for record in records]
 
 
-def test_every_short_text_is_judged_and_parsed_as_a_character_reader_does(spark):
+def test_every_short_text_is_checked_and_parsed_as_a_character_reader_does(spark):
     endings = ("".join(chosen) for length in range(7) for chosen in itertools.product('a,"\n\r', repeat=length))
     texts = [f"{NOTES_HEADER}{start}{ending}" for ending in endings for start in ("", "\r\n", "\nf,t,")]
     files = [(str(number), text) for number, text in enumerate(texts)]
     table = frame(spark, "csv_files", files).repartition(8)
-    assert_same_rows(csv_files.check_files(table), [judged(*file)[0] for file in files])
+    assert_same_rows(csv_files.check_files(table), [checked(*file)[0] for file in files])
     assert_same_rows(csv_files.parse_files(table, DOCUMENT_NOTES), sound_records(files, DOCUMENT_NOTES))
 
 
 def test_exported_files_are_checked_and_read(spark, data_dir):
     files = table_rows(data_dir, "csv_files")
-    assert_same_rows(handover.check_csv_files(spark, data_dir), [judged(*file)[0] for file in files])
+    assert_same_rows(handover.check_csv_files(spark, data_dir), [checked(*file)[0] for file in files])
     assert_same_rows(handover.read_extraction_csv(spark, data_dir), sound_records(files, RAW_EXTRACTIONS))
 
 

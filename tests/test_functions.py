@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from figuremill.functions import filenames, periods, text, values
-from tests.support import frame, rows_of, settings
+from figuremill.session import changed_settings
+from tests.support import frame, rows_of
 
 
 def evaluate(spark, inputs, *columns):
@@ -62,7 +63,7 @@ def test_quarter_arithmetic_crosses_the_year(spark):
 def test_stamps_ignore_the_session_zone(spark, zone):
     in_the_skipped_hour = datetime(2026, 3, 8, 2, 30, 0, 7)
     literal = periods.stamp(in_the_skipped_hour)
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": zone}):
         moment, seconds = spark.range(1).select(literal, periods.seconds_since_epoch(literal)).first()
     assert (moment, str(seconds)) == (in_the_skipped_hour, "1772937000.000007")
 

@@ -150,7 +150,7 @@ def test_a_fact_with_clashing_keys_is_not_published(spark, warehouse):
 
 def test_checks_count_rows_values_and_repeated_values(spark):
     relation = quality.Relation("t", frame(spark, "c string", [(value,) for value in (None, None, *"aaabbcd")]))
-    verdict = quality.judge([relation.not_null("c"), relation.unique("c"), relation.accepted_values("c", ["d"])])
+    verdict = quality.run_checks([relation.not_null("c"), relation.unique("c"), relation.accepted_values("c", ["d"])])
     assert [result.failures for result in verdict.results] == [2, 2, 3] and not verdict.passed
 
 

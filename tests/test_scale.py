@@ -12,9 +12,10 @@ from figuremill.plans import upkeep
 from figuremill.queries import analyses, audits, changes, extraction, handover, models
 from figuremill.queries.inputs import Inputs
 from figuremill.queries.sql import statement
+from figuremill.session import changed_settings
 from figuremill.sources import buckets, tables
 from figuremill.sources.scratch import materialise
-from tests.support import assert_same_rows, plan_of, run_sql, settings
+from tests.support import assert_same_rows, plan_of, run_sql
 
 # Makes small data behave like large data: nothing is broadcast, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -40,13 +41,13 @@ def executed_plan(result):
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
     rows = names_with_a_hot_one(spark)
     summary = rows.groupBy("reported_company").count()
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         assert "skew=true" not in executed_plan(rows.join(summary, "reported_company"))
         assert "skew=true" in executed_plan(skew.join_summary(rows, summary, "reported_company"))
 
 
 def test_a_dominant_company_is_split_when_the_entity_map_is_too_large_to_broadcast(spark, small_dir):
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         plan = executed_plan(resolve_companies(names_with_a_hot_one(spark), Inputs(spark, small_dir)["entity_map"]))
     assert "skew=true" in plan and "Broadcast" not in plan
 
@@ -70,7 +71,7 @@ def test_a_group_of_identical_rows_is_numbered_in_several_ranges(spark, monkeypa
 @pytest.mark.parametrize("max_group_rows", [0, 3])
 def test_split_groups_get_the_same_ranks(spark, awkward_dir, max_group_rows):
     inputs = Inputs(spark, awkward_dir)
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         results = {
             "rank_observations": history.rank_observations(inputs.observations(), max_group_rows),
             "peer_ranks": trends.peer_ranks(inputs.comparable_facts("currency"), max_group_rows),
@@ -80,14 +81,14 @@ def test_split_groups_get_the_same_ranks(spark, awkward_dir, max_group_rows):
 
 
 def test_the_fact_takes_one_shuffle_of_combined_rows_and_reads_only_what_is_asked_for(spark, small_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(audits.cross_source_conflicts(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 1 and "partial_min" in plan
     assert "notes" not in plan and "reported_label" not in plan
 
 
 def test_a_lookup_by_metric_or_period_reaches_the_scan(spark, small_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "EqualTo(canonical_metric,arr)" in plan_of(models.company_metric_history(spark, small_dir))
         assert "EqualTo(period,Q2 2025)" in plan_of(models.observation_drilldown(spark, small_dir))
 
@@ -96,7 +97,7 @@ def test_a_large_fact_is_merged_without_shuffling_or_sorting_it(spark, awkward_d
     monkeypatch.setattr(buckets, "BUCKET_BYTES", 1000)
     inputs = Inputs(spark, awkward_dir)
     warehouse = inputs.warehouse("raw_extractions")
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         upkeep.merge_deliveries(warehouse, inputs["incoming_extractions"], inputs["entity_map"])
         plan = executed_plan(warehouse.look_up(upkeep.FACT, materialise(inputs.fact().select("metric_key"))))
     _, expected = run_sql(awkward_dir, statement("snapshot_fact", raw_rows="rows_after_load"))
