@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from figuremill.functions.text import clean_lines, find_all, normalise_label, normalise_value
-from figuremill.operators.harvest import document_lines, harvest_pairs
+from figuremill.functions.text import clean_lines, normalise_label, normalise_value
+from figuremill.operators.harvest import harvest_pairs
 from figuremill.operators.records import flatten_claims
 from figuremill.schemas import EXTRACTION_COLUMNS
-from figuremill.sources.scratch import materialise
 from figuremill.vocabulary import PAIR, TIERS, UNVERIFIED, VALUE_ONLY
 
 CLAIM_KEY = ("source_file", "company_no", "claim_no")
@@ -66,56 +65,3 @@ def run_summary(documents: DataFrame, checked: DataFrame, graded: DataFrame) ->
         .fillna({"record_status": "missing"})
         .fillna(0)
     )
-
-
-# A run of digits, and the same with the character and the digits that follow it: "8" and "8.4".
-_DIGITS = "[0-9]++"
-_DIGITS_AND_SEQUEL = "(?<![0-9])(?=([0-9]++[^0-9][0-9]*+))"
-
-
-def locate_unverified(graded: DataFrame, documents: DataFrame) -> DataFrame:
-    """For each unconfirmed claim, the lines of its document that mention the value as a whole number.
-
-    Claims aren't tried against every line. Since no digit may touch a mention, the value's leading
-    digits must be one of the line's own digit groups, so lines are indexed by these groups and only the
-    hits of an equi-join are searched. The rare value without digits is indexed by its first character.
-    """
-    needle = F.col("needle")
-    sought = materialise(
-        graded.where(F.col("verification") == UNVERIFIED).select(
-            *CLAIM_KEY, "canonical_metric", "value_raw", normalise_value("value_raw").alias("needle")
-        )
-    )
-    leading_digits = F.nullif(F.regexp_extract(needle, f"{_DIGITS}(?:[^0-9][0-9]*+)?", 0), F.lit(""))
-    needles = (
-        sought.where(needle != "")
-        .select("source_file", needle, F.coalesce(leading_digits, F.left(needle, F.lit(1))).alias("anchor"))
-        .distinct()
-    )
-    marks = needles.groupBy("source_file").agg(
-        F.collect_set(F.when(leading_digits.isNull(), F.col("anchor"))).alias("marks")
-    )
-    line = F.col("line_text")
-    anchors = F.concat(
-        find_all(line, _DIGITS), find_all(line, _DIGITS_AND_SEQUEL, 1), F.filter(
-            "marks", lambda mark: line.contains(mark)
-        )
-    )
-    indexed = document_lines(documents.join(marks, "source_file"), "marks").select(
-        "source_file", "line_no", line, F.explode(F.array_distinct(anchors)).alias("anchor")
-    )
-    literal = F.regexp_replace(needle, r"\p{Punct}", r"\\$0")
-    mentions = (
-        indexed.join(needles, ["source_file", "anchor"])
-        .where(line.contains(needle) & F.rlike(line, F.concat(F.lit("(?<![0-9])"), literal, F.lit("(?![0-9])"))))
-        .groupBy("source_file", "needle")
-        .agg(F.count("*").alias("n_mentions"), F.min(F.struct("line_no", line)).alias("first"))
-    )
-    return sought.join(mentions, ["source_file", "needle"], "left").select(
-        *CLAIM_KEY,
-        "canonical_metric",
-        "value_raw",
-        F.zeroifnull("n_mentions").alias("n_mentions"),
-        "first.line_no",
-        "first.line_text",
-    )

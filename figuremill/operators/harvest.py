@@ -38,9 +38,8 @@ LABEL_LENGTH_LIMIT = 60
 
 def scan_documents(report_files: DataFrame, *carried: str) -> DataFrame:
     """One text per report, with the company and quarter of its file name and the ``carried`` columns."""
-    name = F.col("source_file")
     return report_files.where(is_report("source_file")).select(
-        name,
+        "source_file",
         file_company("source_file").alias("file_company"),
         file_period("source_file").alias("file_period"),
         F.coalesce(F.array_size("pages"), F.lit(0)).alias("n_pages"),

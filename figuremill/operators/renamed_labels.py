@@ -1,4 +1,13 @@
-"""Follows a table row through its renamings, by the figures that comparison columns repeat."""
+"""Follows a table row through its renamings, by the figures that comparison columns repeat.
+
+A comparison column repeats an earlier report's figure. If it does so under another label, and no report
+of the company has both labels, the row was renamed.
+
+A common figure such as "0" can stand under thousands of labels, so these are never all paired. Labels that
+occur in exactly the same documents are twins: they link to the same others, and one speaks for all. The
+speakers are tried against the figure's rarest one, its hub. Those that link to the hub are thereby
+connected to each other, and only the few that share a document with it have to try the rest.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,75 +19,72 @@ from figuremill.operators.skew import join_summary
 from figuremill.sources.scratch import materialise
 
 
-def _without_shared_document(candidates: DataFrame, usage: DataFrame) -> DataFrame:
-    """The distinct label pairs ``a``, ``b`` that no document holds together; ``a`` should be the rarer."""
-    candidates = candidates.select("a", "b").distinct()
-    together = candidates.join(usage.toDF("a", "source_file"), "a").join(
-        usage.toDF("b", "source_file"), ["b", "source_file"], "left_semi"
+def _printed(pairs: DataFrame) -> DataFrame:
+    """Which ``label`` has which ``figure`` in which file. Both structs start with the company."""
+    company = F.col("file_company")
+    label = F.struct(company, normalise_label("label_raw").alias("label_norm"))
+    figure = F.struct(company, "period", normalise_value("value_raw").alias("value"))
+    own_reports = standalone(pairs).where(company.isNotNull())
+    return own_reports.select(label.alias("label"), figure.alias("figure"), "source_file")
+
+
+def _with_documents(usage: DataFrame) -> DataFrame:
+    """Each label with the number of its documents and a 128-bit fingerprint of them."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "source_file")).alias(half) for half in ("high", "low")]
+    return usage.groupBy("label").agg(F.struct(F.count("*").alias("number"), *halves).alias("documents"))
+
+
+def _with_overlap(trials: DataFrame, usage: DataFrame) -> DataFrame:
+    """Add whether some document has both label ``a`` and label ``b``. Costs least if ``a`` is the rarer."""
+    overlapping = (
+        trials.select("a", "b")
+        .distinct()
+        .join(usage.toDF("a", "source_file"), "a")
+        .join(usage.toDF("b", "source_file"), ["b", "source_file"], "left_semi")
+        .select("a", "b", F.lit(True).alias("overlap"))
+        .distinct()
     )
-    return candidates.join(together.select("a", "b").distinct(), ["a", "b"], "left_anti")
+    return join_summary(trials, overlapping, ["a", "b"], "left").fillna({"overlap": False})
 
 
 def _rename_links(printed: DataFrame, usage: DataFrame, labels: DataFrame) -> DataFrame:
-    """Enough links to connect all labels that share a figure but never a document.
-
-    The labels of one figure aren't paired with each other. All are tried against the figure's rarest
-    label, its hub. Those that link to it are thereby connected, and need no link among themselves. Only
-    the ones that share a document with the hub are then tried against the others, and never against
-    those that first appear in the same document as they do.
-    """
-    members = printed.select("figure", "label").distinct().join(labels, "label")
-    hubs = (
-        members.groupBy("figure")
-        .agg(
-            F.min(F.struct("n_documents", "label"))["label"].alias("hub"),
-            (F.min("first_document") != F.max("first_document")).alias("can_link"),
-        )
-        .where("can_link")
-    )
-    spokes = materialise(join_summary(members, hubs, "figure").where("label != hub"))
-    to_hub = spokes.withColumns({"a": F.col("hub"), "b": F.col("label")})
-    hub_links = materialise(_without_shared_document(to_hub, usage))
+    """Enough links ``a``-``b`` to connect all labels that share a figure but never a document."""
+    members = printed.join(labels, "label")
+    speakers = members.groupBy("figure", "documents").agg(F.min("label").alias("speaker"))
+    by_rarity = F.struct("documents", "speaker")
+    hubs = speakers.groupBy("figure").agg(F.min(by_rarity)["speaker"].alias("hub"), F.count("*").alias("n_speakers"))
+    spokes = materialise(join_summary(speakers, hubs.where("n_speakers > 1"), "figure").where("speaker != hub"))
+    at_hub = materialise(_with_overlap(spokes.withColumns({"a": F.col("hub"), "b": F.col("speaker")}), usage))
 
-    rarity = F.struct("n_documents", "label")
-    left_over = to_hub.join(hub_links, ["a", "b"], "left_anti").select(
-        "figure", rarity.alias("one"), F.col("first_document").alias("own_document")
+    rarer, commoner = F.least("one", "other")["speaker"], F.greatest("one", "other")["speaker"]
+    further_trials = (
+        at_hub.where("overlap")
+        .select("figure", by_rarity.alias("one"))
+        .join(at_hub.select("figure", by_rarity.alias("other")), "figure")
+        .select("figure", rarer.alias("a"), commoner.alias("b"))
+        .where("a != b")
     )
-    origin = ["figure", "first_document"]
-    others = (
-        left_over.join(spokes.select(*origin).distinct(), "figure")
-        .where("first_document != own_document")
-        .join(spokes.select(*origin, rarity.alias("other")), origin)
-        .select(F.least("one", "other")["label"].alias("a"), F.greatest("one", "other")["label"].alias("b"))
+    trials = at_hub.select("figure", "a", "b", "overlap").unionByName(_with_overlap(further_trials, usage))
+    links = materialise(trials.where("NOT overlap"))
+
+    linked_speakers = links.select("figure", F.explode(F.array("a", "b")).alias("speaker")).distinct()
+    their_twins = members.join(
+        linked_speakers.join(labels.toDF("speaker", "documents"), "speaker"), ["figure", "documents"]
     )
-    return hub_links.union(_without_shared_document(others, usage))
+    return links.select("a", "b").union(their_twins.select("speaker", "label"))
 
 
 def link_renamed_labels(pairs: DataFrame) -> DataFrame:
-    """Group each company's labels that name the same table row under successive wordings.
-
-    A comparison column repeats an earlier report's figure. If it does so under another label, and no
-    report has both labels, the row was renamed.
-    """
-    company = F.col("file_company")
-    printed = materialise(
-        standalone(pairs)
-        .where(company.isNotNull())
-        .select(
-            F.struct(company, normalise_label("label_raw").alias("label_norm")).alias("label"),
-            F.struct(company, "period", normalise_value("value_raw").alias("value")).alias("figure"),
-            "source_file",
-        )
-    )
+    """Each company's labels, with the least label and the size of the group of wordings that they are in."""
+    printed = materialise(_printed(pairs))
     usage = printed.select("label", "source_file").distinct()
-    labels = materialise(
-        usage.groupBy("label").agg(F.count("*").alias("n_documents"), F.min("source_file").alias("first_document"))
-    )
-    groups = connected_groups(_rename_links(printed, usage, labels))
+    labels = materialise(_with_documents(usage))
+    shared = printed.groupBy("figure").agg(F.count_distinct("label").alias("n_labels")).where("n_labels > 1")
+    under_several_labels = materialise(join_summary(printed, shared, "figure", "left_semi"))
+
+    groups = connected_groups(_rename_links(under_several_labels, usage, labels)).toDF("label", "least")
     sizes = groups.groupBy("least").agg((F.count("*") + 1).alias("group_size"))
-    grouped = labels.join(groups.toDF("label", "least"), "label", "left").withColumn(
-        "least", F.coalesce("least", "label")
-    )
+    grouped = labels.join(groups, "label", "left").withColumn("least", F.coalesce("least", "label"))
     return join_summary(grouped, sizes, "least", "left").select(
         "label.*",
         F.col("least.label_norm").alias("group_label"),

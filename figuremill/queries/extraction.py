@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from figuremill.operators import classifier, entities, grading, harvest, labels, prose, records, renamed_labels
+from figuremill.operators import (
+    classifier,
+    entities,
+    grading,
+    harvest,
+    labels,
+    mentions,
+    prose,
+    records,
+    renamed_labels,
+)
 from figuremill.plans.extract import extract
 from figuremill.queries.inputs import Inputs
 from figuremill.sources.scratch import materialise
@@ -64,7 +74,7 @@ def locate_unverified_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where, if anywhere, a report's text mentions each figure that its tables don't confirm."""
     inputs = Inputs(spark, data_dir)
     documents = inputs.documents()
-    return grading.locate_unverified(grading.grade_reports(documents, inputs.checked_records()), documents)
+    return mentions.locate_unverified(grading.grade_reports(documents, inputs.checked_records()), documents)
 
 
 def map_labels_by_alias(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,12 +37,9 @@ def _grade_batch(warehouse: Warehouse, batch: DataFrame) -> None:
         warehouse.read(GRADED_FILES), "source_file", "left_anti"
     )
     partners = warehouse.look_up(WAITING, arrived)
+    candidates = usable.unionByName(partners).withColumn("side", is_document)
     # A side that is sent twice counts once.
-    sides = materialise(
-        usable.unionByName(partners).withColumn("is_document", is_document).dropDuplicates(
-            ["source_file", "is_document"]
-        )
-    ).drop("is_document")
+    sides = materialise(candidates.dropDuplicates(["source_file", "side"]).drop("side"))
     documents, answers = sides.where(is_document), sides.where(is_answer)
     complete = documents.join(answers, "source_file", "left_semi")
     side_by_side(

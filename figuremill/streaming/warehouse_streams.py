@@ -46,8 +46,12 @@ def start_review_upkeep(
     update_fact_and_review(warehouse, entity_map)
 
     def advance(batch: DataFrame) -> None:
-        _load(warehouse, batch)
-        update_fact_and_review(warehouse, entity_map)
+        stored = _load(warehouse, batch)
+        side_by_side(
+            warehouse.spark,
+            lambda: update_fact_and_review(warehouse, entity_map),
+            lambda: quarantine(warehouse, stored),
+        )
 
     deliveries = read_inbox(warehouse.spark, inbox, "incoming_extractions", pace)
     return start_stream(warehouse, "review", deliveries, advance, pace)

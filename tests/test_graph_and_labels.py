@@ -70,6 +70,15 @@ def test_labels_link_as_they_do_when_all_pairs_are_tried(spark, tmp_path):
     assert_same_rows(extraction.link_renamed_labels(spark, data_dir), expected)
 
 
+def test_a_figure_under_many_thousands_of_labels_is_linked_without_pairing_them(spark, tmp_path):
+    def report(quarter, rows):
+        return f"Firm_Q{quarter}_2021.pdf", ["Q1 2020\n" + "".join(f"Row {row}\n0\n" for row in rows)], day(0)
+
+    data_dir = write_tables(tmp_path, report_files=[report(1, range(40_000)), report(2, range(20_000, 60_000))])
+    sizes = extraction.link_renamed_labels(spark, data_dir).groupBy("group_size").count()
+    assert_same_rows(sizes, [(1, 20_000), (40_000, 40_000)])
+
+
 def test_no_near_alias_is_missed(spark):
     draw = random.Random(8)
 

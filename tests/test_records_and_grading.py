@@ -1,6 +1,6 @@
 import json
 
-from figuremill.operators import grading, records
+from figuremill.operators import grading, mentions, records
 from tests.support import day, documents, frame, rows_of
 
 CLAIM = {"canonical_metric": "arr", "period": "Q2 2025", "reported_label": "ARR", "value_raw": "$9M"}
@@ -102,5 +102,5 @@ def test_unverified_values_are_found_only_as_whole_numbers(spark):
     }
     reports = documents(spark, {"a.pdf": text})
     answers = checked(spark, {"a.pdf": record(*[CLAIM | {"value_raw": value} for value in expected])})
-    located = grading.locate_unverified(grading.grade_reports(reports, answers), reports)
+    located = mentions.locate_unverified(grading.grade_reports(reports, answers), reports)
     assert {row[0]: row[1:] for row in rows_of(located.select("value_raw", "n_mentions", "line_no"))} == expected
