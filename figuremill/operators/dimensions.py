@@ -3,23 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from figuremill.functions.periods import period_parts
+from figuremill.operators.observations import resolve_companies
 from figuremill.schemas import FACT_KEY, REVIEW_KEY
 from figuremill.vocabulary import UNKNOWN
 
 
-def dim_company(typed: DataFrame) -> DataFrame:
+def dim_company(raw: DataFrame, entity_map: DataFrame) -> DataFrame:
     """One row per company: other names used, reporting currency, documents and span of quarters.
 
     Rows that fail the staging checks count too, since they still show that a company filed a document.
-    The only list that is collected, the former names, has at most one entry per line of the entity map.
+    They are reduced per document before names are resolved. The only list that is collected, the former
+    names, has at most one entry per line of the entity map.
     """
+    period_sort = period_parts("period")["period_sort"]
     per_document = (
-        typed.where(F.isnotnull("reported_company"))
-        .groupBy("canonical_company", "source_file", "reported_company", "currency")
-        .agg(F.min("period_sort").alias("first"), F.max("period_sort").alias("last"))
+        raw.where(F.isnotnull("company_name"))
+        .groupBy("source_file", F.col("company_name").alias("reported_company"), "currency")
+        .agg(F.min(period_sort).alias("first"), F.max(period_sort).alias("last"))
     )
+    resolved = resolve_companies(per_document, entity_map)
     former_names = F.array_sort(F.collect_set(F.nullif("reported_company", "canonical_company")))
-    return per_document.groupBy("canonical_company").agg(
+    return resolved.groupBy("canonical_company").agg(
         F.when(F.size(former_names) > 0, F.array_join(former_names, "; ")).alias("former_names"),
         F.max(F.nullif("currency", F.lit(UNKNOWN))).alias("reporting_currency"),
         F.count_distinct("source_file").alias("n_source_documents"),

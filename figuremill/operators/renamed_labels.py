@@ -79,10 +79,7 @@ def link_renamed_labels(pairs: DataFrame) -> DataFrame:
     printed = materialise(_printed(pairs))
     usage = printed.select("label", "source_file").distinct()
     labels = materialise(_with_documents(usage))
-    shared = printed.groupBy("figure").agg(F.count_distinct("label").alias("n_labels")).where("n_labels > 1")
-    under_several_labels = materialise(join_summary(printed, shared, "figure", "left_semi"))
-
-    groups = connected_groups(_rename_links(under_several_labels, usage, labels)).toDF("label", "least")
+    groups = connected_groups(_rename_links(printed, usage, labels)).toDF("label", "least")
     sizes = groups.groupBy("least").agg((F.count("*") + 1).alias("group_size"))
     grouped = labels.join(groups, "label", "left").withColumn("least", F.coalesce("least", "label"))
     return join_summary(grouped, sizes, "least", "left").select(

@@ -51,7 +51,7 @@ def _write_core(warehouse: Warehouse, entity_map: DataFrame, metric_dictionary:
     side_by_side(
         warehouse.spark,
         lambda: write_fact(warehouse, entity_map),
-        lambda: warehouse.replace(DIM_COMPANY, dim_company(type_observations(raw, entity_map))),
+        lambda: warehouse.replace(DIM_COMPANY, dim_company(raw, entity_map)),
         lambda: warehouse.replace(DIM_METRIC, dim_metric(metric_dictionary)),
         lambda: warehouse.replace(QUARANTINE, rejected_rows(raw)),
     )

@@ -15,18 +15,17 @@ log = logging.getLogger(__name__)
 def quality_verdict(spark: SparkSession, data_dir: str) -> quality.Verdict:
     """Run all twenty checks on lookups, typed rows, fact and dimensions, and give one verdict."""
     inputs = Inputs(spark, data_dir)
-    typed, dictionary = inputs.typed(), inputs["metric_dictionary"]
-    checked_columns = (
-        "metric_key", "canonical_metric", "value_num", "unit", "has_cross_source_check", "cross_source_agrees"
-    )
-    fact = materialise(inputs.fact().select(*checked_columns))
+    entity_map, dictionary = inputs["entity_map"], inputs["metric_dictionary"]
+    companies = dimensions.dim_company(inputs["raw_extractions"], entity_map)
+    flags = ("has_cross_source_check", "cross_source_agrees")
+    fact = materialise(inputs.fact().select("metric_key", "canonical_metric", "value_num", "unit", *flags))
     return quality.run_checks(
-        quality.entity_map_checks(inputs["entity_map"])
+        quality.entity_map_checks(entity_map)
         + quality.dictionary_checks(dictionary)
-        + quality.observation_checks(tag_provenance(typed))
+        + quality.observation_checks(tag_provenance(inputs.typed()))
         + quality.fact_checks(fact)
         + quality.fact_warnings(fact, dictionary)
-        + quality.dimension_checks(dimensions.dim_company(typed), dimensions.dim_metric(dictionary))
+        + quality.dimension_checks(companies, dimensions.dim_metric(dictionary))
     )
 
 

@@ -43,7 +43,8 @@ def snapshot_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the company dimension."""
     inputs = Inputs(spark, data_dir)
-    return inputs.warehouse().replace(DIM_COMPANY, dimensions.dim_company(inputs.typed()))
+    companies = dimensions.dim_company(inputs["raw_extractions"], inputs["entity_map"])
+    return inputs.warehouse().replace(DIM_COMPANY, companies)
 
 
 def dim_metric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-BUCKET_BYTES = 256 * 2**20
+# One bucket is read by one task.
+BUCKET_BYTES = 128 * 2**20
 
-# Below the first number a shuffle is cheap, and so few buckets would idle a cluster. The second is Spark's limit.
-MIN_BUCKETS, MAX_BUCKETS = 16, 100_000
+# Below the first number, shuffling a table costs less than bucketing it. The second is Spark's limit.
+MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
 
 
 def buckets_for(n_bytes: int) -> int:
