@@ -44,14 +44,17 @@ def resolve_companies(rows: DataFrame, entity_map: DataFrame) -> DataFrame:
     )
 
 
+def _typed(resolved: DataFrame) -> DataFrame:
+    numbers = {"unit": value_unit("value_raw"), "value_num": value_number("value_raw"), **period_parts("period")}
+    return resolved.withColumns(numbers).selectExpr(*TYPED_COLUMNS)
+
+
 def type_observations(raw: DataFrame, entity_map: DataFrame) -> DataFrame:
     """Every raw row with its company resolved and its value and period as numbers.
 
     What can't be read becomes null; nothing here fails or drops a row.
     """
-    numbers = {"unit": value_unit("value_raw"), "value_num": value_number("value_raw"), **period_parts("period")}
-    resolved = resolve_companies(raw.withColumnRenamed("company_name", "reported_company"), entity_map)
-    return resolved.withColumns(numbers).selectExpr(*TYPED_COLUMNS)
+    return _typed(resolve_companies(raw.withColumnRenamed("company_name", "reported_company"), entity_map))
 
 
 @cache
@@ -96,6 +99,20 @@ def observations_of(raw: DataFrame, entity_map: DataFrame) -> DataFrame:
     return stage_observations(type_observations(raw, entity_map))
 
 
+def names_of(companies: DataFrame, entity_map: DataFrame) -> DataFrame:
+    """Every ``reported_company`` that resolves to one of the distinct ``companies``, beside that company."""
+    lines = entity_map.withColumnRenamed("reported_name", "reported_company")
+    own_names = companies.withColumn("reported_company", F.col("canonical_company"))
+    unmapped = own_names.join(lines, "reported_company", "left_anti")
+    return unmapped.unionByName(lines.join(companies, "canonical_company", "left_semi"))
+
+
+def observations_under(raw: DataFrame, names: DataFrame) -> DataFrame:
+    """Only the observations that were reported under :func:`names_of` some companies."""
+    resolved = raw.withColumnRenamed("company_name", "reported_company").join(names, "reported_company")
+    return stage_observations(_typed(resolved))
+
+
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that staging leaves out, each with all the checks it fails in ``reasons``."""
     checks = _staging_checks("company_name")

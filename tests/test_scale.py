@@ -6,23 +6,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from figuremill.operators import history, skew, trends
-from figuremill.operators.fact import FACT_COLUMNS
-from figuremill.operators.observations import resolve_companies
+from figuremill.operators.dimensions import dim_company
+from figuremill.operators.fact import FACT_COLUMNS, snapshot_fact
+from figuremill.operators.observations import observations_of, observations_under
 from figuremill.plans import upkeep
 from figuremill.queries import analyses, audits, changes, extraction, handover, models
 from figuremill.queries.inputs import Inputs
 from figuremill.queries.sql import statement
+from figuremill.schemas import INPUT_TABLES
 from figuremill.session import changed_settings
 from figuremill.sources import buckets, tables
 from figuremill.sources.scratch import materialise
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import assert_same_rows, figure, frame, plan_of, run_sql
 
 # Makes small data behave like large data: nothing is broadcast, and a few kilobytes count as skew.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
@@ -46,9 +50,23 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
         assert "skew=true" in executed_plan(skew.join_summary(rows, summary, "reported_company"))
 
 
-def test_a_dominant_company_is_split_when_the_entity_map_is_too_large_to_broadcast(spark, small_dir):
+@pytest.mark.parametrize(
+    "model",
+    [
+        dim_company,
+        lambda raw, entity_map: snapshot_fact(observations_of(raw, entity_map)),
+        lambda raw, entity_map: snapshot_fact(
+            observations_under(raw, entity_map.toDF("reported_company", "canonical_company"))
+        ),
+    ],
+    ids=["dimension", "fact", "fact of some companies"],
+)
+def test_a_dominant_company_is_split_when_the_entity_map_is_too_large_to_broadcast(spark, model):
+    constants = dict(zip(INPUT_TABLES["raw_extractions"].names, map(F.lit, figure()), strict=True))
+    varying = {"company_name": F.col("reported_company"), "source_file": F.hex("load")}
+    raw = names_with_a_hot_one(spark).withColumns(constants | varying).select(*constants)
     with changed_settings(spark, AS_IF_LARGE):
-        plan = executed_plan(resolve_companies(names_with_a_hot_one(spark), Inputs(spark, small_dir)["entity_map"]))
+        plan = executed_plan(model(raw, frame(spark, "entity_map", [("hot", "Hot Ltd")])))
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
