@@ -93,11 +93,8 @@ def entity_map_evidence(
     name, note = F.col("company_name"), F.col("note")
     entity_notes = notes.where(F.col("note_type") == ENTITY_NOTES).select("source_file", note).distinct()
     mapped_names = entity_map.select(F.explode(F.array("reported_name", "canonical_company")).alias("company_name"))
-    filings = materialise(
-        raw.groupBy("source_file", name).agg(F.count("*").alias("n_rows")).join(
-            mapped_names, "company_name", "left_semi"
-        )
-    )
+    names_by_file = raw.groupBy("source_file", name).agg(F.count("*").alias("n_rows"))
+    filings = materialise(join_summary(names_by_file, mapped_names.distinct(), "company_name", "left_semi"))
     own_notes = materialise(filings.join(entity_notes, "source_file").where(note.contains(name)).drop("n_rows"))
 
     under_old_name = (

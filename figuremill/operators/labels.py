@@ -95,15 +95,13 @@ def nearest_aliases(labels: DataFrame, aliases: DataFrame, max_distance: int) ->
         .withColumns({"length": F.length("nearest_alias"), "segment_no": each_segment})
         .withColumn("segment", _segment("nearest_alias", length, segment_no, n_segments))
     )
-    surplus = F.length("label_norm") - length
+    own_length = F.length("label_norm")
     probes = (
         labels.select("label_norm")
-        .withColumn(
-            "length", F.explode(F.sequence(*[F.length("label_norm") + d for d in (-max_distance, max_distance)]))
-        )
+        .withColumn("length", F.explode(F.sequence(own_length - max_distance, own_length + max_distance)))
         .withColumn("segment_no", each_segment)
         .withColumn("shift", F.explode(F.sequence(-segment_no, segment_no)))
-        .where((length >= 0) & (F.abs(surplus - shift) <= max_distance - segment_no))
+        .where((length >= 0) & (F.abs(own_length - length - shift) <= max_distance - segment_no))
         .withColumn("segment", _segment("label_norm", length, segment_no, n_segments, shift))
     )
     return (

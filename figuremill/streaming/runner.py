@@ -50,7 +50,10 @@ def start_stream(
     last_batch = f"last_batch:{name}"
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
-        if batch_no <= warehouse.progress.get(last_batch, -1):
+        applied = warehouse.progress.get(last_batch, -1)
+        if batch_no < applied:
+            raise RuntimeError(f"the checkpoint of the stream {name} is older than the warehouse")
+        if batch_no == applied:
             # Spark's own state for this batch may be unsaved, and is only saved by running the batch.
             batch.write.format("noop").mode("append").save()
             return

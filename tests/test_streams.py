@@ -140,6 +140,15 @@ def test_each_conflict_is_alerted_once_at_its_first_load(trial, order):
     trial.assert_equal(stored.read(monitors.ALERTS), "conflict_alerts")
 
 
+def test_a_stream_that_has_lost_its_checkpoint_stops_rather_than_skip_rows(trial):
+    write_table(trial.folder / RAW_EXTRACTIONS / "all.parquet", RAW_EXTRACTIONS, trial.shuffled(RAW_EXTRACTIONS))
+    warehouse = trial.inputs.warehouse()
+    with warehouse.transaction():
+        warehouse.progress["last_batch:tier_counts"] = 5
+    with pytest.raises(StreamingQueryException, match="older than the warehouse"):
+        monitors.start_tier_counts(warehouse, trial.inbox(RAW_EXTRACTIONS)).awaitTermination()
+
+
 def test_a_running_stream_works_off_a_backlog_in_bounded_batches(trial):
     for number, rows in enumerate(itertools.batched(trial.shuffled(RAW_EXTRACTIONS), 1000)):
         write_table(trial.folder / RAW_EXTRACTIONS / f"{number}.parquet", RAW_EXTRACTIONS, rows)
