@@ -1,6 +1,9 @@
 import json
+import random
+import re
 
 from figuremill.operators import grading, mentions, records
+from figuremill.vocabulary import METRICS, NOTE_TYPES
 from tests.support import day, documents, frame, rows_of
 
 CLAIM = {"canonical_metric": "arr", "period": "Q2 2025", "reported_label": "ARR", "value_raw": "$9M"}
@@ -73,6 +76,49 @@ def test_each_kind_of_damage_gets_its_status(spark):
     assert statuses == {name: name.split()[0] for name in texts}
 
 
+def status_by_python(text):
+    def fits(holder, strings, optional=(), listed=None):
+        return (
+            isinstance(holder, dict)
+            and all(isinstance(holder.get(name), str) for name in strings)
+            and all(isinstance(holder.get(name), str | None) for name in optional)
+            and (listed is None or isinstance(holder.get(listed), list))
+        )
+
+    try:
+        parsed = json.loads(text)
+    except ValueError:
+        return "malformed"
+    if not isinstance(parsed, dict):
+        return "malformed"
+    if not fits(parsed, [], NOTE_TYPES, "companies"):
+        return "bad_shape"
+    if not all(fits(company, COMPANY, listed="metrics") for company in parsed["companies"]):
+        return "bad_shape"
+    claims = [claim for company in parsed["companies"] for claim in company["metrics"]]
+    if not all(fits(claim, CLAIM, ["notes"]) for claim in claims):
+        return "bad_shape"
+    return "ok" if all(claim["canonical_metric"] in METRICS for claim in claims) else "unknown_metric"
+
+
+def test_randomly_damaged_records_get_the_status_that_python_gives_them(spark):
+    # The damage is made up for this test: tokens of a sound record are dropped, replaced or added.
+    draw = random.Random(9)
+    tokens = re.findall(r'"[^"]*"|\w+|\S', record(CLAIM, CLAIM | {"notes": None}, entity_notes="x", extra=[1]))
+    spare = [*tokens, *"{}[],:\"\\ \t\f", "[]", "{}", '""', "-1.5e3", "01", "true", '"\\u00e9"', '"\\x"', '{"a":[{}]}']
+    texts = set()
+    while len(texts) < 20_000:
+        damaged = list(tokens)
+        for _ in range(draw.choice([1, 1, 2])):
+            at = draw.randint(0, len(damaged))
+            damaged[at : at + draw.choice([0, 1, 1, 1, 4, 18])] = draw.choices(spare, k=draw.choice([0, 1, 1]))
+        texts.add("".join(damaged))
+    expected = {text: status_by_python(text) for text in texts}
+    assert set(expected.values()) == {"ok", "malformed", "bad_shape", "unknown_metric"}
+    statuses = checked(spark, {text: text for text in texts}).select("source_file", "status").collect()
+    assert [(text, status) for text, status in statuses if status != expected[text]] == []
+
+
 def test_claims_are_graded_within_their_own_document(spark):
     reports = documents(spark, {"a.pdf": "Q2 2025\nClosing  ARR\n$9 M\nClosing ARR\n$9M", "b.pdf": "Nothing here."})
     claims = [
