@@ -41,17 +41,18 @@ def _require_columns(table: str, deliveries: DataFrame) -> None:
         raise ValueError(f"a delivery for {table} needs the columns {expected}, not {deliveries.dtypes}")
 
 
-def loaded_files(warehouse: Warehouse, table: str) -> DataFrame:
-    """The table's ledger. A missing table is created, and a missing ledger derived from the table."""
+def _already_loaded(warehouse: Warehouse, table: str, deliveries: DataFrame) -> DataFrame:
+    """The ledger's rows for the delivered files. A missing table is created, a missing ledger derived."""
     warehouse.create(table, INPUT_TABLES[table])
     ledger = ledger_name(table)
     if not warehouse.has(ledger):
         files = warehouse.read(table).groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
         entries = files.withColumn("may_continue", F.lit(False))
-        warehouse.create(ledger, entries.schema)
         if warehouse.batch_count(table):
-            warehouse.replace(ledger, entries)
-    return warehouse.read(ledger)
+            warehouse.replace(ledger, entries, key=["source_file"])
+        else:
+            warehouse.create(ledger, entries.schema, key=["source_file"])
+    return warehouse.look_up(ledger, deliveries.select("source_file").distinct())
 
 
 def adopt_raw_table(warehouse: Warehouse, table: str, path: str) -> None:
@@ -85,24 +86,21 @@ def append_deliveries(warehouse: Warehouse, table: str, deliveries: DataFrame, m
     _require_columns(table, deliveries)
     refusal = F.raise_error(f"every row delivered for {table} needs a source_file and a stamp")
     with warehouse.transaction():
-        loaded = loaded_files(warehouse, table)
+        loaded = _already_loaded(warehouse, table, deliveries)
         entries = new_files(deliveries, loaded).select(
             F.coalesce("source_file", refusal).alias("source_file"),
             F.coalesce("loaded_at", refusal).alias("loaded_at"),
             F.lit(may_continue).alias("may_continue"),
         )
-        accepted = warehouse.append(ledger_name(table), entries)
+        accepted = warehouse.upsert(ledger_name(table), entries)
         if may_continue:
-            unfinished = loaded.where("may_continue").join(
-                deliveries.select("source_file").distinct(), "source_file", "left_semi"
-            )
-            accepted = accepted.unionByName(unfinished)
+            accepted = accepted.unionByName(materialise(loaded.where("may_continue")))
         return warehouse.append(table, rows_of_files(deliveries, accepted))
 
 
 def pending_batches(warehouse: Warehouse, table: str, deliveries: DataFrame) -> list[DataFrame]:
     """The deliveries that bring a file new to ``table``, in time order, in at most :data:`MAX_STEPS` steps."""
-    stamps = new_files(deliveries, loaded_files(warehouse, table)).select("loaded_at").distinct()
+    stamps = new_files(deliveries, _already_loaded(warehouse, table, deliveries)).select("loaded_at").distinct()
     latest = stamps.orderBy(F.desc("loaded_at")).head(MAX_STEPS)
     delivered_at = F.col("delivered_at")
     return [

@@ -26,7 +26,7 @@ class _PlainPdf:
             raise ValueError("not a complete PDF file")
         self._objects = {number: (head, stream) for number, head, stream in _OBJECT.findall(content)}
         structure = _OBJECT.sub(rb"\2", content)
-        if feature := re.search(rb"/(Encrypt|ObjStm|Type0|Differences|Form)\b", structure):
+        if feature := re.search(rb"/(Encrypt|ObjStm|Type0|Type3|MacRomanEncoding|Differences|Form)\b", structure):
             raise ValueError(f"a PDF with /{feature[1].decode()} needs pypdf")
         self._root = self._entry(structure, b"Root")
 

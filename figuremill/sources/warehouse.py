@@ -24,8 +24,8 @@ from pyspark.sql.types import StructType
 from figuremill.sources import buckets
 from figuremill.sources.filesystem import FileSystem
 
-# An upsert writes only its own rows. This many are folded into one, or into the table itself once they
-# amount to the given share of its size.
+# An upsert writes only its own rows. Upserts that are many or large, and exceed this share of their table's
+# size, are folded into it. Many small ones are only folded into one.
 MAX_UPSERTS = 16
 MAX_UPSERT_SHARE = 0.25
 
@@ -120,16 +120,17 @@ class Warehouse:
 
     def upsert(self, name: str, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
         """Delete the keys of ``rows`` and of ``remove``, insert ``rows``, and return these as stored."""
-        if len(self._tables[name].upserts) >= MAX_UPSERTS:
-            self._fold_upserts(name)
         table = self._tables[name]
         changes = self._conform(name, rows).withColumn("removed", F.lit(False))
         if remove is not None:
             removals = remove.select(*table.key, F.lit(True).alias("removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         folder = self._write(name, changes.withColumn("upsert_no", F.lit(len(table.upserts))))
-        self._set(name, replace(table, upserts=[*table.upserts, folder]))
-        return self._scan(changes.schema, [folder]).where("NOT removed").drop("removed")
+        stored = self._scan(changes.schema, [folder])
+        if not stored.isEmpty():
+            self._set(name, replace(table, upserts=[*table.upserts, folder]))
+            self._fold_upserts_if_due(name)
+        return stored.where("NOT removed").drop("removed")
 
     def forget(self, name: str) -> None:
         """Take a table, if it exists, out of the warehouse. Its files stay where they are."""
@@ -179,11 +180,12 @@ class Warehouse:
         newest_first = Window.partitionBy(*table.key).orderBy(F.desc("upsert_no"), "removed")
         return self._changes(table).withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
 
-    def _fold_upserts(self, name: str) -> None:
+    def _fold_upserts_if_due(self, name: str) -> None:
         table = self._tables[name]
-        if self._size(table.upserts) > MAX_UPSERT_SHARE * self._size(table.batches):
+        n_bytes, too_many = self._size(table.upserts), len(table.upserts) > MAX_UPSERTS
+        if (too_many or buckets.buckets_for(n_bytes)) and n_bytes > MAX_UPSERT_SHARE * self._size(table.batches):
             self._rewrite(name)
-        else:
+        elif too_many:
             folder = self._write(name, self._latest_changes(table).withColumn("upsert_no", F.lit(0)))
             self._set(name, replace(table, upserts=[folder]))
 

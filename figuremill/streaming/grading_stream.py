@@ -34,7 +34,7 @@ def _grade_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     is_document, is_answer = F.isnotnull("report_text"), F.isnotnull("record")
     arrived = materialise(batch)
     usable = arrived.where(is_report("source_file") & (is_document | is_answer)).join(
-        warehouse.read(GRADED_FILES), "source_file", "left_anti"
+        warehouse.look_up(GRADED_FILES, arrived), "source_file", "left_anti"
     )
     partners = warehouse.look_up(WAITING, arrived)
     candidates = usable.unionByName(partners).withColumn("side", is_document)
@@ -45,7 +45,7 @@ def _grade_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     side_by_side(
         warehouse.spark,
         lambda: warehouse.append(STREAMED_CLAIMS, grade_reports(complete, answers)),
-        lambda: warehouse.append(GRADED_FILES, complete.select("source_file")),
+        lambda: warehouse.upsert(GRADED_FILES, complete.select("source_file")),
         lambda: warehouse.upsert(WAITING, sides.join(complete, "source_file", "left_anti"), remove=partners),
         lambda: warehouse.append(INVALID_RECORDS, records.invalid_records(arrived)),
     )
@@ -62,5 +62,5 @@ def start_grading(
             nothing = warehouse.read(WAITING)
             warehouse.create(STREAMED_CLAIMS, grade_reports(nothing, nothing).schema)
             warehouse.create(INVALID_RECORDS, records.invalid_records(nothing).schema)
-            warehouse.create(GRADED_FILES, schema("source_file"))
+            warehouse.create(GRADED_FILES, schema("source_file"), key=["source_file"])
     return start_stream(warehouse, "grading", arrivals, lambda batch: _grade_batch(warehouse, batch), pace)

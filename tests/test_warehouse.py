@@ -7,7 +7,7 @@ from figuremill.sources import buckets, scratch
 from figuremill.sources import warehouse as warehouse_module
 from figuremill.sources.filesystem import FileSystem
 from figuremill.sources.warehouse import Warehouse
-from tests.support import frame
+from tests.support import frame, plan_of
 
 
 def numbers(spark, **values):
@@ -68,6 +68,16 @@ def test_upserts_replace_insert_and_remove_however_they_are_folded(
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_a_table_that_grows_large_by_one_upsert_is_bucketed_at_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 4000)
+    rows = numbers(spark, **{f"name {number}": number for number in range(10_000)})
+    warehouse.create("one", rows.schema, key=["name"])
+    warehouse.upsert("one", rows)
+    warehouse.upsert("one", numbers(spark, a=1))
+    assert len(warehouse.folders_in_use("one")) == 2 and len(published(warehouse, "one")) == 10_001
+    assert "Bucketed: true" in plan_of(warehouse.look_up("one", rows))
+
+
 def test_other_columns_are_refused(spark, warehouse):
     warehouse.replace("one", numbers(spark, a=1))
     for other in ("name string", "name string, value string", "name string, value int, more int"):
