@@ -75,7 +75,9 @@ def _names_unknown_metric(record: Column) -> Column:
 def _checked_record() -> Column:
     """A list of one struct with the ``status`` and the ``record``.
 
-    Leaves are parsed as variants first, since a string column would let a number pass for a string.
+    For the check, leaves are parsed as variants, since a string column would let a number pass for a
+    string. The content is parsed on its own: Spark decodes a variant's text in the JVM's default
+    charset, which garbles accents on an executor without a UTF-8 locale.
     """
     text = F.col("record_json")
 
@@ -86,7 +88,7 @@ def _checked_record() -> Column:
             .when(_names_unknown_metric(parsed), UNKNOWN_METRIC)
             .otherwise(OK)
         )
-        content = parsed.cast(_record_type("string"))
+        content = F.from_json(text, _record_type("string"))
         return let(status, lambda found: F.struct(found.alias("status"), F.when(found == OK, content).alias("record")))
 
     parsed = F.from_json(text, _record_type("variant"), _STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"})

@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Executors often run without a UTF-8 locale, and no text may depend on one.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = start_session("local[*]", settings)
