@@ -39,42 +39,68 @@ def price_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np
     return patterns
 
 
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """The product on one thread; at this size a thread pool that competes with Spark costs far more."""
+    return np.einsum("ij,j->i", matrix, vector)
+
+
 def _enter_basis(basis: np.ndarray, inverse: np.ndarray, demand: np.ndarray, offered: np.ndarray) -> None:
     """Revised simplex steps that bring ``offered`` patterns into ``basis`` while they save sequences."""
     for _ in offered:
-        worth = offered @ inverse.sum(axis=1)
+        worth = _times(offered, inverse.sum(axis=0))
         if worth.max() <= 1 + _TOLERANCE:
             return
         entering = offered[worth.argmax()]
-        direction, uses = entering @ inverse, np.maximum(demand @ inverse, 0)
+        direction, uses = _times(inverse, entering), np.maximum(_times(inverse, demand), 0)
         shrinking = np.flatnonzero(direction > _TOLERANCE)
         leaving = shrinking[np.argmin(uses[shrinking] / direction[shrinking])]
-        pivot = inverse[:, leaving] / direction[leaving]
-        inverse -= np.outer(pivot, direction)
-        inverse[:, leaving], basis[leaving] = pivot, entering
+        pivot = inverse[leaving] / direction[leaving]
+        inverse -= np.outer(direction, pivot)
+        inverse[leaving], basis[leaving] = pivot, entering
+
+
+def _take(left: np.ndarray, pattern: np.ndarray, at_most: float = np.inf) -> tuple[np.ndarray, int]:
+    """Take ``pattern`` out of the pieces ``left`` as often as it fits, and return it with that number."""
+    n_sequences = int(min(at_most, (left[pattern > 0] // pattern[pattern > 0]).min()))
+    left -= n_sequences * pattern
+    return pattern, n_sequences
+
+
+def longest_first(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
+    """The patterns of first-fit decreasing, each with its number of sequences."""
+    plan, left = [], demand.copy()
+    while left.any():
+        pattern, room = np.zeros_like(left), capacity
+        for piece in np.flatnonzero(left)[::-1]:
+            pattern[piece] = min(left[piece], room // lengths[piece])
+            room -= pattern[piece] * lengths[piece]
+        plan.append(_take(left, pattern))
+    return plan
 
 
 def solve_relaxation(
-    lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 5e-4, max_pricings: int = 300
+    lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 2e-4, max_pricings: int = 200
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns as rows, and how often to use each, in fractions, to meet ``demand`` with the fewest sequences.
 
-    Ends when the dual bound proves the result within the share ``gap`` of the optimum. Every step meets
-    the whole demand, so running out of ``max_pricings`` can only cost padding.
+    Ends when the dual bound proves the result within the share ``gap`` of the optimum, give or take a
+    sequence. Every step meets the whole demand, so running out of ``max_pricings`` can only cost padding.
     """
-    basis = np.diag(capacity // lengths).astype(float)
+    basis, inverse = np.diag(capacity // lengths), np.diag(1 / (capacity // lengths))
     # Unequal traces of extra demand keep the simplex method from circling among equally good bases.
     nudged = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(demand))
-    lower_bound = nudged @ lengths / capacity
+    greedy = [pattern for pattern, _ in longest_first(lengths, demand, capacity)]
+    # Prices swing widely between steps. Those that gave the best bound so far steady them (Wentges, 1997).
+    proven_prices = lengths / capacity
     for _ in range(max_pricings):
-        inverse = np.linalg.inv(basis)
-        prices = inverse.sum(axis=1)
-        offered, n_sequences = price_patterns(lengths, prices, capacity), nudged @ prices
-        lower_bound = max(lower_bound, n_sequences / (offered @ prices).max())
-        if n_sequences <= (1 + gap) * lower_bound:
+        prices, offered = inverse.sum(axis=0), [greedy]
+        for trial in (prices, 0.9 * proven_prices + 0.1 * prices):
+            offered.append(price_patterns(lengths, trial, capacity))
+            proven_prices = max(proven_prices, trial / _times(offered[-1], trial).max(), key=nudged.dot)
+        if nudged.dot(prices) <= (1 + gap) * nudged.dot(proven_prices) + 1:
             break
-        _enter_basis(basis, inverse, nudged, offered)
-    return basis.astype(np.int64), np.maximum(np.linalg.solve(basis.T, demand), 0)
+        _enter_basis(basis, inverse, nudged, np.concatenate(offered))
+    return basis, np.maximum(_times(inverse, demand), 0)
 
 
 def plan_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -82,21 +108,9 @@ def plan_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> lis
 
     The relaxation is rounded down. What that leaves, under one sequence per length, is packed longest first.
     """
-    plan, left = [], demand.copy()
-
-    def use(pattern: np.ndarray, at_most: float) -> None:
-        n_sequences = int(min(at_most, (left[pattern > 0] // pattern[pattern > 0]).min()))
-        if n_sequences:
-            plan.append((pattern, n_sequences))
-            left[:] -= n_sequences * pattern
-
-    if left.any():
-        for pattern, uses in zip(*solve_relaxation(lengths, demand, capacity), strict=True):
-            use(pattern, uses + _TOLERANCE)
-    while left.any():
-        pattern, room = np.zeros_like(left), capacity
-        for piece in np.flatnonzero(left)[::-1]:
-            pattern[piece] = min(left[piece], room // lengths[piece])
-            room -= pattern[piece] * lengths[piece]
-        use(pattern, np.inf)
-    return plan
+    if not demand.any():
+        return []
+    left = demand.copy()
+    relaxed = zip(*solve_relaxation(lengths, demand, capacity), strict=True)
+    rounded = [_take(left, pattern, uses + _TOLERANCE) for pattern, uses in relaxed]
+    return [(pattern, n) for pattern, n in rounded if n] + longest_first(lengths, left, capacity)
