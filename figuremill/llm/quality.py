@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from figuremill.llm.frames import with_fields
-from figuremill.llm.texts import SPACED_WORDS, Words, bounds_of, per_text, utf8
+from figuremill.llm.texts import CASED_WORDS, Words, bounds_of, per_text, utf8
 
 
 class Band(NamedTuple):
@@ -52,7 +52,7 @@ def _n_repeated_lines(text: bytes) -> int:
 
 
 def _word_measures(texts: pa.Array) -> list:
-    words, encoded = Words(texts, SPACED_WORDS), utf8(texts)
+    words, encoded = Words(texts, CASED_WORDS), utf8(texts)
     windows = np.flatnonzero(words.remaining >= 3)
     keys = words.gram_hashes(3).view(np.int64) + words.owners
     repeated = windows[pd.Index(keys[windows]).duplicated(keep=False)]
@@ -97,7 +97,7 @@ def judge_quality(
 ) -> DataFrame:
     """Add to each row its measures, the ``reason`` to reject it if there is one, and ``kept``; nothing is shuffled.
 
-    Words are split at ASCII white space. The counts are ``n_words``, the ``word_chars`` in them, ``n_symbols``,
+    Words end at ASCII white space; case counts. There are ``n_words``, the ``word_chars`` in them, ``n_symbols``,
     the ``n_dup_lines`` that have a word and equal an earlier line, and the ``n_repeat_words`` in three-word
     windows that occur more than once. ``base_failed`` holds for ``too_short`` and ``repeated_words``. A text is
     ``repetitive`` or ``incompressible`` if its ``ratio`` is below ``lowest`` or above ``highest``, and has
