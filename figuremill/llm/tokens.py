@@ -7,7 +7,7 @@ batches of equal size in bytes.
 
 import os
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -19,10 +19,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from figuremill.llm.frames import with_fields
-from figuremill.llm.texts import CASED_WORDS, SPACE, Words, bounds_of, byte_blocks, per_text, slices_of, utf8
+from figuremill.llm.texts import CASED_WORDS, SPACE, Words, bounds_of, byte_blocks, lists_of, per_text, slices_of, utf8
 
 ENCODING_BLOCK_BYTES = 2**22
-_LIBRARY_BATCH_BYTES = 2**16
+_LIBRARY_BATCH_BYTES = 2**12
 _MAX_REMEMBERED_BYTES = 2**24
 _ID_LISTS = pa.list_(pa.uint32())
 # A way of cutting is used only if it leaves the ids of this text as they are.
@@ -77,23 +77,44 @@ class Encoder:
         self._segments = pa.array([], pa.string())
         self._ids = pa.array([], _ID_LISTS)
 
-    @cached_property
-    def _encode(self) -> Callable[[list[str]], list[list[int]]]:
-        if not self._is_json:
-            return SentencePieceProcessor(model_proto=self._vocabulary, num_threads=1).encode
+    def _new_tokenizer(self) -> Tokenizer:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self._vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda batch: [found.ids for found in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+        return tokenizer
+
+    def _text_encoder(self) -> Callable[[list[str]], pa.Array]:
+        if self._is_json:
+            encode = partial(self._new_tokenizer().encode_batch_fast, add_special_tokens=False)
+            return lambda texts: pa.array([found.ids for found in encode(texts)], _ID_LISTS)
+        processor = SentencePieceProcessor(model_proto=self._vocabulary, num_threads=1)
+        return lambda texts: pa.array(processor.encode(texts), _ID_LISTS)
+
+    def _word_encoder(self) -> Callable[[list[str]], pa.Array]:
+        """Saves the library's cost per input by joining words with a new token, a line feed, that none has."""
+        tokenizer = self._new_tokenizer()
+        tokenizer.add_special_tokens(["\n"])
+
+        def encode(words: list[str]) -> pa.Array:
+            (found,) = tokenizer.encode_batch_fast(["\n".join(["", *words, ""])], add_special_tokens=False)
+            ids = np.array(found.ids, np.uint32)
+            breaks = np.flatnonzero(ids == tokenizer.token_to_id("\n"))
+            return lists_of(np.delete(ids, breaks), breaks - np.arange(len(breaks)))
+
+        return encode
+
+    @cached_property
+    def _encode(self) -> Callable[[list[str]], pa.Array]:
+        return self._word_encoder() if self._is_json and self.cut is _cut_at_white_space else self._text_encoder()
 
     @cached_property
     def cut(self) -> Callable[[pa.Array], tuple[pa.Array, np.ndarray]]:
         """Gives the segments of a block of texts, and the bounds between the texts."""
-        (whole,) = self._encode([_PROBE])
+        encode = self._text_encoder()
         for cut in (_cut_at_white_space, _cut_before_spaces, _cut_out_spaces):
-            if [token for ids in self._encode(cut(pa.array([_PROBE]))[0].to_pylist()) for token in ids] == whole:
+            if encode(cut(pa.array([_PROBE]))[0].to_pylist()).values == encode([_PROBE]).values:
                 return cut
         return _leave_whole
 
@@ -103,12 +124,15 @@ class Encoder:
         while self._segments.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
             kept = len(self._segments) * 3 // 4
             self._segments, self._ids = self._segments[:kept], self._ids[:kept]
-        n_known = len(self._segments)
-        coded = pa.concat_arrays([self._segments, segments]).dictionary_encode()
-        batches = byte_blocks(coded.dictionary[n_known:], _LIBRARY_BATCH_BYTES)
-        new_ids = [pa.array(self._encode(batch.to_pylist()), _ID_LISTS) for batch in batches]
-        self._segments, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *new_ids])
-        return coded.indices.to_numpy()[n_known:]
+        coded = segments.dictionary_encode()
+        in_block = pc.index_in(self._segments, coded.dictionary)
+        slots = np.full(len(coded.dictionary), -1)
+        slots[in_block.drop_null().to_numpy()] = np.flatnonzero(in_block.is_valid())
+        new = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._segments) + np.arange(len(new))
+        new_ids = [self._encode(batch.to_pylist()) for batch in byte_blocks(new, _LIBRARY_BATCH_BYTES)]
+        self._segments, self._ids = pa.concat_arrays([self._segments, new]), pa.concat_arrays([self._ids, *new_ids])
+        return slots[coded.indices.to_numpy()]
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
