@@ -21,6 +21,9 @@ FINGERPRINT_METRICS = ("recognized_revenue", "gross_margin", "cash_balance", "he
 # looking up the notes' own stretches of text.
 MAX_NAMES_TO_TRY = 256
 
+# The pairs of one fingerprint are made in shares of about this many.
+PAIRS_PER_SHARE = 1_000_000
+
 
 def resolve_rename_chains(entity_map: DataFrame) -> DataFrame:
     """Each mapped name's final name after all approved renames, or the fact that it runs in a circle."""
@@ -33,7 +36,22 @@ def resolve_rename_chains(entity_map: DataFrame) -> DataFrame:
     )
 
 
-def rename_candidates(fact: DataFrame) -> DataFrame:
+def matching_companies(old: DataFrame, new: DataFrame, key: list[str], pairs_per_share: int) -> DataFrame:
+    """Join each ``old_company`` to each ``new_company`` with the same ``key``, spreading a common key.
+
+    Such a key is small going in and huge coming out, which adaptive execution can't see. So its old
+    companies are dealt into shares, and its new ones are copied to each.
+    """
+    sizes = old.groupBy(*key).agg(F.count("*").alias("n_old")).join(new.groupBy(*key).count(), key)
+    n_shares = F.least("n_old", F.ceil(F.col("n_old") * F.col("count") / pairs_per_share))
+    shares = materialise(sizes.select(*key, n_shares.alias("n_shares")))
+    dealt = old.join(shares, key).withColumn("share", F.pmod(F.xxhash64("old_company"), "n_shares"))
+    copied = new.join(shares, key).withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+    n_tasks, by_share = int(old.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*key, "share"]
+    return dealt.repartition(n_tasks, *by_share).join(copied.repartition(n_tasks, *by_share), by_share)
+
+
+def rename_candidates(fact: DataFrame, pairs_per_share: int = PAIRS_PER_SHARE) -> DataFrame:
     """Pairs of companies where one's comparison column repeats the other's own figures.
 
     The figures themselves are the join key, so only matching companies ever meet.
@@ -48,9 +66,9 @@ def rename_candidates(fact: DataFrame) -> DataFrame:
     def read_from(provenance: str, role: str) -> DataFrame:
         return fingerprints.where(F.col("provenance") == provenance).withColumnRenamed("canonical_company", role)
 
+    old, new = read_from(OWN_REPORT, "old_company"), read_from(PRIOR_COLUMN, "new_company")
     return (
-        read_from(OWN_REPORT, "old_company")
-        .join(read_from(PRIOR_COLUMN, "new_company"), ["period", *FINGERPRINT_METRICS])
+        matching_companies(old, new, ["period", *FINGERPRINT_METRICS], pairs_per_share)
         .where("old_company != new_company")
         .groupBy("old_company", "new_company")
         .agg(F.count("*").alias("n_periods"), quarter_label(F.max(quarter_number("period"))).alias("last_period"))

@@ -5,11 +5,14 @@ of the company has both labels, the row was renamed.
 
 A common figure such as "0" can stand under thousands of labels, so these are never all paired. Labels that
 occur in exactly the same documents are twins: they link to the same others, and one speaks for all. The
-speakers are tried against the figure's rarest one, its hub. Those that link to the hub are thereby
-connected to each other, and only the few that share a document with it have to try the rest.
+speakers are tried against the figure's rarest one, its hub, and those that fail against the rarest that
+passed. All that link to either are connected. For the few left over, the figure's speakers are grouped by a
+document that they share. No two of one group can link, so only pairs across groups are tried.
 """
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from figuremill.functions.text import normalise_label, normalise_value
@@ -47,6 +50,35 @@ def _with_overlap(trials: DataFrame, usage: DataFrame) -> DataFrame:
     return join_summary(trials, overlapping, ["a", "b"], "left").fillna({"overlap": False})
 
 
+def _trial(one: Column, other: Column) -> list[Column]:
+    """Two speakers, each in a struct with its documents, as ``a`` and ``b``: the rarer one first."""
+    return [F.least(one, other)["speaker"].alias("a"), F.greatest(one, other)["speaker"].alias("b")]
+
+
+def _trials_across_groups(spokes: DataFrame, left_over: DataFrame, usage: DataFrame) -> DataFrame:
+    """Each ``left_over`` speaker against those of its figure that aren't grouped under the same document.
+
+    A speaker's group is the one of its documents that has the most speakers of the figure.
+    """
+    places = spokes.join(left_over.select("figure").distinct(), "figure", "left_semi").join(
+        usage.toDF("speaker", "source_file"), "speaker"
+    )
+    crowds = places.groupBy("figure", "source_file").count()
+    grouped = materialise(
+        join_summary(places, crowds, ["figure", "source_file"])
+        .groupBy("figure", "speaker", F.struct("documents", "speaker").alias("one"))
+        .agg(F.max_by("source_file", F.struct("count", "source_file")).alias("group"))
+    )
+    others = grouped.selectExpr("figure", "group AS other_group", "one AS other")
+    return (
+        grouped.join(left_over, ["figure", "speaker"], "left_semi")
+        .join(others.select("figure", "other_group").distinct(), "figure")
+        .where("group != other_group")
+        .join(others, ["figure", "other_group"])
+        .select("figure", *_trial(F.col("one"), F.col("other")))
+    )
+
+
 def _rename_links(printed: DataFrame, usage: DataFrame, labels: DataFrame) -> DataFrame:
     """Enough links ``a``-``b`` to connect all labels that share a figure but never a document."""
     members = printed.join(labels, "label")
@@ -56,16 +88,15 @@ def _rename_links(printed: DataFrame, usage: DataFrame, labels: DataFrame) -> Da
     spokes = materialise(join_summary(speakers, hubs.where("n_speakers > 1"), "figure").where("speaker != hub"))
     at_hub = materialise(_with_overlap(spokes.withColumns({"a": F.col("hub"), "b": F.col("speaker")}), usage))
 
-    rarer, commoner = F.least("one", "other")["speaker"], F.greatest("one", "other")["speaker"]
-    further_trials = (
-        at_hub.where("overlap")
-        .select("figure", by_rarity.alias("one"))
-        .join(at_hub.select("figure", by_rarity.alias("other")), "figure")
-        .select("figure", rarer.alias("a"), commoner.alias("b"))
-        .where("a != b")
+    deputies = at_hub.where("NOT overlap").groupBy("figure").agg(F.min(by_rarity).alias("deputy"))
+    second_trials = join_summary(at_hub.where("overlap"), deputies, "figure").select(
+        "figure", "speaker", *_trial(by_rarity, F.col("deputy"))
     )
-    trials = at_hub.select("figure", "a", "b", "overlap").unionByName(_with_overlap(further_trials, usage))
-    links = materialise(trials.where("NOT overlap"))
+    at_deputy = materialise(_with_overlap(second_trials, usage).where("NOT overlap"))
+    left_over = at_hub.where("overlap").join(at_deputy, ["figure", "speaker"], "left_anti")
+    across = _with_overlap(_trials_across_groups(spokes, left_over, usage), usage)
+    passed = [trials.where("NOT overlap").select("figure", "a", "b") for trials in (at_hub, at_deputy, across)]
+    links = materialise(functools.reduce(DataFrame.union, passed))
 
     linked_speakers = links.select("figure", F.explode(F.array("a", "b")).alias("speaker")).distinct()
     their_twins = members.join(

@@ -1,6 +1,8 @@
 import random
 
-from figuremill.operators import entities, graph, labels
+import pytest
+
+from figuremill.operators import entities, graph, labels, renamed_labels
 from figuremill.queries import extraction
 from figuremill.queries.inputs import Inputs
 from figuremill.queries.sql import statement
@@ -79,6 +81,23 @@ def test_a_figure_under_many_thousands_of_labels_is_linked_without_pairing_them(
     assert_same_rows(sizes, [(1, 20_000), (40_000, 40_000)])
 
 
+@pytest.mark.parametrize("n_reports", [1, 2])
+def test_labels_that_share_reports_but_are_no_twins_take_few_trials(spark, tmp_path, monkeypatch, n_reports):
+    def report(name, period, rows):
+        return f"Firm_{name}.pdf", [f"{period}\n" + "".join(f"Row {row}\n0\n" for row in rows)], day(0)
+
+    def counting(trials, usage, with_overlap=renamed_labels._with_overlap):
+        n_trials.append(trials.count())
+        return with_overlap(trials, usage)
+
+    n_trials, reports = [], [report(f"Q1_{3000 + row}", "Metric", [row]) for row in range(400)]
+    reports += [report(f"Q{n + 1}_2021", "Q1 2020", range(n, 400, n_reports)) for n in range(n_reports)]
+    monkeypatch.setattr(renamed_labels, "_with_overlap", counting)
+    linked = extraction.link_renamed_labels(spark, write_tables(tmp_path, report_files=reports))
+    assert_same_rows(linked.groupBy("group_size").count(), [(1 if n_reports == 1 else 400, 400)])
+    assert sum(n_trials) < 1.5 * 400
+
+
 def test_no_near_alias_is_missed(spark):
     draw = random.Random(8)
 
