@@ -16,18 +16,24 @@ from figuremill.sources import model_client
 from figuremill.sources.model_client import Client, RateLimits
 from figuremill.vocabulary import METRICS, NOTE_TYPES, UNKNOWN
 
-INSTRUCTIONS = """\
+METRIC_MEANINGS = {
+    "recognized_revenue": "revenue earned in the quarter; of several revenue lines, the total",
+    "arr": "annual recurring revenue at the quarter's end",
+    "gross_margin": "gross profit as a share of revenue",
+    "ebitda": "earnings before interest, tax, depreciation and amortisation",
+    "net_dollar_retention": "net retention of revenue, in whatever currency",
+    "logo_churn": "the share of customers lost",
+    "cash_balance": "cash held, with or without equivalents",
+    "monthly_net_burn": "net cash spent; give it as printed even if it covers a whole quarter",
+    "headcount": "the number of people employed at the quarter's end",
+}
+_METRIC_LIST = "\n".join(f"{metric:<22}{METRIC_MEANINGS[metric]}" for metric in METRICS)
+
+INSTRUCTIONS = f"""\
 You are given the text of a quarterly report to investors. Its tables are flattened to one cell per line.
 Answer with one JSON record that lists, for every company the report covers, its figures for these metrics:
 
-recognized_revenue    revenue earned in the quarter; of several revenue lines, the total
-arr                   annual recurring revenue at the quarter's end
-gross_margin          gross profit as a share of revenue
-ebitda                earnings before interest, tax, depreciation and amortisation
-net_dollar_retention  net retention of revenue, in whatever currency
-logo_churn            the share of customers lost
-cash_balance          cash held, with or without equivalents
-monthly_net_burn      net cash spent; give it as printed even if it covers a whole quarter
+{_METRIC_LIST}
 
 Each figure is checked against the text afterwards, so copy its label and value character for character,
 and leave out a metric that the report doesn't state. A table row gives one figure per quarter column;
@@ -93,13 +99,15 @@ def _currency_code(mention: Column) -> Column:
 
 
 def records_from_aliases(documents: DataFrame, aliases: DataFrame) -> DataFrame:
-    """A record for every single-company report in which the alias list finds a figure; needs no model.
+    """A record for every single-company report, with the figures that the alias list finds; needs no model.
 
-    The company is the report's first line. Wordings that the list lacks are missed, and no remarks are
-    made on the document as a whole.
+    The company is the report's first line, so a report without lines names none. Wordings that the list
+    lacks are missed, and no remarks are made on the document as a whole.
     """
     reports = standalone(documents)
-    in_prose = prose_figures(reports, aliases).withColumn("notes", F.concat(F.lit("From the text: "), "sentence"))
+    in_prose = prose_figures(reports, aliases).withColumns(
+        {"value_raw": F.col("value_short"), "notes": F.concat(F.lit("From the text: "), "sentence")}
+    )
     best = F.min(F.struct("priority", "line_no", F.struct(*CLAIM_FIELDS, "notes").alias("claim")))
     claims = (
         map_labels(harvest_pairs(reports), aliases)
@@ -115,5 +123,6 @@ def records_from_aliases(documents: DataFrame, aliases: DataFrame) -> DataFrame:
         report_period("source_file").alias("period"),
         _currency_code(F.col("mention")).alias("currency"),
     )
-    record = F.struct(F.array(F.struct(*COMPANY_FIELDS, "metrics")).alias("companies"))
-    return companies.join(claims, "source_file").select("source_file", F.to_json(record).alias("record_json"))
+    company = F.struct(*COMPANY_FIELDS, F.coalesce("metrics", F.array()).alias("metrics"))
+    record = F.struct(F.array_compact(F.array(F.when(F.isnotnull("company_name"), company))).alias("companies"))
+    return companies.join(claims, "source_file", "left").select("source_file", F.to_json(record).alias("record_json"))

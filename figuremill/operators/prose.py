@@ -1,86 +1,166 @@
 """Figures that a report states in its commentary or footnotes rather than in a table.
 
 Sentences are searched for two ways of stating a figure: "LABEL stood at VALUE", and "ended the quarter
-with VALUE LABEL". The words next to the value are then looked up in the alias list by an equi-join, so the
-cost doesn't depend on how long that list is.
+with VALUE LABEL". The word next to the statement is joined with the aliases that end or begin with it, and
+then the whole alias is tested. So neither the length of the list nor that of an alias matters.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from figuremill.functions.arrays import items_in, let, stretches
 from figuremill.functions.filenames import is_snapshot, report_period
-from figuremill.functions.text import find_all, normalise_label, normalise_value, squeeze_spaces
-from figuremill.operators.harvest import TEXT, harvest_pairs, line_runs
+from figuremill.functions.text import clean_lines, find_all, normalise_label, normalise_value, squeeze_spaces
+from figuremill.operators.footnotes import FOOTNOTE_MARKER
+from figuremill.operators.harvest import TEXT, harvest_pairs, line_kind
 from figuremill.operators.labels import FIGURE_KEY, with_aliases
 from figuremill.sources.scratch import materialise
 
-MAX_LABEL_WORDS = 10
+# A value as prose prints it, in any currency, and the letters that tables use for its scale words.
+_SCALE_LETTERS = {"thousand": "k", "million": "M", "billion": "B", "mn": "M", "bn": "B", "per ?cent": "%"}
+_UNIT = rf"(?: ?(?:%|(?:{'|'.join(_SCALE_LETTERS)}|bps|[MBkKx])\b))"
+_NUMBER = r"[-+−]?(?:[A-Z]{0,2}\p{Sc})?[-−]?\d++(?:,\d++)*+(?:\.\d++)?+"
+_VALUE = rf"(?:\({_NUMBER}{_UNIT}?+\)|{_NUMBER}{_UNIT}?+)(?!\w)"
 
-# The words that join a label and its value, and a value as prose prints it, in any currency.
+# The words that join a label and its value, or lead up to a value that its label follows.
 _VERBS = "stood at|stands at|was|were|is|are|reached|totall?ed|came to|came in at|amounted to|ended at|closed at"
-_MOVES = "(?:rose|grew|increased|improved|climbed|fell|declined|decreased|dropped|narrowed|widened) to"
-_CLOSING_WITH = "(?:ended|closed|finished) the (?:quarter|period) with"
+_MOVES = "rose|grew|increased|improved|climbed|fell|declined|decreased|dropped|narrowed|widened|moved|went"
+_CLOSING = "(?:ended|closed|finished) the (?:quarter|period) (?:with|at)"
+_LINK = rf": | (?:{_CLOSING}|{_VERBS}|(?:{_MOVES})(?: (?:from |by )?{_VALUE})? to|of(?! 20\d\d\b)) "
+_LEAD_UP = rf"\b(?:{_CLOSING}|(?:stood|stands?) at|employ(?:s|ed)?|ha(?:s|ve|d)) "
 _HEDGE = "(?:(?:now|about|around|approximately|roughly|some|nearly) )*+"
-_AMOUNT = r"[-+−]?(?:[A-Z]{0,2}\p{Sc})?[-−]?\d++(?:,\d++)*+(?:\.\d++)?+(?: ?(?:%|(?:bps|[MBkKx])\b))?+"
-_VALUE = rf"(?:\({_AMOUNT}\)|{_AMOUNT})(?!\w)"
 
 # Both forms of statement capture the value and the rest of its clause, which may date it.
-_REST_OF_CLAUSE = r"(?=(.*?)(?:[,;(]| (?:and|but|up|down|from|against|versus|vs|compared|after)\b|\z))"
-_LABEL_FIRST = rf"(?U) (?:{_VERBS}|{_MOVES}) {_HEDGE}({_VALUE}){_REST_OF_CLAUSE}"
-_VALUE_FIRST = rf"(?U){_CLOSING_WITH} {_HEDGE}({_VALUE}) (?:in |of )?{_REST_OF_CLAUSE}"
-
-_SENTENCE_END = r"(?<=[.!?]) (?=[\p{Lu}\p{Lo}(])"
-_EARLIER_CLAUSES = r"\A.*(?:;| (?:and|but|while) )"
+_COMPARING = "compared|against|versus|vs|up|down|from|after"
+_REST_OF_CLAUSE = rf"(?=((?:\([^()]*\)|(?! (?:and|but|while|{_COMPARING})\b)[^,;])*+))"
+_LABEL_FIRST = rf"(?U)(?:{_LINK}){_HEDGE}({_VALUE}){_REST_OF_CLAUSE}"
+_VALUE_FIRST = rf"(?U){_LEAD_UP}{_HEDGE}({_VALUE}) (?:in |of )?(?=([^;]*))"
+
+# What may stand between a label and its verb: a time, or a footnote mark.
+_NAMED_TIME = r"\b(?:(?:Q[1-4]|H[12]|FY)(?: ?20\d\d| ?'?\d\d)?|(?:19|20)\d\d)\b"
+_TIME_AFTER_LABEL = (
+    r"(?i) (?:(?:for|in|during|at|as of|as at)(?: the end of)? )?"
+    rf"(?:{_NAMED_TIME}|(?:the |this )?(?:quarter|period)(?:[ -]end)?)\z"
+)
 _LABEL_FOOTNOTE = r"(?U)(?: ?\([^()]*\)| \d|[ *:\p{No}]){1,4}\z"
-_NAMED_PERIOD = r"\b(?:Q[1-4]|H[12]|FY) ?20[0-9][0-9]\b"
-_LOOKING_BACK = r"(?i)\b(?:ago|earlier|previously|(?:last|prior|previous) (?:quarter|year)|(?:quarter|year) before)\b"
+
+# Words that put a figure in another time or make it a plan, and words that may follow a bare number.
+_NOT_NOW = (
+    r"(?i)\b(?:ago|earlier|previously|(?:last|prior|previous|next|coming|full) (?:quarter|year)|(?:quarter|year) before"
+    r"|year.to.date|targets?|goals?|guidance|outlook|(?:forecast|budget|expect|aim)(?:s|ed)?|projected|plan(?:s|ned)?"
+    r"|will|would|should|could)\b"
+)
+_AFTER_NUMBER = r"\A(?:\z|[^ ]| (?:in|at|as|for|on|by|when|this|during|per|a|over|with|now|today|before)\b)"
+
+_SENTENCE_END = r"(?i)(?<=[.!?])(?<!\b(?:approx|vs|no|adj|incl|excl|avg|e\.g|i\.e)\.) "
+_FOOTNOTE = f"{FOOTNOTE_MARKER}."
+_OPEN_ENDED_LINE = rf"(?:\b(?:{_VERBS}|at|to|of|in|with|from|against|about|around|roughly|some|now)|:)\z"
+
+_SHOWN_EVIDENCE = ("reported_label", "value_raw", "priority", "line_no", "sentence")
+
+
+def _passages(lines: Column) -> Column:
+    """The running texts between table cells and footnote markers: ``array<struct<line_no, passage>>``.
+
+    A value alone on its line is no cell if the line before it breaks off in mid-sentence.
+    """
+
+    def is_cell(line: Column, index: Column) -> Column:
+        return (line_kind(line) != TEXT) & ~F.coalesce(F.get(lines, index - 1), F.lit("")).rlike(_OPEN_ENDED_LINE)
+
+    def between(cells: Column) -> Column:
+        blocks = stretches(lines, lambda line, at: (F.get(cells, at) != F.get(cells, at - 1)) | line.rlike(_FOOTNOTE))
+        return F.transform(
+            F.filter(blocks, lambda block: ~F.get(cells, block["offset"])),
+            lambda block: F.struct(
+                (block["offset"] + 1).alias("line_no"), F.array_join(items_in(lines, block), " ").alias("passage")
+            ),
+        )
+
+    return let(F.transform(lines, is_cell), between)
 
 
 def _sentences(documents: DataFrame) -> DataFrame:
     """The sentences that state a figure, unwrapped, with the number of their passage's first line."""
-    passages = line_runs(documents).where((F.col("kind") == TEXT) & F.col("run_text").rlike(r"\p{Nd}"))
+    passages = documents.select("source_file", F.inline(let(clean_lines("report_text"), _passages)))
     sentence = F.col("sentence")
-    return passages.select(
+    return passages.where(F.col("passage").rlike(r"\p{Nd}")).select(
         "source_file",
         report_period("source_file").alias("period"),
-        F.col("first_line_no").alias("line_no"),
-        F.posexplode(F.split(squeeze_spaces("run_text"), _SENTENCE_END)).alias("sentence_no", "sentence"),
+        "line_no",
+        F.posexplode(F.split(squeeze_spaces("passage"), _SENTENCE_END)).alias("sentence_no", "sentence"),
     ).where(sentence.rlike(_LABEL_FIRST) | sentence.rlike(_VALUE_FIRST))
 
 
 def _statements(sentences: DataFrame) -> DataFrame:
-    """One row per stated value, with the text ``before`` it and the rest of its clause ``after`` it."""
+    """One row per stated value, with the sentence ``before`` it, less other values, and the text ``after`` it."""
 
     def matches(pattern: str) -> Column:
         found = F.arrays_zip(
-            F.split("sentence", pattern).alias("before"),
-            find_all("sentence", pattern, 1).alias("value_raw"),
-            find_all("sentence", pattern, 2).alias("after"),
+            find_all("sentence", pattern, 1).alias("value_raw"), find_all("sentence", pattern, 2).alias("after")
         )
-        return F.transform(found, lambda match: match.withField("label_first", F.lit(pattern == _LABEL_FIRST)))
+
+        def with_context(gaps: Column) -> Column:
+            return F.transform(
+                found,
+                lambda match, index: match.withField("label_first", F.lit(pattern == _LABEL_FIRST)).withField(
+                    "before", F.array_join(F.slice(gaps, 1, index + 1), "")
+                ),
+            )
+
+        return let(F.split("sentence", pattern), with_context)
 
     stated = sentences.select("*", F.inline(F.concat(matches(_LABEL_FIRST), matches(_VALUE_FIRST))))
-    return stated.where(F.isnotnull("value_raw"))
+    # In "was 3 weeks late" or "was $2 trillion", the number is not the whole value.
+    is_whole = ~F.col("value_raw").rlike(r"(?U)\d\z") | F.col("after").rlike(_AFTER_NUMBER)
+    return stated.where(~F.col("label_first") | is_whole)
 
 
-def _is_about_own_quarter() -> Column:
-    """Whether a statement's clause neither names another period nor looks back in words."""
-    clause = F.concat_ws(" ", F.regexp_replace("before", _EARLIER_CLAUSES, ""), "after")
-    other_periods = F.array_remove(find_all(clause, _NAMED_PERIOD), F.col("period"))
-    return (F.size(other_periods) == 0) & ~clause.rlike(_LOOKING_BACK)
+def _with_labels(statements: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The statements beside every alias that stands next to them, with the text ``around`` that label."""
+    label_first, phrase = F.col("label_first"), F.col("phrase")
+    subject = F.regexp_replace("before", '["“”]', "")
+    undated = F.regexp_replace(subject, _TIME_AFTER_LABEL, "")
+    subjects = F.array_distinct(F.array(subject, undated, F.regexp_replace(undated, _LABEL_FOOTNOTE, "")))
+
+    def outer_word(text: Column | str) -> Column:
+        return F.when(label_first, F.substring_index(text, " ", -1)).otherwise(F.regexp_extract(text, r"(?U)\w*", 0))
+
+    wordings = aliases.withColumn("label_first", F.explode(F.lit([True, False])))
+    size = F.length("label_norm")
+    label = F.when(label_first, F.right(phrase, size)).otherwise(F.left(phrase, size))
+    remainder = F.when(label_first, F.left(phrase, F.length(phrase) - size)).otherwise(F.substr(phrase, size + 1))
+    at_word_edge = F.when(label_first, remainder.rlike(r"(?:\A| )\z")).otherwise(~remainder.rlike(r"(?U)\A[\w-]"))
+    around = F.struct(
+        F.when(label_first, remainder).otherwise(F.col("before")).alias("before"),
+        F.when(label_first, F.concat(F.substr(subject, F.length(phrase) + 1), "after"))
+        .otherwise(F.regexp_extract(remainder, _REST_OF_CLAUSE, 1))
+        .alias("after"),
+    )
+    return (
+        statements.withColumn("phrase", F.explode(F.when(label_first, subjects).otherwise(F.array("after"))))
+        .withColumn("word", outer_word(F.lower(phrase)))
+        .join(wordings.withColumn("word", outer_word("label_norm")), ["label_first", "word"])
+        .where((F.lower(label) == F.col("label_norm")) & at_word_edge)
+        .withColumns({"reported_label": label, "around": around})
+    )
 
 
-def _possible_labels() -> Column:
-    """The word next to a statement's value, the two words next to it, and so on."""
+def _is_about_own_quarter() -> Column:
+    """Whether nothing in a statement's clause, comparisons aside, puts it in another time or makes it a plan."""
+    own_clause = F.regexp_replace("around.before", r"\A.*(?:;|\b(?:but|while|whereas)\b)", "")
+    lead = F.regexp_replace(own_clause, r"(?i)(?:\b(?:compared|against|versus|after)|(?:up|down) from)\b[^,]*,", "")
+    clause = F.concat_ws(" ", lead, F.regexp_replace("around.after", r"\([^()]*\)", ""))
+    own_names = F.array("period", F.substring_index("period", " ", 1))
+    return (F.size(F.array_except(find_all(clause, _NAMED_TIME), own_names)) == 0) & ~clause.rlike(_NOT_NOW)
 
-    def phrases(text: Column | str, shape: str) -> Column:
-        return F.array(*[F.regexp_extract(text, shape % more_words, 1) for more_words in range(MAX_LABEL_WORDS)])
 
-    last_words, first_words = r"(?:\A| )((?:[^ ]+ ){%d}[^ ]+)\z", r"\A((?:[^ ]+ ){%d}[^ .]+)"
-    subject = F.regexp_replace("before", '["“”]', "")
-    without_footnote = F.regexp_replace(subject, _LABEL_FOOTNOTE, "")
-    preceding = F.array_union(phrases(subject, last_words), phrases(without_footnote, last_words))
-    return F.when(F.col("label_first"), preceding).otherwise(phrases("after", first_words))
+def _as_tabled(value: str) -> Column:
+    """A value with its scale word as the letter that typing understands: ``$4.2 billion`` as ``$4.2B``."""
+    short = F.col(value)
+    for word, letter in _SCALE_LETTERS.items():
+        short = F.regexp_replace(short, f" ?{word}", letter)
+    return short
 
 
 def _stated_figures(documents: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -88,36 +168,33 @@ def _stated_figures(documents: DataFrame, aliases: DataFrame) -> DataFrame:
 
     Of several known wordings next to a value, the longest is its label.
     """
-    labelled = (
-        _statements(_sentences(documents))
-        .where(_is_about_own_quarter())
-        .withColumn("reported_label", F.explode(F.array_remove(_possible_labels(), "")))
-        .withColumn("label_norm", normalise_label("reported_label"))
-        .join(aliases, "label_norm")
-    )
     evidence = F.struct("line_no", "sentence_no", "canonical_metric", "reported_label", "priority", "sentence")
     return (
-        labelled.groupBy("source_file", "period", "line_no", "sentence_no", "before", "value_raw")
-        .agg(F.max_by(evidence, F.length("label_norm")).alias("evidence"))
-        .groupBy("source_file", "period", "evidence.canonical_metric", "value_raw")
-        .agg(F.min("evidence").alias("first"))
-        .select(*FIGURE_KEY, "first.reported_label", "value_raw", "first.priority", "first.line_no", "first.sentence")
+        _with_labels(_statements(_sentences(documents)), aliases)
+        .where(_is_about_own_quarter())
+        .groupBy("source_file", "period", "line_no", "sentence_no", "before", "value_raw")
+        .agg(F.max_by(evidence, F.struct(F.length("label_norm"), "label_norm")).alias("evidence"))
+        .groupBy("source_file", "period", "evidence.canonical_metric", _as_tabled("value_raw").alias("value_short"))
+        .agg(F.min(F.col("evidence").withField("value_raw", F.col("value_raw"))).alias("first"))
+        .select(*FIGURE_KEY, *[f"first.{name}" for name in _SHOWN_EVIDENCE], "value_short")
     )
 
 
-def prose_figures(documents: DataFrame, aliases: DataFrame) -> DataFrame:
+def prose_figures(documents: DataFrame, aliases: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """The figures of a report's own quarter that its sentences give and its tables don't.
 
-    A metric counts as tabled if the tables have it under a wording at least as good. In a snapshot, where
-    that row may be another company's, it only does if the value is the same.
+    The sentences are the reports' own, or those of the ``texts`` that came with them under the same names.
+    Earlier figures, targets and forecasts are left out. ``value_raw`` is as printed, and ``value_short`` as a
+    table would print it. A metric counts as tabled if the tables have it under a wording at least as good. In
+    a snapshot, where that row may be another company's, it only does if the value is the same.
     """
-    stated = materialise(_stated_figures(documents, aliases))
+    stated = materialise(_stated_figures(documents if texts is None else texts, aliases))
     tabled = (
         with_aliases(harvest_pairs(documents.join(stated, "source_file", "left_semi")), aliases)
         .groupBy(*FIGURE_KEY)
         .agg(F.min("priority").alias("best_priority"), F.collect_set(normalise_value("value_raw")).alias("values"))
     )
-    has_value = F.array_contains("values", normalise_value("value_raw"))
+    has_value = F.array_contains("values", normalise_value("value_short"))
     has_metric = ~is_snapshot("source_file") & (F.col("best_priority") <= F.col("priority"))
     is_tabled = F.isnotnull("values") & (has_value | has_metric)
     return stated.join(tabled, FIGURE_KEY, "left").where(~is_tabled).select(*stated.columns)

@@ -1,16 +1,17 @@
-"""The classification run: gets a record from the language model for each report that has none yet."""
+"""The classification run: gets a record from the language model for each text that has none yet."""
 
 import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from figuremill.functions.periods import stamp
 from figuremill.operators import records
 from figuremill.operators.classifier import ask_model
 from figuremill.plans.load import current_stamp
-from figuremill.schemas import INPUT_TABLES, schema
+from figuremill.schemas import schema
 from figuremill.sources.model_client import Client, RateLimits
 from figuremill.sources.scratch import materialise
 from figuremill.sources.warehouse import Warehouse
@@ -20,11 +21,13 @@ RECORDS, FAILED_CALLS = "extraction_records", "failed_classifications"
 # Calls cost time and money. A lost executor repeats at most this many, and a stopped job this many per task.
 CALLS_PER_TASK = 1000
 
+_EDITION = ["source_file", "text_hash"]
 
-def _store_answers(warehouse: Warehouse, answers: DataFrame) -> None:
-    checked = materialise(records.check_records(answers).drop("record"))
+
+def _store_answers(warehouse: Warehouse, answers: DataFrame, asked: DataFrame) -> None:
+    checked = materialise(records.check_records(answers).drop("record")).join(asked.select(*_EDITION), "source_file")
     is_valid = F.col("status") == records.OK
-    valid = checked.where(is_valid).select("source_file", "record_json", stamp(current_stamp()).alias("extracted_at"))
+    valid = checked.where(is_valid).select(*_EDITION, "record_json", stamp(current_stamp()).alias("extracted_at"))
     failed = checked.where(~is_valid).select(
         "source_file", F.coalesce("error", "status").alias("reason"), "record_json"
     )
@@ -40,19 +43,22 @@ def classify_new_reports(
     limits: RateLimits,
     calls_per_task: int = CALLS_PER_TASK,
 ) -> DataFrame:
-    """Ask about every document without a valid stored record, and return all stored records.
+    """Ask about every document without a valid stored record, and return the records of all documents.
 
-    The work is committed in portions. Failed calls and invalid answers are logged in their own table,
-    and their documents are asked about again by the next run.
+    A record belongs to a name and a text, so a corrected report is asked about anew. The work is committed
+    in portions. Failed calls and invalid answers are logged in their own table, and their documents are
+    asked about again by the next run.
     """
+    documents = documents.withColumn("text_hash", F.sha2("report_text", 256))
     with warehouse.transaction():
-        warehouse.create(RECORDS, INPUT_TABLES[RECORDS])
+        warehouse.create(RECORDS, schema(*_EDITION, "record_json", extracted_at=TimestampNTZType()))
         warehouse.create(FAILED_CALLS, schema("source_file", "reason", "record_json"))
-    pending = documents.join(warehouse.read(RECORDS), "source_file", "left_anti")
+    pending = documents.join(warehouse.read(RECORDS), _EDITION, "left_anti")
     n_portions = math.ceil(pending.count() / (limits.parallel_calls * calls_per_task))
     if n_portions:
         portion = F.pmod(F.xxhash64("source_file"), n_portions).alias("portion")
-        portioned = materialise(pending.select("source_file", "report_text", portion), partition_by="portion")
+        portioned = materialise(pending.select(*_EDITION, "report_text", portion), partition_by="portion")
         for portion_no in range(n_portions):
-            _store_answers(warehouse, ask_model(portioned.where(F.col("portion") == portion_no), connect, limits))
-    return warehouse.read(RECORDS)
+            asked = portioned.where(F.col("portion") == portion_no)
+            _store_answers(warehouse, ask_model(asked, connect, limits), asked)
+    return warehouse.read(RECORDS).join(documents, _EDITION, "left_semi").drop("text_hash")
