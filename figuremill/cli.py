@@ -12,13 +12,13 @@ from figuremill.operators.grading import tier_counters
 from figuremill.operators.harvest import scan_documents
 from figuremill.operators.quality import QualityError
 from figuremill.operators.review import review_page
-from figuremill.plans import build, load
+from figuremill.plans import build, corrections, load
 from figuremill.plans.classify import classify_new_reports
-from figuremill.plans.decode import UNREADABLE_FILES, decode_new_reports
+from figuremill.plans.decode import DOWNGRADED_FIGURES, UNREADABLE_FILES, audit_archive, decode_reports
 from figuremill.plans.export import export_folder
 from figuremill.plans.extract import SET_ASIDE, TO_REVIEW, extract
 from figuremill.plans.upkeep import REVIEW, has_fact
-from figuremill.schemas import HANDOVER_COLUMNS, INPUT_TABLES
+from figuremill.schemas import HANDOVER_COLUMNS, INPUT_TABLES, RAW_EXTRACTIONS
 from figuremill.session import start_session
 from figuremill.sources import report_folder
 from figuremill.sources.csv_files import read_csv, read_csv_texts
@@ -27,9 +27,10 @@ from figuremill.sources.warehouse import Warehouse
 
 
 def _show(title: str, rows: DataFrame, limit: int) -> None:
+    """Print the first rows in the order of their columns, so that two runs show the same ones."""
     if not rows.isEmpty():
         print(title)
-        rows.show(limit, truncate=False)
+        rows.orderBy(*rows.columns).show(limit, truncate=False)
 
 
 def _lookup(spark: SparkSession, options: argparse.Namespace, name: str) -> DataFrame:
@@ -43,9 +44,9 @@ def _build_lookups(spark: SparkSession, options: argparse.Namespace) -> list[Dat
 def _documents(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     if options.texts:
         return scan_documents(report_folder.read_text_reports(warehouse.spark, options.texts))
-    reports = decode_new_reports(warehouse, report_folder.read_pdf_files(warehouse.spark, options.pdfs))
+    reports = decode_reports(warehouse, report_folder.read_pdf_files(warehouse.spark, options.pdfs))
     _show("Unreadable files", warehouse.read(UNREADABLE_FILES), options.limit)
-    return scan_documents(reports)
+    return scan_documents(reports.dropna(subset="pages"))
 
 
 def _answers(warehouse: Warehouse, options: argparse.Namespace, documents: DataFrame) -> DataFrame:
@@ -73,17 +74,39 @@ def _extract(warehouse: Warehouse, options: argparse.Namespace) -> None:
         print(f"{table} exported to {export_folder(warehouse, table)}")
 
 
+def _correct(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    documents, (entity_map, _) = _documents(warehouse, options), _build_lookups(warehouse.spark, options)
+    changes = corrections.apply_corrections(warehouse, documents, _answers(warehouse, options, documents), entity_map)
+    _show("Changed figures", changes, options.limit)
+    _show("Corrections set aside", warehouse.read(corrections.SET_ASIDE).drop("record_json"), options.limit)
+    _show("Corrections to review", warehouse.read(corrections.TO_REVIEW), options.limit)
+
+
+def _audit(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    files = report_folder.read_pdf_files(warehouse.spark, options.pdfs)
+    audited = audit_archive(warehouse, files, warehouse.read(RAW_EXTRACTIONS))
+    _show("Figures by outcome", audited.groupBy("outcome").count(), options.limit)
+    _show("Unreadable files", warehouse.read(UNREADABLE_FILES), options.limit)
+    _show("Downgraded figures", warehouse.read(DOWNGRADED_FIGURES), options.limit)
+
+
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _show("Loaded", load.load_batch(warehouse, _handed_over(warehouse, options)), options.limit)
 
 
+def _report(outcome: build.Outcome) -> None:
+    if not outcome.passed:
+        raise QualityError(str(outcome))
+    print("Checks", outcome)
+
+
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    print("Checks", build.build(warehouse, *_build_lookups(warehouse.spark, options)))
+    _report(build.build(warehouse, *_build_lookups(warehouse.spark, options)))
 
 
 def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
     rows = _handed_over(warehouse, options)
-    print("Checks", build.full_refresh(warehouse, rows, *_build_lookups(warehouse.spark, options)))
+    _report(build.full_refresh(warehouse, rows, *_build_lookups(warehouse.spark, options)))
 
 
 def _show_review(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -98,7 +121,7 @@ def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, reports, handover, lookups, statement = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    common, reports, archive, handover, lookups, statement = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     common.add_argument("--warehouse", required=True, help="folder of the warehouse; created if missing")
     common.add_argument("--limit", type=int, default=40, help="rows to print of each table")
 
@@ -112,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--requests-per-minute", type=float, default=RateLimits.requests_per_minute)
     reports.add_argument("--parallel-calls", type=int, default=RateLimits.parallel_calls)
 
+    archive.add_argument("--pdfs", required=True, help="folder of archived PDF reports")
     handover.add_argument("--csv", required=True, nargs="+", help="folders of exported CSV files")
     lookups.add_argument("--entity-map", required=True, help="CSV file of approved company names")
     lookups.add_argument("--metric-dictionary", required=True, help="CSV file of metrics and their units")
@@ -125,6 +149,8 @@ def _parser() -> argparse.ArgumentParser:
         ("build", "update and check fact, dimensions and review table", [lookups], [_build]),
         ("run", "extract, then build", [reports, lookups], [_extract, _build]),
         ("review", "load, build and print the review table", [handover, lookups], [_load, _build, _show_review]),
+        ("correct", "replace loaded reports that were corrected, then build", [reports, lookups], [_correct, _build]),
+        ("audit", "grade loaded figures again from their archived PDF files", [archive], [_audit]),
         ("rebuild", "replace the raw tables from CSV files and build anew", [handover, lookups], [_rebuild]),
         ("sql", "query the warehouse's tables and views", [statement], [_query]),
     ):
@@ -133,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a data check of severity ``error`` fails."""
+    """Run one command. The exit status is 1 if a build fails its checks."""
     options = _parser().parse_args(arguments)
     warehouse = Warehouse(SparkSession.getActiveSession() or start_session(), options.warehouse)
     try:

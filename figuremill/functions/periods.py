@@ -38,6 +38,16 @@ def is_readable_period(period: str) -> Column:
     return F.col(period).rlike(_QUARTER) & F.col(period).rlike(_YEAR)
 
 
+@cache
+def quarter_code(text: str) -> Column:
+    """The year and quarter found in a period or file name, as ``2025Q2``, or ``undated``.
+
+    However odd the texts are, four digits and four quarters bound the number of codes.
+    """
+    code = F.concat(F.regexp_substr(text, F.lit(_YEAR)), F.regexp_substr(text, F.lit(_QUARTER)))
+    return F.coalesce(code, F.lit("undated"))
+
+
 def is_standard_period(period: str) -> Column:
     """Whether the whole label is spelled ``Qn 20YY``."""
     return F.col(period).rlike(_STANDARD_PERIOD)

@@ -3,18 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from figuremill.functions.text import clean_lines, normalise_label, normalise_value
-from figuremill.operators.harvest import harvest_pairs
+from figuremill.functions.text import normalise_label, normalise_value
+from figuremill.operators.harvest import harvest_pairs, read_tables, scan_documents, table_pairs
 from figuremill.operators.records import flatten_claims
 from figuremill.schemas import EXTRACTION_COLUMNS
+from figuremill.sources.scratch import materialise
 from figuremill.vocabulary import PAIR, TIERS, UNVERIFIED, VALUE_ONLY
 
 CLAIM_KEY = ("source_file", "company_no", "claim_no")
 GRADED_COLUMNS = (*CLAIM_KEY, *EXTRACTION_COLUMNS[1:])
+DOWNGRADED = "downgraded"
 
 
-def grade_claims(claims: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add ``verification`` to each claim, without dropping, multiplying or rewriting any.
+def _with_tier(claims: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+    """Add its tier to each claim as ``name``, without dropping, multiplying or rewriting any.
 
     ``pair`` means that the same document prints the value for that period under that label,
     ``value_only`` that it does so under another label, and ``none`` that it doesn't. One join answers
@@ -34,7 +36,29 @@ def grade_claims(claims: DataFrame, pairs: DataFrame) -> DataFrame:
     )
     # The planner takes the pairs to be no larger than the compressed reports, and might broadcast them.
     matched = claims.withColumn("value_norm", value_norm).join(printed.hint("merge"), cell, "left")
-    return matched.withColumn("verification", verification).select(*GRADED_COLUMNS)
+    return matched.withColumn(name, verification)
+
+
+def grade_claims(claims: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The classifier's claims, each with its ``verification`` against the harvested ``pairs``."""
+    return _with_tier(claims, pairs, "verification").select(*GRADED_COLUMNS)
+
+
+def regrade_figures(raw: DataFrame, decoded: DataFrame) -> DataFrame:
+    """The loaded figures of ``decoded`` files, with the tier that the pages give them and how that compares."""
+
+    def rank(tier: str) -> Column:
+        return F.when(F.col(tier) == PAIR, 2).when(F.col(tier) == VALUE_ONLY, 1).otherwise(0)
+
+    statuses = decoded.selectExpr("source_file", "status AS file_status", "pages IS NOT NULL AS is_readable")
+    readable, change = F.col("is_readable"), rank("tier") - rank("verification")
+    outcome = F.when(~readable, "unreadable").when(change < 0, DOWNGRADED).when(change > 0, "upgraded")
+    return _with_tier(raw.join(statuses, "source_file"), harvest_pairs(scan_documents(decoded)), "tier").select(
+        *[name for name in EXTRACTION_COLUMNS if name not in ("currency", "notes")],
+        "file_status",
+        F.when(readable, F.col("tier")).alias("regraded"),
+        outcome.otherwise("same").alias("outcome"),
+    )
 
 
 def grade_reports(documents: DataFrame, checked: DataFrame) -> DataFrame:
@@ -53,11 +77,16 @@ def tier_counts(graded: DataFrame) -> DataFrame:
     return graded.groupBy("source_file").agg(F.count("*").alias("n_claims"), *tier_counters())
 
 
-def run_summary(documents: DataFrame, checked: DataFrame, graded: DataFrame) -> DataFrame:
-    """Per document: how much was harvested, whether the classifier answered, and the tier counts."""
-    sizes = documents.select("source_file", F.size(clean_lines("report_text")).cast("bigint").alias("n_lines"))
+def run_summary(documents: DataFrame, checked: DataFrame) -> DataFrame:
+    """Per document: how much was harvested, whether the classifier answered, and the tier counts.
+
+    The texts are read once. Everything after that works on their stored tables.
+    """
+    tabled = materialise(read_tables(documents))
+    sizes, pairs = tabled.select("source_file", "n_lines"), table_pairs(tabled)
+    graded = grade_claims(flatten_claims(checked), pairs)
     statuses = checked.select("source_file", F.col("status").alias("record_status"))
-    harvested = harvest_pairs(documents).groupBy("source_file").agg(F.count("*").alias("n_harvested"))
+    harvested = pairs.groupBy("source_file").agg(F.count("*").alias("n_harvested"))
     return (
         statuses.join(sizes, "source_file", "right")
         .join(harvested, "source_file", "left")

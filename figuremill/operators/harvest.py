@@ -116,7 +116,13 @@ def _tables(lines: Column, runs: Column) -> Column:
 
 @cache
 def _tables_of_report() -> Column:
-    return let(clean_lines("report_text"), lambda lines: let(_runs(lines), lambda runs: _tables(lines, runs)))
+    """A list of one struct with the report's ``n_lines`` and its ``tables``."""
+
+    def of_lines(lines: Column) -> Column:
+        tables = let(_runs(lines), lambda runs: _tables(lines, runs))
+        return F.struct(F.size(lines).cast("bigint").alias("n_lines"), tables.alias("tables"))
+
+    return F.transform(F.array(clean_lines("report_text")), of_lines)
 
 
 @cache
@@ -155,14 +161,24 @@ def line_runs(documents: DataFrame) -> DataFrame:
     )
 
 
+def read_tables(documents: DataFrame) -> DataFrame:
+    """Each document with ``n_lines`` and its nested ``tables`` in place of its text."""
+    return documents.select("source_file", "file_company", "file_period", F.inline(_tables_of_report()))
+
+
 def harvest_pairs(documents: DataFrame) -> DataFrame:
-    """Every label, value and period that provably stands in a document's tables, verbatim.
+    """Every label, value and period that provably stands in a document's tables, verbatim."""
+    return table_pairs(read_tables(documents))
+
+
+def table_pairs(tabled: DataFrame) -> DataFrame:
+    """The pairs in the tables that :func:`read_tables` found.
 
     A row's values pair with its table's quarters in order. A row with more values than that isn't laid
     out by quarter at all; only its first value is trusted, as a figure of the report's own quarter.
     """
     cells = (
-        documents.select("source_file", "file_company", "file_period", F.inline(_tables_of_report()))
+        tabled.select("source_file", "file_company", "file_period", F.inline("tables"))
         .select("*", F.inline("rows"))
         .withColumn("by_quarter", F.array_size("values") <= F.array_size("quarters"))
         .select("*", F.posexplode("values").alias("index", "value_raw"))

@@ -14,6 +14,7 @@ from figuremill.schemas import FACT_KEY
 from figuremill.vocabulary import METRICS, PROVENANCES, TIERS, UNITS
 
 ERROR, WARN, PASS = "error", "warn", "pass"
+STAGING = "observations"
 
 # What counts as one failure among a check's suspect rows.
 EACH_ROW, EACH_VALUE, EACH_REPEATED_VALUE = "n_rows", "n_values", "n_repeated_values"
@@ -76,16 +77,22 @@ class Verdict:
     def passed(self) -> bool:
         return all(result.status != ERROR for result in self.results)
 
+    def count(self, status: str) -> int:
+        return sum(result.status == status for result in self.results)
+
     def __add__(self, other: "Verdict") -> "Verdict":
         return Verdict(self.results + other.results)
 
-    def __str__(self) -> str:
-        findings = [
+    @property
+    def findings(self) -> list[str]:
+        return [
             f"{result.status}: {result.check_name} on {result.relation_name}.{result.column_name} ({result.failures})"
             for result in self.results
             if result.failures
         ]
-        return "; ".join(["passed" if self.passed else "failed", *findings])
+
+    def __str__(self) -> str:
+        return "; ".join(["passed" if self.passed else "failed", *self.findings])
 
     def require(self) -> None:
         """Raise :class:`QualityError` unless the checks passed."""
@@ -171,7 +178,7 @@ def dictionary_checks(metric_dictionary: DataFrame) -> list[Check]:
 
 def observation_checks(tagged: DataFrame) -> list[Check]:
     """Typed rows have a number, and their categories come from the closed lists."""
-    relation = Relation("observations", tagged)
+    relation = Relation(STAGING, tagged)
     return [
         relation.not_null("canonical_metric"),
         relation.not_null("value_num"),
@@ -182,19 +189,22 @@ def observation_checks(tagged: DataFrame) -> list[Check]:
     ]
 
 
+def _fact_errors(relation: Relation) -> list[Check]:
+    return [*relation.key("metric_key"), relation.not_null("value_num")]
+
+
 def fact_checks(fact: DataFrame) -> list[Check]:
     """Every fact has a key of its own and a number."""
-    relation = Relation("snapshot_fact", fact)
-    return [*relation.key("metric_key"), relation.not_null("value_num")]
+    return _fact_errors(Relation("snapshot_fact", fact))
 
 
-def fact_warnings(fact: DataFrame, metric_dictionary: DataFrame) -> list[Check]:
-    """Findings that may be the company's doing rather than ours, and so never stop a build."""
-    conflicts = Relation("snapshot_fact", fact)
-    units = Relation("snapshot_fact", with_expected_unit(fact, metric_dictionary))
+def fact_checks_and_warnings(fact: DataFrame, metric_dictionary: DataFrame) -> list[Check]:
+    """:func:`fact_checks` and, in the same scan, findings that may be the company's doing and so only warn."""
+    relation = Relation("snapshot_fact", with_expected_unit(fact, metric_dictionary))
     return [
-        Check(conflicts, "value_num", "cross_source_agreement", in_conflict(), severity=WARN),
-        Check(units, "unit", "units_match_dictionary", has_unexpected_unit(), severity=WARN),
+        *_fact_errors(relation),
+        Check(relation, "value_num", "cross_source_agreement", in_conflict(), severity=WARN),
+        Check(relation, "unit", "units_match_dictionary", has_unexpected_unit(), severity=WARN),
     ]
 
 

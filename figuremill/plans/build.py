@@ -3,12 +3,14 @@
 import functools
 import logging
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from figuremill.operators import quality
+from figuremill.operators.deliveries import differing_rows
 from figuremill.operators.dimensions import dim_company, dim_metric, star
-from figuremill.operators.observations import rejected_rows, stage_observations, type_observations
+from figuremill.operators.observations import rejected_rows, stage_observations, tag_provenance, type_observations
 from figuremill.plans import upkeep
 from figuremill.plans.load import current_stamp, replace_raw_table
 from figuremill.plans.parallel import side_by_side
@@ -20,9 +22,40 @@ DIM_COMPANY, DIM_METRIC = "dim_company", "dim_metric"
 QUARANTINE, CHECK_RESULTS = "quarantined_rows", "check_results"
 TYPED_VIEW, STAGED_VIEW = "typed_observations", "staged_observations"
 
+_ROW_COUNTS, _BUILT_TABLES = "rows_at_last_build", "tables_at_last_build"
+
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """How a build went: all ``checks`` that ran, and how many raw rows it had and had to quarantine."""
+
+    checks: quality.Verdict
+    n_raw_rows: int = 0
+    n_quarantined: int = 0
+
+    @property
+    def binding_checks(self) -> quality.Verdict:
+        """The checks that can stop a build. Rows that fail the staging checks are quarantined instead."""
+        return quality.Verdict(tuple(one for one in self.checks.results if one.relation_name != quality.STAGING))
+
+    @property
+    def verdict(self) -> str:
+        """``failed`` after a binding error or without any usable row; else ``partial`` if a row is quarantined."""
+        if not self.binding_checks.passed or 0 < self.n_raw_rows == self.n_quarantined:
+            return "failed"
+        return "partial" if self.n_quarantined else "passed"
+
+    @property
+    def passed(self) -> bool:
+        return self.verdict != "failed"
+
+    def __str__(self) -> str:
+        quarantined = [f"{self.n_quarantined} of {self.n_raw_rows} rows quarantined"] if self.n_quarantined else []
+        return "; ".join([self.verdict, *quarantined, *self.checks.findings])
+
+
 def register_views(warehouse: Warehouse) -> None:
     """Expose the typed and the staged rows of a built warehouse to SQL."""
     typed = type_observations(warehouse.read(RAW_EXTRACTIONS), warehouse.read(ENTITY_MAP))
@@ -57,49 +90,100 @@ def _write_core(warehouse: Warehouse, entity_map: DataFrame, metric_dictionary:
     )
 
 
-def _check_core(warehouse: Warehouse) -> quality.Verdict:
-    fact, companies, metrics = (warehouse.read(name) for name in (FACT, DIM_COMPANY, DIM_METRIC))
-    errors = quality.fact_checks(fact) + quality.dimension_checks(companies, metrics)
-    return quality.run_checks(errors + quality.fact_warnings(fact, metrics))
+def _check_core(warehouse: Warehouse, lookup_results: quality.Verdict) -> Outcome:
+    """One scan of each built table. Only quarantined rows can fail a staging check, so no others are read."""
+    tables = (FACT, DIM_COMPANY, DIM_METRIC, QUARANTINE, ENTITY_MAP, RAW_EXTRACTIONS)
+    fact, companies, metrics, rejected, entity_map, raw = map(warehouse.read, tables)
+    checks = (
+        quality.observation_checks(tag_provenance(type_observations(rejected, entity_map)))
+        + quality.fact_checks_and_warnings(fact, metrics)
+        + quality.dimension_checks(companies, metrics)
+    )
+    results, *counts = side_by_side(warehouse.spark, lambda: quality.run_checks(checks), raw.count, rejected.count)
+    return Outcome(lookup_results + results, *counts)
+
 
+def _store_outcome(warehouse: Warehouse, outcome: Outcome) -> None:
+    with warehouse.transaction():
+        warehouse.replace(CHECK_RESULTS, outcome.checks.to_frame(warehouse.spark).coalesce(1))
+        warehouse.progress[_ROW_COUNTS] = [outcome.n_raw_rows, outcome.n_quarantined]
 
-def _store_results(warehouse: Warehouse, verdict: quality.Verdict) -> None:
-    warehouse.replace(CHECK_RESULTS, verdict.to_frame(warehouse.spark))
 
+def last_outcome(warehouse: Warehouse) -> Outcome:
+    """How the latest build went, whether or not it was published."""
+    results = tuple(quality.Result(*row) for row in warehouse.read(CHECK_RESULTS).collect())
+    return Outcome(quality.Verdict(results), *warehouse.progress[_ROW_COUNTS])
 
-def build(warehouse: Warehouse, entity_map: DataFrame, metric_dictionary: DataFrame) -> quality.Verdict:
-    """Build everything in dependency order, and publish it in one commit if the checks allow.
 
-    A stored fact is updated rather than rebuilt. If a check of severity ``error`` fails, nothing that
-    depends on the checked table is built, readers keep the previous tables, and
-    :class:`~figuremill.operators.quality.QualityError` is raised. The results of the checks that ran
-    are stored either way.
-    """
-    verdict = quality.run_checks(quality.entity_map_checks(entity_map) + quality.dictionary_checks(metric_dictionary))
+def _require_lookups(warehouse: Warehouse, entity_map: DataFrame, metric_dictionary: DataFrame) -> quality.Verdict:
+    results = quality.run_checks(quality.entity_map_checks(entity_map) + quality.dictionary_checks(metric_dictionary))
+    if not results.passed:
+        _store_outcome(warehouse, Outcome(results))
+    results.require()
+    return results
+
+
+def _built_tables(warehouse: Warehouse) -> str:
+    return warehouse.signature(
+        RAW_EXTRACTIONS, ENTITY_MAP, FACT, REVIEW, DIM_COMPANY, DIM_METRIC, QUARANTINE, CHECK_RESULTS
+    )
+
+
+def _is_current(warehouse: Warehouse, entity_map: DataFrame, metric_dictionary: DataFrame) -> bool:
+    """Whether all tables are as the last build left them, and that build had the same lookups."""
+    lookups = {ENTITY_MAP: entity_map, DIM_METRIC: dim_metric(metric_dictionary)}
+    return (
+        upkeep.has_fact(warehouse)
+        and warehouse.progress.get(_BUILT_TABLES) == _built_tables(warehouse)
+        and all(differing_rows(warehouse.read(name), rows).isEmpty() for name, rows in lookups.items())
+    )
+
+
+def _build_tables(
+    warehouse: Warehouse, entity_map: DataFrame, metric_dictionary: DataFrame, lookup_results: quality.Verdict
+) -> Outcome:
+    outcome = Outcome(lookup_results)
     try:
-        verdict.require()
         with warehouse.transaction():
             _write_core(warehouse, entity_map, metric_dictionary)
-            verdict += _check_core(warehouse)
-            verdict.require()
+            outcome = _check_core(warehouse, lookup_results)
+            outcome.binding_checks.require()
             side_by_side(
-                warehouse.spark, lambda: upkeep.rebuild_review(warehouse), lambda: _store_results(warehouse, verdict)
+                warehouse.spark, lambda: upkeep.rebuild_review(warehouse), lambda: _store_outcome(warehouse, outcome)
             )
+            warehouse.progress[_BUILT_TABLES] = _built_tables(warehouse)
     except quality.QualityError:
-        _store_results(warehouse, verdict)
+        _store_outcome(warehouse, outcome)
         raise
     register_views(warehouse)
-    log.info("checks %s", verdict)
-    return verdict
+    log.info("checks %s", outcome)
+    return outcome
+
+
+def build(warehouse: Warehouse, entity_map: DataFrame, metric_dictionary: DataFrame) -> Outcome:
+    """Build everything in dependency order, and publish it in one commit if the checks allow.
+
+    A stored fact is updated rather than rebuilt, and without new rows or lookups nothing is written. If a
+    binding check of severity ``error`` fails, nothing that depends on the checked table is built, readers
+    keep the previous tables, and :class:`~figuremill.operators.quality.QualityError` is raised. The results
+    of the checks that ran, and the number of quarantined rows, are stored either way.
+    """
+    if _is_current(warehouse, entity_map, metric_dictionary):
+        register_views(warehouse)
+        return last_outcome(warehouse)
+    lookup_results = _require_lookups(warehouse, entity_map, metric_dictionary)
+    return _build_tables(warehouse, entity_map, metric_dictionary, lookup_results)
 
 
 def full_refresh(
     warehouse: Warehouse, rows: Mapping[str, DataFrame], entity_map: DataFrame, metric_dictionary: DataFrame
-) -> quality.Verdict:
+) -> Outcome:
     """Replace the raw tables with ``rows`` under one new stamp, and build everything anew.
 
-    This is how a file that was extracted again takes effect, since the load would skip it.
+    This is how a file that was extracted again takes effect, since the load would skip it. Faulty lookups
+    stop it before anything is replaced.
     """
+    lookup_results = _require_lookups(warehouse, entity_map, metric_dictionary)
     loaded_at = current_stamp()
     with warehouse.transaction():
         upkeep.discard_fact(warehouse)
@@ -107,7 +191,7 @@ def full_refresh(
             warehouse.spark,
             *[functools.partial(replace_raw_table, warehouse, table, part, loaded_at) for table, part in rows.items()],
         )
-    return build(warehouse, entity_map, metric_dictionary)
+    return _build_tables(warehouse, entity_map, metric_dictionary, lookup_results)
 
 
 def stored_star(warehouse: Warehouse) -> DataFrame:

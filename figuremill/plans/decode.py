@@ -1,24 +1,46 @@
-"""Takes a folder's PDF files into the warehouse as page texts, each file once."""
+"""Takes PDF files into the warehouse as page texts, and audits loaded figures against archived files."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from figuremill.schemas import INPUT_TABLES
-from figuremill.sources.report_folder import decode_pdfs
+from figuremill.functions.filenames import is_report
+from figuremill.operators.grading import DOWNGRADED, regrade_figures
+from figuremill.operators.pdf_pages import OK, decode_pdfs
+from figuremill.plans.parallel import side_by_side
+from figuremill.schemas import INPUT_TABLES, schema
 from figuremill.sources.scratch import materialise
 from figuremill.sources.warehouse import Warehouse
 
-REPORT_FILES, UNREADABLE_FILES = "report_files", "unreadable_files"
+DECODED_FILES, UNREADABLE_FILES, DOWNGRADED_FIGURES = "decoded_files", "unreadable_files", "downgraded_figures"
 
+_EDITION = ["source_file", "content_hash"]
 
-def decode_new_reports(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Decode the files that have no stored pages yet, and return the pages of all stored reports.
 
-    Unreadable files are listed with the reason, and tried again by the next run.
+def decode_reports(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The ``status`` and ``pages`` of every report among ``files``; only editions not seen before are decoded.
+
+    An edition is a name with a content, so a corrected file is read anew. Unreadable files are listed with
+    their status, and tried again by the next run.
     """
+    files = files.where(is_report("source_file")).withColumn("content_hash", F.sha2("content", 256))
     with warehouse.transaction():
-        warehouse.create(REPORT_FILES, INPUT_TABLES[REPORT_FILES])
-        decoded = materialise(decode_pdfs(files.join(warehouse.read(REPORT_FILES), "source_file", "left_anti")))
-        warehouse.append(REPORT_FILES, decoded.where(F.isnull("error")).drop("error"))
-        warehouse.replace(UNREADABLE_FILES, decoded.where(F.isnotnull("error")).drop("pages"))
-    return warehouse.read(REPORT_FILES)
+        warehouse.create(DECODED_FILES, schema(*_EDITION, pages=INPUT_TABLES["report_files"]["pages"].dataType))
+        new = files.select(*_EDITION, "content").join(warehouse.read(DECODED_FILES), _EDITION, "left_anti")
+        decoded, is_readable = materialise(decode_pdfs(new)), F.col("status") == OK
+        _, unreadable = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.append(DECODED_FILES, decoded.where(is_readable).drop("status")),
+            lambda: warehouse.replace(UNREADABLE_FILES, decoded.where(~is_readable).select("source_file", "status")),
+        )
+    readable = warehouse.read(DECODED_FILES).join(materialise(files.select(*_EDITION)), _EDITION, "left_semi")
+    return readable.select("source_file", F.lit(OK).alias("status"), "pages").unionByName(unreadable, True)
+
+
+def audit_archive(warehouse: Warehouse, files: DataFrame, raw: DataFrame) -> DataFrame:
+    """Grade the ``raw`` figures of archived ``files`` again, from the files' bytes, and return both grades.
+
+    The downgraded figures replace the last review list. No stored figure changes.
+    """
+    audited = materialise(regrade_figures(raw, decode_reports(warehouse, files)))
+    warehouse.replace(DOWNGRADED_FIGURES, audited.where(F.col("outcome") == DOWNGRADED).orderBy(*audited.columns))
+    return audited

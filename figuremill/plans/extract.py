@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from figuremill.operators import records
 from figuremill.operators.grading import grade_reports, tier_counts
-from figuremill.operators.quality import Verdict
 from figuremill.operators.review import review_queue
-from figuremill.plans.build import build
+from figuremill.plans.build import Outcome, build
 from figuremill.plans.export import export_csv
-from figuremill.plans.load import load_batch
+from figuremill.plans.load import append_batch
 from figuremill.plans.parallel import side_by_side
 from figuremill.schemas import DOCUMENT_NOTES, EXTRACTION_COLUMNS, RAW_EXTRACTIONS
 from figuremill.sources.scratch import materialise
@@ -35,7 +34,7 @@ def files_set_aside(documents: DataFrame, checked: DataFrame) -> DataFrame:
     )
 
 
-def _as_handed_over(graded: DataFrame) -> DataFrame:
+def as_handed_over(graded: DataFrame) -> DataFrame:
     """The graded rows as their CSV files state them, where an empty field is null."""
     return graded.select(*[F.nullif(name, F.lit("")).alias(name) for name in EXTRACTION_COLUMNS])
 
@@ -57,7 +56,7 @@ def extract(warehouse: Warehouse, documents: DataFrame, answers: DataFrame) -> D
         )
         side_by_side(
             warehouse.spark,
-            lambda: load_batch(warehouse, {RAW_EXTRACTIONS: _as_handed_over(graded), DOCUMENT_NOTES: notes}),
+            lambda: append_batch(warehouse, {RAW_EXTRACTIONS: as_handed_over(graded), DOCUMENT_NOTES: notes}),
             lambda: export_csv(warehouse, RAW_EXTRACTIONS, graded),
             lambda: export_csv(warehouse, DOCUMENT_NOTES, notes),
             lambda: warehouse.replace(TIER_COUNTS, tier_counts(graded)),
@@ -68,7 +67,7 @@ def extract(warehouse: Warehouse, documents: DataFrame, answers: DataFrame) -> D
 
 def extract_and_build(
     warehouse: Warehouse, documents: DataFrame, answers: DataFrame, entity_map: DataFrame, metric_dictionary: DataFrame
-) -> Verdict:
+) -> Outcome:
     """The full run, from reports to the review table. Running it again on the same reports loads nothing."""
     extract(warehouse, documents, answers)
     return build(warehouse, entity_map, metric_dictionary)

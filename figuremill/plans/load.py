@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from figuremill.functions.periods import stamp
+from figuremill.functions.periods import seconds_since_epoch, stamp
 from figuremill.operators.deliveries import new_files, rows_of_files
 from figuremill.plans.parallel import side_by_side
 from figuremill.schemas import HANDOVER_COLUMNS, INPUT_TABLES
@@ -21,9 +21,6 @@ from figuremill.sources.warehouse import Warehouse
 
 REJECTED_CSV_FILES = "rejected_csv_files"
 
-# A longer backlog of deliveries is caught up in its first step, which loads the same rows.
-MAX_STEPS = 12
-
 
 def ledger_name(table: str) -> str:
     """The table that lists the files loaded into the raw table ``table``."""
@@ -41,18 +38,33 @@ def _require_columns(table: str, deliveries: DataFrame) -> None:
         raise ValueError(f"a delivery for {table} needs the columns {expected}, not {deliveries.dtypes}")
 
 
-def _already_loaded(warehouse: Warehouse, table: str, deliveries: DataFrame) -> DataFrame:
-    """The ledger's rows for the delivered files. A missing table is created, a missing ledger derived."""
+def _entries_for(rows: DataFrame) -> DataFrame:
+    files = rows.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
+    return files.withColumn("may_continue", F.lit(False))
+
+
+def _ledger(warehouse: Warehouse, table: str) -> DataFrame:
+    """The files loaded into ``table``. A missing table is created, a missing ledger derived."""
     warehouse.create(table, INPUT_TABLES[table])
     ledger = ledger_name(table)
     if not warehouse.has(ledger):
-        files = warehouse.read(table).groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
-        entries = files.withColumn("may_continue", F.lit(False))
+        entries = _entries_for(warehouse.read(table))
         if warehouse.batch_count(table):
-            warehouse.replace(ledger, entries, key=["source_file"])
+            warehouse.replace(ledger, entries)
         else:
-            warehouse.create(ledger, entries.schema, key=["source_file"])
-    return warehouse.look_up(ledger, deliveries.select("source_file").distinct())
+            warehouse.create(ledger, entries.schema)
+    return warehouse.read(ledger)
+
+
+def _already_loaded(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """The ledger's entries for the files of ``rows``, so that a small batch never shuffles all of it."""
+    return _ledger(warehouse, table).join(rows.select("source_file").distinct(), "source_file", "left_semi")
+
+
+def _accepted_files(table: str, deliveries: DataFrame, loaded: DataFrame) -> DataFrame:
+    refusal = F.raise_error(f"every row delivered for {table} needs a source_file and a stamp")
+    files = new_files(deliveries, loaded)
+    return files.select(*[F.coalesce(name, refusal).alias(name) for name in files.columns])
 
 
 def adopt_raw_table(warehouse: Warehouse, table: str, path: str) -> None:
@@ -84,29 +96,53 @@ def append_deliveries(warehouse: Warehouse, table: str, deliveries: DataFrame, m
     of such a file are accepted later if they carry the stamp under which it was loaded.
     """
     _require_columns(table, deliveries)
-    refusal = F.raise_error(f"every row delivered for {table} needs a source_file and a stamp")
     with warehouse.transaction():
         loaded = _already_loaded(warehouse, table, deliveries)
-        entries = new_files(deliveries, loaded).select(
-            F.coalesce("source_file", refusal).alias("source_file"),
-            F.coalesce("loaded_at", refusal).alias("loaded_at"),
-            F.lit(may_continue).alias("may_continue"),
-        )
-        accepted = warehouse.upsert(ledger_name(table), entries)
+        entries = _accepted_files(table, deliveries, loaded).withColumn("may_continue", F.lit(may_continue))
+        accepted = warehouse.append(ledger_name(table), entries)
         if may_continue:
             accepted = accepted.unionByName(materialise(loaded.where("may_continue")))
         return warehouse.append(table, rows_of_files(deliveries, accepted))
 
 
+def append_new_files(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Append stamped ``rows`` of files that are known to be new to ``table``; return them as stored."""
+    with warehouse.transaction():
+        _ledger(warehouse, table)
+        stored, _ = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.append(table, rows),
+            lambda: warehouse.append(ledger_name(table), _entries_for(rows)),
+        )
+    return stored
+
+
+def append_history(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Append, under their own ``loaded_at``, all ``rows`` of the files that are new to ``table``; return them."""
+    with warehouse.transaction():
+        loaded = _already_loaded(warehouse, table, rows)
+        return append_new_files(warehouse, table, rows.join(loaded, "source_file", "left_anti"))
+
+
+def replace_files(warehouse: Warehouse, table: str, files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Put stamped ``rows`` in place of all that ``table`` has of ``files``; return the removed and added rows."""
+    with warehouse.transaction():
+        _ledger(warehouse, table)
+        warehouse.delete(ledger_name(table), files)
+        return warehouse.delete(table, files).unionByName(append_new_files(warehouse, table, rows))
+
+
 def pending_batches(warehouse: Warehouse, table: str, deliveries: DataFrame) -> list[DataFrame]:
-    """The deliveries that bring a file new to ``table``, in time order, in at most :data:`MAX_STEPS` steps."""
-    stamps = new_files(deliveries, _already_loaded(warehouse, table, deliveries)).select("loaded_at").distinct()
-    latest = stamps.orderBy(F.desc("loaded_at")).head(MAX_STEPS)
-    delivered_at = F.col("delivered_at")
-    return [
-        deliveries.where(delivered_at == stamp(moment) if step else delivered_at <= stamp(moment))
-        for step, (moment,) in enumerate(reversed(latest))
-    ]
+    """For every delivery with a file that is new to ``table``, in time order, the stamped rows that it adds.
+
+    All deliveries are settled in one pass and stored by stamp, so that a batch reads only its own rows.
+    """
+    _require_columns(table, deliveries)
+    accepted = materialise(_accepted_files(table, deliveries, _already_loaded(warehouse, table, deliveries)))
+    batch = (seconds_since_epoch(F.col("loaded_at")) * 10**6).cast("long")
+    settled = materialise(rows_of_files(deliveries, accepted).withColumn("batch", batch), partition_by="batch")
+    in_order = sorted(accepted.select(batch).distinct().collect())
+    return [settled.where(F.col("batch") == number).drop("batch") for (number,) in in_order]
 
 
 def _load_and_count(warehouse: Warehouse, table: str, deliveries: DataFrame) -> DataFrame:
@@ -145,12 +181,21 @@ def load_deliveries(warehouse: Warehouse, deliveries: Mapping[str, DataFrame]) -
     )
 
 
-def load_batch(warehouse: Warehouse, rows: Mapping[str, DataFrame]) -> DataFrame:
-    """Load unstamped rows into the raw tables that they are keyed by, under one new stamp."""
+def _delivered_now(rows: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     delivered_at = stamp(current_stamp())
-    return load_deliveries(
-        warehouse, {table: part.withColumn("delivered_at", delivered_at) for table, part in rows.items()}
-    )
+    return {table: part.withColumn("delivered_at", delivered_at) for table, part in rows.items()}
+
+
+def load_batch(warehouse: Warehouse, rows: Mapping[str, DataFrame]) -> DataFrame:
+    """Load unstamped rows into the raw tables that they are keyed by, under one new stamp, and report on it."""
+    return load_deliveries(warehouse, _delivered_now(rows))
+
+
+def append_batch(warehouse: Warehouse, rows: Mapping[str, DataFrame]) -> None:
+    """Like :func:`load_batch`, for callers that need no report."""
+    loads = [functools.partial(append_deliveries, warehouse, *part) for part in _delivered_now(rows).items()]
+    with warehouse.transaction():
+        side_by_side(warehouse.spark, *loads)
 
 
 def read_handover(warehouse: Warehouse, files: DataFrame) -> dict[str, DataFrame]:

@@ -1,6 +1,6 @@
 """Ready-made entry points. Each takes a session and a folder of input tables and returns a DataFrame.
 
-They only wire tables to operators, plans and streams. An entry point that stores tables does so in a
-fresh warehouse under the session's checkpoint folder, which lasts as long as the application; for a
-warehouse that stays, call the plans with one of your own or use the command line.
+They only wire tables to operators, plans and streams. A batch entry point that stores tables takes a
+``warehouse_folder``, which outlives the session and can be used again. Without one, and for the replayed
+streams, it works in a fresh warehouse under the session's checkpoint folder, which ends with the application.
 """

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from figuremill.operators import dimensions, profiling, quality, review
 from figuremill.operators.observations import tag_provenance
 from figuremill.queries.inputs import Inputs
-from figuremill.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 
@@ -17,14 +16,11 @@ def quality_verdict(spark: SparkSession, data_dir: str) -> quality.Verdict:
     inputs = Inputs(spark, data_dir)
     entity_map, dictionary = inputs["entity_map"], inputs["metric_dictionary"]
     companies = dimensions.dim_company(inputs["raw_extractions"], entity_map)
-    flags = ("has_cross_source_check", "cross_source_agrees")
-    fact = materialise(inputs.fact().select("metric_key", "canonical_metric", "value_num", "unit", *flags))
     return quality.run_checks(
         quality.entity_map_checks(entity_map)
         + quality.dictionary_checks(dictionary)
         + quality.observation_checks(tag_provenance(inputs.typed()))
-        + quality.fact_checks(fact)
-        + quality.fact_warnings(fact, dictionary)
+        + quality.fact_checks_and_warnings(inputs.fact(), dictionary)
         + quality.dimension_checks(companies, dimensions.dim_metric(dictionary))
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from figuremill.operators import (
     classifier,
     entities,
+    footnotes,
     grading,
     harvest,
     labels,
@@ -14,11 +15,26 @@ from figuremill.operators import (
     records,
     renamed_labels,
 )
+from figuremill.plans.decode import audit_archive, decode_reports
 from figuremill.plans.extract import extract
 from figuremill.queries.inputs import Inputs
 from figuremill.sources.scratch import materialise
 
 
+def decode_pdf_pages(spark: SparkSession, data_dir: str, warehouse_folder: str | None = None) -> DataFrame:
+    """The text of each page of the PDF files. An unreadable file is set aside, and gives one row with its status."""
+    inputs = Inputs(spark, data_dir, warehouse_folder)
+    decoded = decode_reports(inputs.warehouse(), inputs.report_pdfs())
+    pages = decoded.select("*", F.posexplode_outer("pages").alias("index", "page_text"))
+    return pages.select("source_file", "status", (F.col("index") + 1).alias("page_no"), "page_text")
+
+
+def audit_archived_reports(spark: SparkSession, data_dir: str, warehouse_folder: str | None = None) -> DataFrame:
+    """Each loaded figure of an archived PDF file, with the tier that the file itself bears out."""
+    inputs = Inputs(spark, data_dir, warehouse_folder)
+    return audit_archive(inputs.warehouse(), inputs.report_pdfs(), inputs["raw_extractions"])
+
+
 def scan_report_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text per PDF report, with the company and quarter of its file name."""
     return harvest.scan_documents(Inputs(spark, data_dir)["report_files"])
@@ -39,9 +55,9 @@ def harvest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).pairs()
 
 
-def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_records(spark: SparkSession, data_dir: str, warehouse_folder: str | None = None) -> DataFrame:
     """The status of each classifier record. Invalid ones are quarantined with their text."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse_folder)
     statuses = materialise(records.record_statuses(inputs.checked_records()))
     inputs.warehouse().replace("invalid_records", records.invalid_records(statuses))
     return statuses.drop("record_json")
@@ -57,17 +73,16 @@ def extract_document_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.document_notes(Inputs(spark, data_dir).checked_records())
 
 
-def extract_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_reports(spark: SparkSession, data_dir: str, warehouse_folder: str | None = None) -> DataFrame:
     """The extraction run into an empty warehouse; returns every claim with its verification tier."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse_folder)
     return extract(inputs.warehouse(), inputs.documents(), inputs.answers())
 
 
 def extraction_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report: lines and pairs found, the state of its record, and its claims by tier."""
     inputs = Inputs(spark, data_dir)
-    documents, checked = inputs.documents(), materialise(inputs.checked_records().drop("record_json"))
-    return grading.run_summary(documents, checked, grading.grade_reports(documents, checked))
+    return grading.run_summary(inputs.documents(), materialise(inputs.checked_records().drop("record_json")))
 
 
 def locate_unverified_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +104,18 @@ def extract_prose_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return prose.prose_figures(inputs.documents(), inputs["label_aliases"])
 
 
+def extract_commentary_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures in the remarks sent with a report that its tables lack, each with its sentence."""
+    inputs = Inputs(spark, data_dir)
+    remarks = inputs["report_commentary"].withColumnRenamed("commentary", "report_text")
+    return prose.prose_figures(inputs.documents(), inputs["label_aliases"], remarks)
+
+
+def link_footnotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report's numbered footnotes, beside the table labels that cite them or that they name."""
+    return footnotes.link_footnotes(Inputs(spark, data_dir).documents())
+
+
 def classify_reports_by_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     """A classifier record for each single-company report, made from the alias list without a model."""
     inputs = Inputs(spark, data_dir)

@@ -15,25 +15,25 @@ def check_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.check_files(Inputs(spark, data_dir).csv_files())
 
 
-def read_extraction_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_extraction_csv(spark: SparkSession, data_dir: str, warehouse_folder: str | None = None) -> DataFrame:
     """The rows of all sound extraction files. Unsound files are set aside with the reason."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse_folder)
     files = inputs.csv_files()
     inputs.warehouse().replace(REJECTED_CSV_FILES, csv_files.rejected_files(files))
     return csv_files.parse_files(files, RAW_EXTRACTIONS)
 
 
-def export_notes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_notes_csv(spark: SparkSession, data_dir: str, warehouse_folder: str | None = None) -> DataFrame:
     """Export the document notes as CSV files, and return what reading them back gives."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse_folder)
     warehouse = inputs.warehouse()
     export_csv(warehouse, DOCUMENT_NOTES, inputs[DOCUMENT_NOTES])
     return read_export(warehouse, DOCUMENT_NOTES)
 
 
-def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_raw_tables(spark: SparkSession, data_dir: str, warehouse_folder: str | None = None) -> DataFrame:
     """Load the delivered figures and notes, each file once; returns what each delivery added."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse_folder)
     delivered = {RAW_EXTRACTIONS: inputs["incoming_extractions"], DOCUMENT_NOTES: inputs["incoming_notes"]}
     return load_deliveries(inputs.warehouse(*delivered), delivered)
 

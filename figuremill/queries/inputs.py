@@ -17,10 +17,11 @@ from figuremill.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables in ``data_dir``, by name."""
+    """The tables in ``data_dir``, by name, and the folder of the warehouse that results are stored in."""
 
     spark: SparkSession
     data_dir: str
+    warehouse_folder: str | None = None
 
     def __getitem__(self, table: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, table)
@@ -40,6 +41,9 @@ class Inputs:
     def checked_records(self) -> DataFrame:
         return check_records(self.answers())
 
+    def report_pdfs(self) -> DataFrame:
+        return read_spread(self.spark, self.data_dir, "report_pdfs")
+
     def csv_files(self) -> DataFrame:
         return read_spread(self.spark, self.data_dir, "csv_files")
 
@@ -57,9 +61,13 @@ class Inputs:
         return comparable_facts(self.fact(*details), self["metric_dictionary"])
 
     def warehouse(self, *raw_tables: str) -> Warehouse:
-        """A new warehouse in scratch space that starts with the named raw tables."""
-        warehouse = Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
+        """The warehouse, which takes those of the named raw tables that it lacks from the input.
+
+        Without a ``warehouse_folder`` it is a new one in scratch space, which ends with the session.
+        """
+        warehouse = Warehouse(self.spark, self.warehouse_folder or scratch_path(self.spark, "warehouse"))
         with warehouse.transaction():
             for name in raw_tables:
-                adopt_raw_table(warehouse, name, table_path(self.data_dir, name))
+                if not warehouse.has(name):
+                    adopt_raw_table(warehouse, name, table_path(self.data_dir, name))
         return warehouse

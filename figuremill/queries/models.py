@@ -19,9 +19,9 @@ def stage_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).observations()
 
 
-def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_observations(spark: SparkSession, data_dir: str, warehouse_folder: str | None = None) -> DataFrame:
     """Store and return the raw rows that fail the staging checks, with their reasons."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse_folder)
     return inputs.warehouse().replace(QUARANTINE, observations.rejected_rows(inputs["raw_extractions"]))
 
 
@@ -30,9 +30,9 @@ def rank_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rank_observations(Inputs(spark, data_dir).observations())
 
 
-def snapshot_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_fact(spark: SparkSession, data_dir: str, warehouse_folder: str | None = None) -> DataFrame:
     """Store, check and return the fact: one figure per company, quarter and metric."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse_folder)
     warehouse = inputs.warehouse()
     with warehouse.transaction():
         stored = warehouse.replace(FACT, inputs.fact(*DETAILS))
@@ -40,24 +40,24 @@ def snapshot_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*FACT_COLUMNS)
 
 
-def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_company(spark: SparkSession, data_dir: str, warehouse_folder: str | None = None) -> DataFrame:
     """Store and return the company dimension."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse_folder)
     companies = dimensions.dim_company(inputs["raw_extractions"], inputs["entity_map"])
     return inputs.warehouse().replace(DIM_COMPANY, companies)
 
 
-def dim_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_metric(spark: SparkSession, data_dir: str, warehouse_folder: str | None = None) -> DataFrame:
     """Check the metric dictionary's key, then store and return the metric dimension."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse_folder)
     dictionary = inputs["metric_dictionary"]
     quality.run_checks(quality.dictionary_checks(dictionary)).require()
     return inputs.warehouse().replace(DIM_METRIC, dimensions.dim_metric(dictionary))
 
 
-def metric_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_pivot(spark: SparkSession, data_dir: str, warehouse_folder: str | None = None) -> DataFrame:
     """Store and return the review table: a row per company and quarter, a column per metric."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse_folder)
     return inputs.warehouse().replace(REVIEW, review.metric_pivot(inputs.fact("currency", "verification")))
 
 

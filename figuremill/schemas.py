@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -49,6 +50,8 @@ INPUT_TABLES = {
     DOCUMENT_NOTES: schema(*NOTE_COLUMNS, loaded_at=TimestampNTZType()),
     "incoming_extractions": schema(*EXTRACTION_COLUMNS, delivered_at=TimestampNTZType()),
     "incoming_notes": schema(*NOTE_COLUMNS, delivered_at=TimestampNTZType()),
+    "report_commentary": schema("source_file", "commentary"),
+    "report_pdfs": schema("source_file", content=BinaryType()),
     "csv_files": schema("file_name", "csv_text"),
     "entity_map": schema("reported_name", "canonical_company"),
     "metric_dictionary": schema("canonical_metric", "metric_type", "expected_unit"),

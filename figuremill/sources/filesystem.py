@@ -12,6 +12,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._uri = spark._jvm.java.net.URI
         self._settings = spark._jsc.hadoopConfiguration()
         self._hadoop = self._path(root).getFileSystem(self._settings)
 
@@ -20,6 +21,16 @@ class FileSystem:
         located = self._path(path)
         return located.getFileSystem(self._settings).makeQualified(located).toString()
 
+    def enclosing(self, uri: str) -> Iterator[str]:
+        """The file at an encoded ``uri`` and every folder above it, each spelt as :meth:`absolute` does."""
+        path = self._path(self._uri(uri))
+        while path is not None:
+            yield path.toString()
+            path = path.getParent()
+
+    def names_in(self, folder: str) -> list[str]:
+        return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 

@@ -1,11 +1,8 @@
 """Folders of report files and of the classifier's answers, read as tables."""
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from figuremill.sources import pdf_text
-
 
 def _read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
@@ -26,14 +23,6 @@ def read_pdf_files(spark: SparkSession, folder: str) -> DataFrame:
     return _read_files(spark, folder, "*.pdf")
 
 
-def decode_pdfs(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` with its ``pages``, or with the ``error`` that made it unreadable."""
-    # The reader travels with the task, so executors needn't have this package installed.
-    cloudpickle.register_pickle_by_value(pdf_text)
-    decode = F.udf(pdf_text.pages_or_error, "pages array<string>, error string", useArrow=True)
-    return files.withColumn("decoded", decode("content")).select("*", "decoded.*").drop("content", "decoded")
-
-
 def read_text_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Reports whose text was taken out elsewhere: UTF-8 ``*.txt`` files with form feeds between pages."""
     pages = F.split(F.make_valid_utf8(F.col("content").cast("string")), "\f")

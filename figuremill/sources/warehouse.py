@@ -1,51 +1,52 @@
 """A folder of Parquet tables that change together or not at all.
 
-Plain Parquet has no atomic append and no ``MERGE``. So every write goes to a new folder, and a small
+Plain Parquet has no atomic append or overwrite. So Spark writes every change to a new folder, and a small
 numbered JSON file, published by one rename, says which folders make up each table::
 
-    commits/00000003.json        the current state; readers look at nothing else
-    raw_extractions/<id>/        one folder per appended batch
-    snapshot_fact/<id>/          the last full write, then one folder per upsert
+    commits/00000003.json                  the current state; readers look at nothing else
+    raw_extractions/<id>/                  one folder per appended batch
+    snapshot_fact/<id>/quarter=2025Q2/     one folder per quarter, sorted by the table's key
 
+A keyed table changes by whole quarters, so a job reads and writes only the quarters that it touches.
 Nothing is overwritten or deleted. A job that stops half-way leaves only folders that no commit names.
 A warehouse has one writer at a time and any number of readers.
 """
 
+import hashlib
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from figuremill.sources import buckets
+from figuremill.functions.periods import quarter_code
 from figuremill.sources.filesystem import FileSystem
 
-# An upsert writes only its own rows. Upserts that are many or large, and exceed this share of their table's
-# size, are folded into it. Many small ones are only folded into one.
-MAX_UPSERTS = 16
-MAX_UPSERT_SHARE = 0.25
+_QUARTER = "quarter"
+
+
+class Layout(NamedTuple):
+    """The ``key`` of a keyed table, and the column of that key whose text names a row's quarter."""
+
+    key: Sequence[str]
+    dated_by: str
 
 
 @dataclass(frozen=True)
 class _Table:
     columns: dict
     key: Sequence[str] = ()
+    dated_by: str = ""
     batches: Sequence[str] = ()
-    upserts: Sequence[str] = ()
-    n_buckets: int = 0
+    quarters: Mapping[str, str] = field(default_factory=dict)
 
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
 
-    def keys_of(self, rows: DataFrame) -> DataFrame:
-        """The keys of ``rows``, to be joined with the table. Buckets are probed as they are, unsorted."""
-        keys = rows.select(*self.key)
-        return keys.hint("shuffle_hash") if self.n_buckets else keys
-
 
 class Warehouse:
     """The tables under ``root`` as of the latest commit, plus this object's own changes.
@@ -76,61 +77,75 @@ class Warehouse:
     def read(self, name: str, skip_batches: int = 0) -> DataFrame:
         """A table's rows, optionally only those appended after its first ``skip_batches`` batches."""
         table = self._tables[name]
-        if table.n_buckets:
-            (folder,) = table.batches
-            rows = buckets.read_bucketed(self.spark, self.location(folder), table.schema(), table.key, table.n_buckets)
-        else:
-            rows = self._scan(table.schema(), table.batches[skip_batches:])
-        if not table.upserts:
-            return rows
-        kept = rows.join(table.keys_of(self._changes(table)), table.key, "left_anti")
-        return self._latest_changes(table).where("NOT removed").selectExpr(*rows.columns).unionByName(kept)
+        return self._scan(name, [*table.batches[skip_batches:], *table.quarters.values()])
 
-    def look_up(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows of a keyed table whose key occurs in ``keys``. A large table isn't shuffled for this."""
-        table = self._tables[name]
-        return self.read(name).join(table.keys_of(keys), table.key, "left_semi")
+    def quarters_of(self, name: str, rows: DataFrame) -> list[str]:
+        """The quarters of a keyed table into which ``rows`` fall."""
+        return [quarter for (quarter,) in rows.select(quarter_code(self._tables[name].dated_by)).distinct().collect()]
 
-    def create(self, name: str, schema: StructType, key: Sequence[str] = ()) -> None:
-        """Make an empty table unless it exists. With a ``key`` it takes upserts, without one appends."""
+    def read_quarters(self, name: str, quarters: Sequence[str]) -> DataFrame:
+        """Some quarters of a keyed table. The files of the others aren't even listed."""
+        stored = self._tables[name].quarters
+        return self._scan(name, [stored[quarter] for quarter in quarters if quarter in stored])
+
+    def create(self, name: str, schema: StructType, layout: Layout | None = None) -> None:
+        """Make an empty table unless it exists. With a ``layout`` it takes upserts, without one appends."""
         if not self.has(name):
-            self._set(name, _Table(schema.jsonValue(), list(key)))
+            self._set(name, _Table(schema.jsonValue(), *layout or ()))
 
     def attach(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from Parquet data that stays where it is and is only ever read."""
         self._set(name, _Table(schema.jsonValue(), batches=[self._files.absolute(path)]))
 
-    def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored. See :meth:`create` for ``key``."""
-        with self.transaction():
-            folder = self._write(name, rows)
-            self._set(name, _Table(rows.schema.jsonValue(), list(key), [folder]))
-            if key and buckets.buckets_for(self._size([folder])):
-                self._rewrite(name)
+    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored. See :meth:`create` for ``layout``."""
+        table = _Table(rows.schema.jsonValue(), *layout or ())
+        if layout:
+            self._set(name, replace(table, quarters=self._write_quarters(name, table, rows)))
+        else:
+            self._set(name, replace(table, batches=[self._write(name, rows)]))
         return self.read(name)
 
+    def replace_quarters(self, name: str, quarters: Sequence[str], rows: DataFrame) -> None:
+        """Make ``rows`` all that a keyed table has in ``quarters``; they may lie in no other."""
+        table = self._tables[name]
+        written = self._write_quarters(name, table, self._conform(name, rows))
+        if stray := written.keys() - set(quarters):
+            raise ValueError(f"rows for {name} lie in {sorted(stray)}, which are not being replaced")
+        others = {quarter: folder for quarter, folder in table.quarters.items() if quarter not in quarters}
+        self._set(name, replace(table, quarters=others | written))
+
+    def upsert(self, name: str, quarters: Sequence[str], keys: DataFrame, rows: DataFrame) -> None:
+        """Delete ``keys`` from a keyed table and insert ``rows``. Both lie within ``quarters``."""
+        kept = self.read_quarters(name, quarters).join(keys, list(self._tables[name].key), "left_anti")
+        self.replace_quarters(name, quarters, kept.unionByName(rows))
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` as one batch, and return them as stored. An empty batch changes nothing."""
         table = self._tables[name]
         folder = self._write(name, self._conform(name, rows))
-        stored = self._scan(table.schema(), [folder])
+        stored = self._scan(name, [folder])
         if not stored.isEmpty():
             self._set(name, replace(table, batches=[*table.batches, folder]))
         return stored
 
-    def upsert(self, name: str, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
-        """Delete the keys of ``rows`` and of ``remove``, insert ``rows``, and return these as stored."""
-        table = self._tables[name]
-        changes = self._conform(name, rows).withColumn("removed", F.lit(False))
-        if remove is not None:
-            removals = remove.select(*table.key, F.lit(True).alias("removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        folder = self._write(name, changes.withColumn("upsert_no", F.lit(len(table.upserts))))
-        stored = self._scan(changes.schema, [folder])
-        if not stored.isEmpty():
-            self._set(name, replace(table, upserts=[*table.upserts, folder]))
-            self._fold_upserts_if_due(name)
-        return stored.where("NOT removed").drop("removed")
+    def delete(self, name: str, keys: DataFrame) -> DataFrame:
+        """Take the rows that match ``keys`` out of an appended table, and return them.
+
+        The batches that hold such rows are written anew as one last batch; the others stay as they are.
+        """
+        table, rows = self._tables[name], self.read(name)
+        if not table.batches:
+            return rows
+        files = rows.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
+        paths = [path for (path,) in files.select("file_path").distinct().collect()]
+        holders = {folder for path in paths for folder in self._files.enclosing(path)}
+        affected = [folder for folder in table.batches if self.location(folder) in holders]
+        rows = self._scan(name, affected)
+        if affected:
+            rewritten = self._write(name, self._conform(name, rows.join(keys, keys.columns, "left_anti")))
+            self._set(name, replace(table, batches=[*(f for f in table.batches if f not in affected), rewritten]))
+        return rows.join(keys, keys.columns, "left_semi")
 
     def forget(self, name: str) -> None:
         """Take a table, if it exists, out of the warehouse. Its files stay where they are."""
@@ -162,7 +177,12 @@ class Warehouse:
     def folders_in_use(self, name: str) -> list[str]:
         """Where a table's current rows lie. Its other folders may be cleared once no job reads or writes them."""
         table = self._tables[name]
-        return [self.location(folder) for folder in (*table.batches, *table.upserts)]
+        return [self.location(folder) for folder in (*table.batches, *sorted(table.quarters.values()))]
+
+    def signature(self, *names: str) -> str:
+        """A text that changes whenever one of the tables does."""
+        folders = [self.has(name) and self.folders_in_use(name) for name in names]
+        return hashlib.sha256(json.dumps(folders).encode()).hexdigest()
 
     def new_folder(self, name: str) -> str:
         """An unused folder for ``name``, relative to the root."""
@@ -172,32 +192,6 @@ class Warehouse:
         """The full path of a folder. Attached data already has one."""
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
-    def _changes(self, table: _Table) -> DataFrame:
-        return self._scan(table.schema().add("removed", "boolean").add("upsert_no", "integer"), table.upserts)
-
-    def _latest_changes(self, table: _Table) -> DataFrame:
-        """A key occurs once or twice per upsert, which bounds the window."""
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("upsert_no"), "removed")
-        return self._changes(table).withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
-
-    def _fold_upserts_if_due(self, name: str) -> None:
-        table = self._tables[name]
-        n_bytes, too_many = self._size(table.upserts), len(table.upserts) > MAX_UPSERTS
-        if (too_many or buckets.buckets_for(n_bytes)) and n_bytes > MAX_UPSERT_SHARE * self._size(table.batches):
-            self._rewrite(name)
-        elif too_many:
-            folder = self._write(name, self._latest_changes(table).withColumn("upsert_no", F.lit(0)))
-            self._set(name, replace(table, upserts=[folder]))
-
-    def _rewrite(self, name: str) -> None:
-        """Store a keyed table in one piece, bucketed by its key if it is large."""
-        table, rows, folder = self._tables[name], self.read(name), self.new_folder(name)
-        if n_buckets := buckets.buckets_for(self._size([*table.batches, *table.upserts])):
-            buckets.write_bucketed(rows, self.location(folder), table.key, n_buckets)
-        else:
-            rows.write.parquet(self.location(folder))
-        self._set(name, replace(table, batches=[folder], upserts=[], n_buckets=n_buckets))
-
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
         declared = self._tables[name].schema()
         expected = [(column.name, column.dataType.simpleString()) for column in declared]
@@ -210,15 +204,21 @@ class Warehouse:
         rows.write.parquet(self.location(folder))
         return folder
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    def _write_quarters(self, name: str, table: _Table, rows: DataFrame) -> dict[str, str]:
+        """Rebalancing gives a small quarter one file, and splits a large one over as many tasks as it needs."""
+        folder = self.new_folder(name)
+        dealt = rows.withColumn(_QUARTER, quarter_code(table.dated_by)).hint("rebalance", _QUARTER)
+        dealt.sortWithinPartitions(_QUARTER, *table.key).write.parquet(self.location(folder), partitionBy=_QUARTER)
+        parts = [part.partition("=") for part in self._files.names_in(self.location(folder))]
+        return {quarter: f"{folder}/{_QUARTER}={quarter}" for column, _, quarter in parts if column == _QUARTER}
+
+    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        schema = self._tables[name].schema()
         if not folders:
             # The limit tells the planner that there are no rows, so that it drops joins with them.
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*map(self.location, folders))
 
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum(self._files.size(self.location(folder)) for folder in folders)
-
     def _set(self, name: str, table: _Table) -> None:
         with self.transaction():
             self._tables[name] = table

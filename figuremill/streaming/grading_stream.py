@@ -16,7 +16,7 @@ from figuremill.operators.harvest import scan_documents
 from figuremill.plans.parallel import side_by_side
 from figuremill.schemas import schema
 from figuremill.sources.scratch import materialise
-from figuremill.sources.warehouse import Warehouse
+from figuremill.sources.warehouse import Layout, Warehouse
 from figuremill.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_inbox, start_stream
 
 STREAMED_CLAIMS, GRADED_FILES = "streamed_claims", "graded_files"
@@ -33,10 +33,12 @@ def _arrivals(spark: SparkSession, report_inbox: str, record_inbox: str, pace: P
 def _grade_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     is_document, is_answer = F.isnotnull("report_text"), F.isnotnull("record")
     arrived = materialise(batch)
+    graded = warehouse.read(GRADED_FILES).join(arrived, "source_file", "left_semi")
     usable = arrived.where(is_report("source_file") & (is_document | is_answer)).join(
-        warehouse.look_up(GRADED_FILES, arrived), "source_file", "left_anti"
+        graded, "source_file", "left_anti"
     )
-    partners = warehouse.look_up(WAITING, arrived)
+    quarters = warehouse.quarters_of(WAITING, arrived)
+    partners = warehouse.read_quarters(WAITING, quarters).join(arrived, "source_file", "left_semi")
     candidates = usable.unionByName(partners).withColumn("side", is_document)
     # A side that is sent twice counts once.
     sides = materialise(candidates.dropDuplicates(["source_file", "side"]).drop("side"))
@@ -45,8 +47,8 @@ def _grade_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     side_by_side(
         warehouse.spark,
         lambda: warehouse.append(STREAMED_CLAIMS, grade_reports(complete, answers)),
-        lambda: warehouse.upsert(GRADED_FILES, complete.select("source_file")),
-        lambda: warehouse.upsert(WAITING, sides.join(complete, "source_file", "left_anti"), remove=partners),
+        lambda: warehouse.append(GRADED_FILES, complete.select("source_file")),
+        lambda: warehouse.upsert(WAITING, quarters, arrived, sides.join(complete, "source_file", "left_anti")),
         lambda: warehouse.append(INVALID_RECORDS, records.invalid_records(arrived)),
     )
 
@@ -58,9 +60,9 @@ def start_grading(
     arrivals = _arrivals(warehouse.spark, report_inbox, record_inbox, pace)
     if not warehouse.has(STREAMED_CLAIMS):
         with warehouse.transaction():
-            warehouse.create(WAITING, arrivals.schema, key=["source_file"])
+            warehouse.create(WAITING, arrivals.schema, Layout(["source_file"], dated_by="source_file"))
             nothing = warehouse.read(WAITING)
             warehouse.create(STREAMED_CLAIMS, grade_reports(nothing, nothing).schema)
             warehouse.create(INVALID_RECORDS, records.invalid_records(nothing).schema)
-            warehouse.create(GRADED_FILES, schema("source_file"), key=["source_file"])
+            warehouse.create(GRADED_FILES, schema("source_file"))
     return start_stream(warehouse, "grading", arrivals, lambda batch: _grade_batch(warehouse, batch), pace)

@@ -9,6 +9,8 @@ from pyspark.sql.types import DoubleType, TimestampNTZType
 
 from figuremill.operators.grading import tier_counters
 from figuremill.operators.observations import observations_of
+from figuremill.plans.parallel import side_by_side
+from figuremill.plans.upkeep import FACT_LAYOUT
 from figuremill.schemas import FACT_KEY, RAW_EXTRACTIONS, schema
 from figuremill.session import changed_settings
 from figuremill.sources.scratch import materialise
@@ -27,6 +29,7 @@ _WATCH_SCHEMA = schema(
     high_value=DoubleType(),
     first_value=DoubleType(),
 )
+_ALERT_SCHEMA = _WATCH_SCHEMA[:-1]
 
 
 def weekly_tier_counts(raw: DataFrame) -> DataFrame:
@@ -88,12 +91,12 @@ def start_conflict_alerts(
 ) -> StreamingQuery:
     """Store one alert per figure, dated at the load that first makes its sources disagree.
 
-    Every key is remembered for good, in one row. If the rest of the alerting load comes in a later
-    batch, the alert is corrected in place rather than raised again.
+    Every key is remembered for good, in one row, and a batch reads only the quarters that it is about. If the
+    rest of the alerting load comes in a later batch, the alert is corrected in place rather than raised again.
     """
     with warehouse.transaction():
-        warehouse.create(WATCHED_KEYS, _WATCH_SCHEMA, FACT_KEY)
-        warehouse.create(ALERTS, _alerts(warehouse.read(WATCHED_KEYS)).schema, FACT_KEY)
+        warehouse.create(WATCHED_KEYS, _WATCH_SCHEMA, FACT_LAYOUT)
+        warehouse.create(ALERTS, _ALERT_SCHEMA, FACT_LAYOUT)
 
     def watch(batch: DataFrame) -> None:
         arrived = materialise(
@@ -101,9 +104,14 @@ def start_conflict_alerts(
             .groupBy(*FACT_KEY, "loaded_at")
             .agg(F.min("value_num").alias("low_value"), F.max("value_num").alias("high_value"))
         )
-        remembered = _as_sightings(warehouse.look_up(WATCHED_KEYS, arrived))
-        watched = warehouse.upsert(WATCHED_KEYS, _watch(arrived.unionByName(remembered)))
-        warehouse.upsert(ALERTS, _alerts(watched))
+        quarters = warehouse.quarters_of(WATCHED_KEYS, arrived)
+        remembered = warehouse.read_quarters(WATCHED_KEYS, quarters).join(arrived, FACT_KEY, "left_semi")
+        watched = materialise(_watch(arrived.unionByName(_as_sightings(remembered))))
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.upsert(WATCHED_KEYS, quarters, watched, watched),
+            lambda: warehouse.upsert(ALERTS, quarters, watched, _alerts(watched)),
+        )
 
     raw = read_inbox(warehouse.spark, inbox, RAW_EXTRACTIONS, pace)
     return start_stream(warehouse, "conflict_alerts", raw, watch, pace)

@@ -1,21 +1,17 @@
-"""The PDF files in here, the damaged ones included, are made up for the tests."""
+"""The reports in here are made up for the tests."""
 
-import base64
 import json
-import sys
-import zlib
+import re
 
 import pytest
 
 from figuremill import cli
-from figuremill.plans.decode import UNREADABLE_FILES, decode_new_reports
 from figuremill.plans.export import export_folder
 from figuremill.plans.upkeep import REVIEW
 from figuremill.schemas import EXTRACTION_COLUMNS, HANDOVER_COLUMNS
-from figuremill.sources import pdf_text
-from figuremill.sources.report_folder import read_pdf_files
 from figuremill.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, rows_of
+from tests.pdf_files import cells, pdf
+from tests.support import assert_same_rows
 
 TABLE = [
     "Blue Heron Ltd", "Metric", "Q2 2025", "Q1 2025", "Closing ARR", "$9.1M", "$8.7M", "Burn", "($250k)", "($0.3M)"
@@ -23,78 +19,6 @@ TABLE = [
 REVIEWED = [("Heron Group", "Q1 2025", "USD", 8.7, -0.3), ("Heron Group", "Q2 2025", "USD", 9.1, -0.25)]
 
 
-def pdf(*contents, filters=b"", font=b"/Encoding /WinAnsiEncoding"):
-    """A file whose pages have the given content streams, and are stored last page first."""
-    kids = b" ".join(b"%d 0 R" % (4 + 2 * number) for number in reversed(range(len(contents))))
-    objects = [
-        b"<< /Type /Catalog /Pages 2 0 R >>",
-        b"<< /Type /Pages /Count %d /Kids [%s] >>" % (len(contents), kids),
-        b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica %s >>" % font,
-    ]
-    for content in reversed(contents):
-        page = b"<< /Type /Page /Parent 2 0 R /Resources << /Font << /F1 3 0 R >> >> /Contents %d 0 R >>"
-        objects += [
-            page % (len(objects) + 2), b"<< /Length %d %s >>\nstream\n%s\nendstream" % (len(content), filters, content)
-        ]
-    body, offsets = b"%PDF-1.4\n", b"0000000000 65535 f \n"
-    for number, content in enumerate(objects, 1):
-        body, offsets = body + b"%d 0 obj\n%s\nendobj\n" % (number, content), offsets + b"%010d 00000 n \n" % len(body)
-    size = len(objects) + 1
-    return body + b"xref\n0 %d\n%strailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % (
-        size, offsets, size, len(body)
-    )
-
-
-def cells(*lines):
-    escaped = (line.encode("cp1252").replace(b"(", rb"\(").replace(b")", rb"\)") for line in lines)
-    return b"\n".join(
-        b"BT /F1 10 Tf 1 0 0 1 50 %d Tm (%s) Tj ET" % (800 - 20 * row, line) for row, line in enumerate(escaped)
-    )
-
-
-@pytest.fixture
-def without_pypdf(monkeypatch):
-    monkeypatch.setitem(sys.modules, "pypdf", None)
-
-
-def test_pages_come_in_reading_order_with_one_cell_per_line(without_pypdf):
-    assert pdf_text.page_texts(pdf(cells("Cash", "(€5M)"), b"", cells("End"))) == ["Cash\n(€5M)", "", "End"]
-
-
-def test_string_forms_and_filters_are_undone(without_pypdf):
-    content = rb"BT /F1 9 Tf [(Gr) -20 (oss ET) <20> (\243 (a) \\)] TJ T* (next) Tj (last) ' ET"
-    packed = base64.a85encode(zlib.compress(content)) + b"~>"
-    assert pdf_text.page_texts(pdf(packed, filters=b"/Filter [/ASCII85Decode /FlateDecode]")) == [
-        "Gross ET £ (a) \\\nnext\nlast"
-    ]
-
-
-def test_what_the_minimal_reader_cannot_read_is_refused(without_pypdf):
-    sound = pdf(cells("Cash"))
-    for content in (
-        None, b"text", sound[:-40], pdf(b"junk", filters=b"/Filter /FlateDecode"), pdf(b"", font=b"/Subtype /Type0")
-    ):
-        pages, error = pdf_text.pages_or_error(content)
-        assert pages is None and error
-
-
-def test_a_folder_is_decoded_once_and_unreadable_files_are_tried_again(spark, warehouse, tmp_path):
-    folder = tmp_path / "reports"
-    folder.mkdir()
-
-    def decode(files):
-        for name, content in files.items():
-            (folder / name).write_bytes(content)
-        stored = decode_new_reports(warehouse, read_pdf_files(spark, str(folder)))
-        return sorted(rows_of(stored.drop("received_at"))), rows_of(
-            warehouse.read(UNREADABLE_FILES).select("source_file")
-        )
-
-    first = {"A & B 100%.pdf": pdf(cells("one")), "cut.pdf": pdf(cells("two"))[:99], "other.docx": b"x"}
-    assert decode(first) == ([("A & B 100%.pdf", ["one"])], [("cut.pdf",)])
-    assert decode({"cut.pdf": pdf(cells("two"))}) == ([("A & B 100%.pdf", ["one"]), ("cut.pdf", ["two"])], [])
-
-
 @pytest.fixture
 def command(spark, tmp_path):
     """Runs a command whose ``@name`` arguments are files or folders of the test."""
@@ -131,6 +55,31 @@ def test_from_pdf_files_to_the_review_table_and_again_from_the_export(spark, com
     assert "prior_column" in capsys.readouterr().out
 
 
+def test_a_corrected_pdf_takes_effect_by_a_rebuild_or_on_its_own(spark, command, tmp_path, capsys):
+    def deliver(arr):
+        (tmp_path / "in" / "Heron_Q2_2025.pdf").write_bytes(pdf(cells("Heron", "Closing ARR", arr)))
+
+    reports = "--warehouse @w --pdfs @in --label-aliases @aliases.csv"
+    for arr in ("$1.0M", "$2.0M"):
+        deliver(arr)
+        assert command(f"extract {reports}") == 0
+    export = export_folder(Warehouse(spark, str(tmp_path / "w")), "raw_extractions")
+    assert command("rebuild --warehouse @w LOOKUPS --csv", export) == 0
+    assert reviewed(spark, tmp_path / "w").first().arr_m == 2.0
+
+    deliver("$3.0M")
+    assert command("audit --warehouse @w --pdfs @in") == 0 and "downgraded" in capsys.readouterr().out
+    assert command(f"correct {reports} LOOKUPS") == 0
+    assert reviewed(spark, tmp_path / "w").first().arr_m == 3.0
+
+
+def test_lists_show_their_first_rows_by_file_name(command, tmp_path, capsys):
+    for name in "dbeac":
+        (tmp_path / "in" / f"{name}.csv").write_text("no,header\n")
+    assert command("load --warehouse @w --csv @in --limit 3") == 0
+    assert re.findall(r"(\w)\.csv", capsys.readouterr().out) == ["a", "b", "c"]
+
+
 def test_texts_and_stored_answers_are_extracted_and_a_correction_needs_a_rebuild(spark, command, tmp_path):
     claim = {"canonical_metric": "arr", "period": "Q2 2025", "reported_label": "Closing ARR", "value_raw": "$9.1M"}
     company = {"company_name": "Heron", "period": "Q2 2025", "currency": "USD", "metrics": [claim]}

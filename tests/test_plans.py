@@ -1,3 +1,5 @@
+from datetime import timedelta
+
 import pytest
 
 from figuremill.operators import quality
@@ -6,12 +8,13 @@ from figuremill.operators.observations import observations_of
 from figuremill.plans import build, extract, load, upkeep
 from figuremill.plans.export import read_export
 from figuremill.plans.upkeep import FACT, REVIEW
+from figuremill.queries import runs
 from figuremill.queries.audits import quality_verdict
 from figuremill.queries.inputs import Inputs
 from figuremill.queries.sql import statement
 from figuremill.schemas import DOCUMENT_NOTES, RAW_EXTRACTIONS
 from figuremill.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, day, figure, frame, rows_of, run_sql, table_rows
+from tests.support import assert_same_rows, day, figure, frame, rows_of, run_sql, table_rows, write_tables
 
 DICTIONARY = [("arr", "financial", "currency_m")]
 
@@ -60,30 +63,52 @@ def test_a_bad_batch_for_one_table_keeps_both_from_loading(spark, warehouse):
     assert Warehouse(spark, warehouse.root).table_names == []
 
 
-def test_a_merge_writes_only_the_touched_keys_and_then_nothing(spark, warehouse):
+def test_a_merge_changes_only_the_touched_keys_and_then_nothing(spark, warehouse):
     no_names = frame(spark, "entity_map", [])
     deliver(warehouse, figure(at=day(9)), figure(at=day(9), canonical_metric="ebitda"))
-    assert upkeep.update_fact(warehouse, no_names).count() == 2
+    upkeep.update_fact(warehouse, no_names)
+    before = warehouse.read(FACT)
+    assert before.count() == 2
 
     deliver(warehouse, figure("5M", "Acme_Q3_2025.pdf", at=day(1)))
-    written = upkeep.update_fact(warehouse, no_names)
-    assert rows_of(written.select("canonical_metric", "n_sources", "possible_restatement")) == [("arr", 2, True)]
+    assert upkeep.update_fact(warehouse, no_names) == ["2025Q2"]
+    changed = warehouse.read(FACT).exceptAll(before)
+    assert rows_of(changed.select("canonical_metric", "n_sources", "possible_restatement")) == [("arr", 2, True)]
     assert_fact_is_as_if_rebuilt(warehouse)
 
     version = warehouse.version
-    assert upkeep.update_fact(warehouse, no_names) is None and warehouse.version == version
+    assert upkeep.update_fact(warehouse, no_names) == [] and warehouse.version == version
+
+
+def test_every_delivery_of_a_long_backlog_is_merged_on_its_own_and_in_order(spark, warehouse, monkeypatch):
+    rows = [figure(f"{n}M", f"file{n % 13}", day(0) + timedelta(microseconds=n)) for n in range(14)]
+    merged, upsert = [], warehouse.upsert
 
+    def watched_upsert(name, quarters, arrived, facts):
+        merged.append([row.value_raw for row in arrived.collect()])
+        upsert(name, quarters, arrived, facts)
 
-def test_a_long_backlog_is_merged_whole(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(load, "MAX_STEPS", 2)
-    rows = [figure(f"{n}M", f"file{n % 5}", day(n)) for n in range(6)]
-    batches = load.pending_batches(warehouse, RAW_EXTRACTIONS, frame(spark, "incoming_extractions", rows))
-    assert [batch.count() for batch in batches] == [4, 1]
-    upkeep.merge_batches(warehouse, batches, frame(spark, "entity_map", []))
-    assert_same_rows(warehouse.read(RAW_EXTRACTIONS), rows[:5])
+    monkeypatch.setattr(warehouse, "upsert", watched_upsert)
+    upkeep.merge_deliveries(warehouse, frame(spark, "incoming_extractions", rows[::-1]), frame(spark, "entity_map", []))
+    assert merged == [[f"{n}M"] for n in range(13)]
+    assert_same_rows(warehouse.read(RAW_EXTRACTIONS), rows[:13])
     assert_fact_is_as_if_rebuilt(warehouse)
 
 
+def test_each_restart_of_the_drill_finds_its_batches_in_storage(spark, tmp_path, monkeypatch):
+    found = {}
+
+    def watched_pending_batches(warehouse, *arguments):
+        found[warehouse] = load.pending_batches(warehouse, *arguments)
+        return found[warehouse]
+
+    monkeypatch.setattr(runs, "pending_batches", watched_pending_batches)
+    monkeypatch.setattr(upkeep, "pending_batches", watched_pending_batches)
+    rows = [figure(file=f"file{n}", at=day(n)) for n in range(2)]
+    assert runs.resume_interrupted_run(spark, write_tables(tmp_path, incoming_extractions=rows)).count() == 2
+    assert [len(batches) for batches in found.values()] == [2, 2, 0]
+
+
 def test_a_delivery_that_turns_up_late_is_still_merged(spark, warehouse):
     no_names = frame(spark, "entity_map", [])
     for rows in ([figure(file="b", at=day(2))], [figure(file="a", at=day(1)), figure(file="b", at=day(2))]):
@@ -119,15 +144,36 @@ def test_a_build_follows_new_rows_and_any_change_to_the_entity_map(spark, wareho
 
 def test_warnings_and_quarantined_rows_let_the_build_through(spark, warehouse):
     deliver(warehouse, figure("1%"), figure("2%"), figure("n/a", period="FY 2024"))
-    assert run_build(warehouse).passed
+    outcome = run_build(warehouse)
+    assert (outcome.verdict, outcome.n_quarantined, len(outcome.checks.results)) == ("partial", 1, 20)
+    assert build.last_outcome(Warehouse(spark, warehouse.root)) == outcome
     assert_same_rows(
         failed_checks(warehouse),
-        [("snapshot_fact", "cross_source_agreement", "warn"), ("snapshot_fact", "units_match_dictionary", "warn")],
+        [
+            ("observations", "not_null", "error"),
+            ("snapshot_fact", "cross_source_agreement", "warn"),
+            ("snapshot_fact", "units_match_dictionary", "warn"),
+        ],
     )
     assert rows_of(warehouse.read(build.QUARANTINE).select("reasons")) == [("period,value",)]
     assert (spark.table(build.TYPED_VIEW).count(), warehouse.read(REVIEW).count()) == (3, 1)
 
 
+def test_a_build_that_quarantines_every_row_has_failed(warehouse):
+    deliver(warehouse, figure("n/a"))
+    assert str(run_build(warehouse)).startswith("failed; 1 of 1 rows quarantined")
+
+
+def test_faulty_lookups_stop_a_full_refresh_before_it_replaces_anything(spark, warehouse):
+    deliver(warehouse, figure("1M"))
+    assert run_build(warehouse).verdict == "passed"
+    lookups = frame(spark, "entity_map", [("Acme", "A"), ("Acme", "B")]), frame(spark, "metric_dictionary", DICTIONARY)
+    with pytest.raises(quality.QualityError):
+        build.full_refresh(warehouse, {RAW_EXTRACTIONS: frame(spark, RAW_EXTRACTIONS, [figure("2M")])}, *lookups)
+    reopened = Warehouse(spark, warehouse.root)
+    assert rows_of(reopened.read(RAW_EXTRACTIONS)) == [figure("1M")] and upkeep.has_fact(reopened)
+
+
 def test_a_repeated_lookup_key_stops_the_build_before_it_writes(warehouse):
     deliver(warehouse, figure())
     with pytest.raises(quality.QualityError, match="unique on entity_map.reported_name"):

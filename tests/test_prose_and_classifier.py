@@ -1,6 +1,7 @@
 """The model clients in here, and their answers and failures, are made up for the tests."""
 
 import json
+import re
 import time
 
 import pytest
@@ -15,8 +16,10 @@ from figuremill.plans.classify import FAILED_CALLS, classify_new_reports
 from figuremill.queries import extraction
 from figuremill.queries.inputs import Inputs
 from figuremill.sources.model_client import RateLimits
-from tests.support import assert_same_rows, documents, frame, rows_of
+from figuremill.vocabulary import METRICS
+from tests.support import assert_same_rows, day, documents, frame, rows_of, table_rows, write_tables
 
+LONG_LABEL = "Result of the group before interest, tax, depreciation, amortisation and unusual items"
 ALIASES = [
     ("cash", "cash_balance", 2),
     ("closing cash", "cash_balance", 1),
@@ -25,6 +28,12 @@ ALIASES = [
     ("sales, net of refunds", "recognized_revenue", 1),
     ("licence revenue", "recognized_revenue", 9),
     ("monthly burn", "monthly_net_burn", 1),
+    ("arr", "arr", 1),
+    ("gross margin", "gross_margin", 1),
+    ("headcount", "headcount", 1),
+    ("cash and deposits", "cash_balance", 1),
+    ("turnover for the quarter", "recognized_revenue", 1),
+    (LONG_LABEL.lower(), "ebitda", 1),
 ]
 UNPACED = RateLimits(requests_per_minute=1e9, parallel_calls=2, attempts=3, first_backoff_seconds=0.01)
 
@@ -39,6 +48,28 @@ def test_sentences_give_current_figures_and_not_comparisons(spark):
         "Cash was $3M in Q2 2025.": [("Cash", "$3M")],
         "Cash was $3M, and cash was $2M a year ago.": [("Cash", "$3M")],
         "Licence Revenue\n1M\nSales, net of refunds were 2M.": [("Sales, net of refunds", "2M")],
+        "ARR reached $4.2 billion.": [("ARR", "$4.2 billion")],
+        "Gross margin for the quarter was 54%.": [("Gross margin", "54%")],
+        "Turnover for the quarter was 2M.": [("Turnover for the quarter", "2M")],
+        "We report ARR of $4.2M.": [("ARR", "$4.2M")],
+        "Notes on Q1\n(1) Headcount: 142 at quarter end.": [("Headcount", "142")],
+        "Compared with last quarter, ARR rose to $4.2M.": [("ARR", "$4.2M")],
+        "ARR went from $3M to $4M; the board took note.": [("ARR", "$4M")],
+        "ARR as of Q2 was $4M (Q1: $3M).": [("ARR", "$4M")],
+        "ARR stood at\n$4.2M\nin\nQ1 2025": [],
+        "Q1 2025\nGoodwill\n1M\nARR stood at\n$4.2M\nwhen the quarter closed.": [("ARR", "$4.2M")],
+        "The team ended the quarter at 199 employees.": [("employees", "199")],
+        f"{LONG_LABEL} was (2M).": [(LONG_LABEL, "(2M)")],
+        "In Q1, ARR was $3.1M.": [],
+        "In Q1, cash and deposits were $3.1M and ARR was $2M.": [],
+        "In 2023 ARR was $2.0M.": [],
+        "ARR as of Q1 was $3M.": [],
+        "We stood at 90 employees (note 1) in Q1 2025.": [],
+        "Our target for next year's ARR is $9.0M.": [],
+        "We expect ARR of $9M before long.": [],
+        "ARR is forecast at $9M.": [],
+        "Headcount was 3 weeks late.": [],
+        "Quickcash was $2M.": [],
         "Cash was roughly 6M in Q4 2024.": [],
         "Last quarter, cash was $2M.": [],
         '"Cash" now leaves out deposits, worth 0.7M this quarter.': [],
@@ -51,6 +82,14 @@ def test_sentences_give_current_figures_and_not_comparisons(spark):
     assert_same_rows(found.select("source_file", "period", "reported_label", "value_raw"), expected)
 
 
+def test_commentary_gives_what_the_tables_of_its_report_lack(spark, tmp_path):
+    remarks = [("A_Q2_2025.pdf", "Cover note\ncash was 5 million. ARR is\n(1.4\nmillion)."), ("B_Q2_2025.pdf", None)]
+    reports = [("A_Q2_2025.pdf", ["Cash\n5M"], day(0))]
+    data_dir = write_tables(tmp_path, report_files=reports, report_commentary=remarks, label_aliases=ALIASES)
+    found = extraction.extract_commentary_figures(spark, data_dir)
+    assert rows_of(found.select("canonical_metric", "value_raw", "value_short")) == [("arr", "(1.4 million)", "(1.4M)")]
+
+
 def test_prose_figures_are_the_ones_the_classifier_took_from_running_text(spark, medium_dir):
     inputs = Inputs(spark, medium_dir)
     figure = ("source_file", "canonical_metric", normalise_value("value_raw"))
@@ -84,9 +123,15 @@ def test_a_record_is_made_from_aliases_alone(spark):
     )
 
 
-def test_records_from_aliases_are_always_valid(spark, data_dir):
-    answers = extraction.classify_reports_by_alias(spark, data_dir)
-    assert records.invalid_records(records.check_records(answers)).isEmpty()
+def test_every_single_company_report_gets_exactly_one_valid_record(spark, data_dir):
+    checked = records.check_records(extraction.classify_reports_by_alias(spark, data_dir))
+    names = [name for name, *_ in table_rows(data_dir, "report_files") if name.endswith(".pdf")]
+    expected = [(name, "ok") for name in names if not re.match("(?i)portfolio.snapshot", name)]
+    assert_same_rows(checked.select("source_file", "status"), expected)
+
+
+def test_the_model_is_told_of_every_metric():
+    assert all(f"\n{metric} " in classifier.INSTRUCTIONS for metric in METRICS)
 
 
 def test_records_from_aliases_mostly_agree_with_the_classifier(spark, medium_dir):
@@ -139,6 +184,9 @@ def test_only_unanswered_reports_are_asked_about_again(spark, warehouse):
     assert answers(stored) == first | dict.fromkeys(["down.pdf", "long.pdf", "vague.pdf"], "second")
     assert stored.count() == 5
 
+    corrected = documents(spark, {"fine.pdf": "corrected"})
+    assert answers(classify_new_reports(warehouse, corrected, connect_to_flaky_model, UNPACED)) == {"fine.pdf": "first 9"}
+
 
 def test_calls_keep_to_the_rate_limits(spark):
     limits = RateLimits(requests_per_minute=600, characters_per_minute=6000, parallel_calls=1)

@@ -3,21 +3,24 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from figuremill.operators import history, skew, trends
+from figuremill.operators import entities, history, skew, trends
 from figuremill.operators.dimensions import dim_company
-from figuremill.operators.fact import FACT_COLUMNS, snapshot_fact
+from figuremill.operators.fact import snapshot_fact
 from figuremill.operators.observations import observations_of, observations_under
-from figuremill.plans import upkeep
+from figuremill.plans import build, upkeep
 from figuremill.queries import analyses, audits, changes, extraction, handover, models
 from figuremill.queries.inputs import Inputs
 from figuremill.queries.sql import statement
 from figuremill.schemas import INPUT_TABLES
 from figuremill.session import changed_settings
-from figuremill.sources import buckets, tables
+from figuremill.sources import tables
 from figuremill.sources.scratch import materialise
-from tests.support import assert_same_rows, figure, frame, plan_of, run_sql
+from figuremill.sources.warehouse import Warehouse
+from figuremill.streaming import monitors, warehouse_streams
+from tests.support import assert_same_rows, day, figure, frame, plan_of, run_sql, write_table
 
 # Makes small data behave like large data: nothing is broadcast, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -111,22 +114,64 @@ def test_a_lookup_by_metric_or_period_reaches_the_scan(spark, small_dir):
         assert "EqualTo(period,Q2 2025)" in plan_of(models.observation_drilldown(spark, small_dir))
 
 
-def test_a_large_fact_is_merged_without_shuffling_or_sorting_it(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(buckets, "BUCKET_BYTES", 1000)
+def merge_inbox(warehouse, inbox, entity_map):
+    upkeep.merge_deliveries(warehouse, warehouse.spark.read.parquet(inbox), entity_map)
+
+
+def until_caught_up(start):
+    return lambda *arguments: start(*arguments).awaitTermination()
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "table"),
+    [
+        (merge_inbox, "incoming_extractions", upkeep.FACT),
+        (until_caught_up(warehouse_streams.start_fact_upkeep), "raw_extractions", upkeep.FACT),
+        (until_caught_up(warehouse_streams.start_review_upkeep), "incoming_extractions", upkeep.REVIEW),
+        (until_caught_up(monitors.start_conflict_alerts), "raw_extractions", monitors.WATCHED_KEYS),
+    ],
+    ids=["merge", "fact stream", "review stream", "alert stream"],
+)
+def test_a_batch_about_one_quarter_opens_no_other_quarter(spark, warehouse, tmp_path, monkeypatch, job, source, table):
+    inbox, no_names, opened = tmp_path / "inbox", frame(spark, "entity_map", []), []
+    write_table(inbox / "0.parquet", source, [figure(f"{n}M", period=f"Q{n % 4 + 1} 2024") for n in range(8)])
+    job(warehouse, str(inbox), no_names)
+    write_table(inbox / "1.parquet", source, [figure("9M", "Acme_Q3_2024.pdf", day(1), period="Q3 2024")])
+
+    def watched_read(reader, *paths, read=DataFrameReader.parquet):
+        opened.extend(paths)
+        return read(reader, *paths)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", watched_read)
+        job(warehouse, str(inbox), no_names)
+    assert set(re.findall(r"quarter=(\w+)", " ".join(opened))) == {"2024Q3"}
+    at_once = Warehouse(spark, str(tmp_path / "at_once"))
+    job(at_once, str(inbox), no_names)
+    assert_same_rows(warehouse.read(table), at_once.read(table))
+
+
+def test_all_checks_of_a_build_share_one_scan_of_the_fact(spark, awkward_dir, monkeypatch):
+    plans, frame_type = [], type(spark.range(0))
+
+    def watched_collect(rows, collect=frame_type.collect):
+        plans.append(plan_of(rows))
+        return collect(rows)
+
     inputs = Inputs(spark, awkward_dir)
-    warehouse = inputs.warehouse("raw_extractions")
-    with changed_settings(spark, AS_IF_LARGE):
-        upkeep.merge_deliveries(warehouse, inputs["incoming_extractions"], inputs["entity_map"])
-        plan = executed_plan(warehouse.look_up(upkeep.FACT, materialise(inputs.fact().select("metric_key"))))
-    _, expected = run_sql(awkward_dir, statement("snapshot_fact", raw_rows="rows_after_load"))
-    assert_same_rows(warehouse.read(upkeep.FACT).select(*FACT_COLUMNS), expected)
-
-    lines = plan[: plan.index("Bucketed: true")].splitlines()
-    depth = len(plan)
-    for line in reversed(lines):
-        if (indent := re.search(r"[\w*]", line).start()) < depth:
-            depth = indent
-            assert not re.search(r"Exchange|Sort \[", line)
+    monkeypatch.setattr(frame_type, "collect", watched_collect)
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        build.build(inputs.warehouse("raw_extractions"), inputs["entity_map"], inputs["metric_dictionary"])
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert [sum(f"/{table}" in line for line in scans) for table in (upkeep.FACT, "raw_extractions")] == [1, 0]
+
+
+def test_companies_with_one_fingerprint_are_paired_in_several_tasks(spark):
+    old, new = (spark.range(300).selectExpr(f"id AS {side}_company", "0 AS figures") for side in ("old", "new"))
+    pairs = entities.matching_companies(old, new, ["figures"], pairs_per_share=1000)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.select("old_company", "new_company").distinct().count() == 300**2
+    assert max(per_task) < 300**2 / 4
 
 
 @pytest.mark.parametrize("query", [extraction.harvest_pairs, extraction.flatten_records, handover.read_extraction_csv])

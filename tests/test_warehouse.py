@@ -3,11 +3,12 @@ from types import SimpleNamespace
 import pytest
 
 from figuremill.plans.parallel import side_by_side
-from figuremill.sources import buckets, scratch
-from figuremill.sources import warehouse as warehouse_module
+from figuremill.sources import scratch
 from figuremill.sources.filesystem import FileSystem
-from figuremill.sources.warehouse import Warehouse
-from tests.support import frame, plan_of
+from figuremill.sources.warehouse import Layout, Warehouse
+from tests.support import frame
+
+BY_NAME = Layout(["name"], dated_by="name")
 
 
 def numbers(spark, **values):
@@ -32,9 +33,9 @@ def test_a_transaction_appears_all_at_once(spark, warehouse):
 
 
 def test_a_failed_transaction_leaves_no_trace(spark, warehouse):
-    warehouse.replace("one", numbers(spark, a=1), key=["name"])
+    warehouse.replace("one", numbers(spark, a=1), BY_NAME)
     with pytest.raises(InterruptedError), warehouse.transaction():
-        warehouse.upsert("one", numbers(spark, a=2))
+        warehouse.upsert("one", ["undated"], numbers(spark, a=2), numbers(spark, a=2))
         warehouse.progress["step"] = 1
         raise InterruptedError
     assert dict(warehouse.read("one").collect()) == published(warehouse, "one") == {"a": 1}
@@ -48,34 +49,32 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, warehouse):
     assert dict(spark.read.parquet(*warehouse.folders_in_use("one")).collect()) == {"a": 2}
 
 
-@pytest.mark.parametrize("share_that_rewrites", [0, 100])
-@pytest.mark.parametrize("n_buckets", [0, 3])
-def test_upserts_replace_insert_and_remove_however_they_are_folded(
-    spark, warehouse, monkeypatch, share_that_rewrites, n_buckets
-):
-    monkeypatch.setattr(warehouse_module, "MAX_UPSERTS", 3)
-    monkeypatch.setattr(warehouse_module, "MAX_UPSERT_SHARE", share_that_rewrites)
-    monkeypatch.setattr(buckets, "buckets_for", lambda n_bytes: n_buckets)
-    expected = {"a": 1, "b": 1, "c": 1, "e": 1}
-    warehouse.replace("one", numbers(spark, **expected), key=["name"])
-    steps = [({"a": 2, "d": 2}, "b"), ({"b": 3}, "de"), ({"a": 4}, "a"), ({}, "c"), ({"c": 6, "a": 6}, "x")]
-    for written, removed in steps:
-        stored = warehouse.upsert("one", numbers(spark, **written), remove=numbers(spark, **dict.fromkeys(removed)))
-        expected = {name: value for name, value in expected.items() if name not in removed} | written
-        assert (dict(stored.collect()), published(warehouse, "one")) == (written, expected)
-        assert warehouse.read("one").count() == len(expected)
-    assert dict(warehouse.look_up("one", numbers(spark, b=0, e=0)).collect()) == {"b": 3}
+def test_an_upsert_replaces_inserts_and_removes_and_leaves_other_quarters_alone(spark, warehouse):
+    warehouse.replace("one", numbers(spark, a_Q1_2024=1, b_Q1_2024=1, c_Q2_2024=1, d_Q3_2024=1, e=1), BY_NAME)
+    before = warehouse.folders_in_use("one")
+    written = numbers(spark, a_Q1_2024=2, f_2025_Q1=2)
+    keys = written.union(numbers(spark, c_Q2_2024=None))
+    assert sorted(quarters := warehouse.quarters_of("one", keys)) == ["2024Q1", "2024Q2", "2025Q1"]
+    warehouse.upsert("one", quarters, keys, written)
+    assert published(warehouse, "one") == {"a_Q1_2024": 2, "b_Q1_2024": 1, "d_Q3_2024": 1, "e": 1, "f_2025_Q1": 2}
+    untouched = set(before) & set(warehouse.folders_in_use("one"))
+    assert {folder.rpartition("=")[2] for folder in untouched} == {"2024Q3", "undated"}
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
-def test_a_table_that_grows_large_by_one_upsert_is_bucketed_at_once(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(buckets, "BUCKET_BYTES", 4000)
-    rows = numbers(spark, **{f"name {number}": number for number in range(10_000)})
-    warehouse.create("one", rows.schema, key=["name"])
-    warehouse.upsert("one", rows)
-    warehouse.upsert("one", numbers(spark, a=1))
-    assert len(warehouse.folders_in_use("one")) == 2 and len(published(warehouse, "one")) == 10_001
-    assert "Bucketed: true" in plan_of(warehouse.look_up("one", rows))
+def test_rows_outside_the_replaced_quarters_are_refused(spark, warehouse):
+    warehouse.replace("one", numbers(spark, a_Q1_2024=1), BY_NAME)
+    with pytest.raises(ValueError, match="2024Q1"):
+        warehouse.replace_quarters("one", ["2024Q2"], numbers(spark, b_Q1_2024=2))
+    assert published(warehouse, "one") == {"a_Q1_2024": 1}
+
+
+def test_a_delete_rewrites_only_the_batches_that_hold_its_rows(spark, warehouse):
+    warehouse.replace("one", numbers(spark, a=1, b=2))
+    warehouse.append("one", numbers(spark, c=3))
+    _, untouched = warehouse.folders_in_use("one")
+    assert dict(warehouse.delete("one", numbers(spark, a=0, x=0).select("name")).collect()) == {"a": 1}
+    assert published(warehouse, "one") == {"b": 2, "c": 3} and warehouse.folders_in_use("one")[0] == untouched
 
 
 def test_other_columns_are_refused(spark, warehouse):
