@@ -20,7 +20,8 @@ from figuremill.llm.texts import SPACE, bounds_of, per_text
 from figuremill.sources.scratch import materialise
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.05
+# Prose in a learnt language scores about 0.7, and random letters or an unrelated language about 0.2.
+MIN_SCORE = 0.25
 MAX_PROFILE_ENTRIES = 2_000_000
 _CODE_POINT_BITS = 21
 
@@ -116,11 +117,11 @@ def _language(spark: SparkSession, profiles: Profiles, min_score: float) -> Colu
 def identify_languages(docs: DataFrame, profiles: Profiles, min_score: float = MIN_SCORE) -> DataFrame:
     """Add to each row the nearest language ``lang_pred``, its ``score`` from 0 to 1, and ``accepted``.
 
-    Only the text is read, and nothing is shuffled. A text is accepted from ``min_score`` on, which one in an
-    unknown script doesn't reach. Of equally near languages the first by name wins. A text that is null or has
-    no letter is ``und``, scores 0 and is rejected. Without any profile every text is ``und``, and those with
-    letters are accepted, as nothing speaks against them. Repeated rows get equal results, no rows give no
-    rows, and the new columns replace any of the same names.
+    Only the text is read, and nothing is shuffled. A text is accepted from ``min_score`` on, which gibberish
+    and unrelated languages don't reach. Of equally near languages the first by name wins. A text that is null or
+    has no letter is ``und``, scores 0 and is rejected. Without any profile every text is ``und``, and those with
+    letters are accepted, as nothing speaks against them. Repeated rows get equal results, no rows give no rows,
+    and the new columns replace any of the same names.
     """
     return with_fields(docs, _language(docs.sparkSession, profiles, min_score))
 
