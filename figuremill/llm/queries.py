@@ -41,14 +41,14 @@ def _in_fold(n_folds: int, fold: int) -> Column:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight shards of nearly equal bytes, with equal texts together where they fit."""
+    """Eight shards of nearly equal bytes, with equal texts together where they fit. A null text is empty."""
     text = F.coalesce("text", F.lit(""))
     items = materialise(
         read_documents(spark, data_dir).select(
             "doc_id",
             (F.octet_length(text).cast("long") + 1).alias("size"),
             F.crc32(text).alias("text_crc32"),
-            F.unhex(F.md5("text")).alias("text_digest"),
+            F.unhex(F.md5(text)).alias("text_digest"),
         )
     )
     placed = assign_shards(items.drop("text_digest"), links_within_groups(items, "text_digest"), n_shards=8)

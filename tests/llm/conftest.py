@@ -5,9 +5,9 @@ from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import frame
 
 CLASHING_NAMES = """
-    a b accepted contaminated count end found group held_out item key kept kind label lang_pred length licences n n_bytes
-    n_shingles n_tokens n_words node offset owner ratio reason registers row_key row_no score seeds shard size slot
-    spans start
+    a b accepted contaminated count end found group held_out item key kept kind label lang_pred length licences n
+    n_bytes n_shingles n_tokens n_words node offset owner ratio reason registers row_key row_no score seeds shard
+    size slot spans start
 """.split()
 
 

@@ -4,10 +4,11 @@ import struct
 import zlib
 from collections import defaultdict
 
+import duckdb
 import pytest
 from tokenizers import Tokenizer
 
-from figuremill.llm import queries
+from figuremill.llm import queries, statements
 from tests.llm import brute_force
 from tests.llm.corpus import stored_rows
 from tests.support import assert_same_rows
@@ -98,6 +99,20 @@ def test_benchmark_overlap_equals_all_windows(spark, corpus_dir):
     assert_same_rows(queries.benchmark_overlap(spark, corpus_dir), expected)
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [(queries.near_duplicates, statements.NEAR_DUPLICATES), (queries.benchmark_overlap, statements.BENCHMARK_OVERLAP)],
+    ids=["near duplicates", "benchmark overlap"],
+)
+def test_query_equals_its_statement(spark, medium_dir, query, statement):
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.read_parquet(f"{medium_dir}/{table}.parquet").create_view(table)
+        expected, result = connection.sql(statement), query(spark, medium_dir)
+        assert result.columns == expected.columns
+        assert_same_rows(result, expected.fetchall())
+
+
 def test_word_counts_are_exact_and_overrule_compression(spark, corpus_dir):
     verdicts = queries.quality_verdicts(spark, corpus_dir).collect()
     expected = [(doc_id, *brute_force.word_counts(text)) for doc_id, text, *_ in stored_rows(corpus_dir)]

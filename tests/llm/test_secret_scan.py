@@ -16,8 +16,8 @@ def made_up(prefix, seed, length=36, alphabet=string.ascii_letters + string.digi
 
 
 def test_certain_rules_match_as_plain_expressions_do(spark):
-    parts = ["Token", "API_KEY", "apikey", "paſſword", "toKen", "secret", "=", ": ", " ", '"', "'", "é🙂", "\n", "abcde"]
-    parts += ["AKIA", "ABCD1234", "0123456789ab", "x"]
+    parts = ["Token", "API_KEY", "apikey", "paſſword", "toKen", "secret", "=", ": ", " ", '"', "'", "é🙂"]
+    parts += ["\n", "abcde", "AKIA", "ABCD1234", "0123456789ab", "x"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=60)) for _ in range(400)]
     found = [[] for _ in texts]
