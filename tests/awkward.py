@@ -142,7 +142,7 @@ def awkward_tables(seed):
         text = [report_text(draw, draw.choice([3, 8, 60])) for _ in range(2)]
         return draw.choice([text] * 8 + [None, [], [None], [None, text[0], None]])
 
-    footnoted = ("Notes_Q1_2024.pdf", ["Cash (1)\n5M\nC++\n7\n(1)\n\xa0Less c++.\nPage\n(1) cash (1)s\n(0) x"], LOADS[0])
+    footnoted = "Cash (1)\n5M\nC++\n7\n(1)\n\xa0Less c++.\nPage\n(1) cash (1)s\n(0) x"
     rate_days = [
         date(1999, 5, 5), date(2023, 3, 31), date(2023, 4, 1), date(2024, 6, 30), date(2024, 12, 1), date(2101, 1, 1)
     ]
@@ -151,7 +151,8 @@ def awkward_tables(seed):
         "document_notes": notes,
         "incoming_extractions": incoming,
         "incoming_notes": incoming_notes,
-        "report_files": [(name, pages(), draw.choice(LOADS)) for name in names[3:]] + [footnoted],
+        "report_files": [(name, pages(), draw.choice(LOADS)) for name in names[3:]]
+        + [("Notes_Q1_2024.pdf", [footnoted], LOADS[0])],
         "extraction_records": [(name, _record(draw), draw.choice(LOADS)) for name in names[:-3]],
         "csv_files": [(f"{n}.csv", _csv_text(draw, EXTRACTION_COLUMNS, draw.sample(raw, 3 * n))) for n in range(20)]
         + [(f"notes{n}.csv", _csv_text(draw, NOTE_COLUMNS, draw.sample(notes, n))) for n in range(10)],

@@ -184,8 +184,8 @@ def test_only_unanswered_reports_are_asked_about_again(spark, warehouse):
     assert answers(stored) == first | dict.fromkeys(["down.pdf", "long.pdf", "vague.pdf"], "second")
     assert stored.count() == 5
 
-    corrected = documents(spark, {"fine.pdf": "corrected"})
-    assert answers(classify_new_reports(warehouse, corrected, connect_to_flaky_model, UNPACED)) == {"fine.pdf": "first 9"}
+    stored = classify_new_reports(warehouse, documents(spark, {"fine.pdf": "mended"}), connect_to_flaky_model, UNPACED)
+    assert answers(stored) == {"fine.pdf": "first 6"}
 
 
 def test_calls_keep_to_the_rate_limits(spark):

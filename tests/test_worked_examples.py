@@ -16,7 +16,8 @@ SNAPSHOT = "Portfolio_Snapshot_Q1_2024.pdf"
 def stated(period, value, metric="arr", company="Alder", report=None, **changes):
     """A figure from the company's report on the quarter ``report``, by default the figure's own."""
     file = f"{company}_{(report or period).replace(' ', '_')}.pdf"
-    return figure(value, **{"file": file, "company_name": company, "period": period, "canonical_metric": metric} | changes)
+    columns = {"file": file, "company_name": company, "period": period, "canonical_metric": metric}
+    return figure(value, **columns | changes)
 
 
 @pytest.fixture
@@ -101,7 +102,8 @@ def test_totals_never_add_up_different_currencies(run):
 
 
 def test_tied_peers_share_a_rank_and_only_money_is_ranked_by_currency(run):
-    raw = [stated("Q1 2024", value, company=name) for name, value in zip("ABCD", ("9M", "5M", "5.0M", "1M"), strict=True)]
+    values = {"A": "9M", "B": "5M", "C": "5.0M", "D": "1M"}
+    raw = [stated("Q1 2024", value, company=name) for name, value in values.items()]
     raw += [stated("Q1 2024", "2M", company="E", currency="GBP"), stated("Q1 2024", "3", "headcount", "A")]
     raw += [stated("Q1 2024", "4", "headcount", "E", currency="GBP")]
     assert_same_rows(
@@ -153,7 +155,8 @@ def test_a_gap_lies_between_own_reports_and_may_be_filled_by_others(run):
     raw = [stated("Q3 2023", "1M"), stated("Q2 2024", "1M"), stated("Q1 2023", "1M", report="Q3 2023")]
     raw += [stated("Q1 2024", "1M", report="Q2 2024"), stated("Q1 2024", "1M", CASH, file=SNAPSHOT)]
     assert_same_rows(
-        run(analyses.reporting_gaps, raw), [("Alder", "Q4 2023", "Q3 2023", 2, 0), ("Alder", "Q1 2024", "Q3 2023", 2, 2)]
+        run(analyses.reporting_gaps, raw),
+        [("Alder", "Q4 2023", "Q3 2023", 2, 0), ("Alder", "Q1 2024", "Q3 2023", 2, 2)],
     )
 
 
@@ -188,7 +191,8 @@ def test_each_delivery_changes_the_fact_that_the_last_one_left(run):
 
 def test_keys_are_touched_by_usable_rows_after_the_last_build(run):
     raw = [stated("Q1 2024", "1M", at=day(-5)), *[stated("Q1 2024", "1M", at=day(0))] * 2]
-    raw += [stated("Q2 2024", "1M", at=day(-2)), stated("Q2 2024", "n/a", at=day(1)), stated("Q3 2024", "1M", at=day(1))]
+    raw += [stated("Q2 2024", "1M", at=day(-2)), stated("Q2 2024", "n/a", at=day(1))]
+    raw.append(stated("Q3 2024", "1M", at=day(1)))
     assert_same_rows(
         run(changes.touched_keys, raw).drop("canonical_company", "canonical_metric"),
         [("Q1 2024", 2, 3, "replace", day(-2)), ("Q3 2024", 1, 1, "insert", day(-2))],
