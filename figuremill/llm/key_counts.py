@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from figuremill.llm.frames import numbered, with_fields
-from figuremill.llm.texts import byte_blocks, lists_of, per_text, whole_text
+from figuremill.llm.texts import byte_blocks, lists_of, per_text, prepare_workers, whole_text
 
 # Gives the 64-bit keys of a block of texts, in the order of the texts, and the bounds between texts.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -55,6 +55,7 @@ def partial_counts(docs: DataFrame, keys_of: KeysOf, label: Column) -> DataFrame
                     columns = [pa.repeat(value, len(counts)), counts["key"], counts["n_sum"]]
                     yield from pa.table(columns, ["label", "key", "n"]).to_batches()
 
+    prepare_workers(docs.sparkSession)
     labelled = docs.select(label.cast("string").alias("label"), whole_text().alias("text")).dropna()
     return labelled.mapInArrow(count, "label string, key long, n long")
 

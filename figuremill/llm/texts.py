@@ -4,13 +4,15 @@ Texts are handled in blocks of about ``BLOCK_BYTES``, so the memory of a task fo
 or of its longest text, and not the size of its partition.
 """
 
+import os
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -45,8 +47,16 @@ def byte_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.
         first = last
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers that share the application's disk import this package from where it was loaded."""
+    environment, home = spark.sparkContext.environment, str(Path(__file__).parents[2])
+    paths = environment.get("PYTHONPATH", home).split(os.pathsep)
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, home]))
+
+
 def per_text(kernel: Callable[[pa.Array], Sequence], fields: str, block_bytes: int = BLOCK_BYTES) -> Column:
     """A struct of ``fields`` for each row's text; ``kernel`` gives one column per field for a block of texts."""
+    prepare_workers(SparkSession.active())
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
