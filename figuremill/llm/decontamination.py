@@ -7,6 +7,7 @@ by fingerprint and then extended to those windows, word for word, so no document
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from figuremill.llm.frames import match_keys, numbered, row_key, with_fields
+from figuremill.llm.frames import match_keys, numbered, row_key, split_off, with_fields
 from figuremill.llm.texts import PLAIN_WORDS, Words, bounds_of, lists_of, per_text, places_within
 from figuremill.operators.skew import join_summary
 from figuremill.sources.scratch import materialise
@@ -36,6 +37,15 @@ class Overlap:
     percent: int = 5
 
 
+class _Index(NamedTuple):
+    """The stored seeds of a benchmark, the widths of its windows, and a bitmap of its fingerprints."""
+
+    overlap: Overlap
+    seeds: DataFrame
+    widths: list[int]
+    sieve: Broadcast
+
+
 def winnow(words: Words, windows: np.ndarray, width: int, gram_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The fingerprints of the windows of ``width`` words that begin at ``windows``.
 
@@ -77,20 +87,39 @@ def _item_seeds(overlap: Overlap) -> Column:
     return per_text(find, _SEEDS)
 
 
-def _document_seeds(overlap: Overlap, widths: list[int], sieve: Broadcast) -> Column:
+def _sifted(words: Words, widths: list[int], gram_words: int, sieve: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """The fingerprints of documents that pass the sieve, in the columns that :func:`_as_seeds` takes."""
+    found = []
+    for width in widths:
+        fingerprints, first, last = winnow(words, np.flatnonzero(words.remaining >= width), width, gram_words)
+        passed = np.flatnonzero((sieve[(fingerprints >> 6) & (len(sieve) - 1)] >> (fingerprints & 63)) & 1)
+        found.append((fingerprints[passed], first[passed], last[passed], np.full_like(passed, width)))
+    return found
+
+
+def _document_seeds(index: _Index) -> Column:
+    overlap, _, widths, sieve = index
+
     def find(texts: pa.Array) -> list:
-        words, found = Words(texts, PLAIN_WORDS), []
-        for width in widths:
-            windows = np.flatnonzero(words.remaining >= width)
-            fingerprints, first, last = winnow(words, windows, width, overlap.gram_words)
-            cells = sieve.value[(fingerprints >> 6) & (len(sieve.value) - 1)]
-            passed = np.flatnonzero((cells >> (fingerprints & 63)) & 1)
-            found.append((fingerprints[passed], first[passed], last[passed], np.full_like(passed, width)))
-        return [words.counts, _as_seeds(words, found)]
+        words = Words(texts, PLAIN_WORDS)
+        return [words.counts, _as_seeds(words, _sifted(words, widths, overlap.gram_words, sieve.value))]
 
     return per_text(find, f"n_words long, {_SEEDS}")
 
 
+def _may_be_contaminated(index: _Index) -> Column:
+    """Whether a text would be contaminated if every word of every seed were a hit."""
+    overlap, _, widths, sieve = index
+
+    def judge(texts: pa.Array) -> list:
+        words, at_most = Words(texts, PLAIN_WORDS), np.zeros(len(texts), np.int64)
+        for _, first, last, width in _sifted(words, widths, overlap.gram_words, sieve.value):
+            np.add.at(at_most, words.owners[first], last - first + width)
+        return [(at_most > 0) & (100 * at_most >= overlap.percent * words.counts)]
+
+    return per_text(judge, "possible boolean")["possible"]
+
+
 def _sieve(seeds: DataFrame, n_seeds: int) -> np.ndarray:
     """A bitmap in which the bit of every fingerprint of ``seeds`` is set."""
     cells = np.zeros(min(MAX_SIEVE_BITS // 64, 16 << n_seeds.bit_length()), np.int64)
@@ -100,6 +129,14 @@ def _sieve(seeds: DataFrame, n_seeds: int) -> np.ndarray:
     return cells
 
 
+def _index(benchmark: DataFrame, overlap: Overlap) -> _Index:
+    items = benchmark.select(F.col("item_id").cast("string"), _item_seeds(overlap).alias("found"))
+    seeds = materialise(items.select("item_id", F.inline("found.seeds")))
+    per_width = dict(seeds.groupBy("width").count().collect())
+    sieve = benchmark.sparkSession.sparkContext.broadcast(_sieve(seeds, sum(per_width.values())))
+    return _Index(overlap, seeds, sorted(per_width), sieve)
+
+
 def _extend(seeds: DataFrame) -> DataFrame:
     """Each seed's windows: the ``passage`` from word ``start`` up to ``end``."""
     steps = seeds.withColumn("step", F.expr("explode(sequence(0, int(size(words) - width)))"))
@@ -121,29 +158,14 @@ def _merged_spans(hits: DataFrame) -> DataFrame:
     )
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """For each row, where it repeats the items of ``benchmark``, which has ``item_id`` and ``text``.
-
-    Words are split at every ASCII character that is no letter or digit, with A to Z in lower case. Returns
-    ``doc_id``, its ``row_key``, ``n_words``, the ``spans`` of words hit (from 0, end exclusive), the ``n_hit``
-    words in them, the sorted distinct ``item_ids`` as strings, and whether the row is ``contaminated``.
-
-    The benchmark may be of any size: only a bitmap of its fingerprints is broadcast. Null and empty texts have
-    no words and match nothing. Each row, repeated or without an id, is judged on its own. An item without an
-    id hits words but is not listed. Other columns are ignored; no rows give no rows, and no items no hits.
-    """
-    items = benchmark.select(F.col("item_id").cast("string"), _item_seeds(overlap).alias("found"))
-    item_seeds = materialise(items.select("item_id", F.inline("found.seeds")))
-    per_width = dict(item_seeds.groupBy("width").count().collect())
-    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(item_seeds, sum(per_width.values())))
-
+def _match(docs: DataFrame, index: _Index) -> DataFrame:
     rows = docs.select("doc_id", "text", row_key().alias("row_key"))
-    rows = numbered(with_fields(rows, _document_seeds(overlap, sorted(per_width), sieve)).drop("text"))
-    fingerprints = item_seeds.select("fingerprint").distinct()
+    rows = numbered(with_fields(rows, _document_seeds(index)).drop("text"))
+    fingerprints = index.seeds.select("fingerprint").distinct()
     seeds = join_summary(rows.select("row_no", F.inline("seeds")), fingerprints, "fingerprint")
 
     # Items that share a passage are only listed per document, not once more for each place in it.
-    item_windows = _extend(item_seeds).select("passage", "item_id").distinct()
+    item_windows = _extend(index.seeds).select("passage", "item_id").distinct()
     hits = join_summary(_extend(seeds), item_windows.select("passage").distinct(), "passage")
     hits = materialise(hits.select("row_no", "passage", "start", "end"))
     sources = hits.select("row_no", "passage").distinct().join(item_windows, "passage")
@@ -155,12 +177,31 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
         .join(item_ids, "row_no", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
         .withColumn("n_hit", F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)"))
-        .withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= overlap.percent * F.col("n_words")))
+        .withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= index.overlap.percent * F.col("n_words")))
         .drop("row_no", "seeds")
     )
 
 
+def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """For each row, where it repeats the items of ``benchmark``, which has ``item_id`` and ``text``.
+
+    Words are split at every ASCII character that is no letter or digit, with A to Z in lower case. Returns
+    ``doc_id``, its ``row_key``, ``n_words``, the ``spans`` of words hit (from 0, end exclusive), the ``n_hit``
+    words in them, the sorted distinct ``item_ids`` as strings, and whether the row is ``contaminated``.
+
+    The benchmark may be of any size: only a bitmap of its fingerprints is broadcast. Null and empty texts have
+    no words and match nothing. Each row, repeated or without an id, is judged on its own. An item without an
+    id hits words but is not listed. Other columns are ignored; no rows give no rows, and no items no hits.
+    """
+    return _match(docs, _index(benchmark, overlap))
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The rows that :func:`find_contamination` doesn't call contaminated, with all their columns."""
-    contaminated = find_contamination(docs, benchmark, overlap).where("contaminated")
-    return match_keys(docs, row_key(), contaminated.select("row_key").distinct(), "left_anti")
+    """The rows that :func:`find_contamination` doesn't call contaminated, with all their columns.
+
+    Only the rows whose seeds could reach the limit take part in a join.
+    """
+    index = _index(benchmark, overlap)
+    suspects, clean = split_off(docs, _may_be_contaminated(index))
+    contaminated = _match(suspects, index).where("contaminated").select("row_key").distinct()
+    return match_keys(suspects, row_key(), contaminated, "left_anti").union(clean)

@@ -33,16 +33,19 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def broadcast_if_few(rows: DataFrame, n_entries: int) -> DataFrame:
-    """Mark ``rows`` for broadcast if its counted fixed-width entries are few; otherwise the join shuffles."""
-    return F.broadcast(rows) if n_entries <= MAX_BROADCAST_ROWS else rows
+def split_off(rows: DataFrame, is_rare: Column) -> tuple[DataFrame, DataFrame]:
+    """The few rows that need more work, stored, and all others, which can then bypass every shuffle."""
+    return materialise(rows.where(is_rare)), rows.where(~is_rare)
 
 
 def match_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    """The ``left_semi`` or ``left_anti`` join of wide ``rows`` with a single fixed-width column of ``keys``."""
+    """The ``left_semi`` or ``left_anti`` join of wide ``rows`` with a single fixed-width column of ``keys``.
+
+    The keys are counted, and broadcast if they are few. Otherwise the join shuffles.
+    """
     name = spare_name()
     keys = materialise(keys.toDF(name))
-    return rows.join(broadcast_if_few(keys, keys.count()), key == F.col(name), how)
+    return rows.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys, key == F.col(name), how)
 
 
 def total_before(weight: Column | str, group: list[str], order: list[str | Column]) -> Column:

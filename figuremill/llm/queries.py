@@ -20,6 +20,8 @@ from figuremill.sources.tables import table_path
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 1
+# Each document counts as a repository that its source owns.
+REPOSITORY, OWNER = "doc_id", "source"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,16 +112,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_documents(spark, data_dir))
 
 
-def secret_findings(docs: DataFrame) -> DataFrame:
-    """The candidate credentials of documents, each document being a repository that its source owns."""
-    return find_secrets(docs, repository="doc_id", owner="source")
-
-
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported credentials of each document; the base columns cover those that are reported in any case."""
     docs, base_kinds = read_documents(spark, data_dir), ["assign", "access", "hex"]
     span = F.struct("start", "rule_no", "kind", "verdict", F.concat_ws(":", "kind", "start", "end").alias("label"))
-    reported = secret_findings(docs).where("reported").groupBy("doc_id").agg(F.collect_list(span).alias("found"))
+    findings = find_secrets(docs, REPOSITORY, OWNER)
+    reported = findings.where("reported").groupBy("doc_id").agg(F.collect_list(span).alias("found"))
     found = F.array_sort(F.coalesce("found", F.array()))
 
     def having(field: str, *values: str) -> Column:

@@ -2,7 +2,7 @@
 
 A key from a manual is pasted by many unrelated owners, while a real one stays with the owner who leaked
 it, in however many of their repositories. So candidates are counted by owner and repository over all
-documents. Only their SHA-256 digests are shuffled or stored, never the values.
+documents. The findings carry SHA-256 digests, never the values.
 """
 
 import math
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from figuremill.llm.frames import broadcast_if_few, row_key, spare_name
+from figuremill.llm.frames import row_key, spare_name, split_off
 from figuremill.llm.texts import per_text, whole_text
 from figuremill.operators.skew import join_summary
 from figuremill.sources.scratch import materialise
@@ -39,6 +39,13 @@ class Rule(NamedTuple):
     certain: bool = False
 
 
+class Spread(NamedTuple):
+    """A value counts as widely copied from this many owners and this many repositories on."""
+
+    n_owners: int = 3
+    n_repositories: int = 5
+
+
 RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?""", "", "A-Za-z0-9+/_.=-", 6, True),
     Rule("access", "", "AKIA", "A-Z0-9", 16, True),
@@ -69,13 +76,14 @@ def _candidates(text: str, rules: Sequence[Rule]) -> Iterator[tuple]:
                 yield rule_no, rule.kind, match.start(), *match.span("value"), digest, _looks_live(match["value"])
 
 
+def _may_hold_any(texts: pa.Array, rules: Sequence[Rule]) -> pa.Array:
+    """One linear-time search over a block, which spares the great majority of texts any further look."""
+    patterns = (f"{rule.context}(?:{rule.prefix})[{rule.characters}]{{{rule.min_run}}}" for rule in rules)
+    return pc.match_substring_regex(texts, "|".join(patterns))
+
+
 def find_secrets(
-    docs: DataFrame,
-    repository: str,
-    owner: str,
-    rules: Sequence[Rule] = RULES,
-    example_owners: int = 3,
-    example_repositories: int = 5,
+    docs: DataFrame, repository: str, owner: str, rules: Sequence[Rule] = RULES, spread: Spread = Spread()
 ) -> DataFrame:
     """One row per candidate credential; ``repository`` and ``owner`` name the columns that say whose a text is.
 
@@ -83,7 +91,7 @@ def find_secrets(
     ``end`` in code points, the value's ``digest``, its ``n_repositories`` and ``n_owners`` in the corpus,
     whether it is ``reported`` (see :class:`Rule`), and a ``verdict``:
 
-    - ``example``: at least ``example_owners`` owners have it, in at least ``example_repositories``;
+    - ``example``: it has reached the ``spread`` of a widely copied value;
     - ``placeholder``: it is too uniform to be a key, or says that it is none;
     - ``live``: any other.
 
@@ -91,12 +99,10 @@ def find_secrets(
     repositories one repository. Rows with the same id, null or not, and the same text give their candidates
     once. Other columns are ignored, and no rows give no rows.
     """
-    # One linear-time search over a block spares the great majority of texts any further look.
-    any_rule = "|".join(f"{rule.context}(?:{rule.prefix})[{rule.characters}]{{{rule.min_run}}}" for rule in rules)
 
     def find(texts: pa.Array) -> list:
         found = [()] * len(texts)
-        for row in np.flatnonzero(pc.match_substring_regex(texts, any_rule)):
+        for row in np.flatnonzero(_may_hold_any(texts, rules)):
             found[row] = list(_candidates(texts[row].as_py(), rules))
         return [found]
 
@@ -108,7 +114,7 @@ def find_secrets(
     # Each step sums within tasks before it shuffles, so a value or an owner may be in any share of the rows.
     per_owner = candidates.select("digest", "owner", "repository").distinct().groupBy("digest", "owner").count()
     holders = per_owner.groupBy("digest").agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
-    widely_copied = (F.col("n_owners") >= example_owners) & (F.col("n_repositories") >= example_repositories)
+    widely_copied = (F.col("n_owners") >= spread.n_owners) & (F.col("n_repositories") >= spread.n_repositories)
     verdict = F.when(widely_copied, "example").when(F.col("looks_live"), "live").otherwise("placeholder")
     certain = F.col("rule_no").isin([rule_no for rule_no, rule in enumerate(rules) if rule.certain])
     return (
@@ -128,10 +134,13 @@ def _mask(text: str, spans: list[dict]) -> str:
     return "".join(parts) + text[done:]
 
 
-def redact_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """``docs`` with the values of its reported ``findings`` masked: ``<SECRET>`` if live, else ``<EXAMPLE>``.
+def redact_secrets(
+    docs: DataFrame, repository: str, owner: str, rules: Sequence[Rule] = RULES, spread: Spread = Spread()
+) -> DataFrame:
+    """``docs`` with the values that :func:`find_secrets` reports masked: ``<SECRET>`` if live, else ``<EXAMPLE>``.
 
     Values that overlap become one mask. Every row stays, and all other texts and columns are as they were.
+    Only the rows with a candidate take part in a join.
     """
 
     @F.arrow_udf("string")
@@ -139,10 +148,10 @@ def redact_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
         rows = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
         return pa.array([found and _mask(text, found) for text, found in rows], pa.string())
 
+    suspects, clean = split_off(docs, per_text(lambda texts: [_may_hold_any(texts, rules)], "found boolean")["found"])
+    reported = find_secrets(suspects, repository, owner, rules, spread).where("reported")
     key, spans = spare_name(), spare_name()
     span = F.struct("value_start", (F.col("verdict") != "live").alias("harmless"), "end")
-    reported = materialise(findings.where("reported").select(F.col("row_key").alias(key), span.alias(spans)))
-    per_row = reported.groupBy(key).agg(F.array_sort(F.collect_list(spans)).alias(spans))
-    joined = docs.join(broadcast_if_few(per_row, reported.count()), row_key() == F.col(key), "left")
-    affected_text = F.when(F.isnotnull(spans), whole_text())
-    return joined.withColumn("text", F.coalesce(masked(affected_text, spans), "text")).drop(key, spans)
+    per_row = reported.groupBy(F.col("row_key").alias(key)).agg(F.array_sort(F.collect_list(span)).alias(spans))
+    joined = suspects.join(materialise(per_row), row_key() == F.col(key), "left")
+    return joined.withColumn("text", F.coalesce(masked(whole_text(), spans), "text")).drop(key, spans).union(clean)

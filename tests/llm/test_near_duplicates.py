@@ -29,7 +29,7 @@ def borderline_texts():
 
 @pytest.fixture
 def compared(monkeypatch):
-    """The number of distinct pairs that each round of comparisons is given."""
+    """The number of distinct pairs that each step of comparisons is given."""
     counts, confirm = [], near_duplicates._confirm
 
     def counting(pairs, *arguments):

@@ -59,6 +59,6 @@ def test_masks_replace_just_the_values(spark):
         None: None,
     }
     docs = frame(spark, SCHEMA, [(doc_id, text, "app", "one") for text in cases for doc_id in (1, 1, None)])
-    masked = redact_secrets(docs, find_secrets(docs, "project", "team"))
+    masked = redact_secrets(docs, "project", "team")
     assert_same_rows(masked, [(doc_id, text, "app", "one") for text in cases.values() for doc_id in (1, 1, None)])
     assert find_secrets(masked, "project", "team").isEmpty()
