@@ -11,7 +11,7 @@ from figuremill.llm.decontamination import drop_contaminated
 from figuremill.llm.frames import spare_name
 from figuremill.llm.language import keep_identified, learn_profiles
 from figuremill.llm.near_duplicates import drop_near_duplicates
-from figuremill.llm.queries import packing_manifest, read_benchmark, read_documents, secret_findings
+from figuremill.llm.queries import OWNER, REPOSITORY, packing_manifest, read_benchmark, read_documents
 from figuremill.llm.secret_scan import redact_secrets
 from figuremill.sources.scratch import materialise
 
@@ -34,7 +34,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every reported credential. All documents stay, and ``n_chars`` changes as much as their length."""
     before = spare_name()
-    masked = redact_secrets(docs.withColumn(before, F.length("text")), secret_findings(docs))
+    masked = redact_secrets(docs.withColumn(before, F.length("text")), REPOSITORY, OWNER)
     return masked.withColumn("n_chars", F.col("n_chars") + F.zeroifnull(F.length("text") - F.col(before))).drop(before)
 
 
