@@ -19,19 +19,19 @@ CLAIM_FIELDS = ("canonical_metric", "period", "reported_label", "value_raw")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _record_type(leaf: str) -> str:
-    """The shape of a record. ``misfit`` is set by the parser if a list or object has another type."""
+def _record_type(leaf: str, extra: str) -> str:
+    """The shape of a record, with one ``extra`` field that tells how parsing went."""
 
     def fields(*names: str) -> str:
         return ", ".join(f"{name} {leaf}" for name in names)
 
     claims = f"array<struct<{fields(*CLAIM_FIELDS, 'notes')}>>"
     companies = f"array<struct<{fields(*COMPANY_FIELDS)}, metrics {claims}>>"
-    return f"struct<companies {companies}, {fields(*NOTE_TYPES)}, misfit string>"
+    return f"struct<companies {companies}, {fields(*NOTE_TYPES)}, {extra} string>"
 
 
-def _is_one_json_object(text: Column) -> Column:
-    """Whether ``text`` is a well-formed JSON object and nothing more.
+def _sole_object(text: Column, shape: str) -> Column:
+    """``text`` parsed as ``shape``, which has a field ``seal``; null unless it is one JSON object and nothing more.
 
     Spark's parser stops after the first value and overlooks what follows. So the text is read as the
     first element of a list, whose second element, a seal made from the text, must then be reached.
@@ -39,8 +39,8 @@ def _is_one_json_object(text: Column) -> Column:
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     return let(
-        F.from_json(sealed, "array<struct<seal string>>", _STRICT_JSON),
-        lambda values: F.get(values, 0).isNotNull() & F.get(values, 1)["seal"].eqNullSafe(seal),
+        F.from_json(sealed, f"array<{shape}>", _STRICT_JSON),
+        lambda values: F.when(F.get(values, 1)["seal"] == seal, F.get(values, 0)),
     )
 
 
@@ -68,7 +68,7 @@ def _has_shape(record: Column) -> Column:
 
 def _names_unknown_metric(record: Column) -> Column:
     claims = F.flatten(record["companies"]["metrics"])
-    return F.exists(claims, lambda claim: ~claim["canonical_metric"].cast("string").isin(*METRICS))
+    return F.exists(claims, lambda claim: ~claim["canonical_metric"].isin(*METRICS))
 
 
 @cache
@@ -82,17 +82,16 @@ def _checked_record() -> Column:
     text = F.col("record_json")
 
     def verdict(parsed: Column) -> Column:
-        status = (
-            F.when(~_is_one_json_object(text), MALFORMED)
-            .when(~_has_shape(parsed), BAD_SHAPE)
-            .when(_names_unknown_metric(parsed), UNKNOWN_METRIC)
-            .otherwise(OK)
-        )
-        content = F.from_json(text, _record_type("string"))
-        return let(status, lambda found: F.struct(found.alias("status"), F.when(found == OK, content).alias("record")))
-
-    parsed = F.from_json(text, _record_type("variant"), _STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"})
-    return F.transform(F.array(parsed), verdict)
+        def of_content(content: Column) -> Column:
+            fault = F.when(_sole_object(text, "struct<seal string>").isNull(), MALFORMED).otherwise(BAD_SHAPE)
+            status = F.when(content.isNull(), fault).when(_names_unknown_metric(content), UNKNOWN_METRIC).otherwise(OK)
+            return let(status, lambda it: F.struct(it.alias("status"), F.when(it == OK, content).alias("record")))
+
+        return let(F.when(_has_shape(parsed), _sole_object(text, _record_type("string", "seal"))), of_content)
+
+    # The parser sets the misfit field if the text is broken, or a list or object has another type.
+    options = _STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"}
+    return F.transform(F.array(F.from_json(text, _record_type("variant", "misfit"), options)), verdict)
 
 
 def check_records(records: DataFrame) -> DataFrame:
