@@ -63,15 +63,15 @@ def _sets_overlap(likeness: Likeness, text_a: str, text_b: str) -> Column:
 def _confirm(pairs: DataFrame, contenders: DataFrame, likeness: Likeness) -> DataFrame:
     """Those of the pairs of nodes ``a`` and ``b`` that are linked. Texts travel only for the likely ones."""
 
-    def attach(rows: DataFrame, value: Column) -> DataFrame:
-        for side in "ab":
-            rows = rows.join(contenders.select(F.col("node").alias(side), value.alias(f"of_{side}")), side)
-        return rows
+    def attach(rows: DataFrame, values: DataFrame) -> DataFrame:
+        return rows.join(values.toDF("a", "of_a"), "a").join(values.toDF("b", "of_b"), "b")
 
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    sketched = attach(pairs, F.struct("registers", "n_shingles"))
+    sketched = attach(pairs, contenders.select("node", F.struct("registers", "n_shingles")))
     likely = sketched.where(may_reach(likeness.percent / 100, F.col("of_a"), F.col("of_b"))).select("a", "b")
-    return attach(likely, F.col("text")).where(_sets_overlap(likeness, "of_a", "of_b")).select("a", "b")
+    # Near copies compress so well that the planner might take their texts for small enough to broadcast.
+    texts = contenders.select("node", "text").hint("merge")
+    return attach(likely, texts).where(_sets_overlap(likeness, "of_a", "of_b")).select("a", "b")
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 2**20
+BATCH_BYTES = 8_000_000
 SPACE = ord(" ")
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,8 +50,14 @@ def byte_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers that share the application's disk import this package from where it was loaded."""
+    """Keep Python workers small, wherever the session hasn't made a choice of its own.
+
+    They get texts in batches of even bytes, and Arrow shares the allocator of numpy and the tokenizers instead
+    of holding a reserve beside theirs. Workers on the application's machine also learn where this package lies.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(BATCH_BYTES)))
     environment, home = spark.sparkContext.environment, str(Path(__file__).parents[2])
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     paths = environment.get("PYTHONPATH", home).split(os.pathsep)
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, home]))
 
@@ -66,7 +74,9 @@ def per_text(kernel: Callable[[pa.Array], Sequence], fields: str, block_bytes: i
 
     @F.arrow_udf(schema)
     def read_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([as_struct(kernel(block)) for block in byte_blocks(texts, block_bytes)])
+        result = pa.concat_arrays([as_struct(kernel(block)) for block in byte_blocks(texts, block_bytes)])
+        pa.default_memory_pool().release_unused()
+        return result
 
     # The mark keeps the optimiser from copying the call into filters, which would read each text twice.
     return read_texts.asNondeterministic()(whole_text())
