@@ -126,8 +126,8 @@ def assign_shards(
         F.col("doc_id").alias("node"), F.zeroifnull("size").cast("long").alias("size"), F.struct("*").alias("item")
     )
     both_ways = "inline(array(struct(a AS node, b AS neighbour), struct(b AS node, a AS neighbour)))"
-    arcs = links.where("a != b").selectExpr(both_ways).join(rows, "node", "left_semi")
-    arcs = materialise(arcs.join(rows.selectExpr("node AS neighbour"), "neighbour", "left_semi").distinct())
+    arcs = links.where("a != b").selectExpr(both_ways).distinct().join(rows, "node", "left_semi")
+    arcs = materialise(arcs.join(rows.selectExpr("node AS neighbour"), "neighbour", "left_semi"))
     linked = rows.join(arcs.select("node").distinct(), "node").groupBy("node").agg(F.sum("size").alias("size"))
     linked = materialise(linked)
     total, linked_total = (part.agg(F.zeroifnull(F.sum("size"))).first()[0] for part in (rows, linked))
