@@ -23,10 +23,10 @@ from figuremill.llm.texts import CASED_WORDS, SPACE, Words, bounds_of, byte_bloc
 
 ENCODING_BLOCK_BYTES = 2**22
 _LIBRARY_BATCH_BYTES = 2**12
-_MAX_REMEMBERED_BYTES = 2**24
+_MAX_REMEMBERED_BYTES = 2**25
 _ID_LISTS = pa.list_(pa.uint32())
 # A way of cutting is used only if it leaves the ids of this text as they are.
-_PROBE = " It's one of the  best,\tin 2024 : naïve ́ words  and\r\n\n 数字 12 345 (a) . New York\n"
+_PROBE = " It's one of the  best,\tin 2024 : naïve \u0301 words  and\r\n\n 数字 12 345 (a) . New York, U.S. etc.\n"
 
 
 def _cut_at_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -35,6 +35,17 @@ def _cut_at_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.strings(), words.bounds
 
 
+def _cut_off_stops(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """For those of them that also part an ASCII letter from the comma or full stop that ends its word."""
+    words = Words(texts, CASED_WORDS)
+    data, ends = np.frombuffer(words.data.lower(), np.uint8), words.starts + words.lengths
+    letter, mark = data[ends - 2], data[ends - 1]
+    stopped = np.flatnonzero((letter >= ord("a")) & (letter <= ord("z")) & ((mark == ord(",")) | (mark == ord("."))))
+    cuts = bounds_of(words.lengths)
+    segments = slices_of(words.data.translate(None, b" "), np.insert(cuts, stopped + 1, cuts[stopped + 1] - 1))
+    return segments.view(pa.string()), words.bounds + np.searchsorted(stopped, words.bounds)
+
+
 def _cut_at_lone_spaces(texts: pa.Array, keep_space: bool) -> tuple[pa.Array, np.ndarray]:
     """Cut where one space stands between two visible ASCII characters of the same text."""
     data = np.frombuffer(b"".join(utf8(texts)), np.uint8)
@@ -63,6 +74,11 @@ def _leave_whole(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return texts.cast(pa.string()), np.arange(len(texts) + 1)
 
 
+# From the finest way of cutting to the coarsest.
+_WORD_CUTS = (_cut_off_stops, _cut_at_white_space)
+_CUTS = (*_WORD_CUTS, _cut_before_spaces, _cut_out_spaces)
+
+
 class Encoder:
     """Encodes blocks of texts without special tokens, truncation or padding.
 
@@ -107,13 +123,13 @@ class Encoder:
 
     @cached_property
     def _encode(self) -> Callable[[list[str]], pa.Array]:
-        return self._word_encoder() if self._is_json and self.cut is _cut_at_white_space else self._text_encoder()
+        return self._word_encoder() if self._is_json and self.cut in _WORD_CUTS else self._text_encoder()
 
     @cached_property
     def cut(self) -> Callable[[pa.Array], tuple[pa.Array, np.ndarray]]:
         """Gives the segments of a block of texts, and the bounds between the texts."""
         encode = self._text_encoder()
-        for cut in (_cut_at_white_space, _cut_before_spaces, _cut_out_spaces):
+        for cut in _CUTS:
             if encode(cut(pa.array([_PROBE]))[0].to_pylist()).values == encode([_PROBE]).values:
                 return cut
         return _leave_whole

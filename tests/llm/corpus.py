@@ -25,9 +25,9 @@ ODD_TEXTS = [
     "a b c d",
     "a b c d e",
     "a a a a a a a a a a a a",
-    "no break wide\u0085next\x1cunit\x00zero",
-    "İstanbul ǅ ẞ ΟΔΟΣ K ſ É é é ́x",
-    "数据 处理 🙂🙂 👩‍👩‍👧",
+    "no\u00a0break\u2003wide\u0085next\x1cunit\x00zero",
+    "İstanbul ǅ ẞ ΟΔΟΣ \u212a ſ É é e\u0301 \u0301x",
+    "数据 处理 🙂🙂 👩\u200d👩\u200d👧",
     "it's <|endoftext|> and<|startoftext|>so <|ENDOFTEXT|> 're",
     "same line\nsame line\r\nsame line\n \n \nSame line\nsame line",
     "z" * 5000,

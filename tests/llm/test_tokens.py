@@ -14,7 +14,7 @@ from figuremill.llm.texts import byte_blocks
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
-PARTS = [*" \n\t\r\x0b\x1c\x00\xa0 ́ΣİéaB7.'▁", " ", " ", "'s", "<|endoftext|>", "<s>", "the", "数"]
+PARTS = [*" \n\t\r\x0b\x1c\x00\xa0 \u0301ΣİéaB7.,'▁", " ", " ", "'s", "<|endoftext|>", "<s>", "the", "数"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.text(), min_size=1, max_size=8)
 
 
