@@ -6,6 +6,7 @@ travels as a seed: with the few words around it that make up the windows which c
 by fingerprint and then extended to those windows, word for word, so no document is ever shuffled.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,14 +16,26 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from figuremill.llm.frames import match_keys, numbered, row_key, split_off, with_fields
-from figuremill.llm.texts import PLAIN_WORDS, Words, bounds_of, lists_of, per_text, places_within
+from figuremill.llm.frames import match_keys, row_key, split_off
+from figuremill.llm.texts import (
+    PLAIN_WORDS,
+    PORTION_ROWS,
+    Words,
+    bounds_of,
+    lists_of,
+    per_finding,
+    per_text,
+    places_within,
+)
 from figuremill.operators.skew import join_summary
 from figuremill.sources.scratch import materialise
 
 # The sieve takes 16 MB at most. A fuller one lets more seeds reach the join, and changes no result.
 MAX_SIEVE_BITS = 2**27
-_SEEDS = "seeds array<struct<fingerprint long, width long, first_word long, words array<string>>>"
+_SEED = "fingerprint long, width long, first_word long, words array<string>"
+
+# Fingerprints, the first and the last window that chose each, and the windows' width.
+_Choices = tuple[np.ndarray, np.ndarray, np.ndarray, int]
 
 
 @dataclass(frozen=True)
@@ -62,49 +75,43 @@ def winnow(words: Words, windows: np.ndarray, width: int, gram_words: int) -> tu
     return least[first].view(np.int64), first, last
 
 
-def _as_seeds(words: Words, found: list[tuple[np.ndarray, ...]]) -> pa.Array:
-    """A list of seeds per text, from columns of fingerprint, first window, last window and width."""
-    table = np.concatenate([np.empty((4, 0), np.int64), *map(np.array, found)], axis=1)
-    fingerprints, first, last, widths = table[:, np.argsort(table[1], kind="stable")]
-    lengths = last - first + widths
-    around = lists_of(words.strings().take(np.repeat(first, lengths) + places_within(lengths)), bounds_of(lengths))
-    text_starts = words.bounds[np.searchsorted(words.bounds, first, "right") - 1]
-    names = ["fingerprint", "width", "first_word", "words"]
-    seeds = pa.StructArray.from_arrays([fingerprints, widths, first - text_starts, around], names)
-    return lists_of(seeds, np.searchsorted(first, words.bounds))
-
+def _as_seeds(words: Words, chosen: Iterator[_Choices]) -> Iterator[list]:
+    """Portions of seeds: the numbers of their texts, then their fields."""
+    strings = words.strings()
+    for *columns, width in chosen:
+        for skipped in range(0, len(columns[0]), PORTION_ROWS):
+            fingerprints, first, last = (column[skipped : skipped + PORTION_ROWS] for column in columns)
+            lengths, owners = last - first + width, words.owners[first]
+            around = lists_of(strings.take(np.repeat(first, lengths) + places_within(lengths)), bounds_of(lengths))
+            yield [owners, fingerprints, np.full_like(first, width), first - words.bounds[owners], around]
 
-def _item_seeds(overlap: Overlap) -> Column:
-    def find(texts: pa.Array) -> list:
-        words, found = Words(texts, PLAIN_WORDS), []
-        widths = np.minimum(words.counts, overlap.window_words)[words.owners]
-        for width in np.unique(widths):
-            windows = np.flatnonzero((widths == width) & (words.remaining >= width))
-            fingerprints, first, last = winnow(words, windows, width, overlap.gram_words)
-            found.append((fingerprints, first, last, np.full_like(first, width)))
-        return [_as_seeds(words, found)]
 
-    return per_text(find, _SEEDS)
+def _item_choices(words: Words, overlap: Overlap) -> Iterator[_Choices]:
+    widths = np.minimum(words.counts, overlap.window_words)[words.owners]
+    for width in np.unique(widths):
+        windows = np.flatnonzero((widths == width) & (words.remaining >= width))
+        yield *winnow(words, windows, width, overlap.gram_words), width
 
 
-def _sifted(words: Words, widths: list[int], gram_words: int, sieve: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """The fingerprints of documents that pass the sieve, in the columns that :func:`_as_seeds` takes."""
-    found = []
+def _sifted(words: Words, widths: list[int], gram_words: int, sieve: np.ndarray) -> Iterator[_Choices]:
+    """Those fingerprints of documents that pass the sieve."""
     for width in widths:
         fingerprints, first, last = winnow(words, np.flatnonzero(words.remaining >= width), width, gram_words)
         passed = np.flatnonzero((sieve[(fingerprints >> 6) & (len(sieve) - 1)] >> (fingerprints & 63)) & 1)
-        found.append((fingerprints[passed], first[passed], last[passed], np.full_like(passed, width)))
-    return found
+        yield fingerprints[passed], first[passed], last[passed], width
 
 
-def _document_seeds(index: _Index) -> Column:
+def _scan(docs: DataFrame, index: _Index) -> DataFrame:
+    """By ``row_key``, one row with each text's ``n_words``, and one without for each of its seeds."""
     overlap, _, widths, sieve = index
 
-    def find(texts: pa.Array) -> list:
+    def find(texts: pa.Array) -> Iterator[list]:
         words = Words(texts, PLAIN_WORDS)
-        return [words.counts, _as_seeds(words, _sifted(words, widths, overlap.gram_words, sieve.value))]
+        yield [np.arange(len(texts)), *[[None] * len(texts)] * 4, words.counts]
+        for seeds in _as_seeds(words, _sifted(words, widths, overlap.gram_words, sieve.value)):
+            yield [*seeds, [None] * len(seeds[0])]
 
-    return per_text(find, f"n_words long, {_SEEDS}")
+    return per_finding(docs.select(row_key().alias("row_key"), "text"), find, f"{_SEED}, n_words long")
 
 
 def _may_be_contaminated(index: _Index) -> Column:
@@ -130,8 +137,11 @@ def _sieve(seeds: DataFrame, n_seeds: int) -> np.ndarray:
 
 
 def _index(benchmark: DataFrame, overlap: Overlap) -> _Index:
-    items = benchmark.select(F.col("item_id").cast("string"), _item_seeds(overlap).alias("found"))
-    seeds = materialise(items.select("item_id", F.inline("found.seeds")))
+    def find(texts: pa.Array) -> Iterator[list]:
+        words = Words(texts, PLAIN_WORDS)
+        return _as_seeds(words, _item_choices(words, overlap))
+
+    seeds = materialise(per_finding(benchmark.select(F.col("item_id").cast("string"), "text"), find, _SEED))
     per_width = dict(seeds.groupBy("width").count().collect())
     sieve = benchmark.sparkSession.sparkContext.broadcast(_sieve(seeds, sum(per_width.values())))
     return _Index(overlap, seeds, sorted(per_width), sieve)
@@ -145,40 +155,38 @@ def _extend(seeds: DataFrame) -> DataFrame:
 
 
 def _merged_spans(hits: DataFrame) -> DataFrame:
-    """Per ``row_no``, the ``spans`` that overlapping or adjacent windows cover."""
-    in_order = Window.partitionBy("row_no").orderBy("start", "end")
+    """Per ``row_key``, the ``spans`` that overlapping or adjacent windows cover."""
+    in_order = Window.partitionBy("row_key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         hits.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
         .withColumn("span_no", F.count_if("opens").over(in_order))
-        .groupBy("row_no", "span_no")
+        .groupBy("row_key", "span_no")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-        .groupBy("row_no")
+        .groupBy("row_key")
         .agg(F.array_sort(F.collect_list("span")).alias("spans"))
     )
 
 
 def _match(docs: DataFrame, index: _Index) -> DataFrame:
-    rows = docs.select("doc_id", "text", row_key().alias("row_key"))
-    rows = numbered(with_fields(rows, _document_seeds(index)).drop("text"))
-    fingerprints = index.seeds.select("fingerprint").distinct()
-    seeds = join_summary(rows.select("row_no", F.inline("seeds")), fingerprints, "fingerprint")
+    scanned = materialise(_scan(docs, index))
+    rows = scanned.where(F.isnotnull("n_words")).select("row_key.doc_id", "row_key", "n_words")
+    seeds = join_summary(scanned, index.seeds.select("fingerprint").distinct(), "fingerprint")
 
     # Items that share a passage are only listed per document, not once more for each place in it.
     item_windows = _extend(index.seeds).select("passage", "item_id").distinct()
     hits = join_summary(_extend(seeds), item_windows.select("passage").distinct(), "passage")
-    hits = materialise(hits.select("row_no", "passage", "start", "end"))
-    sources = hits.select("row_no", "passage").distinct().join(item_windows, "passage")
-    item_ids = sources.groupBy("row_no").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+    hits = materialise(hits.select("row_key", "passage", "start", "end").distinct())
+    sources = hits.select("row_key", "passage").distinct().join(item_windows, "passage")
+    item_ids = sources.groupBy("row_key").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
 
     n_hit = F.col("n_hit")
     return (
-        rows.join(_merged_spans(hits), "row_no", "left")
-        .join(item_ids, "row_no", "left")
+        rows.join(_merged_spans(hits), "row_key", "left")
+        .join(item_ids, "row_key", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
         .withColumn("n_hit", F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)"))
         .withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= index.overlap.percent * F.col("n_words")))
-        .drop("row_no", "seeds")
     )
 
 

@@ -5,6 +5,7 @@ it, in however many of their repositories. So candidates are counted by owner an
 documents. The findings carry SHA-256 digests, never the values.
 """
 
+import itertools
 import math
 import re
 from collections import Counter
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from figuremill.llm.frames import row_key, spare_name, split_off
-from figuremill.llm.texts import per_text, whole_text
+from figuremill.llm.texts import PORTION_ROWS, per_finding, per_text, whole_text
 from figuremill.operators.skew import join_summary
 from figuremill.sources.scratch import materialise
 
@@ -100,16 +101,14 @@ def find_secrets(
     once. Other columns are ignored, and no rows give no rows.
     """
 
-    def find(texts: pa.Array) -> list:
-        found = [()] * len(texts)
-        for row in np.flatnonzero(_may_hold_any(texts, rules)):
-            found[row] = list(_candidates(texts[row].as_py(), rules))
-        return [found]
+    def find(texts: pa.Array) -> Iterator[list]:
+        suspects = np.flatnonzero(_may_hold_any(texts, rules))
+        found = ((number, *one) for number in suspects for one in _candidates(texts[number].as_py(), rules))
+        return (list(zip(*portion, strict=True)) for portion in itertools.batched(found, PORTION_ROWS))
 
     whose = [F.col(repository).alias("repository"), F.col(owner).alias("owner")]
-    found = per_text(find, f"candidates array<struct<{_CANDIDATE}>>")
-    scanned = docs.select("doc_id", row_key().alias("row_key"), *whose, found.alias("found"))
-    candidates = materialise(scanned.select("*", F.inline("found.candidates")).drop("found"))
+    rows = docs.select("doc_id", row_key().alias("row_key"), *whose, "text")
+    candidates = materialise(per_finding(rows, find, _CANDIDATE))
 
     # Each step sums within tasks before it shuffles, so a value or an owner may be in any share of the rows.
     per_owner = candidates.select("digest", "owner", "repository").distinct().groupBy("digest", "owner").count()

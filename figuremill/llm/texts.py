@@ -5,20 +5,21 @@ or of its longest text, and not the size of its partition.
 """
 
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 2**20
 BATCH_BYTES = 8_000_000
+PORTION_ROWS = 2**14
 SPACE = ord(" ")
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -62,15 +63,18 @@ def prepare_workers(spark: SparkSession) -> None:
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, home]))
 
 
+def _typed(columns: Sequence, schema: pa.Schema) -> list[pa.Array]:
+    return [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
+
+
 def per_text(kernel: Callable[[pa.Array], Sequence], fields: str, block_bytes: int = BLOCK_BYTES) -> Column:
     """A struct of ``fields`` for each row's text; ``kernel`` gives one column per field for a block of texts."""
     prepare_workers(SparkSession.active())
     schema = StructType.fromDDL(fields)
-    arrow_fields = list(to_arrow_type(schema))
+    arrow_schema = to_arrow_schema(schema)
 
     def as_struct(columns: Sequence) -> pa.Array:
-        typed = [pa.array(column, field.type) for column, field in zip(columns, arrow_fields, strict=True)]
-        return pa.StructArray.from_arrays(typed, fields=arrow_fields)
+        return pa.StructArray.from_arrays(_typed(columns, arrow_schema), fields=list(arrow_schema))
 
     @F.arrow_udf(schema)
     def read_texts(texts: pa.Array) -> pa.Array:
@@ -82,6 +86,29 @@ def per_text(kernel: Callable[[pa.Array], Sequence], fields: str, block_bytes: i
     return read_texts.asNondeterministic()(whole_text())
 
 
+def per_finding(rows: DataFrame, kernel: Callable[[pa.Array], Iterable[Sequence]], fields: str) -> DataFrame:
+    """A row of ``fields`` for each thing found in a text, after the columns that ``rows`` has beside ``text``.
+
+    For a block of texts, ``kernel`` yields portions: the numbers of the texts, then one column per field. So a
+    text with millions of findings never makes a large row.
+    """
+    prepare_workers(rows.sparkSession)
+    carried, added = rows.drop("text").schema, StructType.fromDDL(fields)
+    arrow_schema = to_arrow_schema(added)
+
+    def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            unread = batch.select(carried.names)
+            for block in byte_blocks(batch["text"]):
+                for owners, *columns in kernel(block):
+                    found = unread.take(pa.array(owners, pa.int64())).columns + _typed(columns, arrow_schema)
+                    yield pa.record_batch(found, carried.names + added.names)
+                unread = unread[len(block) :]
+            pa.default_memory_pool().release_unused()
+
+    return rows.withColumn("text", whole_text()).mapInArrow(read_texts, StructType([*carried, *added]).toNullable())
+
+
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive groups of the given sizes begin, followed by the end of the last."""
     bounds = np.zeros(len(counts) + 1, np.int64)

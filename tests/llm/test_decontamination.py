@@ -53,6 +53,11 @@ def test_spans_are_merged_and_a_twentieth_is_enough(spark):
     ]
 
 
+def test_a_long_text_that_is_one_hit_throughout_is_one_span(spark):
+    (row,) = find_contamination(documents(spark, ["a\n" * 100_000]), frame(spark, ITEMS, [(1, "a " * 20)])).collect()
+    assert (row.spans, row.n_hit, row.item_ids) == ([(0, 100_000)], 100_000, ["1"])
+
+
 @pytest.mark.parametrize("max_broadcast_rows", [0, 100])
 def test_only_the_contaminated_rows_of_a_repeated_or_missing_id_go(spark, monkeypatch, max_broadcast_rows):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", max_broadcast_rows)
