@@ -1,6 +1,6 @@
 """Counting the n-grams or words of a corpus, and adding up a weight for each of them per document."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,8 @@ from figuremill.llm.texts import byte_blocks, lists_of, per_text, prepare_worker
 
 # Gives the 64-bit keys of a block of texts, in the order of the texts, and the bounds between texts.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+# Gives them in any order and in any number of portions, which is enough for counting.
+KeyPortions = Callable[[pa.Array], Iterable[np.ndarray]]
 
 MAX_BROADCAST_KEYS = 2**20
 _MAX_PENDING_COUNTS = 2**20
@@ -32,17 +34,23 @@ class KeyWeights(NamedTuple):
         return [name for name in self.table.columns if name not in ("key", "uses")]
 
 
-def _partial_counts(texts: pa.Array, keys_of: KeysOf) -> Iterator[pa.Table]:
-    pending, texts_left = [], len(texts)
+def _summed(counts: list[pa.Table]) -> pa.Table:
+    return pa.concat_tables(counts).group_by("key", use_threads=False).aggregate([("n", "sum")])
+
+
+def _partial_counts(texts: pa.Array, keys_of: KeyPortions) -> Iterator[pa.Table]:
+    pending = []
     for block in byte_blocks(texts, _KEY_BLOCK_BYTES):
-        pending.append(pa.table(list(np.unique(keys_of(block)[0], return_counts=True)), ["key", "n"]))
-        texts_left -= len(block)
-        if not texts_left or sum(map(len, pending)) > _MAX_PENDING_COUNTS:
-            yield pa.concat_tables(pending).group_by("key", use_threads=False).aggregate([("n", "sum")])
-            pending = []
+        for keys in keys_of(block):
+            pending.append(pa.table(list(np.unique(keys, return_counts=True)), ["key", "n"]))
+            if sum(map(len, pending)) > _MAX_PENDING_COUNTS:
+                yield _summed(pending)
+                pending = []
+    if pending:
+        yield _summed(pending)
 
 
-def partial_counts(docs: DataFrame, keys_of: KeysOf, label: Column) -> DataFrame:
+def partial_counts(docs: DataFrame, keys_of: KeyPortions, label: Column) -> DataFrame:
     """Rows of ``label``, ``key`` and ``n`` that sum to how often each key occurs in the texts of each label.
 
     Labels become strings, and rows whose label is null are left out.
@@ -62,7 +70,7 @@ def partial_counts(docs: DataFrame, keys_of: KeysOf, label: Column) -> DataFrame
 
 def training_counts(docs: DataFrame, keys_of: KeysOf, is_training: Column) -> DataFrame:
     """Every ``key`` of ``docs`` with its ``uses`` in all texts and its count ``n`` in the training texts."""
-    counts = partial_counts(docs, keys_of, F.coalesce(is_training, F.lit(False)))
+    counts = partial_counts(docs, lambda texts: [keys_of(texts)[0]], F.coalesce(is_training, F.lit(False)))
     trained = F.when(F.col("label").cast("boolean"), F.col("n")).otherwise(0)
     return counts.groupBy("key").agg(F.sum("n").alias("uses"), F.sum(trained).alias("n"))
 

@@ -5,7 +5,9 @@ language is the sum of how far each gram of its own profile is out of place in t
 """
 
 import functools
+import re
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +26,8 @@ UNDETERMINED = "und"
 MIN_SCORE = 0.25
 MAX_PROFILE_ENTRIES = 2_000_000
 _CODE_POINT_BITS = 21
+# No gram spans two words, so a long text is counted in parts that end with a word.
+_PART = re.compile(r"(?s).{1,131072}[^\W\d_]*")
 
 
 @dataclass(frozen=True)
@@ -71,9 +75,19 @@ def _grams(text: str) -> np.ndarray:
     return np.concatenate([codes[letter], pairs[letter[:-1] | letter[1:]], triples[letter[1:-1]]])
 
 
-def _grams_of_block(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    grams = [_grams(text) for text in texts.to_pylist()]
-    return np.concatenate(grams), bounds_of(np.array([len(part) for part in grams]))
+def _grams_of_block(texts: pa.Array) -> Iterator[np.ndarray]:
+    return map(_grams, _PART.findall(" ".join(texts.to_pylist())))
+
+
+def _gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of a text in ascending order, and how often each occurs."""
+
+    def add(one: tuple, other: tuple) -> tuple[np.ndarray, np.ndarray]:
+        grams, counts = map(np.concatenate, zip(one, other, strict=True))
+        distinct, slots = np.unique(grams, return_inverse=True)
+        return distinct, np.bincount(slots, counts)
+
+    return functools.reduce(add, (np.unique(_grams(part), return_counts=True) for part in _PART.findall(text or " ")))
 
 
 def learn_profiles(docs: DataFrame, size: int = 400) -> Profiles:
@@ -97,7 +111,7 @@ def learn_profiles(docs: DataFrame, size: int = 400) -> Profiles:
 
 
 def _identify(text: str, profiles: Profiles, min_score: float) -> tuple[str, float, bool]:
-    grams, counts = np.unique(_grams(text), return_counts=True)
+    grams, counts = _gram_counts(text)
     if not len(grams) or not profiles.languages:
         return UNDETERMINED, 0.0, len(grams) > 0
     scores = profiles.closeness(grams[np.argsort(-counts, kind="stable")[: profiles.size]])

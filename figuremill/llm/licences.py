@@ -56,12 +56,11 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     """The smoothed inverse document frequency of each word of ``vocabulary``, over all texts."""
     any_text = len(vocabulary)
 
-    def words_present(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def words_present(texts: pa.Array) -> list[np.ndarray]:
         words = Words(texts, PLAIN_WORDS)
         present = np.zeros((len(texts), any_text + 1), bool)
         present[words.owners, _word_numbers(words, vocabulary)] = present[:, any_text] = True
-        owners, numbers = np.nonzero(present)
-        return numbers, np.searchsorted(owners, np.arange(len(texts) + 1))
+        return [np.nonzero(present)[1]]
 
     n_texts = np.zeros(any_text + 1)
     for number, count in partial_counts(docs, words_present, F.lit("")).groupBy("key").sum("n").collect():
