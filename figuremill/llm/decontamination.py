@@ -159,7 +159,9 @@ def _merged_spans(hits: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("row_key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        hits.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
+        hits.select("row_key", "start", "end")
+        .distinct()
+        .withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
         .withColumn("span_no", F.count_if("opens").over(in_order))
         .groupBy("row_key", "span_no")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
@@ -176,7 +178,7 @@ def _match(docs: DataFrame, index: _Index) -> DataFrame:
     # Items that share a passage are only listed per document, not once more for each place in it.
     item_windows = _extend(index.seeds).select("passage", "item_id").distinct()
     hits = join_summary(_extend(seeds), item_windows.select("passage").distinct(), "passage")
-    hits = materialise(hits.select("row_key", "passage", "start", "end").distinct())
+    hits = materialise(hits.select("row_key", "passage", "start", "end"))
     sources = hits.select("row_key", "passage").distinct().join(item_windows, "passage")
     item_ids = sources.groupBy("row_key").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
 

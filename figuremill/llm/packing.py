@@ -44,6 +44,7 @@ def cut_pieces(docs: DataFrame, vocabulary_path: str, end_id: int, capacity: int
 
 
 def _lookup(spark: SparkSession, names: list[str], rows: list) -> DataFrame:
+    """A broadcast table of numbers. Its size follows the capacity and the number of widths, never the corpus."""
     columns = np.array(rows, np.int64).reshape(-1, len(names)).T
     return F.broadcast(spark.createDataFrame(pa.table(list(columns), names)))
 
