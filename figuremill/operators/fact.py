@@ -16,6 +16,7 @@ from figuremill.functions.filenames import source_type
 from figuremill.functions.periods import period_parts, stamp
 from figuremill.functions.values import value_unit
 from figuremill.schemas import FACT_KEY
+from figuremill.sources.scratch import materialise
 from figuremill.vocabulary import OWN_REPORT, PRIOR_COLUMN
 
 FACT_COLUMNS = (
@@ -140,12 +141,13 @@ def revise_facts(facts: DataFrame, observations: DataFrame) -> DataFrame:
 def touched_keys(observations: DataFrame, fact: DataFrame) -> DataFrame:
     """The keys with an observation newer than anything in ``fact``, and what a merge would do to each."""
     built_through = fact.agg(F.coalesce(F.max("max_loaded_at"), stamp(NEVER_BUILT))).scalar()
+    newer = observations.withColumn("built_through", built_through).where("loaded_at > built_through")
+    touched = materialise(newer.select(*FACT_KEY, "built_through").distinct())
+    # An aggregate straight after the join would keep a hot key from being split.
     counted = (
-        observations.withColumn("built_through", built_through)
+        materialise(observations.select(*FACT_KEY, "loaded_at").join(touched, FACT_KEY))
         .groupBy(*FACT_KEY, "built_through")
         .agg(F.count_if(F.col("loaded_at") > F.col("built_through")).alias("n_new"), F.count("*").alias("n_total"))
     )
     action = F.when(F.col("n_new") == F.col("n_total"), "insert").otherwise("replace")
-    return counted.where("n_new > 0").select(
-        *FACT_KEY, "n_new", "n_total", action.alias("merge_action"), "built_through"
-    )
+    return counted.select(*FACT_KEY, "n_new", "n_total", action.alias("merge_action"), "built_through")

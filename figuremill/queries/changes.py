@@ -25,7 +25,7 @@ def fact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each pending delivery does to the fact: new figures, changed values, added evidence."""
     inputs = Inputs(spark, data_dir)
     appended = rows_to_load(inputs["incoming_extractions"], inputs["raw_extractions"])
-    return history.change_log(inputs.fact(), observations_of(appended, inputs["entity_map"]))
+    return history.change_log(inputs.observations(), observations_of(appended, inputs["entity_map"]))
 
 
 def fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:

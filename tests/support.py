@@ -69,10 +69,10 @@ def rows_of(result):
     return [tuple(row) for row in result.collect()]
 
 
-def run_sql(data_dir, sql):
-    """The column names and rows that DuckDB gives for ``sql`` over the tables in ``data_dir``."""
+def run_sql(data_dir, sql, tables=INPUT_TABLES):
+    """The column names and rows that DuckDB gives for ``sql`` over the ``tables`` in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
