@@ -4,14 +4,13 @@ import struct
 import zlib
 from collections import defaultdict
 
-import duckdb
 import pytest
 from tokenizers import Tokenizer
 
 from figuremill.llm import queries, statements
 from tests.llm import brute_force
 from tests.llm.corpus import stored_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 
 def in_fold(doc_id, n_folds, fold):
@@ -105,12 +104,10 @@ def test_benchmark_overlap_equals_all_windows(spark, corpus_dir):
     ids=["near duplicates", "benchmark overlap"],
 )
 def test_query_equals_its_statement(spark, medium_dir, query, statement):
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            connection.read_parquet(f"{medium_dir}/{table}.parquet").create_view(table)
-        expected, result = connection.sql(statement), query(spark, medium_dir)
-        assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+    columns, expected = run_sql(medium_dir, statement, ["documents", "benchmark"])
+    result = query(spark, medium_dir)
+    assert result.columns == columns
+    assert_same_rows(result, expected)
 
 
 def test_word_counts_are_exact_and_overrule_compression(spark, corpus_dir):
