@@ -19,37 +19,49 @@ from figuremill.sources.scratch import materialise
 # A value as prose prints it, in any currency, and the letters that tables use for its scale words.
 _SCALE_LETTERS = {"thousand": "k", "million": "M", "billion": "B", "mn": "M", "bn": "B", "per ?cent": "%"}
 _UNIT = rf"(?: ?(?:%|(?:{'|'.join(_SCALE_LETTERS)}|bps|[MBkKx])\b))"
-_NUMBER = r"[-+−]?(?:[A-Z]{0,2}\p{Sc})?[-−]?\d++(?:,\d++)*+(?:\.\d++)?+"
+_NUMBER = r"[-+−]?(?:[A-Z]{0,2}\p{Sc}|[A-Z]{3} )?[-−]?\d++(?:,\d++)*+(?:\.\d++)?+"
 _VALUE = rf"(?:\({_NUMBER}{_UNIT}?+\)|{_NUMBER}{_UNIT}?+)(?!\w)"
 
 # The words that join a label and its value, or lead up to a value that its label follows.
-_VERBS = "stood at|stands at|was|were|is|are|reached|totall?ed|came to|came in at|amounted to|ended at|closed at"
+_VERBS = "was|were|is|are|reached|totall?ed|(?:came|amounted) to|(?:stood|stands|came in|ended|closed|remained|held) at"
 _MOVES = "rose|grew|increased|improved|climbed|fell|declined|decreased|dropped|narrowed|widened|moved|went"
+_CHANGE = rf"(?:{_MOVES}|(?:was|were|is|are) (?:up|down))(?: (?:from |by )?{_VALUE} (?:to|at)| to)"
 _CLOSING = "(?:ended|closed|finished) the (?:quarter|period) (?:with|at)"
-_LINK = rf": | (?:{_CLOSING}|{_VERBS}|(?:{_MOVES})(?: (?:from |by )?{_VALUE})? to|of(?! 20\d\d\b)) "
-_LEAD_UP = rf"\b(?:{_CLOSING}|(?:stood|stands?) at|employ(?:s|ed)?|ha(?:s|ve|d)) "
+_LINK = rf": | (?:{_CLOSING}|{_VERBS}|{_CHANGE}|of(?! 20\d\d\b)) "
+_LEAD_UP = rf"\b(?:{_CLOSING}|(?<=(?:ended|closed) Q[1-4] )(?:with|at)|(?:stood|stands?) at|employs?|ha(?:s|ve|d)) "
 _HEDGE = "(?:(?:now|about|around|approximately|roughly|some|nearly) )*+"
 
 # Both forms of statement capture the value and the rest of its clause, which may date it.
-_COMPARING = "compared|against|versus|vs|up|down|from|after"
+_COMPARING = "compared|against|versus|vs|up|down|from|after|ahead|behind|above|below|beat|missed|exceeded"
 _REST_OF_CLAUSE = rf"(?=((?:\([^()]*\)|(?! (?:and|but|while|{_COMPARING})\b)[^,;])*+))"
 _LABEL_FIRST = rf"(?U)(?:{_LINK}){_HEDGE}({_VALUE}){_REST_OF_CLAUSE}"
 _VALUE_FIRST = rf"(?U){_LEAD_UP}{_HEDGE}({_VALUE}) (?:in |of )?(?=([^;]*))"
 
-# What may stand between a label and its verb: a time, or a footnote mark.
+# What may stand between a label and its verb: a time, a footnote mark or an aside.
 _NAMED_TIME = r"\b(?:(?:Q[1-4]|H[12]|FY)(?: ?20\d\d| ?'?\d\d)?|(?:19|20)\d\d)\b"
 _TIME_AFTER_LABEL = (
     r"(?i) (?:(?:for|in|during|at|as of|as at)(?: the end of)? )?"
     rf"(?:{_NAMED_TIME}|(?:the |this )?(?:quarter|period)(?:[ -]end)?)\z"
 )
-_LABEL_FOOTNOTE = r"(?U)(?: ?\([^()]*\)| \d|[ *:\p{No}]){1,4}\z"
+_LABEL_FOOTNOTE = r"(?U)(?: ?\([^()]*\)| \d|[ *:\p{No}]|, (?:which|including|excluding) [^,]*,){1,4}\z"
+
+# How prose names the four calendar quarters.
+_QUARTER_NAMES = (
+    "[Ff]irst quarter|January|February|March",
+    "[Ss]econd quarter|April|May|June",
+    "[Tt]hird quarter|July|August|September",
+    "[Ff]ourth quarter|October|November|December|[Yy]ear.end",
+)
 
-# Words that put a figure in another time or make it a plan, and words that may follow a bare number.
+# Words that put a figure in another time or make it a plan, words that make it a change or a range rather than a
+# level, and words that may follow a bare number.
 _NOT_NOW = (
-    r"(?i)\b(?:ago|earlier|previously|(?:last|prior|previous|next|coming|full) (?:quarter|year)|(?:quarter|year) before"
-    r"|year.to.date|targets?|goals?|guidance|outlook|(?:forecast|budget|expect|aim)(?:s|ed)?|projected|plan(?:s|ned)?"
-    r"|will|would|should|could)\b"
+    r"(?i)\b(?:ago|earlier|previously|(?:last|prior|previous|next|coming|full).(?:month|quarter|period|year)"
+    r"|(?:quarter|year) before|(?:start|beginning) of|opening|year.to.date|targets?|goals?|guidance|outlook"
+    r"|(?:forecast|budget|expect|aim)(?:s|ed)?|projected|plan(?:s|ned)?|hopes?|if|will|would|should|could|might)\b"
 )
+_CHANGE_IN = r"(?i)\b(?:growth|change|increase|decrease|rise|fall|drop|decline|reduction|share) (?:in|of) \z"
+_RANGE_END = rf"(?U)\A ?(?:[-–]|to) ?{_VALUE}"
 _AFTER_NUMBER = r"\A(?:\z|[^ ]| (?:in|at|as|for|on|by|when|this|during|per|a|over|with|now|today|before)\b)"
 
 _SENTENCE_END = r"(?i)(?<=[.!?])(?<!\b(?:approx|vs|no|adj|incl|excl|avg|e\.g|i\.e)\.) "
@@ -113,7 +125,7 @@ def _statements(sentences: DataFrame) -> DataFrame:
     stated = sentences.select("*", F.inline(F.concat(matches(_LABEL_FIRST), matches(_VALUE_FIRST))))
     # In "was 3 weeks late" or "was $2 trillion", the number is not the whole value.
     is_whole = ~F.col("value_raw").rlike(r"(?U)\d\z") | F.col("after").rlike(_AFTER_NUMBER)
-    return stated.where(~F.col("label_first") | is_whole)
+    return stated.where((~F.col("label_first") | is_whole) & ~F.col("after").rlike(_RANGE_END))
 
 
 def _with_labels(statements: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -150,9 +162,11 @@ def _is_about_own_quarter() -> Column:
     """Whether nothing in a statement's clause, comparisons aside, puts it in another time or makes it a plan."""
     own_clause = F.regexp_replace("around.before", r"\A.*(?:;|\b(?:but|while|whereas)\b)", "")
     lead = F.regexp_replace(own_clause, r"(?i)(?:\b(?:compared|against|versus|after)|(?:up|down) from)\b[^,]*,", "")
-    clause = F.concat_ws(" ", lead, F.regexp_replace("around.after", r"\([^()]*\)", ""))
-    own_names = F.array("period", F.substring_index("period", " ", 1))
-    return (F.size(F.array_except(find_all(clause, _NAMED_TIME), own_names)) == 0) & ~clause.rlike(_NOT_NOW)
+    clause = F.concat_ws(" ", lead, F.regexp_replace("around.after", rf"\((?!{_NAMED_TIME}\))[^()]*\)", ""))
+    for quarter, names in enumerate(_QUARTER_NAMES, 1):
+        clause = F.regexp_replace(clause, rf"\b(?:{names})\b(?: \d\d?\b)?(?: of(?= 20))?", f"Q{quarter}")
+    other_times = F.array_except(find_all(clause, _NAMED_TIME), F.array("period", F.substring_index("period", " ", 1)))
+    return (F.size(other_times) == 0) & ~clause.rlike(_NOT_NOW)
 
 
 def _as_tabled(value: str) -> Column:
@@ -171,7 +185,7 @@ def _stated_figures(documents: DataFrame, aliases: DataFrame) -> DataFrame:
     evidence = F.struct("line_no", "sentence_no", "canonical_metric", "reported_label", "priority", "sentence")
     return (
         _with_labels(_statements(_sentences(documents)), aliases)
-        .where(_is_about_own_quarter())
+        .where(_is_about_own_quarter() & ~F.col("around.before").rlike(_CHANGE_IN))
         .groupBy("source_file", "period", "line_no", "sentence_no", "before", "value_raw")
         .agg(F.max_by(evidence, F.struct(F.length("label_norm"), "label_norm")).alias("evidence"))
         .groupBy("source_file", "period", "evidence.canonical_metric", _as_tabled("value_raw").alias("value_short"))

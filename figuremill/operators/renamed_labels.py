@@ -56,7 +56,7 @@ def _trial(one: Column, other: Column) -> list[Column]:
 
 
 def _trials_across_groups(spokes: DataFrame, left_over: DataFrame, usage: DataFrame) -> DataFrame:
-    """Each ``left_over`` speaker against those of its figure that aren't grouped under the same document.
+    """Each ``left_over`` speaker against those of its figure that aren't grouped under one of its documents.
 
     A speaker's group is the one of its documents that has the most speakers of the figure.
     """
@@ -69,12 +69,13 @@ def _trials_across_groups(spokes: DataFrame, left_over: DataFrame, usage: DataFr
         .groupBy("figure", "speaker", F.struct("documents", "speaker").alias("one"))
         .agg(F.max_by("source_file", F.struct("count", "source_file")).alias("group"))
     )
-    others = grouped.selectExpr("figure", "group AS other_group", "one AS other")
+    others = grouped.selectExpr("figure", "group", "one AS other")
     return (
-        grouped.join(left_over, ["figure", "speaker"], "left_semi")
-        .join(others.select("figure", "other_group").distinct(), "figure")
-        .where("group != other_group")
-        .join(others, ["figure", "other_group"])
+        grouped.drop("group")
+        .join(left_over, ["figure", "speaker"], "left_semi")
+        .join(others.select("figure", "group").distinct(), "figure")
+        .join(usage.toDF("speaker", "group"), ["speaker", "group"], "left_anti")
+        .join(others, ["figure", "group"])
         .select("figure", *_trial(F.col("one"), F.col("other")))
     )
 

@@ -60,6 +60,17 @@ def test_sentences_give_current_figures_and_not_comparisons(spark):
         "Q1 2025\nGoodwill\n1M\nARR stood at\n$4.2M\nwhen the quarter closed.": [("ARR", "$4.2M")],
         "The team ended the quarter at 199 employees.": [("employees", "199")],
         f"{LONG_LABEL} was (2M).": [(LONG_LABEL, "(2M)")],
+        "In the second quarter of 2025, ARR was up 20% at USD 4M.": [("ARR", "USD 4M")],
+        "Cash, which includes deposits, remained at $3M on 30 June 2025.": [("Cash", "$3M")],
+        "ARR of $4.2M beat our target.": [("ARR", "$4.2M")],
+        "We closed Q2 with $6.1M in cash.": [("cash", "$6.1M")],
+        "We closed Q1 with $6.1M in cash.": [],
+        "ARR was $3.1M at the end of March.": [],
+        "At the start of the quarter, ARR was $3M.": [],
+        "ARR (Q1) was $3M.": [],
+        "If the deal closes, ARR is $9M.": [],
+        "Growth in ARR was 20%.": [],
+        "ARR was $4M - $5M.": [],
         "In Q1, ARR was $3.1M.": [],
         "In Q1, cash and deposits were $3.1M and ARR was $2M.": [],
         "In 2023 ARR was $2.0M.": [],
