@@ -6,6 +6,7 @@
 ``plans``      batch jobs that change a warehouse
 ``streaming``  the same jobs, fed continuously
 ``queries``    ready-made entry points over a folder of input tables
+``llm``        optional: operators that prepare a text corpus for model training
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from figuremill.functions.arrays import items_in, let, stretches
 from figuremill.functions.filenames import is_snapshot, report_period
-from figuremill.functions.text import clean_lines, find_all, normalise_label, normalise_value, squeeze_spaces
+from figuremill.functions.text import clean_lines, find_all, normalise_value, squeeze_spaces
 from figuremill.operators.footnotes import FOOTNOTE_MARKER
 from figuremill.operators.harvest import TEXT, harvest_pairs, line_kind
 from figuremill.operators.labels import FIGURE_KEY, with_aliases

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from figuremill.operators import dimensions, history, observations, quality, review, trends
-from figuremill.operators.fact import DETAILS, FACT_COLUMNS
+from figuremill.operators.fact import FACT_COLUMNS
+from figuremill.plans import upkeep
 from figuremill.plans.build import DIM_COMPANY, DIM_METRIC, QUARANTINE
-from figuremill.plans.upkeep import FACT, REVIEW
+from figuremill.plans.upkeep import FACT, REVIEW, REVIEW_LAYOUT
 from figuremill.queries.inputs import Inputs
+from figuremill.schemas import RAW_EXTRACTIONS
 
 
 def type_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +35,11 @@ def rank_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_fact(spark: SparkSession, data_dir: str, warehouse_folder: str | None = None) -> DataFrame:
     """Store, check and return the fact: one figure per company, quarter and metric."""
     inputs = Inputs(spark, data_dir, warehouse_folder)
-    warehouse = inputs.warehouse()
+    warehouse = inputs.warehouse(RAW_EXTRACTIONS)
     with warehouse.transaction():
-        stored = warehouse.replace(FACT, inputs.fact(*DETAILS))
-        quality.run_checks(quality.fact_checks(stored)).require()
-    return stored.select(*FACT_COLUMNS)
+        upkeep.discard_fact(warehouse)
+        upkeep.update_fact(warehouse, inputs["entity_map"])
+    return warehouse.read(FACT).select(*FACT_COLUMNS)
 
 
 def dim_company(spark: SparkSession, data_dir: str, warehouse_folder: str | None = None) -> DataFrame:
@@ -58,7 +60,10 @@ def dim_metric(spark: SparkSession, data_dir: str, warehouse_folder: str | None
 def metric_pivot(spark: SparkSession, data_dir: str, warehouse_folder: str | None = None) -> DataFrame:
     """Store and return the review table: a row per company and quarter, a column per metric."""
     inputs = Inputs(spark, data_dir, warehouse_folder)
-    return inputs.warehouse().replace(REVIEW, review.metric_pivot(inputs.fact("currency", "verification")))
+    warehouse = inputs.warehouse()
+    with warehouse.transaction():
+        upkeep.discard_review(warehouse)
+        return warehouse.replace(REVIEW, review.metric_pivot(inputs.fact("currency", "verification")), REVIEW_LAYOUT)
 
 
 def company_metric_history(
