@@ -4,9 +4,36 @@ A pattern says how many pieces of each length share one sequence. The work depen
 distinct lengths and on the capacity, not on the number of pieces.
 """
 
+from collections import Counter
+from typing import NamedTuple
+
 import numpy as np
 
 _TOLERANCE = 1e-7
+# Rounding the relaxation may cost this many sequences, which is no reason to cut anything.
+_SPARE_SEQUENCES = 2
+
+
+class Plan(NamedTuple):
+    """The ``parts`` that a piece of each length is cut into, and the ``patterns`` of ``widths`` that hold them."""
+
+    parts: dict[int, list[int]]
+    widths: np.ndarray
+    patterns: list[tuple[np.ndarray, int]]
+
+    @property
+    def has_cuts(self) -> bool:
+        return any(len(parts) > 1 for parts in self.parts.values())
+
+    @property
+    def n_sequences(self) -> int:
+        return sum(n for _, n in self.patterns)
+
+    @property
+    def width_of(self) -> dict[int, int]:
+        """For each length of a part, the least width that holds it."""
+        lengths = sorted({length for parts in self.parts.values() for length in parts})
+        return dict(zip(lengths, self.widths[np.searchsorted(self.widths, lengths)].tolist(), strict=True))
 
 
 def merge_lengths(lengths: np.ndarray, demand: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,3 +141,50 @@ def plan_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> lis
     relaxed = zip(*solve_relaxation(lengths, demand, capacity), strict=True)
     rounded = [_take(left, pattern, uses + _TOLERANCE) for pattern, uses in relaxed]
     return [(pattern, n) for pattern, n in rounded if n] + longest_first(lengths, left, capacity)
+
+
+def _plan_parts(parts: dict[int, list[int]], histogram: dict[int, int], capacity: int, n_widths: int) -> Plan:
+    counts = Counter()
+    for length, count in histogram.items():
+        for part in parts[length]:
+            counts[part] += count
+    widths, demand = merge_lengths(*np.array(sorted(counts.items()), np.int64).reshape(-1, 2).T, n_widths)
+    return Plan(parts, widths, plan_patterns(widths, demand, capacity))
+
+
+def _cut_misfits(plan: Plan, capacity: int, max_padding: float) -> dict[int, list[int]]:
+    """The parts after cutting the longest misfit of every pattern that wastes more than ``max_padding``.
+
+    A half, a quarter or an eighth of the capacity, and so on, fills sequences with its like. Any other length
+    is a misfit, and is cut into the largest such share that it holds and a rest.
+    """
+    shares = [capacity >> halvings for halvings in range(capacity.bit_length())]
+    misfits = {length: width for length, width in plan.width_of.items() if length not in shares}
+    has_misfit = np.isin(plan.widths, list(misfits.values()))
+    blamed = {
+        plan.widths[has_misfit & (pattern > 0)].max(initial=0)
+        for pattern, _ in plan.patterns
+        if pattern @ plan.widths < (1 - max_padding) * capacity
+    }
+
+    def cut(length: int) -> list[int]:
+        head = next(share for share in shares if share <= length)
+        return [head, length - head] if misfits.get(length) in blamed else [length]
+
+    return {length: [*parts[:-1], *cut(parts[-1])] for length, parts in plan.parts.items()}
+
+
+def plan_sequences(histogram: dict[int, int], capacity: int, n_widths: int, max_padding: float = 1.0) -> Plan:
+    """A plan for the pieces that ``histogram`` counts by length, with a row of the linear program per width.
+
+    Pieces stay whole if that leaves at most the share ``max_padding`` of the sequences empty. Otherwise those
+    lengths that fit badly are cut and the program is solved again, until it does or no pattern is that wasteful.
+    """
+    n_tokens = sum(length * count for length, count in histogram.items())
+    plan = _plan_parts({length: [length] for length in histogram}, histogram, capacity, n_widths)
+    while n_tokens < (1 - max_padding) * capacity * (plan.n_sequences - _SPARE_SEQUENCES):
+        parts = _cut_misfits(plan, capacity, max_padding)
+        if parts == plan.parts:
+            break
+        plan = _plan_parts(parts, histogram, capacity, n_widths)
+    return plan

@@ -6,10 +6,10 @@ every length a numbered list of places, and a piece takes the place that matches
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from figuremill.llm.cutting_stock import merge_lengths, plan_patterns
+from figuremill.llm.cutting_stock import Plan, plan_sequences
 from figuremill.llm.frames import total_before, with_shuffled_total
 from figuremill.llm.texts import bounds_of, lists_of, per_text, places_within, slices_of
 from figuremill.llm.tokens import ENCODING_BLOCK_BYTES, Encoder
@@ -17,6 +17,7 @@ from figuremill.sources.scratch import materialise
 
 SEQUENCE_LENGTH = 2048
 ID_BYTES = 4
+N_WIDTHS = 256
 
 
 def cut_pieces(docs: DataFrame, vocabulary_path: str, end_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -49,40 +50,41 @@ def _lookup(spark: SparkSession, names: list[str], rows: list) -> DataFrame:
     return F.broadcast(spark.createDataFrame(pa.table(list(columns), names)))
 
 
-def _places(spark: SparkSession, widths: np.ndarray, plan: list[tuple[np.ndarray, int]]) -> DataFrame:
+def _places(spark: SparkSession, plan: Plan) -> DataFrame:
     """For each pattern and width, the range of ranks that fill it, ``per_sequence`` at a time."""
+    widths = plan.widths
     rows, next_rank, next_sequence = [], np.zeros_like(widths), 0
-    for pattern, n_sequences in plan:
+    for pattern, n_sequences in plan.patterns:
         end_rank = next_rank + pattern * n_sequences
         rows += [(widths[i], next_rank[i], end_rank[i], pattern[i], next_sequence) for i in np.flatnonzero(pattern)]
         next_rank, next_sequence = end_rank, next_sequence + n_sequences
     return _lookup(spark, ["width", "first_rank", "end_rank", "per_sequence", "first_sequence"], rows)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, n_widths: int = 256) -> DataFrame:
-    """Add to each piece its ``sequence_id`` and its ``offset`` there, both gapless from 0.
-
-    ``pieces`` has ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; any other length raises
-    ``ValueError``. The linear program has a row for each of at most ``n_widths`` widths, and a piece is planned
-    at the least width that holds it. Pieces of one width are ranked by a hash of id and start, in parallel
-    ranges, so that any share of them may be equally long. Repeated pieces get a place each, no rows give no
-    rows, and other columns are carried along unless they have the names of the new ones.
-    """
-    pieces = materialise(pieces.drop("sequence_id", "offset"))
+def _histogram(pieces: DataFrame, capacity: int) -> dict[int, int]:
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
-    histogram = sorted(pieces.groupBy(valid_length).count().collect())
-    lengths, counts = np.array(histogram, np.int64).reshape(-1, 2).T
-    if 0 in lengths:
+    histogram = dict(pieces.groupBy(valid_length).count().collect())
+    if 0 in histogram:
         raise ValueError(f"every piece must be from 1 to {capacity} tokens long")
-    widths, demand = merge_lengths(lengths, counts, n_widths)
+    return histogram
+
 
+def _cut_further(pieces: DataFrame, plan: Plan) -> DataFrame:
+    """The result of :func:`cut_pieces` with each piece in the parts that ``plan`` has for its length."""
+    rows = [(length, sum(parts[:i]), part) for length, parts in plan.parts.items() for i, part in enumerate(parts)]
+    skipped, part = F.col("skipped"), F.col("part")
+    ids = F.substring("ids", (ID_BYTES * skipped + 1).cast("int"), (ID_BYTES * part).cast("int"))
+    parted = pieces.join(_lookup(pieces.sparkSession, ["length", "skipped", "part"], rows), "length")
+    return parted.withColumns({"start": F.col("start") + skipped, "length": part, "ids": ids}).select(pieces.columns)
+
+
+def _place(pieces: DataFrame, plan: Plan) -> DataFrame:
     spark = pieces.sparkSession
-    rounded_up = list(zip(lengths, widths[np.searchsorted(widths, lengths)], strict=True))
     sized = pieces.select("doc_id", "start", "length", F.struct("*").alias("piece"))
-    sized = sized.join(_lookup(spark, ["length", "width"], rounded_up), "length")
+    sized = sized.join(_lookup(spark, ["length", "width"], list(plan.width_of.items())), "length")
     placed = (
         with_shuffled_total(sized, ["width"], ["doc_id", "start", "length"], F.lit(1), "rank")
-        .join(_places(spark, widths, plan_patterns(widths, demand, capacity)), "width")
+        .join(_places(spark, plan), "width")
         .where("first_rank <= rank AND rank < end_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
     )
@@ -90,6 +92,44 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, n_widths: in
     return placed.withColumn("offset", offset).select("piece.*", "sequence_id", "offset")
 
 
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, n_widths: int = N_WIDTHS) -> DataFrame:
+    """Add to each piece, which stays whole, its ``sequence_id`` and its ``offset`` there, both gapless from 0.
+
+    ``pieces`` has ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; any other length raises
+    ``ValueError``. The linear program has a row for each of at most ``n_widths`` widths, and a piece is planned
+    at the least width that holds it. Pieces of one width are ranked by a hash of id and start, in parallel
+    ranges, so that any share of them may be equally long. Repeated pieces get a place each, no rows give no
+    rows, and other columns are carried along unless they have the names of the new ones.
+    """
+    pieces = materialise(pieces.drop("sequence_id", "offset"))
+    return _place(pieces, plan_sequences(_histogram(pieces, capacity), capacity, n_widths))
+
+
+def pack_documents(
+    docs: DataFrame,
+    vocabulary_path: str,
+    end_id: int,
+    capacity: int = SEQUENCE_LENGTH,
+    max_padding: float = 0.02,
+    content: Column | str = "ids",
+) -> DataFrame:
+    """The pieces of :func:`cut_pieces`, placed as by :func:`pack_pieces`, with little padding for any lengths.
+
+    If whole pieces would leave more than the share ``max_padding`` of the sequences empty, as when most are
+    just over half a sequence long, those that fit badly are cut further; the texts are then tokenised twice.
+    Each piece carries ``content``: its ``ids``, or something smaller made of them, such as a checksum. Nulls,
+    empty texts, repeated rows and other columns are treated as by :func:`cut_pieces`.
+    """
+
+    def stored(pieces: DataFrame) -> DataFrame:
+        return materialise(pieces.select("doc_id", "start", "length", content, "doc_tokens"))
+
+    whole = cut_pieces(docs, vocabulary_path, end_id, capacity)
+    pieces = stored(whole)
+    plan = plan_sequences(_histogram(pieces, capacity), capacity, N_WIDTHS, max_padding)
+    return _place(stored(_cut_further(whole, plan)) if plan.has_cuts else pieces, plan)
+
+
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """One row per ``sequence_id`` of packed pieces, as a trainer reads it.
 

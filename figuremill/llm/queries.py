@@ -9,7 +9,7 @@ from figuremill.llm.decontamination import find_contamination
 from figuremill.llm.language import identify_languages, learn_profiles
 from figuremill.llm.licences import scan_licences
 from figuremill.llm.near_duplicates import near_duplicate_groups
-from figuremill.llm.packing import cut_pieces, pack_pieces
+from figuremill.llm.packing import pack_documents
 from figuremill.llm.ppm import score_documents
 from figuremill.llm.quality import judge_quality
 from figuremill.llm.secret_scan import find_secrets
@@ -98,8 +98,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with a checksum for its ids."""
-    pieces = cut_pieces(docs, vocabulary_path(tokenizer_dir), END_ID)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pack_documents(docs, vocabulary_path(tokenizer_dir), END_ID, content=F.crc32("ids").alias("ids_crc32"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
