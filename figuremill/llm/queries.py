@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from figuremill.llm.decontamination import find_contamination
+from figuremill.llm.frames import row_key
 from figuremill.llm.language import identify_languages, learn_profiles
 from figuremill.llm.licences import scan_licences
 from figuremill.llm.near_duplicates import near_duplicate_groups
@@ -112,17 +113,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reported credentials of each document; the base columns cover those that are reported in any case."""
+    """The reported credentials of each document; the base columns cover those that are reported in any case.
+
+    Each row gets the spans of its own text, even if its id is null or repeated.
+    """
     docs, base_kinds = read_documents(spark, data_dir), ["assign", "access", "hex"]
     span = F.struct("start", "rule_no", "kind", "verdict", F.concat_ws(":", "kind", "start", "end").alias("label"))
     findings = find_secrets(docs, REPOSITORY, OWNER)
-    reported = findings.where("reported").groupBy("doc_id").agg(F.collect_list(span).alias("found"))
+    reported = findings.where("reported").groupBy("row_key").agg(F.collect_list(span).alias("found"))
     found = F.array_sort(F.coalesce("found", F.array()))
 
     def having(field: str, *values: str) -> Column:
         return F.filter(found, lambda span: span[field].isin(*values))
 
-    return docs.select("doc_id").join(reported, "doc_id", "left").select(
+    return docs.select("doc_id", row_key().alias("row_key")).join(reported, "row_key", "left").select(
         "doc_id",
         *(F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(F.array_join(having("kind", *base_kinds)["label"], ","), 256).alias("base_sha256"),

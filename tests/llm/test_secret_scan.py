@@ -3,6 +3,7 @@
 import random
 import string
 
+from figuremill.llm.queries import secret_spans
 from figuremill.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm import brute_force
 from tests.llm.corpus import documents
@@ -28,6 +29,14 @@ def test_certain_rules_match_as_plain_expressions_do(spark):
     assert all(any(row[kind] for row in expected) for kind in range(3))
 
 
+def test_rows_with_a_null_or_repeated_id_keep_their_own_spans(spark, tmp_path):
+    texts = [made_up("token=", 1), made_up("see AKIA", 2, 16, string.ascii_uppercase), "clean", None]
+    rows = [(doc_id, text) for doc_id in (None, 7, 7) for text in texts]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = secret_spans(spark, str(tmp_path)).collect()
+    assert_same_rows([row[:5] for row in found], [(i, *brute_force.certain_secrets(text)) for i, text in rows])
+
+
 def test_owners_tell_an_example_from_a_leak(spark):
     example, leak, forked = (made_up("ghp_", seed) for seed in range(3))
     rows = [(n, f"use {example}", "docs", f"team{n}") for n in range(5)]
