@@ -30,6 +30,9 @@ TYPED_COLUMNS = (
     "period_sort",
 )
 
+# The most names that a scan is asked to look for one by one.
+MAX_NAMES_IN_FILTER = 1000
+
 
 def resolve_companies(rows: DataFrame, entity_map: DataFrame) -> DataFrame:
     """Add ``canonical_company``: the approved target of ``reported_company``, or that name itself.
@@ -113,6 +116,21 @@ def observations_under(raw: DataFrame, names: DataFrame) -> DataFrame:
     return stage_observations(_typed(resolved))
 
 
+def observations_by_name_start(
+    raw: DataFrame, entity_map: DataFrame, name_start: str, max_names: int = MAX_NAMES_IN_FILTER
+) -> DataFrame:
+    """The observations of the companies whose resolved name starts as given.
+
+    They were reported under a name that starts so too, or under one that the map leads there. Up to ``max_names``
+    of the latter are looked up first, so that the scan can skip all other rows; the result is the same without.
+    """
+    chosen, name = F.col("canonical_company").startswith(name_start), F.col("company_name")
+    lines = entity_map.where(chosen & ~F.col("reported_name").startswith(name_start)).take(max_names + 1)
+    if len(lines) <= max_names:
+        raw = raw.where(name.startswith(name_start) | name.isin([line.reported_name for line in lines]))
+    return observations_of(raw, entity_map).where(chosen)
+
+
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that staging leaves out, each with all the checks it fails in ``reasons``."""
     checks = _staging_checks("company_name")

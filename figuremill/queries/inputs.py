@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from figuremill.operators.fact import snapshot_fact
 from figuremill.operators.harvest import harvest_pairs, scan_documents
-from figuremill.operators.observations import stage_observations, type_observations
+from figuremill.operators.observations import observations_by_name_start, stage_observations, type_observations
 from figuremill.operators.records import check_records
 from figuremill.operators.trends import comparable_facts
 from figuremill.plans.load import adopt_raw_table
@@ -53,6 +53,9 @@ class Inputs:
     def observations(self) -> DataFrame:
         return stage_observations(self.typed())
 
+    def observations_named(self, name_start: str) -> DataFrame:
+        return observations_by_name_start(self["raw_extractions"], self["entity_map"], name_start)
+
     def fact(self, *details: str) -> DataFrame:
         """The fact with only the named descriptive columns, so that the others needn't be shuffled."""
         return snapshot_fact(self.observations(), details)

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from figuremill.operators import dimensions, history, observations, quality, review, trends
-from figuremill.operators.fact import FACT_COLUMNS
+from figuremill.operators import dimensions, fact, history, observations, quality, review, trends
 from figuremill.plans import upkeep
 from figuremill.plans.build import DIM_COMPANY, DIM_METRIC, QUARANTINE
 from figuremill.plans.upkeep import FACT, REVIEW, REVIEW_LAYOUT
@@ -39,7 +38,7 @@ def snapshot_fact(spark: SparkSession, data_dir: str, warehouse_folder: str | No
     with warehouse.transaction():
         upkeep.discard_fact(warehouse)
         upkeep.update_fact(warehouse, inputs["entity_map"])
-    return warehouse.read(FACT).select(*FACT_COLUMNS)
+    return warehouse.read(FACT).select(*fact.FACT_COLUMNS)
 
 
 def dim_company(spark: SparkSession, data_dir: str, warehouse_folder: str | None = None) -> DataFrame:
@@ -70,11 +69,12 @@ def company_metric_history(
     spark: SparkSession, data_dir: str, name_start: str = "Vel", metric: str = "arr"
 ) -> DataFrame:
     """One metric over time, for the companies whose name starts with ``name_start``."""
-    return trends.metric_history(Inputs(spark, data_dir).fact("currency"), name_start, metric)
+    facts = fact.snapshot_fact(Inputs(spark, data_dir).observations_named(name_start), ("currency",))
+    return trends.metric_history(facts, name_start, metric)
 
 
 def observation_drilldown(
     spark: SparkSession, data_dir: str, name_start: str = "Vel", period: str = "Q2 2025"
 ) -> DataFrame:
     """All sources behind one quarter, for the companies whose name starts with ``name_start``."""
-    return observations.drill_down(Inputs(spark, data_dir).observations(), name_start, period)
+    return observations.drill_down(Inputs(spark, data_dir).observations_named(name_start), name_start, period)

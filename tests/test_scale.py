@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from figuremill.operators import entities, history, skew, trends
 from figuremill.operators.dimensions import dim_company
 from figuremill.operators.fact import snapshot_fact
-from figuremill.operators.observations import observations_of, observations_under
+from figuremill.operators.observations import observations_by_name_start, observations_of, observations_under
 from figuremill.plans import build, upkeep
 from figuremill.queries import analyses, audits, changes, extraction, handover, models
 from figuremill.queries.inputs import Inputs
@@ -114,6 +114,20 @@ def test_a_lookup_by_metric_or_period_reaches_the_scan(spark, small_dir):
         assert "EqualTo(period,Q2 2025)" in plan_of(models.observation_drilldown(spark, small_dir))
 
 
+@pytest.mark.parametrize("lookup", [models.company_metric_history, models.observation_drilldown])
+def test_a_lookup_by_name_reaches_the_scan(spark, small_dir, lookup):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "3000"}):
+        assert "StringStartsWith(company_name,Vel)" in plan_of(lookup(spark, small_dir))
+
+
+@pytest.mark.parametrize("max_names", [0, 1])
+def test_a_lookup_by_name_follows_the_map_both_ways(spark, max_names):
+    raw = frame(spark, "raw_extractions", [figure(company_name=name) for name in ("Acme", "Acorn", "Old", "Zed", None)])
+    entity_map = frame(spark, "entity_map", [("Old", "Acme"), ("Acorn", "Zed")])
+    found = observations_by_name_start(raw, entity_map, "Ac", max_names)
+    assert_same_rows(found.select("reported_company", "canonical_company"), [("Acme", "Acme"), ("Old", "Acme")])
+
+
 def merge_inbox(warehouse, inbox, entity_map):
     upkeep.merge_deliveries(warehouse, warehouse.spark.read.parquet(inbox), entity_map)
 
