@@ -1,12 +1,13 @@
 """Upkeep of the entity map: auditing its lines, flattening its chains and suggesting new ones."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from figuremill.functions.filenames import is_snapshot
 from figuremill.functions.periods import quarter_label, quarter_number
 from figuremill.operators.graph import follow_chains
-from figuremill.operators.harvest import document_lines, harvest_pairs
+from figuremill.operators.harvest import harvest_pairs
+from figuremill.operators.headings import company_headings, known_names, under_headings
 from figuremill.operators.observations import resolve_companies
 from figuremill.operators.review import value_of
 from figuremill.operators.skew import join_summary
@@ -138,25 +139,9 @@ def entity_map_evidence(
 
 
 def snapshot_pairs_by_company(documents: DataFrame, raw: DataFrame, entity_map: DataFrame) -> DataFrame:
-    """The pairs of multi-company snapshots, each under the last known company name printed above it.
-
-    Headings and pairs are put in one sequence per document, so no pair is compared with more than one
-    heading, and no window is longer than the document that one task has just read.
-    """
+    """The pairs of multi-company snapshots, each under the last known company name printed above it."""
     snapshots = documents.where(is_snapshot("source_file"))
-    known_names = (
-        raw.select(F.col("company_name").alias("line_text"))
-        .union(entity_map.select(F.explode(F.array("reported_name", "canonical_company"))))
-        .distinct()
-    )
-    headings = join_summary(document_lines(snapshots), known_names, "line_text", "left_semi")
-    above = Window.partitionBy("source_file").orderBy("line_no").rangeBetween(Window.unboundedPreceding, -1)
-    placed = (
-        harvest_pairs(snapshots)
-        .unionByName(headings, allowMissingColumns=True)
-        .withColumn("reported_company", F.last("line_text", ignorenulls=True).over(above))
-        .where(F.isnotnull("value_raw"))
-    )
+    placed = under_headings(harvest_pairs(snapshots), company_headings(snapshots, known_names(raw, entity_map)))
     return resolve_companies(placed, entity_map).select(
         "source_file", "line_no", "reported_company", "canonical_company", "period", "label_raw", "value_raw"
     )

@@ -2,7 +2,7 @@
 
 Sentences are searched for two ways of stating a figure: "LABEL stood at VALUE", and "ended the quarter
 with VALUE LABEL". The word next to the statement is joined with the aliases that end or begin with it, and
-then the whole alias is tested. So neither the length of the list nor that of an alias matters.
+then the whole alias is tested, allowing for a slip. So neither the length of the list nor that of an alias matters.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from figuremill.functions.filenames import is_snapshot, report_period
 from figuremill.functions.text import clean_lines, find_all, normalise_value, squeeze_spaces
 from figuremill.operators.footnotes import FOOTNOTE_MARKER
 from figuremill.operators.harvest import TEXT, harvest_pairs, line_kind
+from figuremill.operators.headings import company_headings, under_headings
 from figuremill.operators.labels import FIGURE_KEY, with_aliases
 from figuremill.sources.scratch import materialise
 
@@ -29,7 +30,7 @@ _CHANGE = rf"(?:{_MOVES}|(?:was|were|is|are) (?:up|down))(?: (?:from |by )?{_VAL
 _CLOSING = "(?:ended|closed|finished) the (?:quarter|period) (?:with|at)"
 _LINK = rf": | (?:{_CLOSING}|{_VERBS}|{_CHANGE}|of(?! 20\d\d\b)) "
 _LEAD_UP = rf"\b(?:{_CLOSING}|(?<=(?:ended|closed) Q[1-4] )(?:with|at)|(?:stood|stands?) at|employs?|ha(?:s|ve|d)) "
-_HEDGE = "(?:(?:now|about|around|approximately|roughly|some|nearly) )*+"
+_HEDGE = "(?:(?:now|about|around|approximately|roughly|some|nearly) |[~≈] ?)*+"
 
 # Both forms of statement capture the value and the rest of its clause, which may date it.
 _COMPARING = "compared|against|versus|vs|up|down|from|after|ahead|behind|above|below|beat|missed|exceeded"
@@ -43,7 +44,11 @@ _TIME_AFTER_LABEL = (
     r"(?i) (?:(?:for|in|during|at|as of|as at)(?: the end of)? )?"
     rf"(?:{_NAMED_TIME}|(?:the |this )?(?:quarter|period)(?:[ -]end)?)\z"
 )
-_LABEL_FOOTNOTE = r"(?U)(?: ?\([^()]*\)| \d|[ *:\p{No}]|, (?:which|including|excluding) [^,]*,){1,4}\z"
+_LABEL_FOOTNOTE = r"(?U)(?: ?\([^()]*\)| [-–—] \p{L}+| \d|[ *:\p{No}]|, (?:which|including|excluding) [^,]*,){1,4}\z"
+
+# Words that labels often shorten, and the length from which a label is still itself after a slip.
+_SHORT_FORMS = {"adjusted ": "adj. ", "average ": "avg. "}
+_MIN_LENGTH_FOR_SLIPS = 9
 
 # How prose names the four calendar quarters.
 _QUARTER_NAMES = (
@@ -71,14 +76,15 @@ _OPEN_ENDED_LINE = rf"(?:\b(?:{_VERBS}|at|to|of|in|with|from|against|about|aroun
 _SHOWN_EVIDENCE = ("reported_label", "value_raw", "priority", "line_no", "sentence")
 
 
-def _passages(lines: Column) -> Column:
-    """The running texts between table cells and footnote markers: ``array<struct<line_no, passage>>``.
+def _passages(lines: Column, heading_lines: Column) -> Column:
+    """The running texts between table cells, headings and footnote markers: ``array<struct<line_no, passage>>``.
 
     A value alone on its line is no cell if the line before it breaks off in mid-sentence.
     """
 
     def is_cell(line: Column, index: Column) -> Column:
-        return (line_kind(line) != TEXT) & ~F.coalesce(F.get(lines, index - 1), F.lit("")).rlike(_OPEN_ENDED_LINE)
+        runs_on = F.coalesce(F.get(lines, index - 1), F.lit("")).rlike(_OPEN_ENDED_LINE)
+        return ((line_kind(line) != TEXT) & ~runs_on) | F.array_contains(heading_lines, index + 1)
 
     def between(cells: Column) -> Column:
         blocks = stretches(lines, lambda line, at: (F.get(cells, at) != F.get(cells, at - 1)) | line.rlike(_FOOTNOTE))
@@ -92,9 +98,10 @@ def _passages(lines: Column) -> Column:
     return let(F.transform(lines, is_cell), between)
 
 
-def _sentences(documents: DataFrame) -> DataFrame:
+def _sentences(documents: DataFrame, heading_lines: Column) -> DataFrame:
     """The sentences that state a figure, unwrapped, with the number of their passage's first line."""
-    passages = documents.select("source_file", F.inline(let(clean_lines("report_text"), _passages)))
+    running_texts = let(clean_lines("report_text"), lambda lines: _passages(lines, heading_lines))
+    passages = documents.select("source_file", F.inline(running_texts))
     sentence = F.col("sentence")
     return passages.where(F.col("passage").rlike(r"\p{Nd}")).select(
         "source_file",
@@ -128,18 +135,45 @@ def _statements(sentences: DataFrame) -> DataFrame:
     return stated.where((~F.col("label_first") | is_whole) & ~F.col("after").rlike(_RANGE_END))
 
 
+def _outer_word(text: Column | str) -> Column:
+    """The word of ``text`` that stands next to the value: the last if the label comes first, else the first."""
+    first_word = F.regexp_extract(text, r"(?U)\w*", 0)
+    return F.when(F.col("label_first"), F.substring_index(text, " ", -1)).otherwise(first_word)
+
+
+def _spellings(label: Column) -> Column:
+    """A label as it is listed, with a word shortened, and with any one letter dropped or doubled.
+
+    A replaced letter is not allowed for, as it too often makes another label: "new sales" of "net sales".
+    """
+
+    def slips(letter: Column, index: Column) -> Column:
+        slipped = (F.overlay(label, typed, index + 1, 1) for typed in (F.lit(""), F.repeat(letter, 2)))
+        may_slip = letter.rlike(r"\p{L}") & (F.length(label) >= _MIN_LENGTH_FOR_SLIPS)
+        return F.when(may_slip, F.array(*slipped)).otherwise(F.array())
+
+    shortened = (F.replace(label, F.lit(word), F.lit(short)) for word, short in _SHORT_FORMS.items())
+    return F.array_union(F.array(label, *shortened), F.flatten(F.transform(F.split(label, ""), slips)))
+
+
+def _wordings(aliases: DataFrame) -> DataFrame:
+    """For both forms of statement, each alias with its ``spellings`` of one ``size`` and outer ``word``."""
+    return (
+        aliases.withColumn("spelling", F.explode(_spellings(F.col("label_norm"))))
+        .withColumn("label_first", F.explode(F.lit([True, False])))
+        .withColumns({"word": _outer_word("spelling"), "size": F.length("spelling")})
+        .groupBy("label_norm", "canonical_metric", "priority", "label_first", "word", "size")
+        .agg(F.collect_list("spelling").alias("spellings"))
+    )
+
+
 def _with_labels(statements: DataFrame, aliases: DataFrame) -> DataFrame:
     """The statements beside every alias that stands next to them, with the text ``around`` that label."""
     label_first, phrase = F.col("label_first"), F.col("phrase")
     subject = F.regexp_replace("before", '["“”]', "")
     undated = F.regexp_replace(subject, _TIME_AFTER_LABEL, "")
     subjects = F.array_distinct(F.array(subject, undated, F.regexp_replace(undated, _LABEL_FOOTNOTE, "")))
-
-    def outer_word(text: Column | str) -> Column:
-        return F.when(label_first, F.substring_index(text, " ", -1)).otherwise(F.regexp_extract(text, r"(?U)\w*", 0))
-
-    wordings = aliases.withColumn("label_first", F.explode(F.lit([True, False])))
-    size = F.length("label_norm")
+    size = F.col("size")
     label = F.when(label_first, F.right(phrase, size)).otherwise(F.left(phrase, size))
     remainder = F.when(label_first, F.left(phrase, F.length(phrase) - size)).otherwise(F.substr(phrase, size + 1))
     at_word_edge = F.when(label_first, remainder.rlike(r"(?:\A| )\z")).otherwise(~remainder.rlike(r"(?U)\A[\w-]"))
@@ -151,9 +185,9 @@ def _with_labels(statements: DataFrame, aliases: DataFrame) -> DataFrame:
     )
     return (
         statements.withColumn("phrase", F.explode(F.when(label_first, subjects).otherwise(F.array("after"))))
-        .withColumn("word", outer_word(F.lower(phrase)))
-        .join(wordings.withColumn("word", outer_word("label_norm")), ["label_first", "word"])
-        .where((F.lower(label) == F.col("label_norm")) & at_word_edge)
+        .withColumn("word", _outer_word(F.lower(phrase)))
+        .join(_wordings(aliases), ["label_first", "word"])
+        .where(F.array_contains("spellings", F.lower(label)) & at_word_edge)
         .withColumns({"reported_label": label, "around": around})
     )
 
@@ -177,38 +211,73 @@ def _as_tabled(value: str) -> Column:
     return short
 
 
-def _stated_figures(documents: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Each value that a document's sentences give for a metric, from the first sentence that does.
+def _current_figures(sentences: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each value that ``sentences`` give for a metric in the report's own quarter, with its ``evidence``.
 
-    Of several known wordings next to a value, the longest is its label.
+    Of several known wordings next to a value, the longest is its label, and then one that is spelt as listed.
     """
     evidence = F.struct("line_no", "sentence_no", "canonical_metric", "reported_label", "priority", "sentence")
+    fit = F.struct("size", F.lower("reported_label") == F.col("label_norm"), "label_norm")
     return (
-        _with_labels(_statements(_sentences(documents)), aliases)
+        _with_labels(_statements(sentences), aliases)
         .where(_is_about_own_quarter() & ~F.col("around.before").rlike(_CHANGE_IN))
         .groupBy("source_file", "period", "line_no", "sentence_no", "before", "value_raw")
-        .agg(F.max_by(evidence, F.struct(F.length("label_norm"), "label_norm")).alias("evidence"))
-        .groupBy("source_file", "period", "evidence.canonical_metric", _as_tabled("value_raw").alias("value_short"))
+        .agg(F.max_by(evidence, fit).alias("evidence"))
+        .select("source_file", "period", "evidence.canonical_metric", "line_no", "value_raw", "evidence")
+    )
+
+
+def _first_mentions(figures: DataFrame, key: list[str]) -> DataFrame:
+    """Each value of a ``key`` once, from the first sentence that gives it; stored."""
+    return materialise(
+        figures.groupBy(*key, _as_tabled("value_raw").alias("value_short"))
         .agg(F.min(F.col("evidence").withField("value_raw", F.col("value_raw"))).alias("first"))
-        .select(*FIGURE_KEY, *[f"first.{name}" for name in _SHOWN_EVIDENCE], "value_short")
+        .select(*key, *[f"first.{name}" for name in _SHOWN_EVIDENCE], "value_short")
+    )
+
+
+def _untabled(stated: DataFrame, tabled: DataFrame, key: list[str], of_one_company: Column) -> DataFrame:
+    """The ``stated`` figures that the aliased pairs of their ``key`` don't make redundant.
+
+    A figure counts as tabled if they have its value or, where the key is ``of_one_company``, if they have its
+    metric under a wording at least as good.
+    """
+    # As a struct, the key also joins where it has a null.
+    whole_key = F.struct(*key).alias("key")
+    summary = tabled.groupBy(whole_key).agg(
+        F.min("priority").alias("best_priority"), F.collect_set(normalise_value("value_raw")).alias("values")
     )
+    has_value = F.array_contains("values", normalise_value("value_short"))
+    has_metric = of_one_company & (F.col("best_priority") <= F.col("priority"))
+    is_tabled = F.isnotnull("values") & (has_value | has_metric)
+    return stated.select("*", whole_key).join(summary, "key", "left").where(~is_tabled).select(*stated.columns)
 
 
-def prose_figures(documents: DataFrame, aliases: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+def prose_figures(documents: DataFrame, aliases: DataFrame) -> DataFrame:
     """The figures of a report's own quarter that its sentences give and its tables don't.
 
-    The sentences are the reports' own, or those of the ``texts`` that came with them under the same names.
     Earlier figures, targets and forecasts are left out. ``value_raw`` is as printed, and ``value_short`` as a
     table would print it. A metric counts as tabled if the tables have it under a wording at least as good. In
     a snapshot, where that row may be another company's, it only does if the value is the same.
     """
-    stated = materialise(_stated_figures(documents if texts is None else texts, aliases))
-    tabled = (
-        with_aliases(harvest_pairs(documents.join(stated, "source_file", "left_semi")), aliases)
-        .groupBy(*FIGURE_KEY)
-        .agg(F.min("priority").alias("best_priority"), F.collect_set(normalise_value("value_raw")).alias("values"))
-    )
-    has_value = F.array_contains("values", normalise_value("value_short"))
-    has_metric = ~is_snapshot("source_file") & (F.col("best_priority") <= F.col("priority"))
-    is_tabled = F.isnotnull("values") & (has_value | has_metric)
-    return stated.join(tabled, FIGURE_KEY, "left").where(~is_tabled).select(*stated.columns)
+    no_headings = F.array().cast("array<int>")
+    stated = _first_mentions(_current_figures(_sentences(documents, no_headings), aliases), FIGURE_KEY)
+    tabled = with_aliases(harvest_pairs(documents.join(stated, "source_file", "left_semi")), aliases)
+    return _untabled(stated, tabled, FIGURE_KEY, ~is_snapshot("source_file"))
+
+
+def commentary_figures(remarks: DataFrame, documents: DataFrame, aliases: DataFrame, names: DataFrame) -> DataFrame:
+    """As :func:`prose_figures`, for the ``remarks`` that came with ``documents`` under the same file names.
+
+    In a snapshot, a line that is one of the companies' ``names`` heads the remarks and the table of that
+    ``reported_company``, and each company's figures are held against its own table. Elsewhere it is null.
+    """
+    key, names = [*FIGURE_KEY, "reported_company"], materialise(names)
+    headings = materialise(company_headings(remarks, names))
+    heading_lines = headings.groupBy("source_file").agg(F.collect_list("line_no").alias("heading_lines"))
+    sentences = _sentences(remarks.join(heading_lines, "source_file", "left"), F.coalesce("heading_lines", F.array()))
+    stated = _first_mentions(under_headings(_current_figures(sentences, aliases), headings), key)
+
+    reports = documents.join(stated, "source_file", "left_semi")
+    tabled = under_headings(with_aliases(harvest_pairs(reports), aliases), company_headings(reports, names))
+    return _untabled(stated, tabled, key, ~is_snapshot("source_file") | F.isnotnull("reported_company"))

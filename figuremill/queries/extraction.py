@@ -9,6 +9,7 @@ from figuremill.operators import (
     footnotes,
     grading,
     harvest,
+    headings,
     labels,
     mentions,
     prose,
@@ -105,10 +106,11 @@ def extract_prose_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_commentary_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures in the remarks sent with a report that its tables lack, each with its sentence."""
+    """The figures in the remarks sent with a report that its tables lack, with sentence and, in a snapshot, company."""
     inputs = Inputs(spark, data_dir)
     remarks = inputs["report_commentary"].withColumnRenamed("commentary", "report_text")
-    return prose.prose_figures(inputs.documents(), inputs["label_aliases"], remarks)
+    names = headings.known_names(inputs["raw_extractions"], inputs["entity_map"])
+    return prose.commentary_figures(remarks, inputs.documents(), inputs["label_aliases"], names)
 
 
 def link_footnotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from figuremill.queries import extraction
 from figuremill.queries.inputs import Inputs
 from figuremill.sources.model_client import RateLimits
 from figuremill.vocabulary import METRICS
-from tests.support import assert_same_rows, day, documents, frame, rows_of, table_rows, write_tables
+from tests.support import assert_same_rows, day, documents, figure, frame, rows_of, table_rows, write_tables
 
 LONG_LABEL = "Result of the group before interest, tax, depreciation, amortisation and unusual items"
 ALIASES = [
@@ -34,11 +34,13 @@ ALIASES = [
     ("cash and deposits", "cash_balance", 1),
     ("turnover for the quarter", "recognized_revenue", 1),
     (LONG_LABEL.lower(), "ebitda", 1),
+    ("adjusted ebitda", "ebitda", 1),
 ]
 UNPACED = RateLimits(requests_per_minute=1e9, parallel_calls=2, attempts=3, first_backoff_seconds=0.01)
 
 
 def test_sentences_give_current_figures_and_not_comparisons(spark):
+    # The sentences and their typing slips are made up for the test.
     cases = {
         "We hired. Closing\nCash stood at €6.1M when the quarter closed.": [("Closing Cash", "€6.1M")],
         "Sales, Net of Refunds rose to $4.9M, up from $4.4M in Q1 2025.": [("Sales, Net of Refunds", "$4.9M")],
@@ -64,6 +66,12 @@ def test_sentences_give_current_figures_and_not_comparisons(spark):
         "Cash, which includes deposits, remained at $3M on 30 June 2025.": [("Cash", "$3M")],
         "ARR of $4.2M beat our target.": [("ARR", "$4.2M")],
         "We closed Q2 with $6.1M in cash.": [("cash", "$6.1M")],
+        "Gros Margin was 54% and Monthly Burrn was (1M).": [("Gros Margin", "54%"), ("Monthly Burrn", "(1M)")],
+        "We ended the quarter with 142 emplyees.": [("emplyees", "142")],
+        "Adj. EBITDA – continuing stood at ~$2M.": [("Adj. EBITDA", "$2M")],
+        "Adj. EBITDA – forecast stood at $2M.": [],
+        "Cross margin was 54%.": [],
+        "AR was $2M.": [],
         "We closed Q1 with $6.1M in cash.": [],
         "ARR was $3.1M at the end of March.": [],
         "At the start of the quarter, ARR was $3M.": [],
@@ -101,6 +109,30 @@ def test_commentary_gives_what_the_tables_of_its_report_lack(spark, tmp_path):
     assert rows_of(found.select("canonical_metric", "value_raw", "value_short")) == [("arr", "(1.4 million)", "(1.4M)")]
 
 
+def test_remarks_in_a_snapshot_are_held_against_their_own_company(spark, tmp_path):
+    name = "Portfolio_Snapshot_Q2_2025.pdf"
+    remarks = "ARR was 9M.\nAcme\nCash was 5M. ARR was 2M.\n(1) Headcount: 14\nTarget Inc.\nCash was 5M. ARR was 2M."
+    data_dir = write_tables(
+        tmp_path,
+        report_files=[(name, ["Acme\nCash\n5.0M\nTarget Inc.\nHeadcount\n14"], day(0))],
+        report_commentary=[(name, remarks)],
+        raw_extractions=[figure()],
+        entity_map=[("Target Inc.", "Bullseye")],
+        label_aliases=ALIASES,
+    )
+    found = extraction.extract_commentary_figures(spark, data_dir)
+    assert_same_rows(
+        found.select("reported_company", "canonical_metric", "value_raw"),
+        [
+            (None, "arr", "9M"),
+            ("Acme", "arr", "2M"),
+            ("Acme", "headcount", "14"),
+            ("Target Inc.", "cash_balance", "5M"),
+            ("Target Inc.", "arr", "2M"),
+        ],
+    )
+
+
 def test_prose_figures_are_the_ones_the_classifier_took_from_running_text(spark, medium_dir):
     inputs = Inputs(spark, medium_dir)
     figure = ("source_file", "canonical_metric", normalise_value("value_raw"))
