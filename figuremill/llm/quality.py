@@ -2,16 +2,18 @@
 
 Longer prose compresses better than shorter, so the band of acceptable ratios depends on the length. It is
 applied to the whole text and to each chunk of it, since junk of both kinds can average out to a usual ratio.
+Junk often lies within a tenth of the ratio of prose, which is less than corpora and scripts differ by, so the
+bands are learnt from the corpus.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from figuremill.llm.frames import with_fields
@@ -28,6 +30,7 @@ class Band(NamedTuple):
 
 # For Zstandard at level 3. Between two lengths the limits follow the logarithm of the length; beyond the
 # ends they stay level. A frame adds nine bytes, so very short texts grow and can't be called incompressible.
+# These are wide enough for any script, and hold where a corpus has too few texts to narrow them.
 BANDS = (
     Band(1, 0.50, 10.0),
     Band(64, 0.45, 1.25),
@@ -41,9 +44,18 @@ BANDS = (
 )
 SYMBOLS = b"#*$%&|<>"
 _LEVEL = 3
+# Scripts are told apart by their bytes per character in UTF-8.
+_WIDTHS = range(1, 5)
+_MIN_TEXTS_PER_BAND = 30
+# A learnt limit lies this many standard deviations from the median, and at least this share of it: long texts
+# of one language vary less than languages differ, and names, numbers and quotations raise the ratio of sound prose.
+_DEVIATIONS_BELOW, _DEVIATIONS_ABOVE = 3, 5
+_MIN_MARGIN_BELOW, _MIN_MARGIN_ABOVE = 0.08, 0.15
+_DEVIATIONS_BETWEEN_QUARTILES = 1.349
 _WORD_FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _RATIO_FIELDS = "ratio double, lowest double, highest double, repetitive_share double, incompressible_share double"
-_NO_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+_NO_WORD_CHARACTER = b" \t\n\v\f\r" + _CONTINUATION_BYTES
 
 
 def _n_repeated_lines(text: bytes) -> int:
@@ -67,16 +79,36 @@ def _word_measures(texts: pa.Array) -> list:
     ]
 
 
-def _ratios(parts: list[bytes], bands: Sequence[Band]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The compression ratio of each part, and the lowest and the highest that its length allows."""
+def _families(texts: pa.Array) -> np.ndarray:
+    """The least hash of each text's five-word windows, which its copies and most of its near copies share."""
+    words = Words(texts, CASED_WORDS)
+    windows, least = words.remaining >= 5, np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(least, words.owners[windows], words.gram_hashes(5).view(np.int64)[windows])
+    return least
+
+
+def _widths(parts: list[bytes]) -> np.ndarray:
+    widths = [len(part) / max(len(part.translate(None, _CONTINUATION_BYTES)), 1) for part in parts]
+    return np.rint(widths).astype(np.int64).clip(_WIDTHS[0], _WIDTHS[-1])
+
+
+def _limits(sizes: np.ndarray | int, bands: Sequence[Band]) -> tuple[np.ndarray, np.ndarray]:
+    scale = np.log(np.maximum(sizes, 1))
+    n_bytes, lowest, highest = zip(*sorted(bands), strict=True)
+    return np.interp(scale, np.log(n_bytes), lowest), np.interp(scale, np.log(n_bytes), highest)
+
+
+def _ratios(parts: list[bytes], bands: Mapping[int, Sequence[Band]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The compression ratio of each part, and the lowest and the highest that its length and script allow."""
     compressor = zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False)
     ratios = np.array([len(compressor.compress(part)) / len(part) if part else 1.0 for part in parts])
-    scale = np.log([max(len(part), 1) for part in parts])
-    n_bytes, lowest, highest = zip(*sorted(bands), strict=True)
-    return ratios, np.interp(scale, np.log(n_bytes), lowest), np.interp(scale, np.log(n_bytes), highest)
+    sizes, widths, limits = np.array([len(part) for part in parts]), _widths(parts), np.empty((2, len(parts)))
+    for width in np.unique(widths):
+        limits[:, widths == width] = _limits(sizes[widths == width], bands[width])
+    return ratios, *limits
 
 
-def _compression_measures(texts: pa.Array, bands: Sequence[Band], chunk_bytes: int) -> list:
+def _compression_measures(texts: pa.Array, bands: Mapping[int, Sequence[Band]], chunk_bytes: int) -> list:
     encoded = utf8(texts)
     sizes = np.array([len(text) for text in encoded])
     chunks = [text[start : start + chunk_bytes] for text in encoded for start in range(0, len(text), chunk_bytes)]
@@ -87,38 +119,89 @@ def _compression_measures(texts: pa.Array, bands: Sequence[Band], chunk_bytes: i
     return [*_ratios(encoded, bands), *(n_bytes / np.maximum(sizes, 1) for n_bytes in outside)]
 
 
+def _band_around(n_bytes: int, lower_quartile: float, median: float, upper_quartile: float) -> Band:
+    deviation = (upper_quartile - lower_quartile) / _DEVIATIONS_BETWEEN_QUARTILES
+    lowest = median - max(_DEVIATIONS_BELOW * deviation, _MIN_MARGIN_BELOW * median)
+    highest = median + max(_DEVIATIONS_ABOVE * deviation, _MIN_MARGIN_ABOVE * median)
+    return Band(n_bytes, *np.clip([lowest, highest], *_limits(n_bytes, BANDS)))
+
+
+def _learn_bands(docs: DataFrame, base_failed: Column) -> dict[int, list[Band]]:
+    """For each width of script, a band around the usual ratio at every half doubling of the length.
+
+    All texts teach that pass the word rules and ``BANDS``. A family of copies counts once, so that it can't draw
+    a band to itself. Quartiles are exact over rounded values, of which a task holds a bounded number.
+    """
+
+    def measure(texts: pa.Array) -> list:
+        encoded = utf8(texts)
+        ratios, lowest, highest = _ratios(encoded, dict.fromkeys(_WIDTHS, BANDS))
+        scale, plausible = np.log2([max(len(text), 1) for text in encoded]), (lowest <= ratios) & (ratios <= highest)
+        return [*_word_measures(texts), _families(texts), _widths(encoded), scale, ratios, plausible]
+
+    fields = f"{_WORD_FIELDS}, family long, width long, scale double, ratio double, plausible boolean"
+    usual = (
+        with_fields(docs.select("text"), per_text(measure, fields))
+        .where(F.col("plausible") & ~base_failed)
+        .groupBy("width", F.floor(2 * F.col("scale")).alias("step"), "family")
+        .agg(F.min(F.struct("scale", "ratio")).alias("shortest"))
+        .groupBy("width", "step")
+        .agg(
+            F.median(F.round("shortest.scale", 3)),
+            F.percentile(F.round("shortest.ratio", 3), [0.25, 0.5, 0.75]),
+            F.count("*"),
+        )
+    )
+    learnt = {width: [] for width in _WIDTHS}
+    for width, _, scale, quartiles, n_families in usual.collect():
+        if n_families >= _MIN_TEXTS_PER_BAND:
+            learnt[width].append(_band_around(round(2**scale), *quartiles))
+    for bands in learnt.values():
+        bands += [wide for wide in BANDS if not any(1 / 4 < wide.n_bytes / band.n_bytes < 4 for band in bands)]
+    return learnt
+
+
 def judge_quality(
     docs: DataFrame,
-    bands: Sequence[Band] = BANDS,
+    bands: Sequence[Band] | None = None,
     chunk_bytes: int = 2048,
     max_junk_share: float = 0.3,
     min_words: int = 50,
     max_repeat_percent: int = 50,
+    max_symbol_percent: int = 25,
 ) -> DataFrame:
-    """Add to each row its measures, the ``reason`` to reject it if there is one, and ``kept``; nothing is shuffled.
+    """Add to each row its measures, the ``reason`` to reject it if there is one, and ``kept``; no text is shuffled.
 
     Words end at ASCII white space; case counts. There are ``n_words``, the ``word_chars`` in them, ``n_symbols``,
     the ``n_dup_lines`` that have a word and equal an earlier line, and the ``n_repeat_words`` in three-word
     windows that occur more than once. ``base_failed`` holds for ``too_short`` and ``repeated_words``. A text is
     ``repetitive`` or ``incompressible`` if its ``ratio`` is below ``lowest`` or above ``highest``, and has
     ``junk_chunks`` if its ``repetitive_share`` and ``incompressible_share``, the shares of its bytes in such
-    chunks, exceed ``max_junk_share`` together. The first reason counts, and a value at a limit passes.
+    chunks, exceed ``max_junk_share`` together. Short symbol spam compresses like prose, so a text also fails for
+    ``symbols`` if it has over ``max_symbol_percent`` of them per hundred words. The first reason counts, and a
+    value at a limit passes.
+
+    Without ``bands``, they are learnt in a first pass over all of ``docs``, so a verdict depends on the corpus, and
+    most texts of a length and script must be prose. Away from the lengths that have enough texts, the limits widen
+    to ``BANDS``.
 
     A null or empty text counts zeros, has ratio 1 and is too short. Repeated rows get equal results, no rows
     give no rows, and the new columns replace any of the same names.
     """
+    too_short = F.col("n_words") < min_words
+    repeats_words = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    by_width = _learn_bands(docs, too_short | repeats_words) if bands is None else dict.fromkeys(_WIDTHS, bands)
 
     def measure(texts: pa.Array) -> list:
-        return _word_measures(texts) + _compression_measures(texts, bands, chunk_bytes)
+        return _word_measures(texts) + _compression_measures(texts, by_width, chunk_bytes)
 
-    too_short = F.col("n_words") < min_words
-    repeats_words = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     reason = (
         F.when(too_short, "too_short")
         .when(repeats_words, "repeated_words")
         .when(F.col("ratio") < F.col("lowest"), "repetitive")
         .when(F.col("ratio") > F.col("highest"), "incompressible")
         .when(F.col("repetitive_share") + F.col("incompressible_share") > max_junk_share, "junk_chunks")
+        .when(100 * F.col("n_symbols") > max_symbol_percent * F.col("n_words"), "symbols")
     )
     measured = with_fields(docs, per_text(measure, f"{_WORD_FIELDS}, {_RATIO_FIELDS}"))
     return measured.withColumns({"base_failed": too_short | repeats_words, "reason": reason, "kept": F.isnull(reason)})

@@ -2,6 +2,7 @@
 
 import base64
 import random
+import string
 
 import pytest
 import zstandard
@@ -56,3 +57,26 @@ def test_compression_rejects_no_document_that_is_labelled_good(spark, medium_dir
     good = {doc_id for doc_id, quality, _ in stored_rows(medium_dir, "labels") if quality}
     verdicts = queries.quality_verdicts(spark, medium_dir).where("NOT base_failed").collect()
     assert len(good) > 200 and all(row.kept for row in verdicts if row.doc_id in good)
+
+
+def test_documents_that_are_labelled_junk_are_rejected(spark, medium_dir):
+    junk = {doc_id for doc_id, quality, _ in stored_rows(medium_dir, "labels") if quality == 0}
+    verdicts = queries.quality_verdicts(spark, medium_dir).where("NOT base_failed").collect()
+    reasons = [row.reason for row in verdicts if row.doc_id in junk]
+    assert len(reasons) > 20 and all(reasons)
+    assert reasons.count("repetitive") > len(reasons) / 2
+
+
+def test_random_words_are_rejected_and_prose_in_a_rare_script_is_kept(spark, medium_dir):
+    draw = random.Random(0)
+    words = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9))) for _ in range(3000)]
+    texts = [prose(1, 300, "cc"), *(" ".join(words[:n_words]) for n_words in (200, 300, 1000, 3000))]
+    rows = judge(spark, texts + [row[1] for row in stored_rows(medium_dir)])
+    assert [row.kept for row in rows[: len(texts)]] == [True, False, False, False, False]
+
+
+def test_a_flood_of_near_copies_does_not_draw_the_band_to_itself(spark, medium_dir):
+    texts = [prose(1, 300), *(row[1] for row in stored_rows(medium_dir))]
+    alone, flooded = judge(spark, texts)[0], judge(spark, texts + [f"{texts[0]} {n}" for n in range(2000)])[0]
+    assert (flooded.lowest, flooded.highest) == pytest.approx((alone.lowest, alone.highest), abs=0.01)
+    assert flooded.reason == "repetitive"
