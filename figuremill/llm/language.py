@@ -22,8 +22,9 @@ from figuremill.llm.texts import SPACE, bounds_of, per_text
 from figuremill.sources.scratch import materialise
 
 UNDETERMINED = "und"
-# Prose in a learnt language scores about 0.7, and random letters or an unrelated language about 0.2.
-MIN_SCORE = 0.25
+# Prose in a learnt language scores about 0.7, and down to about 0.4 if it is short or mixed with another.
+# An unlearnt language in the same script mostly scores 0.2 to 0.35, and random letters up to 0.2.
+MIN_SCORE = 0.38
 MAX_PROFILE_ENTRIES = 2_000_000
 _CODE_POINT_BITS = 21
 # No gram spans two words, so a long text is counted in parts that end with a word.
