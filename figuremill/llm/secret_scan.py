@@ -29,7 +29,9 @@ class Rule(NamedTuple):
     """A candidate is ``context``, then a value: ``prefix`` and a run of ``min_run`` or more ``characters``.
 
     Matches are leftmost and don't overlap, and those with a shorter run are dropped. What a ``certain`` rule
-    finds is always reported; what another finds, only if it is judged live.
+    finds is always reported; what another finds, only if it is judged live. Where no candidate begins, the search
+    passes over what ``dead_end`` matches. That keeps it linear if a prefix of any length could begin again
+    inside itself, only to fail at the same place.
     """
 
     kind: str
@@ -38,6 +40,7 @@ class Rule(NamedTuple):
     characters: str
     min_run: int
     certain: bool = False
+    dead_end: str = ""
 
 
 class Spread(NamedTuple):
@@ -53,7 +56,7 @@ RULES = (
     Rule("hex", "", "", "0-9a-f", 24, True),
     # The published prefixes of common services' tokens.
     Rule("service", r"\b", "gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza", "A-Za-z0-9_-", 20),
-    Rule("jwt", r"\b", r"eyJ[A-Za-z0-9_-]{8,512}\.eyJ", "A-Za-z0-9_.-", 24),
+    Rule("jwt", r"\b", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ", "A-Za-z0-9_.-", 24, dead_end=r"\beyJ[A-Za-z0-9_-]*"),
     Rule("bearer", r"\b(?i:bearer) +", "", "A-Za-z0-9+/_.=~-", 24),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----", "", r"A-Za-z0-9+/=\r\n", 40),
 )
@@ -71,8 +74,8 @@ def _looks_live(value: str) -> bool:
 def _candidates(text: str, rules: Sequence[Rule]) -> Iterator[tuple]:
     for rule_no, rule in enumerate(rules):
         pattern = f"{rule.context}(?P<value>(?:{rule.prefix})(?P<run>[{rule.characters}]+))"
-        for match in re.finditer(pattern, text, re.ASCII):
-            if len(match["run"]) >= rule.min_run:
+        for match in re.finditer(f"{pattern}|{rule.dead_end}" if rule.dead_end else pattern, text, re.ASCII):
+            if match["run"] and len(match["run"]) >= rule.min_run:
                 digest = sha256(match["value"].encode()).hexdigest()
                 yield rule_no, rule.kind, match.start(), *match.span("value"), digest, _looks_live(match["value"])
 

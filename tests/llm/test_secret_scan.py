@@ -1,7 +1,9 @@
 """Every credential in here is made up for the tests."""
 
 import random
+import re
 import string
+import time
 
 from figuremill.llm.queries import secret_spans
 from figuremill.llm.secret_scan import find_secrets, redact_secrets
@@ -71,3 +73,30 @@ def test_masks_replace_just_the_values(spark):
     masked = redact_secrets(docs, "project", "team")
     assert_same_rows(masked, [(doc_id, text, "app", "one") for text in cases.values() for doc_id in (1, 1, None)])
     assert find_secrets(masked, "project", "team").isEmpty()
+
+
+def test_a_web_token_is_masked_however_long_its_header(spark):
+    tokens = [f"{made_up('eyJ', 1, n)}.{made_up('eyJ', 2)}.{made_up('', 3)}" for n in (8, 512, 513, 6000)]
+    docs = documents(spark, [f"see {token} here" for token in tokens])
+    found = find_secrets(docs, "doc_id", "source").where("reported").select("doc_id", "kind", "start", "end")
+    assert_same_rows(found, [(doc_id, "jwt", 4, 4 + len(token)) for doc_id, token in enumerate(tokens)])
+    assert [row.text for row in redact_secrets(docs, "doc_id", "source").collect()] == ["see <SECRET> here"] * 4
+
+
+def test_web_tokens_match_as_the_plain_expression_does(spark):
+    parts = ["eyJ", "-eyJ", ".eyJ", ".", "-", "_", " ", "é", "Zm9vYmFy", "Q" * 300]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(parts, k=40)) for _ in range(1000)]
+    plain = re.compile(r"\beyJ[\w-]{8,}\.eyJ[\w.-]{24,}", re.ASCII)
+    expected = [(doc_id, *match.span()) for doc_id, text in enumerate(texts) for match in plain.finditer(text)]
+    found = find_secrets(documents(spark, texts), "doc_id", "source").select("doc_id", "start", "end")
+    assert len(expected) > 100
+    assert_same_rows(found, expected)
+
+
+def test_headers_that_lead_nowhere_are_passed_over_in_linear_time(spark):
+    false_starts, token = "eyJ-" * 250_000, f"{made_up('eyJ', 1, 600)}.{made_up('eyJ', 2)}"
+    began = time.monotonic()
+    found = find_secrets(documents(spark, [f"{false_starts}.x.{token}"]), "doc_id", "source").collect()
+    assert time.monotonic() - began < 60
+    assert [(row.kind, row.end - row.start) for row in found] == [("jwt", len(token))]
