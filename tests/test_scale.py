@@ -3,14 +3,14 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from figuremill.operators import entities, history, skew, trends
 from figuremill.operators.dimensions import dim_company
 from figuremill.operators.fact import snapshot_fact
 from figuremill.operators.observations import observations_by_name_start, observations_of, observations_under
-from figuremill.plans import build, upkeep
+from figuremill.plans import build, load, upkeep
 from figuremill.queries import analyses, audits, changes, extraction, handover, models
 from figuremill.queries.inputs import Inputs
 from figuremill.queries.sql import statement
@@ -165,6 +165,44 @@ def test_a_batch_about_one_quarter_opens_no_other_quarter(spark, warehouse, tmp_
     assert_same_rows(warehouse.read(table), at_once.read(table))
 
 
+@pytest.fixture
+def large_quarter(spark, warehouse):
+    """A warehouse whose fact has 30,000 made-up companies and Acme, all in one quarter."""
+    acme = frame(spark, "raw_extractions", [figure()])
+    others = spark.range(30_000).crossJoin(acme).withColumn("company_name", F.hex(F.xxhash64("id"))).drop("id")
+    warehouse.replace("raw_extractions", acme.unionByName(others))
+    upkeep.update_fact(warehouse, frame(spark, "entity_map", []))
+    return warehouse
+
+
+@pytest.fixture
+def largest_shuffle(monkeypatch, capsys):
+    """Runs a job, and gives the most rows in any shuffle that leads to one of its writes."""
+
+    def watched_write(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        writer._df.toArrow()
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    def run(job, *arguments):
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", watched_write)
+            job(*arguments)
+        return max(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", capsys.readouterr().out)))
+
+    return run
+
+
+def test_a_restart_merges_a_loaded_batch_without_shuffling_the_stored_fact(spark, large_quarter, largest_shuffle):
+    no_names = frame(spark, "entity_map", [])
+    deliveries = frame(spark, "incoming_extractions", [figure("9M", "late.pdf", day(1))])
+    load.append_deliveries(large_quarter, "raw_extractions", deliveries)
+    restarted = Warehouse(spark, large_quarter.root)
+    assert largest_shuffle(upkeep.merge_deliveries, restarted, deliveries, no_names) < 100
+    rebuilt = snapshot_fact(observations_of(restarted.read("raw_extractions"), no_names))
+    assert_same_rows(restarted.read(upkeep.FACT), rebuilt)
+
+
 def test_all_checks_of_a_build_share_one_scan_of_the_fact(spark, awkward_dir, monkeypatch):
     plans, frame_type = [], type(spark.range(0))
 

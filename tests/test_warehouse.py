@@ -6,7 +6,7 @@ from figuremill.plans.parallel import side_by_side
 from figuremill.sources import scratch
 from figuremill.sources.filesystem import FileSystem
 from figuremill.sources.warehouse import Layout, Warehouse
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 BY_NAME = Layout(["name"], dated_by="name")
 
@@ -62,6 +62,23 @@ def test_an_upsert_replaces_inserts_and_removes_and_leaves_other_quarters_alone(
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+@pytest.mark.parametrize("max_words", [1, 2**19], ids=["crowded filter", "roomy filter"])
+def test_large_quarters_lose_exactly_the_given_keys(spark, warehouse, monkeypatch, max_words):
+    monkeypatch.setattr("figuremill.sources.warehouse.LARGE_QUARTER_BYTES", 1500)
+    monkeypatch.setattr("figuremill.sources.key_filter.MAX_WORDS", max_words)
+    columns = "name string, value int"
+    rows = [(f"{n}_{ending}", n) for ending in ("Q1_2024", "Q2_2024", "undated") for n in range(400)]
+    rows += [*rows[:2], (None, 1), ("a_Q3_2024", 0), ("b_Q3_2024", 1)]
+    gone = [row for row in rows if row[1] % 10 == 0 or "Q2" in str(row[0])]
+    written = [("0_Q1_2024", -1), ("c_Q4_2024", -1)]
+    keys = frame(spark, columns, [*gone, *written, (None, 0)])
+    warehouse.replace("one", frame(spark, columns, rows), BY_NAME)
+    quarters = warehouse.quarters_of("one", keys)
+    assert_same_rows(warehouse.read_keys("one", quarters, keys), gone)
+    warehouse.upsert("one", quarters, keys, frame(spark, columns, written))
+    assert_same_rows(Warehouse(spark, warehouse.root).read("one"), [row for row in rows if row not in gone] + written)
+
+
 def test_rows_outside_the_replaced_quarters_are_refused(spark, warehouse):
     warehouse.replace("one", numbers(spark, a_Q1_2024=1), BY_NAME)
     with pytest.raises(ValueError, match="2024Q1"):
