@@ -203,6 +203,17 @@ def test_a_restart_merges_a_loaded_batch_without_shuffling_the_stored_fact(spark
     assert_same_rows(restarted.read(upkeep.FACT), rebuilt)
 
 
+def test_batches_too_large_to_broadcast_neither_shuffle_nor_splinter_the_fact(spark, large_quarter, largest_shuffle):
+    no_names = frame(spark, "entity_map", [])
+    rows = [figure(f"{n}M", f"file{n}", day(n), company_name=name) for n in range(4) for name in ("Acme", f"New {n}")]
+    deliveries = frame(spark, "incoming_extractions", rows)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert largest_shuffle(upkeep.merge_deliveries, large_quarter, deliveries, no_names) < 100
+    fact = large_quarter.read(upkeep.FACT)
+    assert len(fact.inputFiles()) <= 3
+    assert_same_rows(fact, snapshot_fact(observations_of(large_quarter.read("raw_extractions"), no_names)))
+
+
 def test_all_checks_of_a_build_share_one_scan_of_the_fact(spark, awkward_dir, monkeypatch):
     plans, frame_type = [], type(spark.range(0))
 
