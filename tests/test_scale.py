@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
-from figuremill.operators import entities, history, skew, trends
+from figuremill.operators import entities, history, quality, skew, trends
 from figuremill.operators.dimensions import dim_company
 from figuremill.operators.fact import snapshot_fact
 from figuremill.operators.observations import observations_by_name_start, observations_of, observations_under
 from figuremill.plans import build, load, upkeep
-from figuremill.queries import analyses, audits, changes, extraction, handover, models
+from figuremill.queries import analyses, audits, changes, extraction, handover, models, runs
 from figuremill.queries.inputs import Inputs
 from figuremill.queries.sql import statement
 from figuremill.schemas import INPUT_TABLES
@@ -214,6 +214,62 @@ def test_batches_too_large_to_broadcast_neither_shuffle_nor_splinter_the_fact(sp
     assert_same_rows(fact, snapshot_fact(observations_of(large_quarter.read("raw_extractions"), no_names)))
 
 
+def rows_shuffled(result, capsys):
+    """The rows in all shuffles of a query that has run."""
+    result.explain("formatted")
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", capsys.readouterr().out)))
+
+
+@pytest.mark.parametrize("n_hot", [0, 10_000], ids=["even keys", "hot key"])
+def test_a_large_build_shuffles_once_and_combines_a_hot_key_first(spark, warehouse, monkeypatch, capsys, n_hot):
+    shuffled = []
+
+    def watched_write(writer, path, write=DataFrameWriter.parquet, **options):
+        if f"/{upkeep.FACT}/" in path:
+            writer._df.toArrow()
+            shuffled.append(rows_shuffled(writer._df, capsys))
+        write(writer, path, **options)
+
+    rows = [figure(company_name=f"Firm {n // 4}", period=f"Q{n % 4 + 1} 2025") for n in range(20_000)]
+    rows += [figure(f"{n}M", f"file{n}") for n in range(n_hot)]
+    raw = warehouse.replace("raw_extractions", frame(spark, "raw_extractions", rows))
+    no_names = frame(spark, "entity_map", [])
+    monkeypatch.setattr(upkeep, "RANGE_ROWS", 5000, raising=False)
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    fact = upkeep.rebuild_fact(warehouse, no_names)
+    assert 20_000 <= sum(shuffled) < 21_000
+    assert len(fact.inputFiles()) <= max(7, spark.sparkContext.defaultParallelism) + 4
+    assert_same_rows(fact, snapshot_fact(observations_of(raw, no_names)))
+
+
+def test_batches_merge_into_a_fact_that_was_built_in_ranges(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(upkeep, "RANGE_ROWS", Inputs(spark, awkward_dir)["raw_extractions"].count() // 5)
+    monkeypatch.setattr(upkeep, "_HOT_IN_SAMPLE", 3)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = runs.incremental_fact_merge(spark, awkward_dir)
+    assert_same_rows(merged, run_sql(awkward_dir, statement("snapshot_fact", raw_rows="rows_after_load"))[1])
+
+
+def test_unique_values_are_not_shuffled_one_by_one(spark, monkeypatch, capsys):
+    shuffled, frame_type = [], type(spark.range(0))
+
+    def watched_collect(rows, collect=frame_type.collect):
+        collected = collect(rows)
+        shuffled.append(rows_shuffled(rows, capsys))
+        return collected
+
+    monkeypatch.setattr(frame_type, "collect", watched_collect)
+    assert quality.run_checks(quality.Relation("t", spark.range(0, 400_000, numPartitions=2)).key("id")).passed
+    assert 0 < sum(shuffled) < 40_000
+
+
+@pytest.mark.parametrize(("values", "n_repeated"), [("abc", 0), ("aaabbc", 2)])
+def test_values_that_share_a_hash_are_told_apart(spark, monkeypatch, values, n_repeated):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    relation = quality.Relation("t", frame(spark, "c string", list(zip(values))))
+    assert [result.failures for result in quality.run_checks(relation.key("c")).results] == [0, n_repeated]
+
+
 def test_all_checks_of_a_build_share_one_scan_of_the_fact(spark, awkward_dir, monkeypatch):
     plans, frame_type = [], type(spark.range(0))
 
